@@ -1,0 +1,36 @@
+"""A fact table that new transactions are merged into, instead of one that is rebuilt."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tillwatch.functions.clock import now
+from tillwatch.plans import star
+from tillwatch.storage.lakehouse import Lakehouse
+from tillwatch.storage.tables import by_month
+
+
+class IncrementalFact:
+    """The transaction fact, partitioned by month, with a log of what each increment changed."""
+
+    def __init__(self, lake: Lakehouse) -> None:
+        self.table = lake.keyed("gold.incremental_fact", star.FACT_GRAIN, by_month("date_id"))
+        self._changes = lake.appended("gold.incremental_fact_changes")
+
+    def load(self, transactions: DataFrame) -> None:
+        """Store the fact of the silver transactions so far, as increment 0."""
+        fact = star.fact_transactions(transactions).withColumn(star.STAMP, now())
+        self.table.create(fact.schema)
+        self.table.upsert(fact, 0)
+
+    def merge(self, new_transactions: DataFrame, increment_no: int) -> DataFrame:
+        """Add silver transactions that no earlier increment held; returns the changed rows.
+
+        Only the months that gain a transaction are read and rewritten. The changes are logged
+        before they are applied, so repeating an increment never counts it twice.
+        """
+        dates = new_transactions.selectExpr("transaction_date AS date_id")
+        changes = star.fact_changes(self.table.read_partitions_of(dates), new_transactions)
+        logged = self._changes.append(changes.withColumn(star.STAMP, now()), increment_no)
+        self.table.upsert(logged.drop("change_type"), increment_no)
+        return logged.drop(star.STAMP)

@@ -1,0 +1,30 @@
+"""Ways to join when one key may hold a large share of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SALTS = 1024
+BROADCAST_BUDGET_BYTES = 160 * 2**20
+
+# A slot of 8 bytes in the row, and up to 16 bytes of text.
+_NARROW_VALUE_BYTES = 24
+
+
+def salt(spread_by: str, salts: int = SALTS) -> Column:
+    """A number below ``salts`` that splits a hot key. A retried task gets the same numbers."""
+    return F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")
+
+
+def broadcast_if_fits(rows: DataFrame, max_rows: int | None) -> DataFrame:
+    """Mark the rows for broadcast if their worst-case size fits the budget.
+
+    ``max_rows`` must be a proven bound, or None if there is none, and no value may exceed 16
+    bytes. Rows that may not fit are left to the planner, which measures them, and which splits
+    skewed partitions if it has to shuffle.
+    """
+    row_bytes = 8 + _NARROW_VALUE_BYTES * len(rows.columns)
+    if max_rows is not None and max_rows * row_bytes <= BROADCAST_BUDGET_BYTES:
+        return F.broadcast(rows)
+    return rows

@@ -1,0 +1,47 @@
+"""The layers of a data folder, worked out from its raw tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS, Feed
+from tillwatch.functions.clock import moment
+from tillwatch.plans.bronze import bronze_rows
+from tillwatch.plans.gold import risk_kpis
+from tillwatch.plans.silver import silver_rows
+from tillwatch.sources.tables import read_raw, stream_raw
+
+
+class Inputs:
+    """Lazy plans over one data folder. Nothing is stored or shared between calls."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self._spark = spark
+        self._data_dir = data_dir
+
+    def bronze(self, feed: Feed) -> DataFrame:
+        return bronze_rows(read_raw(self._spark, self._data_dir, feed), feed)
+
+    def bronze_stream(self, feed: Feed) -> DataFrame:
+        return bronze_rows(stream_raw(self._spark, self._data_dir, feed), feed)
+
+    def silver(self, feed: Feed) -> DataFrame:
+        return silver_rows(self.bronze(feed), feed)
+
+    def transactions(self) -> DataFrame:
+        return self.silver(TRANSACTIONS)
+
+    def merchants(self) -> DataFrame:
+        return self.silver(MERCHANTS)
+
+    def users(self) -> DataFrame:
+        return self.silver(USERS)
+
+    def kpis(self) -> DataFrame:
+        return risk_kpis(self.transactions(), self.merchants())
+
+
+def landed_before(cutoff: str) -> Column:
+    """Whether a row had landed before an ISO date or time."""
+    return F.col("landed_at") < moment(cutoff)
