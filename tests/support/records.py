@@ -15,6 +15,7 @@ from tillwatch.feeds import FEEDS, Feed
 from tillwatch.plans.bronze import bronze_rows
 from tillwatch.plans.silver import silver_rows
 from tillwatch.sources.source_lists import ENTRY_FIELDS
+from tillwatch.sources.tables import SCHEMAS
 
 _TYPES = {
     "record_no": pa.int64(),
@@ -108,9 +109,28 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
+def frame_of(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
 def bronze_of(spark: SparkSession, feed: Feed, raw_rows: Iterable[dict]) -> DataFrame:
-    return bronze_rows(spark.createDataFrame(arrow_table(f"raw_{feed.name}", raw_rows)), feed)
+    return bronze_rows(frame_of(spark, f"raw_{feed.name}", raw_rows), feed)
 
 
 def silver_of(spark: SparkSession, feed: Feed, records: Iterable[dict]) -> DataFrame:
     return silver_rows(bronze_of(spark, feed, delivery(records)), feed)
+
+
+def raw_tables(data_dir: str) -> dict[str, list[dict]]:
+    return {f"raw_{feed.name}": table_rows(data_dir, f"raw_{feed.name}") for feed in FEEDS}
+
+
+def split_at(tables: dict[str, list[dict]], cutoff: datetime) -> list[dict[str, list[dict]]]:
+    """The raw tables as they stood at the cutoff, and what landed from then on."""
+    return [
+        {
+            name: [row for row in rows if (row["landed_at"] < cutoff) == is_early]
+            for name, rows in tables.items()
+        }
+        for is_early in (True, False)
+    ]

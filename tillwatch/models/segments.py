@@ -28,15 +28,17 @@ def behaviour_segments(transactions: DataFrame, segments: int = 5, starts: int =
     """
     shares = [f"count_if({counted}) / count(*) AS {name}" for name, counted in SHARES.items()]
     users = materialize(transactions.groupBy("user_id").agg(*map(F.expr, shares)))
-    if users.isEmpty():
-        return users.withColumn("cluster_id", F.lit(0))
+    points = materialize(users.groupBy(*SHARES).count())
+    few = sorted(points.drop("count").take(segments + 1))
+    if len(few) <= segments:
+        position = F.array_position(F.lit([list(point) for point in few]), F.array(*SHARES))
+        return users.withColumn("cluster_id", position.cast("int") - 1)
 
     point = array_to_vector(F.array(*SHARES))
-    points = materialize(users.groupBy(*SHARES).count()).withColumn("features", point)
-    estimators = [
-        KMeans(k=segments, seed=seed, weightCol="count", predictionCol="cluster_id", maxIter=100)
-        for seed in range(starts)
-    ]
+    points = points.withColumn("features", point)
+    # One seeding step per segment, as the fit fails if seeding finds too few centres.
+    options = {"k": segments, "initSteps": segments, "maxIter": 100, "weightCol": "count"}
+    estimators = [KMeans(seed=no, predictionCol="cluster_id", **options) for no in range(starts)]
     models = side_by_side(users.sparkSession, [partial(each.fit, points) for each in estimators])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(users.withColumn("features", point)).drop("features")

@@ -15,25 +15,28 @@ from tillwatch.plans.gold import HIGH_REVERSAL_RATE, KPI_GRAIN
 from tillwatch.plans.measures import as_measures, sums
 
 
-def _level_rank(level: str) -> Column:
-    """1 for the lowest risk level, up to 3; null for none."""
-    return F.array_position(F.lit(list(words.RISK_LEVELS)), F.col(level))
-
-
 def declared_vs_calculated(kpis: DataFrame, merchants: DataFrame) -> DataFrame:
     """On how many days each merchant's worst KPI row was riskier than the merchant is declared."""
+    level = F.col("calculated_risk_level")
     day_counts = (
         kpis.groupBy("merchant_id", "transaction_date")
-        .agg(F.max(_level_rank("calculated_risk_level")).alias("rank"))
+        .agg(
+            F.bool_or(level == words.MEDIUM).alias("any_medium"),
+            F.bool_or(level == words.HIGH).alias("any_high"),
+        )
         .groupBy("merchant_id")
         .agg(
             F.count("*").alias("active_days"),
-            F.expr("count_if(rank = 2) AS medium_days"),
-            F.expr("count_if(rank = 3) AS high_days"),
+            F.expr("count_if(any_medium AND NOT any_high) AS medium_days"),
+            F.expr("count_if(any_high) AS high_days"),
         )
     )
-    days_above_rank = F.expr("array(medium_days + high_days, high_days, 0)")
-    days_above = F.element_at(days_above_rank, _level_rank("declared_level").cast("int"))
+    declared = F.col("declared_level")
+    days_above = (
+        F.when(declared == words.LOW, F.expr("medium_days + high_days"))
+        .when(declared == words.MEDIUM, F.col("high_days"))
+        .when(declared == words.HIGH, 0)
+    )
     return (
         merchants.selectExpr("merchant_id", "risk_level AS declared_level")
         .join(day_counts, "merchant_id", "left")
