@@ -15,7 +15,7 @@ from tillwatch import vocabulary as words
 from tillwatch.functions.cleaning import lower_code, parse_amount, parse_date, trimmed, upper_code
 from tillwatch.operators.quality import Rule
 
-Cleaner = Callable[[Column], Column]
+Cleaner = Callable[[str], Column]
 
 
 @dataclass(frozen=True)

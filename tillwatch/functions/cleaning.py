@@ -1,4 +1,4 @@
-"""Turn delivered text into clean values. Unreadable input gives null and never raises."""
+"""Turn a column of delivered text into clean values. Unreadable text gives null, never an error."""
 
 from __future__ import annotations
 
@@ -7,44 +7,47 @@ from pyspark.sql import functions as F
 
 AMOUNT_TYPE = "decimal(18,2)"
 
+# The spellings of a date: the pattern of each, and where its year, month and day start.
+_DATE_SPELLINGS = {
+    r"(?!0000)\d{4}-\d\d-\d\d": (1, 6, 9),
+    r"\d\d/\d\d/(?!0000)\d{4}": (7, 4, 1),
+    r"(?!0000)\d{8}": (1, 5, 7),
+}
 
-def trimmed(text: Column) -> Column:
+
+def trimmed(column: str) -> Column:
     """Drop surrounding spaces (U+0020 only); nothing left means null."""
-    return F.nullif(F.trim(text), F.lit(""))
+    return F.expr(f"nullif(trim(`{column}`), '')")
 
 
-def lower_code(text: Column) -> Column:
+def lower_code(column: str) -> Column:
     """A trimmed, lower-case code, such as a channel or a status."""
-    return F.lower(trimmed(text))
+    return F.lower(trimmed(column))
 
 
-def upper_code(text: Column) -> Column:
+def upper_code(column: str) -> Column:
     """A trimmed, upper-case code, such as a country or a currency."""
-    return F.upper(trimmed(text))
+    return F.upper(trimmed(column))
 
 
-def parse_amount(text: Column) -> Column:
+def parse_amount(column: str) -> Column:
     """Read an amount to the cent, ignoring all but ASCII digits, points and minus signs.
 
     Commas count as thousands separators, so ``'7.654,20'`` reads as 7.65.
     """
-    return F.regexp_replace(text, "[^0-9.-]+", "").try_cast(AMOUNT_TYPE)
+    return F.expr(f"try_cast(regexp_replace(`{column}`, '[^0-9.-]+', '') AS {AMOUNT_TYPE})")
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(column: str) -> Column:
     """Read a real calendar day spelled exactly yyyy-MM-dd, dd/MM/yyyy or yyyyMMdd.
 
     The shape of the text picks the spelling. Trying the formats in turn would cost a JVM
     exception for each one that does not fit.
     """
-
-    def iso(year_at: int, month_at: int, day_at: int) -> Column:
-        year, month = F.substring(text, year_at, 4), F.substring(text, month_at, 2)
-        return F.concat_ws("-", year, month, F.substring(text, day_at, 2))
-
-    return (
-        F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text)
-        .when(text.rlike(r"\A\d\d/\d\d/(?!0000)\d{4}\z"), iso(7, 4, 1))
-        .when(text.rlike(r"\A(?!0000)\d{8}\z"), iso(1, 5, 7))
-        .try_cast("date")
+    text = f"`{column}`"
+    as_iso = " ".join(
+        rf"WHEN {text} RLIKE r'\A{pattern}\z' THEN concat_ws('-',"
+        f" substr({text}, {year}, 4), substr({text}, {month}, 2), substr({text}, {day}, 2))"
+        for pattern, (year, month, day) in _DATE_SPELLINGS.items()
     )
+    return F.expr(f"try_cast(CASE {as_iso} END AS date)")

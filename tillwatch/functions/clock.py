@@ -6,15 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def in_utc(instant: Column) -> Column:
-    """A zoned timestamp as its UTC wall-clock time."""
-    since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
-    return moment("1970-01-01") + since_epoch
+def in_utc(instant: str) -> Column:
+    """The UTC wall-clock time of a SQL expression that gives a zoned timestamp."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros({instant})")
 
 
 def now() -> Column:
     """The current UTC time."""
-    return in_utc(F.current_timestamp())
+    return in_utc("current_timestamp()")
 
 
 def moment(text: str | None) -> Column:

@@ -17,7 +17,7 @@ LINEAGE = ("_source_name", "_source_file", "_record_hash")
 
 def record_hash(feed: Feed) -> Column:
     """The SHA-256 of a record's non-null delivered fields, joined by '||'."""
-    return F.sha2(F.concat_ws("||", *feed.columns), 256)
+    return F.expr(f"sha2(concat_ws('||', {', '.join(feed.columns)}), 256)")
 
 
 def bronze_rows(raw: DataFrame, feed: Feed) -> DataFrame:

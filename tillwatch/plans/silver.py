@@ -20,7 +20,7 @@ DEDUP_KEY = "_dedup_key"
 
 def cleaned(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Every row with its fields cleaned. Other columns pass through."""
-    return bronze.withColumns({field.name: field.clean(F.col(field.name)) for field in feed.fields})
+    return bronze.withColumns({field.name: field.clean(field.name) for field in feed.fields})
 
 
 def checked(bronze: DataFrame, feed: Feed) -> DataFrame:

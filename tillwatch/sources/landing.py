@@ -76,7 +76,7 @@ class LandingZone:
                     F.col("value").alias("text"),
                     scanned_file(self.root).alias("source_file"),
                     F.col("_metadata.file_block_start").alias("split_start"),
-                    in_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
+                    in_utc("_metadata.file_modification_time").alias("landed_at"),
                 )
             )
 
