@@ -43,6 +43,10 @@ class Feed:
     def key(self) -> str:
         return self.fields[0].name
 
+    @property
+    def key_rule(self) -> Rule:
+        return self.fields[0].rule
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

@@ -1,4 +1,4 @@
-"""Turn a column of delivered text into clean values. Unreadable text gives null, never an error."""
+"""Turn delivered text into clean values. Unreadable text gives null, never an error."""
 
 from __future__ import annotations
 
@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 AMOUNT_TYPE = "decimal(18,2)"
 
-# The spellings of a date: the pattern of each, and where its year, month and day start.
-_DATE_SPELLINGS = {
-    r"(?!0000)\d{4}-\d\d-\d\d": (1, 6, 9),
-    r"\d\d/\d\d/(?!0000)\d{4}": (7, 4, 1),
-    r"(?!0000)\d{8}": (1, 5, 7),
-}
+_PLAIN_NUMBER = r"\A-?(?:\d++\.?\d*+|\.\d++)\z"
+# The spellings of a date: yyyy-MM-dd, yyyyMMdd and dd/MM/yyyy. There is no year 0.
+_DATE_SHAPE = r"\A(?:(?!0000)\d{4}(?:-\d\d-\d\d|\d{4})|\d\d/\d\d/(?!0000)\d{4})\z"
 
 
 def trimmed(column: str) -> Column:
@@ -33,21 +30,32 @@ def upper_code(column: str) -> Column:
 def parse_amount(column: str) -> Column:
     """Read an amount to the cent, ignoring all but ASCII digits, points and minus signs.
 
-    Commas count as thousands separators, so ``'7.654,20'`` reads as 7.65.
+    Commas count as thousands separators, so ``'7.654,20'`` reads as 7.65. Most amounts are plain
+    numbers already, and skip the stripping that would take longer than reading them.
     """
-    return F.expr(f"try_cast(regexp_replace(`{column}`, '[^0-9.-]+', '') AS {AMOUNT_TYPE})")
+    text = f"`{column}`"
+    stripped = f"regexp_substr(regexp_replace({text}, '[^0-9.-]+', ''), r'{_PLAIN_NUMBER}')"
+    number = f"if({text} RLIKE r'{_PLAIN_NUMBER}', {text}, {stripped})"
+    return F.expr(f"try_cast({number} AS {AMOUNT_TYPE})")
 
 
 def parse_date(column: str) -> Column:
     """Read a real calendar day spelled exactly yyyy-MM-dd, dd/MM/yyyy or yyyyMMdd.
 
-    The shape of the text picks the spelling. Trying the formats in turn would cost a JVM
-    exception for each one that does not fit.
+    The separator picks the spelling. Trying the formats in turn would cost a JVM exception for
+    each one that does not fit.
     """
     text = f"`{column}`"
-    as_iso = " ".join(
-        rf"WHEN {text} RLIKE r'\A{pattern}\z' THEN concat_ws('-',"
-        f" substr({text}, {year}, 4), substr({text}, {month}, 2), substr({text}, {day}, 2))"
-        for pattern, (year, month, day) in _DATE_SPELLINGS.items()
+
+    def as_iso(year_at: int, month_at: int, day_at: int) -> str:
+        parts = ((year_at, 4), (month_at, 2), (day_at, 2))
+        return " || '-' || ".join(f"substr({text}, {at}, {length})" for at, length in parts)
+
+    return F.expr(
+        f"""try_cast(CASE
+            WHEN {text} NOT RLIKE r'{_DATE_SHAPE}' THEN NULL
+            WHEN contains({text}, '-') THEN {text}
+            WHEN contains({text}, '/') THEN {as_iso(7, 4, 1)}
+            ELSE {as_iso(1, 5, 7)}
+        END AS date)"""
     )
-    return F.expr(f"try_cast(CASE {as_iso} END AS date)")

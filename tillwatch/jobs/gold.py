@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 
 from tillwatch.concurrency import side_by_side
+from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS, Feed
 from tillwatch.functions.clock import now
 from tillwatch.operators.changes import change_feed
 from tillwatch.plans import gold
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.streaming.run_log import RunLog
+from tillwatch.streaming.silver import SilverTable
 
 RISK_KPIS = "gold.risk_kpis"
 DAILY_REVERSAL_RATE = "gold.daily_reversal_rate"
@@ -19,26 +23,43 @@ GOLD_TABLES = (RISK_KPIS, DAILY_REVERSAL_RATE, MERCHANT_ANOMALIES, USER_CHANNEL_
 KPI_CHANGES = "gold.risk_kpi_changes"
 
 
-def store_gold(lake: Lakehouse, name: str, rows: DataFrame, log: RunLog | None = None) -> DataFrame:
+def store_gold(
+    lake: Lakehouse,
+    name: str,
+    rows: DataFrame,
+    log: RunLog | None = None,
+    silver_batches: Sequence[str] = (),
+) -> DataFrame:
     """Replace a gold table by the rows, stamped. Returns them as stored, without the stamp."""
     table = lake.snapshot(name)
-    stored = table.replace(rows.withColumn(gold.STAMP, now()))
+    stored = table.replace(rows.withColumn(gold.STAMP, now()), inputs=silver_batches)
     if log is not None:
         log.rows_written(name, table.versions()[-1], stored)
     return stored.drop(gold.STAMP)
 
 
-def refresh_gold(
-    lake: Lakehouse,
-    transactions: DataFrame,
-    merchants: DataFrame,
-    users: DataFrame,
-    log: RunLog | None = None,
-) -> None:
-    """Replace the four gold tables. Two scan silver; the others are built from the stored KPIs."""
+def refresh_gold(lake: Lakehouse, log: RunLog | None = None, *, rebuild: bool = False) -> None:
+    """Replace the four gold tables by what the lakehouse's silver tables give now.
+
+    Silver only grows and gold's totals add up, so a table takes its own last version plus the
+    silver batches which that version does not cover; ``rebuild`` reads all of silver instead.
+    Rates, scores and attributes are derived anew for every row, so a merchant or user that
+    arrives late fills in its old rows. The daily rates and anomalies come from the stored KPIs.
+    """
+    transactions = SilverTable(lake, TRANSACTIONS)
+    batches = transactions.batches()
+
+    def catch_up(name: str, plan: Callable[..., DataFrame], parties: Feed) -> DataFrame:
+        table = lake.snapshot(name)
+        covered = set() if rebuild else set(table.inputs())
+        if not covered <= set(batches):
+            raise ValueError(f"{name} covers silver batches that are gone; rebuild it")
+        new = transactions.read(batch for batch in batches if batch not in covered)
+        rows = plan(new, SilverTable(lake, parties).read(), table.read() if covered else None)
+        return store_gold(lake, name, rows, log, batches)
 
     def by_merchant() -> None:
-        kpis = store_gold(lake, RISK_KPIS, gold.risk_kpis(transactions, merchants), log)
+        kpis = catch_up(RISK_KPIS, gold.risk_kpis, MERCHANTS)
         side_by_side(
             lake.spark,
             [
@@ -48,20 +69,21 @@ def refresh_gold(
         )
 
     def by_user() -> None:
-        store_gold(lake, USER_CHANNEL_SUMMARY, gold.user_channel_summary(transactions, users), log)
+        catch_up(USER_CHANNEL_SUMMARY, gold.user_channel_summary, USERS)
 
     side_by_side(lake.spark, [by_merchant, by_user])
 
 
-def publish_kpi_changes(lake: Lakehouse) -> DataFrame:
-    """Append to the change table how the latest risk KPIs differ from the version before.
+def publish_kpi_changes(lake: Lakehouse, since: int | None = None) -> DataFrame:
+    """Append to the change table how the latest risk KPIs differ from the version ``since``.
 
-    Returns those changes. Publishing them a second time adds nothing.
+    By default that is the last version published, so no change is lost between two calls, and a
+    first call inserts every row. Returns the changes. Publishing them again adds nothing.
     """
-    kpis = lake.snapshot(RISK_KPIS)
-    *earlier, latest = kpis.versions()
-    new = kpis.read(latest)
-    old = kpis.read(earlier[-1]) if earlier else new.limit(0)
+    kpis, published = lake.snapshot(RISK_KPIS), lake.appended(KPI_CHANGES)
+    if since is None:
+        since = published.last_batch_id()
+    new, latest = kpis.read(), kpis.versions()[-1]
+    old = new.limit(0) if since is None else kpis.read(since)
     changes = change_feed(old, new, gold.KPI_GRAIN, ignore=[gold.STAMP])
-    versioned = changes.selectExpr("*", f"{latest} AS version")
-    return lake.appended(KPI_CHANGES).append(versioned, batch_id=latest)
+    return published.append(changes.selectExpr("*", f"{latest} AS version"), batch_id=latest)

@@ -4,22 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillwatch.feeds import TRANSACTIONS
 from tillwatch.functions.clock import now
 from tillwatch.plans import star
 from tillwatch.storage.lakehouse import Lakehouse
-from tillwatch.storage.tables import by_month
+from tillwatch.storage.tables import KeyedTable, by_month
+from tillwatch.streaming.flow import drain
+from tillwatch.streaming.silver import SilverTable
+
+_NAME = "gold.incremental_fact"
+
+
+def _stamped_fact(transactions: DataFrame) -> DataFrame:
+    return star.fact_transactions(transactions).withColumn(star.STAMP, now())
 
 
 class IncrementalFact:
     """The transaction fact, partitioned by month, with a log of what each increment changed."""
 
     def __init__(self, lake: Lakehouse) -> None:
-        self.table = lake.keyed("gold.incremental_fact", star.FACT_GRAIN, by_month("date_id"))
-        self._changes = lake.appended("gold.incremental_fact_changes")
+        self.table = lake.keyed(_NAME, star.FACT_GRAIN, by_month("date_id"))
+        self._changes = lake.appended(f"{_NAME}_changes")
+        self._checkpoint = lake.checkpoint(_NAME)
+
+    def follow(self, silver: SilverTable) -> KeyedTable:
+        """Take in the silver transactions that were added since the last call."""
+
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            if batch_id:
+                self.merge(batch, batch_id)
+            else:
+                self.load(batch)
+
+        stream = silver.stream().select(*TRANSACTIONS.columns).drop("transaction_id", "reference_id")
+        self.table.create(_stamped_fact(stream).schema)
+        drain(stream, self._checkpoint, take_in, resumes=self.table.has_batches())
+        return self.table
 
     def load(self, transactions: DataFrame) -> None:
         """Store the fact of the silver transactions so far, as increment 0."""
-        fact = star.fact_transactions(transactions).withColumn(star.STAMP, now())
+        fact = _stamped_fact(transactions)
         self.table.create(fact.schema)
         self.table.upsert(fact, 0)
 

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.concurrency import side_by_side
-from tillwatch.feeds import FEEDS, MERCHANTS, TRANSACTIONS, USERS, Feed
+from tillwatch.feeds import FEEDS, Feed
 from tillwatch.jobs.gold import GOLD_TABLES, refresh_gold
-from tillwatch.operators.frames import sizes
-from tillwatch.sources.landing import STANDARD_SOURCES, LandingZone
+from tillwatch.operators.frames import sizes, union_all
+from tillwatch.sources.landing import STANDARD_SOURCES, LandingSource, LandingZone
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.storage.tables import AppendTable
 from tillwatch.streaming import quarantine
-from tillwatch.streaming.bronze import bronze_flow, load_files, load_raw_table
+from tillwatch.streaming.bronze import bronze_flow, collect_bad_records, load_files, load_raw_table
+from tillwatch.streaming.flow import AppendFlow
 from tillwatch.streaming.run_log import RunLog
 from tillwatch.streaming.silver import SilverTable
 
@@ -38,13 +39,24 @@ def ingest_raw_tables(data_dir: str, lake: Lakehouse) -> DataFrame:
     return _run(lake, lambda feed, log: load_raw_table(data_dir, feed, lake, log))
 
 
+def keep_bad_records(landing: LandingZone, lake: Lakehouse) -> DataFrame:
+    """Append the malformed text of unchecked files to a table per source; returns all of it."""
+
+    def collect(source: LandingSource) -> DataFrame:
+        flow = AppendFlow.into(lake, f"bad_records.{source.feed.name}")
+        return collect_bad_records(landing, source, flow).read()
+
+    tasks = [partial(collect, source) for source in STANDARD_SOURCES]
+    return union_all(side_by_side(lake.spark, tasks))
+
+
 def refine(lake: Lakehouse, feed: Feed, bronze: AppendTable, log: RunLog) -> None:
     """Take a feed's new bronze rows into its silver table and its quarantine."""
     side_by_side(
         lake.spark,
         [
             lambda: SilverTable(lake, feed).follow(bronze.stream(), log),
-            lambda: quarantine.quarantine_feed(lake, feed, bronze.stream(), log),
+            lambda: quarantine.quarantine_feed(lake, feed, bronze.stream(sliced=True), log),
         ],
     )
 
@@ -55,13 +67,12 @@ def _run(lake: Lakehouse, load_bronze: Callable[[Feed, RunLog], AppendTable]) ->
     def ingest(feed: Feed) -> None:
         refine(lake, feed, load_bronze(feed, log), log)
 
-    def aggregate() -> None:
-        silver = [SilverTable(lake, feed).read() for feed in (TRANSACTIONS, MERCHANTS, USERS)]
-        refresh_gold(lake, *silver, log)
-
     with log.running():
         side_by_side(lake.spark, [partial(ingest, feed) for feed in FEEDS])
-        side_by_side(lake.spark, [aggregate, lambda: quarantine.consolidate(lake, FEEDS, log)])
+        side_by_side(
+            lake.spark,
+            [lambda: refresh_gold(lake, log), lambda: quarantine.consolidate(lake, FEEDS, log)],
+        )
     return table_report(lake)
 
 

@@ -35,13 +35,13 @@ def ingest_listed_sources(
     """
 
     def ingest(entry: SourceEntry, flow: AppendFlow) -> DataFrame:
-        bronze = load_files(landing, entry.source, flow).read(flow.writer)
+        bronze = load_files(landing, entry.source, flow)
         if keep_bad_records and entry.bad_records_path:
             table = AppendTable(lake.root / entry.bad_records_path)
             checkpoint = lake.checkpoint(f"bad_records.{flow.writer}")
             bad_flow = AppendFlow(entry.bad_records_path, table, checkpoint, flow.writer)
             collect_bad_records(landing, entry.source, bad_flow)
-        return _summary(entry, bronze)
+        return _summary(entry, bronze.read(bronze.batches(flow.writer)))
 
     tasks = [partial(ingest, entry, flow) for entry, flow in zip(entries, _flows(lake, entries))]
     return union_all(side_by_side(lake.spark, tasks))

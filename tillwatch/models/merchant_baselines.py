@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch import vocabulary as words
-from tillwatch.operators.skew import broadcast_if_fits
+from tillwatch.operators.joins import broadcast_if_fits
 from tillwatch.plans.gold import KPI_GRAIN, with_anomaly_flag
 from tillwatch.plans.measures import sums
 from tillwatch.storage.scratch import materialize

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.feeds import MERCHANTS, USERS
 from tillwatch.operators.frames import cached
-from tillwatch.operators.skew import broadcast_if_fits
+from tillwatch.operators.joins import broadcast_if_fits
 from tillwatch.plans.silver import with_attributes
 from tillwatch.storage.scratch import materialize
 from tillwatch.vocabulary import HIGH

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillwatch import vocabulary as words
 from tillwatch.concurrency import side_by_side
 from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS, Feed
-from tillwatch.operators.skew import broadcast_if_fits, salt
+from tillwatch.operators.joins import broadcast_if_fits, salt
 from tillwatch.plans.silver import with_attributes
 from tillwatch.storage.scratch import materialize
 

@@ -50,14 +50,14 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 
 def rule_results(rules: Sequence[Rule], dataset: str) -> Column:
-    """Aggregate a dataset to a list of how many records pass and fail each rule.
+    """Aggregate checked rows to a list of how many pass and fail each rule.
 
-    Each rule counts on its own, so one row can fail several.
+    Each rule counts on its own, so one row can fail several. Only rejected rows need their fields.
     """
     total = F.count("*")
 
     def result(rule: Rule) -> Column:
-        failed = F.count_if(rule.broken)
+        failed = F.count_if(F.isnotnull("rejection_reason") & rule.broken)
         return F.struct(
             F.lit(rule.name).alias("name"),
             F.lit(dataset).alias("dataset"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwatch.feeds import USERS
 from tillwatch.functions.json_text import compact_object
 from tillwatch.operators.frames import stacked
-from tillwatch.operators.skew import salt
+from tillwatch.operators.joins import salt
 from tillwatch.vocabulary import COUNTRIES
 
 ENGINEERING, RISK, AUDIT = "ingenieria", "riesgo", "auditoria"
@@ -30,6 +30,13 @@ BY_COUNTRY: RowFilter = {ENGINEERING: EVERYWHERE, RISK: (OPERATING,)}
 OPEN: RowFilter = {ENGINEERING: EVERYWHERE, RISK: EVERYWHERE, AUDIT: EVERYWHERE}
 ROW_FILTERS = {"by_country": BY_COUNTRY, "open": OPEN}
 
+# The layers whose tables each group may read.
+READABLE_LAYERS = {
+    ENGINEERING: ("bad_records", "bronze", "silver", "gold", "observability"),
+    RISK: ("silver", "gold"),
+    AUDIT: ("gold", "observability"),
+}
+
 _USER_SHARDS = 64
 
 
@@ -38,8 +45,9 @@ def _region() -> Column:
 
 
 def _masked_unless(rows: DataFrame, allowed: Column) -> DataFrame:
+    personal = [column for column in rows.columns if column in PERSONAL_COLUMNS]
     return rows.withColumns(
-        {column: F.when(allowed, F.col(column)).otherwise(MASK) for column in PERSONAL_COLUMNS}
+        {column: F.when(allowed, F.col(column)).otherwise(MASK) for column in personal}
     )
 
 
@@ -48,28 +56,42 @@ def _names(groups: Collection[str]) -> set[str]:
     return {groups} if isinstance(groups, str) else set(groups)
 
 
+def readable_layers(groups: Collection[str]) -> set[str]:
+    """The layers that any of a reader's groups may read."""
+    return {layer for group in _names(groups) for layer in READABLE_LAYERS.get(group, ())}
+
+
+def sees_personal_data(groups: Collection[str]) -> bool:
+    """Whether a reader gets real names, documents, e-mails and phones."""
+    return ENGINEERING in _names(groups)
+
+
 def mask_personal_data(rows: DataFrame, groups: Collection[str]) -> DataFrame:
-    """Hide personal data, and whether it is null, from a reader outside engineering."""
-    return _masked_unless(rows, F.lit(ENGINEERING in _names(groups)))
+    """Hide personal data, and whether it is null, from a reader outside engineering.
+
+    They lose the record hash too, which would let them confirm guessed values.
+    """
+    if sees_personal_data(groups):
+        return rows
+    return _masked_unless(rows, F.lit(False)).drop("_record_hash")
 
 
 def users_seen_by(
     users: DataFrame, groups: Collection[str], row_filter: RowFilter = BY_COUNTRY
 ) -> DataFrame:
-    """The user fields as one reader may see them.
-
-    Audit columns are left out: the record hash would let a reader confirm guessed values.
-    """
+    """The users as one reader may see them: filtered by country, then masked."""
     regions = sorted({region for group in _names(groups) for region in row_filter.get(group, ())})
-    return mask_personal_data(users.select(*USERS.columns).where(_region().isin(regions)), groups)
+    return mask_personal_data(users.where(_region().isin(regions)), groups)
 
 
 def mask_quarantined_users(quarantine: DataFrame, groups: Collection[str]) -> DataFrame:
-    """The user quarantine with ``raw_record`` cut down to the user fields that a reader may see."""
-    kept = [column for column in quarantine.columns if column != "raw_record"]
-    fields = quarantine.select(*kept, F.json_tuple("raw_record", *USERS.columns).alias(*USERS.columns))
-    return mask_personal_data(fields, groups).select(
-        *kept, compact_object(*USERS.columns).alias("raw_record")
+    """A quarantine with each user's ``raw_record`` cut down to the fields a reader may see."""
+    fields = F.json_tuple("raw_record", *USERS.columns).alias(*USERS.columns)
+    record = F.when(F.col("source_name") == USERS.name, compact_object(*USERS.columns))
+    return (
+        mask_personal_data(quarantine.select("*", fields), groups)
+        .withColumn("raw_record", record.otherwise(F.col("raw_record")))
+        .select(*quarantine.columns)
     )
 
 

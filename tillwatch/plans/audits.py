@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS, Feed
+from tillwatch.functions.arithmetic import rate
 from tillwatch.operators.dedup import first_per_key
 from tillwatch.operators.quality import rule_results
-from tillwatch.operators.skew import broadcast_if_fits
+from tillwatch.operators.joins import broadcast_if_fits
 from tillwatch.plans import silver
 from tillwatch.plans.bronze import ARRIVAL_ORDER, record_address
 from tillwatch.plans.measures import sums
+from tillwatch.storage.scratch import materialize
 
 # Spellings that lose their meaning when an amount is stripped to digits, points and minus signs.
 SUSPICIOUS_AMOUNTS = {
@@ -32,7 +34,7 @@ LATE_AFTER_DAYS = 2
 def expectation_metrics(bronze: DataFrame, feed: Feed) -> DataFrame:
     """How many first arrivals pass and fail each rule."""
     return (
-        silver.cleaned(silver.first_arrivals(bronze, feed), feed)
+        silver.checked(silver.first_arrivals(bronze, feed), feed)
         .agg(rule_results(feed.rules, feed.name).alias("results"))
         .select(F.inline("results"))
         .selectExpr("name AS rule_name", "passed_records", "failed_records")
@@ -135,6 +137,38 @@ def redeliveries(bronze: DataFrame) -> DataFrame:
     )
 
 
+def delivery_quality(bronze: DataFrame, feed: Feed, deviations: float = 4.0) -> DataFrame:
+    """Each file's rejected share and most frequent reason, beside that of the feed's other files.
+
+    A file is suspect if it has so many standard deviations more rejects than that share predicts.
+    """
+    commonest = F.when(F.isnotnull("rejection_reason"), F.expr("(-count, rejection_reason)"))
+    files = materialize(
+        silver.checked(bronze, feed)
+        .groupBy("_source_file", "rejection_reason")
+        .count()
+        .groupBy(F.col("_source_file").alias("source_file"))
+        .agg(
+            F.sum("count").alias("record_count"),
+            F.expr("sum(nvl2(rejection_reason, count, 0)) AS rejected_records"),
+            F.min_by("rejection_reason", commonest).alias("main_reason"),
+        )
+    )
+    records, rejects = F.col("record_count"), F.col("rejected_records")
+    other_records = files.select(F.sum(records)).scalar() - records
+    other_rejects = files.select(F.sum(rejects)).scalar() - rejects
+    # Smoothed, so that a file with no others beside it, or only flawless ones, can be judged.
+    usual = (other_rejects + 1) / (other_records + 2)
+    limit = records * usual + F.sqrt(records * usual * (1 - usual)) * deviations
+    return files.withColumns(
+        {
+            "rejected_rate": rate(rejects, records),
+            "usual_rejected_rate": rate(other_rejects, other_records),
+            "is_suspect": rejects > limit,
+        }
+    )
+
+
 def misread_amounts(bronze: DataFrame) -> DataFrame:
     """Silver transactions whose amount, as delivered, suggests that it was read wrongly."""
     delivered = F.col("raw_amount")
@@ -176,7 +210,7 @@ def _parties(bronze: DataFrame, feed: Feed, party: str, start_date: str) -> Data
     """Each well-formed id that a feed ever delivered, with its start date if silver has it."""
     parties = (
         silver.checked(silver.first_arrivals(bronze, feed), feed)
-        .where(~feed.fields[0].rule.broken)
+        .where(~feed.key_rule.broken)
         .selectExpr(
             feed.key,
             f"true AS {party}_delivered",

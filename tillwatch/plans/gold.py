@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.feeds import MERCHANTS, USERS
 from tillwatch.functions.arithmetic import BASIS_POINTS, to_points
+from tillwatch.operators.frames import union_all
 from tillwatch.plans import measures
 from tillwatch.plans.silver import with_attributes
 
@@ -18,10 +19,22 @@ MERCHANT_ATTRIBUTES = ("merchant_name", "category", "country")
 HIGH_REVERSAL_RATE = 0.3
 HIGH_REJECTED_RATE = 0.2
 
+_DATE_RANGE = ("first_transaction_date", "last_transaction_date")
 
-def kpi_totals(transactions: DataFrame) -> DataFrame:
+
+def _activity(transactions: DataFrame, earlier: DataFrame | None, *columns: str) -> DataFrame:
+    """The measures of the transactions, and of an earlier table's rows, which add up alike."""
+    dated = measures.as_measures(transactions).withColumns(
+        dict.fromkeys(_DATE_RANGE, F.col("transaction_date"))
+    )
+    parts = [dated] if earlier is None else [dated, earlier]
+    return union_all(part.select(*columns) for part in parts)
+
+
+def kpi_totals(transactions: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The additive measures at the KPI grain, for a batch or a stream."""
-    return measures.roll_up(measures.as_measures(transactions), KPI_GRAIN)
+    activity = _activity(transactions, earlier, *KPI_GRAIN, *measures.ADDITIVE)
+    return measures.roll_up(activity, KPI_GRAIN)
 
 
 def scored_kpis(totals: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -51,12 +64,15 @@ def scored_kpis(totals: DataFrame, merchants: DataFrame) -> DataFrame:
     )
 
 
-def risk_kpis(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
+def risk_kpis(
+    transactions: DataFrame, merchants: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
     """Risk KPIs per day, merchant, channel and currency.
 
-    Merchants are joined after the aggregation, when even the busiest has 18 rows a day at most.
+    Given the ``earlier`` KPIs, only the transactions that came since are needed. Merchants are
+    joined after the aggregation, when even the busiest has 18 rows a day at most.
     """
-    return scored_kpis(kpi_totals(transactions), merchants)
+    return scored_kpis(kpi_totals(transactions, earlier), merchants)
 
 
 def daily_reversal_rate(activity: DataFrame) -> DataFrame:
@@ -96,13 +112,22 @@ def merchant_anomalies(kpis: DataFrame) -> DataFrame:
     return with_anomaly_flag(kpis).where("is_anomaly_candidate")
 
 
-def user_channel_summary(transactions: DataFrame, users: DataFrame) -> DataFrame:
-    """Behaviour, risk score and level per user and channel, over all dates and currencies."""
-    totals = measures.roll_up(
-        measures.as_measures(transactions),
-        ("user_id", "channel"),
-        F.min("transaction_date").alias("first_transaction_date"),
-        F.max("transaction_date").alias("last_transaction_date"),
+def user_channel_summary(
+    transactions: DataFrame, users: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Behaviour, risk score and level per user and channel, over all dates and currencies.
+
+    Given the ``earlier`` summary, only the transactions that came since are needed.
+    """
+    grain, summed = ("user_id", "channel"), (*measures.COUNTS_BUT_PENDING, "total_amount")
+    totals = (
+        _activity(transactions, earlier, *grain, *summed, *_DATE_RANGE)
+        .groupBy(*grain)
+        .agg(
+            *measures.sums(*summed),
+            F.min("first_transaction_date").alias("first_transaction_date"),
+            F.max("last_transaction_date").alias("last_transaction_date"),
+        )
     )
     return (
         with_attributes(measures.with_derived(totals), users, USERS, "country", "segment")

@@ -165,14 +165,19 @@ def net_amounts(transactions: DataFrame) -> DataFrame:
     )
 
 
-def watchlist(merchants: DataFrame) -> DataFrame:
-    """The merchants at which an approved transaction deserves an alert, and why."""
-    reason = (
+def watchlist_reason() -> Column:
+    """The ``alert_reason`` that a merchant's profile gives, or null."""
+    return (
         F.when(F.col("status") == words.SUSPENDED, "merchant_suspended")
         .when(F.col("status") == words.INACTIVE, "merchant_inactive")
         .when(F.col("risk_level") == words.HIGH, "merchant_high_risk")
+        .alias("alert_reason")
     )
-    listed = merchants.select("merchant_id", "merchant_name", reason.alias("alert_reason"))
+
+
+def watchlist(merchants: DataFrame) -> DataFrame:
+    """The merchants at which an approved transaction deserves an alert, and why."""
+    listed = merchants.select("merchant_id", "merchant_name", watchlist_reason())
     return listed.where("alert_reason IS NOT NULL")
 
 

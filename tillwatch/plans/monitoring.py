@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +45,14 @@ def _flow_progress(events: DataFrame) -> DataFrame:
     )
 
 
-def records_by_layer(events: DataFrame) -> DataFrame:
+def records_by_layer(
+    events: DataFrame, layer_patterns: Mapping[str, Sequence[str]] = LAYER_PATTERNS
+) -> DataFrame:
     """The rows written per dataset and day, with the layer its name points to."""
     name = F.col("dataset_name")
     matches = [
         F.when(name.like(pattern), layer)
-        for layer, patterns in LAYER_PATTERNS.items()
+        for layer, patterns in layer_patterns.items()
         for pattern in patterns
     ]
     return (

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.arithmetic import rate
 from tillwatch.functions.clock import days, seconds_between
 from tillwatch.operators.graph import follow_chains
-from tillwatch.operators.skew import salt
+from tillwatch.operators.joins import salt
 from tillwatch.vocabulary import APPROVED, PAYMENT, REVERSAL
 
 # How a reversal relates to its original; the first that applies counts, and 'full' if none does.
@@ -32,7 +35,8 @@ _COMPARED = (
 )
 
 
-def _of_type(transactions: DataFrame, transaction_type: str) -> DataFrame:
+def of_type(transactions: DataFrame, transaction_type: str) -> DataFrame:
+    """The transactions of one type."""
     return transactions.where(F.col("transaction_type") == transaction_type)
 
 
@@ -42,7 +46,7 @@ def match_reversals(transactions: DataFrame) -> DataFrame:
     Very many reversals can name the same thing, such as a placeholder. They are salted, and the
     original and the count are copied only to the salts that occur for their id.
     """
-    reversals = _of_type(transactions, REVERSAL).withColumn("salt", salt("transaction_id"))
+    reversals = of_type(transactions, REVERSAL).withColumn("salt", salt("transaction_id"))
     originals = transactions.select(
         F.col("transaction_id").alias("reference_id"), F.struct(*_COMPARED).alias("original")
     )
@@ -65,12 +69,87 @@ def match_reversals(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _approved(transactions: DataFrame, transaction_type: str) -> DataFrame:
+    return of_type(transactions, transaction_type).where(F.col("status") == APPROVED)
+
+
+def _payments_with_refunds(transactions: DataFrame) -> DataFrame:
+    """Approved payments with the sum of the approved reversals that name them in their currency.
+
+    Reversals are summed first, so both sides of the join have one row per key.
+    """
+    refunds = (
+        _approved(transactions, REVERSAL)
+        .groupBy(F.col("reference_id").alias("transaction_id"), "currency")
+        .agg(
+            F.count("*").alias("reversal_count"),
+            F.sum("amount").cast("decimal(29,2)").alias("reversed_amount"),
+            F.min("transaction_date").alias("first_reversal_date"),
+        )
+    )
+    return _approved(transactions, PAYMENT).join(refunds, ["transaction_id", "currency"], "left")
+
+
+def over_reversed(transactions: DataFrame) -> DataFrame:
+    """The payments whose reversals together gave back more than was paid."""
+    return (
+        _payments_with_refunds(transactions)
+        .where("reversed_amount > amount")
+        .selectExpr(
+            "transaction_id",
+            "merchant_id",
+            "user_id",
+            "currency",
+            "amount",
+            "reversal_count",
+            "reversed_amount",
+            "CAST(reversed_amount - amount AS decimal(29,2)) AS excess_amount",
+        )
+    )
+
+
+def duplicate_charges(transactions: DataFrame) -> DataFrame:
+    """Equal approved payments of one user at one merchant on one day, under different ids.
+
+    ``unrefunded_amount`` is what the user paid beyond one charge and has not got back.
+    """
+    surplus = "(count(*) - 1) * amount - coalesce(sum(reversed_amount), 0)"
+    return (
+        _payments_with_refunds(transactions)
+        .groupBy("transaction_date", "merchant_id", "user_id", "currency", "amount")
+        .agg(
+            F.count("*").alias("charge_count"),
+            F.min("transaction_id").alias("least_transaction_id"),
+            F.expr(f"greatest({surplus}, 0)").cast("decimal(29,2)").alias("unrefunded_amount"),
+        )
+        .where("charge_count > 1")
+    )
+
+
+def reversal_cohorts(transactions: DataFrame, horizons: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Of each week's approved payments per channel, the share reversed within so many days.
+
+    The daily reversal rate counts a reversal on its own date. This charges it to its payment.
+    """
+    delay = F.datediff("first_reversal_date", "transaction_date")
+    shares = {f"reversed_within_{limit}d": F.count_if(delay <= limit) for limit in horizons}
+    shares["reversed_so_far"] = F.count(delay)
+    return (
+        _payments_with_refunds(transactions)
+        .groupBy(F.trunc("transaction_date", "week").alias("week_start"), "channel")
+        .agg(
+            F.count("*").alias("payment_count"),
+            *[rate(count, F.count("*")).alias(name) for name, count in shares.items()],
+        )
+    )
+
+
 def chain_roots(transactions: DataFrame) -> DataFrame:
     """Trace each reversal, through reversals of reversals, to a payment or withdrawal.
 
     The outcome is 'resolved', 'dangling' if the trail leaves silver, or 'loop'.
     """
-    links = _of_type(transactions, REVERSAL).selectExpr(
+    links = of_type(transactions, REVERSAL).selectExpr(
         "transaction_id AS node", "reference_id AS next"
     )
     roots = transactions.where(F.col("transaction_type") != REVERSAL).selectExpr(
@@ -99,10 +178,10 @@ def pair_with_payments(
 
     ``when`` is a further SQL condition on the structs ``reversal`` and ``payment``.
     """
-    reversals = _of_type(reversals_from, REVERSAL).selectExpr(
+    reversals = of_type(reversals_from, REVERSAL).selectExpr(
         "reference_id AS payment_id", "struct(*) AS reversal"
     )
-    payments = _of_type(payments_from, PAYMENT).selectExpr(
+    payments = of_type(payments_from, PAYMENT).selectExpr(
         "transaction_id AS payment_id", "struct(*) AS payment"
     )
     paid_at, reversed_at = F.col("payment.landed_at"), F.col("reversal.landed_at")

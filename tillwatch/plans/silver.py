@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.feeds import Feed
 from tillwatch.operators.dedup import first_per_key
 from tillwatch.operators.quality import accepted, with_rejection_reason
-from tillwatch.operators.skew import broadcast_if_fits
+from tillwatch.operators.joins import broadcast_if_fits
 from tillwatch.plans.bronze import ARRIVAL_ORDER, record_hash
 
 DEDUP_KEY = "_dedup_key"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.feeds import MERCHANTS, USERS
 from tillwatch.functions.arithmetic import divide_half_up, from_points, mean_amount, rate, to_points
+from tillwatch.operators.joins import likely_matches
 from tillwatch.plans import measures
 from tillwatch.plans.gold import MERCHANT_ATTRIBUTES
 from tillwatch.plans.silver import with_attributes
@@ -106,8 +107,11 @@ def fact_changes(fact: DataFrame, new_transactions: DataFrame) -> DataFrame:
 
     The stored totals stand in for the earlier transactions, which are not read again.
     """
-    increment = measures.roll_up(fact_measures(new_transactions), FACT_GRAIN)
-    stored = fact.select(*FACT_GRAIN, F.struct(*measures.ADDITIVE).alias("stored"))
+    shares = fact_measures(new_transactions)
+    increment = measures.roll_up(shares, FACT_GRAIN)
+    stored = likely_matches(fact, shares, FACT_GRAIN).select(
+        *FACT_GRAIN, F.struct(*measures.ADDITIVE).alias("stored")
+    )
     totals = increment.join(stored, list(FACT_GRAIN), "left").withColumns(
         {name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in measures.ADDITIVE}
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.feeds import USERS
 from tillwatch.functions.arithmetic import rate
 from tillwatch.operators.graph import connected_components
-from tillwatch.operators.skew import broadcast_if_fits
+from tillwatch.operators.joins import broadcast_if_fits
 from tillwatch.plans.measures import as_measures, sums
 from tillwatch.storage.scratch import materialize
 

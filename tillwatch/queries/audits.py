@@ -39,6 +39,11 @@ def redelivered_records_by_file(spark: SparkSession, data_dir: str) -> DataFrame
     return _per_feed(spark, data_dir, lambda bronze, _: audits.redeliveries(bronze))
 
 
+def delivery_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's rejected share, marking the files that a source should be asked to send again."""
+    return _per_feed(spark, data_dir, audits.delivery_quality)
+
+
 def rejected_original_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value, as delivered, that caused each rejection."""
     return _per_feed(spark, data_dir, quarantine.original_values)

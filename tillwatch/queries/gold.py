@@ -61,4 +61,4 @@ def gold_kpi_change_feed(
     new = gold.scored_kpis(measures.roll_up(totals, gold.KPI_GRAIN), merchants)
     for version in (old, new):
         job.store_gold(lake, job.RISK_KPIS, version)
-    return job.publish_kpi_changes(lake).drop("version")
+    return job.publish_kpi_changes(lake, since=0).drop("version")

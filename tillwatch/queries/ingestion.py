@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.concurrency import side_by_side
 from tillwatch.feeds import FEEDS, TRANSACTIONS, Feed
-from tillwatch.jobs.ingestion import ingest_files, ingest_raw_tables
+from tillwatch.jobs.ingestion import ingest_files, ingest_raw_tables, keep_bad_records
 from tillwatch.jobs.listed_ingestion import ingest_listed_sources
 from tillwatch.operators.frames import union_all
 from tillwatch.plans.bronze import LINEAGE
@@ -20,7 +20,12 @@ from tillwatch.sources.formats import JSON_DOCUMENTS, JSON_LINES
 from tillwatch.sources.landing import LandingSource, LandingZone
 from tillwatch.sources.tables import read_raw, read_table
 from tillwatch.storage.lakehouse import Lakehouse
-from tillwatch.streaming.bronze import bronze_flow, collect_bad_records, load_files, load_raw_table
+from tillwatch.streaming.bronze import (
+    bronze_flow,
+    collect_header_faults,
+    load_files,
+    load_raw_table,
+)
 from tillwatch.streaming.flow import AppendFlow
 
 
@@ -85,14 +90,22 @@ def landing_bad_records(
 ) -> DataFrame:
     """Collect the malformed lines and documents that ingestion tolerates, in a table per source."""
     lake = Lakehouse(spark, lake_dir)
+    return keep_bad_records(_restored(lake, data_dir), lake)
+
+
+def landing_header_audit(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Find the delimited files whose header shows that fields were read into the wrong columns."""
+    lake = Lakehouse(spark, lake_dir)
     zone = _restored(lake, data_dir)
 
-    def collect(source: LandingSource) -> DataFrame:
-        flow = AppendFlow.into(lake, f"bad_records.{source.feed.name}")
-        return collect_bad_records(zone, source, flow).read()
+    def audit(source: LandingSource) -> DataFrame:
+        flow = AppendFlow.into(lake, f"bad_records.{source.feed.name}_headers")
+        return collect_header_faults(zone, source, flow).read()
 
-    tasks = [partial(collect, source) for source in landing.STANDARD_SOURCES]
-    return union_all(side_by_side(spark, tasks))
+    delimited = (landing.TRANSACTION_FILES, landing.USER_FILES)
+    return union_all(side_by_side(spark, [partial(audit, source) for source in delimited]))
 
 
 def source_config_validation(

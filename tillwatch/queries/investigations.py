@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.concurrency import side_by_side
-from tillwatch.feeds import TRANSACTIONS
-from tillwatch.plans import estimates, gold, merchant_risk, reversals, star, user_risk
+from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS
+from tillwatch.plans import (
+    estimates,
+    gold,
+    later_arrivals,
+    merchant_risk,
+    reversals,
+    star,
+    user_risk,
+)
 from tillwatch.queries._inputs import Inputs
 from tillwatch.storage.scratch import materialize
 
@@ -86,3 +94,44 @@ def reversal_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions = Inputs(spark, data_dir).transactions()
     trail = transactions.select("transaction_id", "transaction_type", "reference_id", "amount")
     return reversals.chain_roots(materialize(trail))
+
+
+def over_reversed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments whose reversals add up to more than was paid, though each may look right alone."""
+    return reversals.over_reversed(Inputs(spark, data_dir).transactions())
+
+
+def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users charged the same amount by a merchant several times in a day, and what is still owed."""
+    return reversals.duplicate_charges(Inputs(spark, data_dir).transactions())
+
+
+def reversal_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each week's payments that was reversed within a day, a week and a month."""
+    return reversals.reversal_cohorts(Inputs(spark, data_dir).transactions())
+
+
+def pending_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of the transactions that silver holds as pending, and how long that took."""
+    return later_arrivals.pending_outcomes(Inputs(spark, data_dir).bronze(TRANSACTIONS))
+
+
+def merchant_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each merchant's profile with the days it held, where silver has the first."""
+    return later_arrivals.profile_history(Inputs(spark, data_dir).bronze(MERCHANTS), MERCHANTS)
+
+
+def missed_watchlist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts approved without an alert because silver missed a suspension or a raised risk."""
+    inputs = Inputs(spark, data_dir)
+    return later_arrivals.missed_watchlist_exposure(
+        inputs.transactions(), inputs.merchants(), merchant_profile_history(spark, data_dir)
+    )
+
+
+def contact_change_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdrawals within a week of a new e-mail or phone, a sign of account takeover."""
+    inputs = Inputs(spark, data_dir)
+    return later_arrivals.withdrawals_after_contact_change(
+        inputs.transactions(), inputs.bronze(USERS)
+    )

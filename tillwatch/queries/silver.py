@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.concurrency import side_by_side
 from tillwatch.feeds import FEEDS, MERCHANTS, TRANSACTIONS, USERS, Feed
 from tillwatch.jobs.reprocess import reprocess_transactions
-from tillwatch.operators.skew import broadcast_if_fits
+from tillwatch.operators.joins import broadcast_if_fits
 from tillwatch.plans.bronze import LINEAGE, record_address
 from tillwatch.plans.quarantine import quarantine_all, quarantine_rows
 from tillwatch.plans.silver import cleaned

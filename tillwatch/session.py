@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a task write to a few partitions at once instead of sorting its rows by partition.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The running KPI totals are never evicted, so keep them off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,7 +26,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "8g") -> SparkSession:
+def local_session(
+    cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session on this machine alone, for development and tests."""
     return build_session(
         {
@@ -33,5 +37,10 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
             "spark.sql.shuffle.partitions": str(cores),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # On small data, building and compiling plans takes longer than running them.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            **(settings or {}),
         }
     )

@@ -36,10 +36,12 @@ class Delimited:
     header: bool = True
     selections: tuple[FileSelection, ...] = (FileSelection(),)
 
+    def _delimiter_pattern(self) -> str:
+        return "".join(rf"\x{{{ord(character):x}}}" for character in self.delimiter)
+
     def _field_pattern(self) -> str:
         """A regular expression for one field with the delimiter that ends it."""
-        delimiter = "".join(rf"\x{{{ord(character):x}}}" for character in self.delimiter)
-        return rf'(?s:(?>(?:"[^"]*+")*+.*?{delimiter}))'
+        return rf'(?s:(?>(?:"[^"]*+")*+.*?{self._delimiter_pattern()}))'
 
     def records(self, lines: DataFrame, feed: Feed) -> DataFrame:
         """One record per line, but for blank lines and the header.
@@ -76,6 +78,34 @@ class Delimited:
             )
         )
 
+    def header_faults(self, lines: DataFrame, feed: Feed) -> DataFrame:
+        """The files whose header does not begin with the feed's fields, in order.
+
+        Case, spaces and quotes around a name do not matter. The header itself is not returned,
+        since in a file without one it is a record that may hold personal data.
+        """
+        declared, names = F.lit(feed.columns), F.col("names")
+        header = F.split(F.lower(F.min_by("text", "position")), self._delimiter_pattern())
+        bare_names = F.transform(header, lambda name: F.btrim(name, F.lit(' "')))
+        misplaced = [
+            F.when(~F.get(names, position).eqNullSafe(column), column)
+            for position, column in enumerate(feed.columns)
+        ]
+        problem = (
+            F.when(F.size(F.array_except(declared, names)) == 0, "reordered_columns")
+            .when(F.arrays_overlap(declared, names), "missing_columns")
+            .otherwise("no_header")
+        )
+        return (
+            lines.where(F.trim("text") != "")
+            .withColumn("position", F.struct("split_start", F.monotonically_increasing_id()))
+            .groupBy("source_file")
+            .agg(bare_names.alias("names"))
+            .withColumns({"problem": problem, "misplaced_fields": F.concat_ws(",", *misplaced)})
+            .where("misplaced_fields <> ''")
+            .drop("names")
+        )
+
 
 @dataclass(frozen=True)
 class Json:

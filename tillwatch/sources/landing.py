@@ -12,9 +12,10 @@ from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS, Feed
 from tillwatch.functions.clock import in_utc
 from tillwatch.operators.frames import union_all
 from tillwatch.sources.formats import JSON_BY_EXTENSION, Delimited, FileFormat, FileSelection
+from tillwatch.storage.file_streams import file_stream
 from tillwatch.storage.location import Location
 from tillwatch.storage.scratch import scratch_folder
-from tillwatch.storage.tables import EVERY_FILE, AppendTable
+from tillwatch.storage.tables import AppendTable
 from tillwatch.storage.text_files import scanned_file, writing_files
 
 
@@ -69,7 +70,7 @@ class LandingZone:
 
         def pieces(selection: FileSelection) -> DataFrame:
             return (
-                self.spark.readStream.options(**EVERY_FILE)
+                file_stream(self.spark, sliced=True)
                 .text(folder.path, wholetext=selection.whole_files)
                 .where(F.col("_metadata.file_name").rlike(selection.name_pattern))
                 .select(

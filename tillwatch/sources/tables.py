@@ -11,7 +11,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.feeds import FEEDS, Feed
-from tillwatch.storage.tables import EVERY_FILE
+from tillwatch.storage.file_streams import file_stream
 
 SCHEMAS = {
     **{
@@ -45,10 +45,12 @@ def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_table(spark, data_dir, f"raw_{feed.name}")
 
 
-def stream_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's delivered records as a stream, which picks up files added to the table."""
+def stream_raw(
+    spark: SparkSession, data_dir: str, feed: Feed, *, sliced: bool = False
+) -> DataFrame:
+    """A feed's delivered records as a :func:`file_stream`, which picks up added files."""
     name = f"raw_{feed.name}"
     folder = re.sub(r"([\[\]{}*?])", r"\\\1", str(data_dir))
     # A file stream wants a folder or a pattern. As a pattern, the table may be a single file too.
     pattern = f"{folder}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).options(**EVERY_FILE).parquet(pattern)
+    return file_stream(spark, sliced=sliced).schema(SCHEMAS[name]).parquet(pattern)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
 from tillwatch.storage.location import Location
 from tillwatch.storage.scratch import scratch_folder
-from tillwatch.storage.tables import AppendTable, KeyedTable, SnapshotTable
+from tillwatch.storage.tables import AppendTable, KeyedTable, SnapshotTable, Table, table_at
+
+# `state` holds what flows remember between runs.
+LAYERS = ("bad_records", "bronze", "silver", "gold", "observability", "state")
 
 
 class Lakehouse:
@@ -41,3 +44,19 @@ class Lakehouse:
     def checkpoint(self, name: str) -> Location:
         """Where the flow that fills a table keeps its progress."""
         return self.root / "checkpoints" / name
+
+    def tables(self, layers: Iterable[str] = LAYERS) -> dict[str, Table]:
+        """The tables that the given layers hold now, by name."""
+        names = [f"{layer}.{name}" for layer in layers for name in (self.root / layer).children()]
+        found = {name: table_at(self._location(name)) for name in names}
+        return {name: table for name, table in found.items() if table is not None}
+
+    def superseded(self, keep: int = 2) -> list[Location]:
+        """The folders that no table needs for its last ``keep`` versions.
+
+        Jobs never delete, so this is the list for a retention task. A retried batch reads the
+        version before the latest, and the change feed the version that it last published.
+        """
+        if keep < 2:
+            raise ValueError("Keep at least two versions of each table")
+        return [folder for table in self.tables().values() for folder in table.superseded(keep)]

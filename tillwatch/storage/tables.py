@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.operators.frames import no_rows
+from tillwatch.operators.joins import split_by_keys
+from tillwatch.storage.file_streams import file_stream
 from tillwatch.storage.location import Location
 
-# File stream options. By default Spark skips files that are a week older than the newest one.
-EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 MAIN_WRITER = "batch"
 
 _SCHEMA_FILE = "_schema.json"
+_INPUTS_FILE = "_inputs.json"
 _PARTITIONS_FILE = "_partitions.json"
 _PARTITION = "part"
 # Flows that run side by side may declare the same table.
@@ -37,6 +38,10 @@ class _Table:
         self.location = location
         self.spark = location.spark
 
+    def superseded(self, keep: int) -> list[Location]:
+        """The folders that the table's last ``keep`` versions do not need."""
+        return []
+
     @contextmanager
     def _publishing(self, name: str) -> Iterator[Location]:
         """Give a hidden path to write to, and rename it to ``name`` if that succeeds."""
@@ -55,6 +60,11 @@ def _read_schema(folder: Location) -> StructType:
     return StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text()))
 
 
+def batch_name(batch_id: int, writer: str = MAIN_WRITER) -> str:
+    """The name under which an :class:`AppendTable` keeps a writer's batch."""
+    return f"{writer}-{batch_id:08d}"
+
+
 class AppendTable(_Table):
     """A table that grows by numbered batches, one folder each."""
 
@@ -72,37 +82,47 @@ class AppendTable(_Table):
                 with self._publishing(_SCHEMA_FILE) as draft:
                     draft.write_text(schema.json())
 
-    @staticmethod
-    def _name(batch_id: int, writer: str) -> str:
-        return f"{writer}-{batch_id:08d}"
-
     def batches(self, writer: str | None = None) -> list[str]:
-        """The folders appended so far, by all writers or by one."""
+        """The names of the batches appended so far, by all writers or by one."""
         names = [name for name in self.location.children() if not name.startswith(("_", "."))]
         return [name for name in names if writer in (None, name.rpartition("-")[0])]
 
+    def last_batch_id(self) -> int | None:
+        """The id of the main writer's latest batch, if it has any."""
+        ids = [int(name.rpartition("-")[2]) for name in self.batches(MAIN_WRITER)]
+        return max(ids, default=None)
+
     def append(self, rows: DataFrame, batch_id: int, writer: str = MAIN_WRITER) -> DataFrame:
         """Store a writer's batch unless it is there already, and return it as stored."""
         self.create(rows.schema)
-        name = self._name(batch_id, writer)
+        name = batch_name(batch_id, writer)
         if not (self.location / name).exists():
             with self._publishing(name) as draft:
                 rows.write.parquet(draft.path)
         return self._scan([name], rows.schema)
 
-    def read(self, writer: str | None = None) -> DataFrame:
-        """The rows stored so far, by all writers or by one."""
-        return self._scan(self.batches(writer), self.schema)
+    def append_diverting(
+        self, rows: DataFrame, batch_id: int, diverted: Column, other: AppendTable
+    ) -> None:
+        """Append the ``diverted`` rows to the other table and the rest to this one, in one pass."""
+        name = batch_name(batch_id)
+        if (other.location / name).exists():
+            self.append(rows.where(~diverted), batch_id)
+            return
+        with self._publishing(name) as draft:
+            rows.withColumn("diverted", diverted).write.partitionBy("diverted").parquet(draft.path)
+            share = draft / "diverted=true"
+            share.make_folder()
+            share.rename_to(other.location / name)
 
-    def read_without(self, batch_id: int) -> DataFrame:
-        """All rows but those of one batch, which is what a retry of that batch must see."""
-        others = set(self.batches()) - {self._name(batch_id, MAIN_WRITER)}
-        return self._scan(sorted(others), self.schema)
+    def read(self, batches: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the named batches, by default of all stored so far."""
+        return self._scan(self.batches() if batches is None else batches, self.schema)
 
-    def stream(self) -> DataFrame:
-        """The table as a stream."""
-        reader = self.spark.readStream.schema(self.schema)
-        return reader.options(**EVERY_FILE).parquet(self.location.path)
+    def stream(self, *, sliced: bool = False) -> DataFrame:
+        """The table as a :func:`file_stream`."""
+        reader = file_stream(self.spark, sliced=sliced)
+        return reader.schema(self.schema).parquet(self.location.path)
 
 
 class _VersionedTable(_Table):
@@ -129,10 +149,13 @@ class _VersionedTable(_Table):
 class SnapshotTable(_VersionedTable):
     """A table that is replaced as a whole. Earlier versions stay readable."""
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, version: int | None = None, inputs: Sequence[str] = ()
+    ) -> DataFrame:
         """Store the rows as the next version, and return them as stored.
 
-        A caller that numbers its own versions can repeat the call without effect.
+        A caller that numbers its own versions can repeat the call without effect. ``inputs``
+        names the upstream batches that the rows cover, and is published together with them.
         """
         versions = self.versions()
         if version is None:
@@ -141,13 +164,24 @@ class SnapshotTable(_VersionedTable):
             with self._publishing(self._name(version)) as draft:
                 rows.write.parquet(draft.path)
                 (draft / _SCHEMA_FILE).write_text(rows.schema.json())
+                if inputs:
+                    (draft / _INPUTS_FILE).write_text(json.dumps(list(inputs)))
         return self.read(version)
 
+    def inputs(self) -> list[str]:
+        """The upstream batches that the latest version covers; none if it does not say."""
+        if not self.exists() or not (self._folder() / _INPUTS_FILE).exists():
+            return []
+        return json.loads((self._folder() / _INPUTS_FILE).read_text())
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
         folder = self._folder(version)
         return self.spark.read.schema(_read_schema(folder)).parquet(folder.path)
 
+    def superseded(self, keep: int) -> list[Location]:
+        return [self._folder(version) for version in self.versions()[:-keep]]
+
 
 def by_month(date_column: str) -> str:
     """A partition expression for :class:`KeyedTable`: the date's month, as yyyyMM."""
@@ -158,11 +192,11 @@ class KeyedTable(_VersionedTable):
     """A table with one row per key, where a batch rewrites only the partitions it touches.
 
     ``partition`` is a SQL expression over the key that gives a non-null integer from a small
-    range. Version 0 is the empty table and batch n makes version n + 1. Each version lists the
-    folder that holds each partition's current rows.
+    range; only writers need the two. Version 0 is the empty table and batch n makes version
+    n + 1. Each version lists the folder that holds each partition's current rows.
     """
 
-    def __init__(self, location: Location, key: Sequence[str], partition: str) -> None:
+    def __init__(self, location: Location, key: Sequence[str] = (), partition: str = "") -> None:
         super().__init__(location)
         self.key = list(key)
         self.partition = partition
@@ -173,12 +207,15 @@ class KeyedTable(_VersionedTable):
             with self._publishing(self._name(0)) as draft:
                 self._describe(draft, schema, {})
 
+    def exists(self) -> bool:
+        return super().exists() and (self._folder() / _PARTITIONS_FILE).exists()
+
     def has_batches(self) -> bool:
         return any(version > 0 for version in self.versions())
 
-    def partitions(self) -> dict[str, str]:
-        """The current folder of each partition that has rows."""
-        return json.loads((self._folder() / _PARTITIONS_FILE).read_text())
+    def partitions(self, version: int | None = None) -> dict[str, str]:
+        """The folder of each partition that has rows, by default in the latest version."""
+        return json.loads((self._folder(version) / _PARTITIONS_FILE).read_text())
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -191,14 +228,17 @@ class KeyedTable(_VersionedTable):
     def merge(
         self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the partitions that the changes touch by ``combine(their stored rows)``.
+        """Replace the stored rows that may share a key with the changes by ``combine(them)``.
 
-        A batch that was merged before is skipped.
+        The other rows of their partitions are copied without a shuffle. The changes are read
+        several times. A batch that was merged before is skipped.
         """
         if batch_id < self.versions()[-1]:
             return
         touched = self._touched_by(changes)
-        rows = combine(self._read(touched))
+        stored = self._read(touched)
+        near, others = split_by_keys(stored, changes, self.key) if touched else (stored, stored)
+        rows = combine(near).unionByName(others)
         current = {name: at for name, at in self.partitions().items() if name not in touched}
         version = self._name(batch_id + 1)
         with self._publishing(version) as draft:
@@ -206,17 +246,21 @@ class KeyedTable(_VersionedTable):
             partitioned.write.partitionBy(_PARTITION).parquet(draft.path)
             written = [name for name in draft.children() if name.startswith(f"{_PARTITION}=")]
             current.update({name: f"{version}/{name}" for name in written})
-            self._describe(draft, rows.schema, current)
+            self._describe(draft, stored.schema, current)
 
     def upsert(self, changes: DataFrame, batch_id: int, keep: Column | None = None) -> None:
         """Insert or replace the changed keys. Those for which ``keep`` is not true are deleted."""
         kept = changes if keep is None else changes.where(keep)
         self.merge(
-            changes,
-            batch_id,
-            lambda stored: kept.unionByName(stored.join(changes, self.key, "left_anti")),
+            changes, batch_id, lambda near: kept.unionByName(near.join(changes, self.key, "anti"))
         )
 
+    def superseded(self, keep: int) -> list[Location]:
+        listed = [set(self.partitions(version).values()) for version in self.versions()]
+        unused = set().union(*listed[:-keep]).difference(*listed[-keep:])
+        folders = [self.location / folder for folder in sorted(unused)]
+        return [folder for folder in folders if folder.exists()]
+
     def _read(self, partitions: Mapping[str, str]) -> DataFrame:
         return self._scan(partitions.values(), _read_schema(self._folder()))
 
@@ -232,3 +276,12 @@ class KeyedTable(_VersionedTable):
     def _describe(version: Location, schema: StructType, partitions: Mapping[str, str]) -> None:
         (version / _SCHEMA_FILE).write_text(schema.json())
         (version / _PARTITIONS_FILE).write_text(json.dumps(partitions))
+
+
+Table = AppendTable | SnapshotTable | KeyedTable
+
+
+def table_at(location: Location) -> Table | None:
+    """The table in a folder, of whichever kind, for reading."""
+    candidates = (kind(location) for kind in (AppendTable, KeyedTable, SnapshotTable))
+    return next((table for table in candidates if table.exists()), None)

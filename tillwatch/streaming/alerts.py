@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import days, moment, now
-from tillwatch.operators.frames import cached
+from tillwatch.operators.joins import likely_matches
 from tillwatch.plans import gold
 from tillwatch.plans.merchant_risk import watchlist, watchlist_alerts
-from tillwatch.plans.reversals import pair_with_payments
+from tillwatch.plans.reversals import of_type, pair_with_payments
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.storage.scratch import materialize
 from tillwatch.storage.tables import AppendTable, KeyedTable, by_month
 from tillwatch.streaming.flow import AppendFlow, drain
 from tillwatch.streaming.silver import COMMIT_NO, SilverTable
+from tillwatch.vocabulary import PAYMENT, REVERSAL
 
 LIVE_ANOMALIES = "gold.live_anomalies"
 WATCHLIST_ALERTS = "gold.watchlist_alerts"
@@ -46,10 +47,9 @@ def track_anomalies(lake: Lakehouse, transactions: SilverTable, merchants: DataF
         return flagged.withColumn(gold.STAMP, now())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        with cached(assessed(batch)) as changes:
-            # The totals are committed by computing them, also on a retry that the table skips.
-            changes.count()
-            table.upsert(changes, batch_id, keep=F.col("is_anomaly_candidate"))
+        # Computing the batch commits the totals, also on a retry that the table then skips.
+        changes = materialize(assessed(batch))
+        table.upsert(changes, batch_id, keep=F.col("is_anomaly_candidate"))
 
     table.create(assessed(totals).schema)
     checkpoint = lake.checkpoint(LIVE_ANOMALIES)
@@ -68,14 +68,22 @@ def raise_watchlist_alerts(
     return AppendFlow.into(lake, WATCHLIST_ALERTS).run(alerts)
 
 
+def _pairable(transactions: DataFrame) -> DataFrame:
+    """Payments and reversals, each with the ``subject`` payment that it is or names."""
+    subject = f"if(transaction_type = '{PAYMENT}', transaction_id, reference_id) AS subject"
+    pairable = transactions.where(F.col("transaction_type").isin(PAYMENT, REVERSAL))
+    return pairable.selectExpr(*_PAIRING_COLUMNS, subject)
+
+
 def pair_reversals(
     lake: Lakehouse, transactions: SilverTable, within_days: int = 30
 ) -> AppendTable:
     """Append each pair of a reversal and its payment as soon as the second of them is accepted.
 
-    The first waits in silver itself, where a batch looks only at the rows that landed near it.
-    A stream-stream join would copy a month of payments into its state, drop rows behind its
-    watermark, and leave all reversals of one payment to one task.
+    The first waits in silver itself, where a batch looks only at the rows that landed near it,
+    and shuffles only those that it may name. A stream-stream join would copy a month of payments
+    into its state, drop rows behind its watermark, and leave all reversals of one payment to one
+    task.
     """
     payment_came_last = f"payment.{COMMIT_NO} > reversal.{COMMIT_NO}"
 
@@ -85,12 +93,16 @@ def pair_reversals(
         ).first()
         reach = days(within_days)
         in_reach = F.col("landed_at").between(moment(first) - reach, moment(last) + reach)
-        nearby = transactions.read().select(*_PAIRING_COLUMNS).where(in_reach)
-        waiting = nearby.where(F.col(COMMIT_NO) < last_commit)
-        by_reversal = pair_with_payments(batch, nearby, within_days, f"NOT {payment_came_last}")
+        nearby = _pairable(transactions.read()).where(in_reach)
+        named = likely_matches(nearby, of_type(batch, REVERSAL), ["subject"])
+        by_reversal = pair_with_payments(batch, named, within_days, f"NOT {payment_came_last}")
+        if not last_commit:
+            return by_reversal
+        earlier = nearby.where(F.col(COMMIT_NO) < last_commit)
+        waiting = likely_matches(earlier, of_type(batch, PAYMENT), ["subject"])
         return by_reversal.union(pair_with_payments(waiting, batch, within_days, payment_came_last))
 
     stored = transactions.read()
     schema = pair_with_payments(stored, stored, within_days).schema
-    stream = transactions.stream().select(*_PAIRING_COLUMNS)
+    stream = _pairable(transactions.stream())
     return AppendFlow.into(lake, REVERSAL_PAIRS).run_through(stream, completed_pairs, schema)

@@ -38,7 +38,7 @@ def load_raw_table(
     data_dir: str, feed: Feed, lake: Lakehouse, log: RunLog | None = None
 ) -> AppendTable:
     """Append the unread part of a data folder's raw table to the feed's bronze table."""
-    raw = stream_raw(lake.spark, data_dir, feed)
+    raw = stream_raw(lake.spark, data_dir, feed, sliced=True)
     return bronze_flow(lake, feed).run(bronze_rows(raw, feed), log)
 
 
@@ -51,3 +51,14 @@ def collect_bad_records(
         lambda pieces: bad_records(source, pieces),
         StructType.fromDDL(BAD_RECORD_SCHEMA),
     )
+
+
+def collect_header_faults(
+    landing: LandingZone, source: LandingSource, flow: AppendFlow
+) -> AppendTable:
+    """Append the unchecked files of a delimited source that have an unexpected header."""
+    return flow.run_through(
+        landing.stream(source),
+        lambda lines: source.file_format.header_faults(lines, source.feed),
+        StructType.fromDDL("source_file string, problem string, misplaced_fields string"),
+    )

@@ -10,6 +10,7 @@ from tillwatch.operators.quality import accepted
 from tillwatch.plans.bronze import ARRIVAL_ORDER
 from tillwatch.plans.silver import checked
 from tillwatch.storage.lakehouse import Lakehouse
+from tillwatch.storage.scratch import materialize
 from tillwatch.storage.tables import KeyedTable
 from tillwatch.streaming.flow import drain
 
@@ -47,7 +48,9 @@ def upsert_latest(lake: Lakehouse, bronze: DataFrame) -> KeyedTable:
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id, lambda stored: _combined(batch.unionByName(stored)))
+        # Only a merge into stored rows reads the batch more than once.
+        changes = materialize(batch) if table.has_batches() else batch
+        table.merge(changes, batch_id, lambda stored: _combined(changes.unionByName(stored)))
 
     table.create(states.schema)
     drain(states, lake.checkpoint(LATEST_TRANSACTIONS), upsert, resumes=table.has_batches())

@@ -31,5 +31,5 @@ def quarantine_feed(
 
 def consolidate(lake: Lakehouse, feeds: Iterable[Feed], log: RunLog | None = None) -> AppendTable:
     """Append what is new in the feeds' quarantines to the consolidated one."""
-    rejects = union_all(lake.appended(quarantine_name(feed)).stream() for feed in feeds)
+    rejects = union_all(lake.appended(quarantine_name(feed)).stream(sliced=True) for feed in feeds)
     return AppendFlow.into(lake, CONSOLIDATED).run(rejects, log)

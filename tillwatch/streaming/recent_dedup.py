@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillwatch.feeds import Feed
 from tillwatch.functions.clock import days
 from tillwatch.operators.dedup import first_after_silence, period_heads
-from tillwatch.operators.frames import cached
 from tillwatch.operators.quality import accepted
 from tillwatch.plans.bronze import ARRIVAL_ORDER
 from tillwatch.plans.silver import DEDUP_KEY, checked, cleaned, with_dedup_key
@@ -30,13 +29,13 @@ def deduplicate_recent(
     table, memory = lake.appended(name), lake.snapshot(f"state.recent_{feed.name}")
 
     def deduplicate(batch: DataFrame, batch_id: int) -> None:
-        heads = period_heads(with_dedup_key(batch, feed), DEDUP_KEY, ARRIVAL_ORDER, memory_days)
-        with cached(heads):
-            sightings = heads.select(DEDUP_KEY, "last_seen")
-            remembered = memory.read(batch_id - 1) if batch_id else sightings.limit(0)
-            fresh = first_after_silence(heads, remembered, DEDUP_KEY, "landed_at", memory_days)
-            table.append(accepted(checked(fresh, feed)).drop(DEDUP_KEY), batch_id)
-            memory.replace(_still_recent(sightings.union(remembered), memory_days), batch_id)
+        keyed = with_dedup_key(batch, feed)
+        sightings = keyed.select(DEDUP_KEY, F.col("landed_at").alias("last_seen"))
+        remembered = memory.read(batch_id - 1) if batch_id else sightings.limit(0)
+        heads = period_heads(keyed, DEDUP_KEY, ARRIVAL_ORDER, memory_days)
+        fresh = first_after_silence(heads, remembered, DEDUP_KEY, "landed_at", memory_days)
+        table.append(accepted(checked(fresh, feed)).drop(DEDUP_KEY), batch_id)
+        memory.replace(_still_recent(sightings.union(remembered), memory_days), batch_id)
 
     arrivals = bronze.select(*feed.columns, *ARRIVAL_ORDER)
     table.create(cleaned(arrivals, feed).schema)

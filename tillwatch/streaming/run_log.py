@@ -52,16 +52,16 @@ class RunLog:
         self._progress(flow, batch_id, rows, metrics=_object(num_output_rows=F.count("*")))
 
     def rows_checked(
-        self, flow: str, batch_id: int, checked: DataFrame, rules: Sequence[Rule]
+        self, flow: str, batch_id: int, kept: DataFrame, dropped: DataFrame, rules: Sequence[Rule]
     ) -> None:
-        """Log how many checked rows a flow stored and dropped, and how each rule fared."""
-        dropped = F.count("rejection_reason")
+        """Log how many rows a flow kept and dropped, and how each rule fared."""
+        invalid = F.count("rejection_reason")
         self._progress(
             flow,
             batch_id,
-            checked,
-            metrics=_object(num_output_rows=F.count("*") - dropped),
-            data_quality=_object(dropped_records=dropped, expectations=rule_results(rules, flow)),
+            dropped.unionByName(kept.select("landed_at"), allowMissingColumns=True),
+            metrics=_object(num_output_rows=F.count("*") - invalid),
+            data_quality=_object(dropped_records=invalid, expectations=rule_results(rules, flow)),
         )
 
     def _progress(self, flow: str, batch_id: int, rows: DataFrame, **facts: Column) -> None:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import Feed
-from tillwatch.operators.frames import cached
-from tillwatch.operators.quality import accepted, rejected
+from tillwatch.operators.joins import likely_matches
 from tillwatch.plans.silver import DEDUP_KEY, checked, cleaned, first_arrivals, with_dedup_key
 from tillwatch.storage.lakehouse import Lakehouse
-from tillwatch.storage.tables import MAIN_WRITER
+from tillwatch.storage.scratch import materialize
+from tillwatch.storage.tables import MAIN_WRITER, batch_name
 from tillwatch.streaming.flow import drain
 from tillwatch.streaming.run_log import RunLog
 
@@ -21,7 +23,7 @@ COMMIT_NO = "_commit_no"
 class SilverTable:
     """A feed's silver table, which never forgets an id and never changes a written row.
 
-    The ids seen so far are those in the table, and those whose first arrival was invalid, which
+    The ids seen so far are those in the table, and those of the invalid first arrivals, which
     are kept in a table beside it. This memory is not left to ``dropDuplicates``: that keeps an
     arbitrary row of each micro-batch rather than the first to arrive, sends every copy of a hot
     id to one task, and holds each id in its state a second time.
@@ -31,22 +33,27 @@ class SilverTable:
         self.feed = feed
         self.name = f"silver.{feed.name}"
         self._rows = lake.appended(self.name)
-        self._blocked_ids = lake.appended(f"state.blocked_{feed.name}")
+        self._blocked = lake.appended(f"state.blocked_{feed.name}")
         self._checkpoint = lake.checkpoint(self.name)
 
-    def read(self) -> DataFrame:
-        """The accepted rows."""
-        return self._rows.read()
+    def batches(self) -> list[str]:
+        """The names of the batches added so far."""
+        return self._rows.batches()
+
+    def read(self, batches: Iterable[str] | None = None) -> DataFrame:
+        """The accepted rows of the named batches, by default of all."""
+        return self._rows.read(batches)
 
     def stream(self) -> DataFrame:
-        """The accepted rows as a stream."""
-        return self._rows.stream()
+        """The accepted rows as a stream, in no particular order."""
+        return self._rows.stream(sliced=True)
 
     def follow(self, bronze: DataFrame, log: RunLog | None = None) -> SilverTable:
         """Take in the new rows of a bronze stream."""
         self._create(bronze)
         drain(
-            bronze,
+            # Columns cannot be pruned from inside a micro-batch, and the hash is computed anew.
+            bronze.drop("_record_hash"),
             self._checkpoint,
             lambda batch, batch_id: self.absorb(batch, batch_id, log),
             resumes=bool(self._rows.batches(MAIN_WRITER)),
@@ -56,36 +63,46 @@ class SilverTable:
     def absorb(self, bronze: DataFrame, batch_id: int, log: RunLog | None = None) -> DataFrame:
         """Take in a batch that arrived after all earlier ones; returns the rows it added."""
         self._create(bronze)
-        firsts = first_arrivals(bronze, self.feed)
-        if self._rows.batches():
-            firsts = firsts.join(self._seen_ids(bronze, batch_id), DEDUP_KEY, "left_anti")
-        with cached(checked(firsts, self.feed)) as arrivals:
-            added = self._append(accepted(arrivals), batch_id, MAIN_WRITER)
-            self._blocked_ids.append(rejected(arrivals).select(DEDUP_KEY), batch_id)
-            if log is not None:
-                log.rows_checked(self.name, batch_id, arrivals, self.feed.rules)
+        name = batch_name(batch_id)
+        arrivals = self._numbered(checked(self._unseen(bronze, name), self.feed))
+        invalid = F.isnotnull("rejection_reason")
+        self._rows.append_diverting(arrivals, batch_id, invalid, self._blocked)
+        added = self._rows.read([name])
+        if log is not None:
+            dropped = self._blocked.read([name])
+            log.rows_checked(self.name, batch_id, added, dropped, self.feed.rules)
         return added
 
     def insert(self, rows: DataFrame, writer: str) -> None:
         """Add valid rows with ids that the table does not hold, from outside the feed."""
-        self._append(rows, len(self._rows.batches(writer)), writer)
+        numbered = self._numbered(rows).select(*self._rows.schema.names)
+        self._rows.append(numbered, len(self._rows.batches(writer)), writer)
 
     def _create(self, bronze: DataFrame) -> None:
         if not self._rows.exists():
-            self._blocked_ids.create(with_dedup_key(bronze, self.feed).select(DEDUP_KEY).schema)
-            self._rows.create(cleaned(bronze, self.feed).withColumn(COMMIT_NO, F.lit(0)).schema)
+            self._blocked.create(checked(bronze, self.feed).schema)
+            self._rows.create(self._numbered(cleaned(bronze, self.feed)).schema)
 
-    def _append(self, rows: DataFrame, batch_id: int, writer: str) -> DataFrame:
-        numbered = rows.withColumn(COMMIT_NO, F.lit(len(self._rows.batches())))
-        return self._rows.append(numbered.select(*self._rows.schema.names), batch_id, writer)
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(COMMIT_NO, F.lit(len(self.batches())))
 
-    def _seen_ids(self, bronze: DataFrame, batch_id: int) -> DataFrame:
-        """The ids of other batches that this one might repeat.
+    def _unseen(self, bronze: DataFrame, name: str) -> DataFrame:
+        """The batch's first arrivals of the ids that no other batch had.
 
-        Where ids grow over time, the range of the batch's ids lets the scan skip old files.
+        The range of the batch's ids lets the scan of silver skip old files, and a filter of
+        those ids keeps nearly all that it does read out of the shuffle.
         """
-        key = self.feed.key
-        ids = cleaned(bronze, self.feed).where(~self.feed.fields[0].rule.broken)
-        least, greatest = ids.agg(F.min(key), F.max(key)).first()
-        in_range = self._rows.read_without(batch_id).where(F.col(key).between(least, greatest))
-        return self._blocked_ids.read_without(batch_id).union(in_range.select(key))
+        feed, key = self.feed, self.feed.key
+        firsts = first_arrivals(bronze, feed)
+        accepted, blocked = (
+            [batch for batch in table.batches() if batch != name]
+            for table in (self._rows, self._blocked)
+        )
+        if not accepted:
+            return firsts.drop(DEDUP_KEY)
+
+        ids = materialize(cleaned(bronze, feed).select(key))
+        least, greatest = ids.where(~feed.key_rule.broken).agg(F.min(key), F.max(key)).first()
+        in_range = self._rows.read(accepted).select(key).where(F.col(key).between(least, greatest))
+        seen = likely_matches(in_range.union(self._blocked.read(blocked).select(key)), ids, [key])
+        return firsts.join(with_dedup_key(seen, feed), DEDUP_KEY, "anti").drop(DEDUP_KEY)
