@@ -17,7 +17,7 @@ from tillwatch.storage.lakehouse import Lakehouse
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     # The tests end before the JVM's optimizing compiler would pay for itself.
-    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = local_session(cores=4, settings={"spark.driver.extraJavaOptions": quick_start})
     session.sparkContext.setLogLevel("ERROR")
     # A zone with daylight saving, so that any dependence on the session's zone shows.

@@ -61,7 +61,7 @@ def raw_rows(
 ) -> list[dict]:
     """The records in a folder's files, which hold JSON if there is no delimiter."""
     return [
-        record | {"source_file": file["source_file"], "record_no": no, "landed_at": file["landed_at"]}
+        dict(record, source_file=file["source_file"], record_no=no, landed_at=file["landed_at"])
         for file in files
         if file["source_file"].startswith(f"{folder}/")
         for no, record in enumerate(_records(file, feed, delimiter, header), start=1)

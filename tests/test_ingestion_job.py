@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
 from tests.support import plain_readers
 from tests.support.compare import assert_same, expected
-from tests.support.faults import crash_at
+from tests.support.faults import crash_at, settings
 from tests.support.records import add_rows, raw_tables, split_at, table_rows
 from tillwatch.feeds import FEEDS
 from tillwatch.jobs.gold import GOLD_TABLES
@@ -16,6 +17,7 @@ from tillwatch.jobs.ingestion import ingest_files, ingest_raw_tables
 from tillwatch.plans import gold, monitoring
 from tillwatch.queries.ingestion import incremental_run_with_restart, landing_to_gold_run
 from tillwatch.sources.landing import LandingZone
+from tillwatch.storage.file_streams import SLICE_BYTES_SETTING
 from tillwatch.streaming.run_log import EVENT_LOG
 
 
@@ -31,9 +33,10 @@ def _report(raw: dict[str, list[dict]]) -> list[dict]:
 
     report = [from_sql("quarantine_consolidated", "silver")]
     for feed in FEEDS:
+        summed = "amount" if "amount" in feed.columns else None
         report += [
             line(f"bronze_{feed.name}", "bronze", raw[f"raw_{feed.name}"]),
-            from_sql(f"silver_{feed.name}", "silver", "amount" if "amount" in feed.columns else None),
+            from_sql(f"silver_{feed.name}", "silver", summed),
             from_sql(f"quarantine_{feed.name}", "silver"),
         ]
     gold_names = [name.replace(".", "_") for name in GOLD_TABLES]
@@ -105,3 +108,26 @@ def test_runs_that_crash_at_each_step_lose_and_repeat_nothing(
         .toDF("source_name", "rule_name", "passed_records", "failed_records")
     )
     assert_same(rule_totals, expected("expectation_metrics", odd_dir))
+
+
+def test_a_backlog_taken_in_slices_gives_the_same_tables(spark, odd_dir, lake, tmp_path):
+    everything = raw_tables(odd_dir)
+    # The later rows are in the older files, so slices come against the arrival order.
+    for tables in reversed(split_at(everything, datetime(2025, 1, 1))):
+        inbox = add_rows(tmp_path / "inbox", **tables)
+    with settings(spark, {SLICE_BYTES_SETTING: 1}):
+        assert_same(ingest_raw_tables(inbox, lake), _report(everything))
+    assert len(lake.appended("bronze.transactions").batches()) == 2
+
+
+def test_gold_catches_up_from_its_last_version_and_new_silver_alone(odd_dir, lake, tmp_path):
+    early, late = split_at(raw_tables(odd_dir), datetime(2025, 1, 1))
+    ingest_raw_tables(add_rows(tmp_path / "inbox", **early), lake)
+    with patch.object(gold, "risk_kpis", wraps=gold.risk_kpis) as risk_kpis:
+        ingest_raw_tables(add_rows(tmp_path / "inbox", **late), lake)
+
+    scanned = risk_kpis.call_args.args[0].inputFiles()
+    assert scanned and all("batch-00000001" in file for file in scanned)
+    for name in GOLD_TABLES:
+        stored = lake.snapshot(name).read().drop(gold.STAMP)
+        assert_same(stored, expected(name.replace(".", "_"), odd_dir))

@@ -102,7 +102,8 @@ def test_the_fact_merge_rewrites_only_touched_months_and_only_once(spark, lake):
     for _ in range(2):
         assert fact.merge(increment, 1).count() == 2
 
-    rebuilt = expected("fact_transactions", raw_transactions=delivery(stored + late), raw_merchants=[])
+    everything = delivery(stored + late)
+    rebuilt = expected("fact_transactions", raw_transactions=everything, raw_merchants=[])
     assert_same(fact.table.read().drop(star.STAMP), rebuilt)
     after = fact.table.partitions()
     assert [name for name in after if after[name] == before.get(name)] == ["part=202406"]

@@ -19,7 +19,7 @@ from tillwatch.models.segments import SHARES, behaviour_segments
 from tillwatch.models.transaction_risk import rejection_risk, reversal_propensity
 from tillwatch.plans.gold import KPI_GRAIN, risk_kpis
 from tillwatch.queries import models
-from tillwatch.queries._inputs import Inputs
+from tillwatch.queries._inputs import layers
 
 SCORING_FROM = date(2025, 2, 15)
 
@@ -44,7 +44,8 @@ def test_propagation_equals_matrix_iteration(spark, data_dir):
     silver = _silver(data_dir)
     weights = pd.crosstab(silver.user_id, silver.merchant_id)
     shops = expected("silver_merchants", data_dir)
-    base = weights.columns.isin([row["merchant_id"] for row in shops if row["risk_level"] == "alto"])
+    declared_high = [row["merchant_id"] for row in shops if row["risk_level"] == "alto"]
+    base = weights.columns.isin(declared_high)
     ties, scores = weights.to_numpy(), base.astype(float)
     for _ in range(10):
         users = ties @ scores / ties.sum(axis=1)
@@ -86,7 +87,7 @@ def test_rejection_probabilities_predict_held_out_decisions(spark, sample_dir):
 
 
 def test_scores_do_not_depend_on_what_happened_later(spark, sample_dir):
-    inputs = Inputs(spark, sample_dir)
+    inputs = layers(spark, sample_dir)
     actual = inputs.transactions()
     recent = F.col("transaction_date") >= SCORING_FROM
     never_reversed = actual.where(~recent | (F.col("transaction_type") != "reversa"))
@@ -112,7 +113,8 @@ def test_a_model_with_nothing_to_learn_gives_the_base_rate(spark, model, history
 
 def test_segments_are_tight_and_stable(spark, sample_dir):
     silver = _silver(sample_dir)
-    flags = pd.get_dummies(silver[["channel", "transaction_type", "status"]], prefix="", prefix_sep="")
+    codes = silver[["channel", "transaction_type", "status"]]
+    flags = pd.get_dummies(codes, prefix="", prefix_sep="")
     shares = flags[["web", "app", "pos", "reversa", "rechazado"]].groupby(silver.user_id).mean()
 
     result = _by("user_id", models.user_behaviour_clusters(spark, sample_dir))

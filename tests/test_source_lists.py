@@ -31,7 +31,8 @@ def test_the_first_kind_of_fault_decides_the_verdict(spark, odd_dir):
 def _summary(entry: dict, files: list[dict]) -> dict:
     feed = feed_named(entry["source_name"])
     delimiter = None if entry["file_format"] == "json" else entry["delimiter"] or ","
-    raw = plain_readers.raw_rows(files, feed, entry["source_path"], delimiter, bool(entry["header"]))
+    has_header = bool(entry["header"])
+    raw = plain_readers.raw_rows(files, feed, entry["source_path"], delimiter, has_header)
     bronze = [plain_readers.as_bronze(row, feed) for row in raw]
     return {
         "entry_no": entry["entry_no"],

@@ -32,7 +32,7 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 _FOLDERS = {
     "landing": "the folder where sources drop their files",
     "lake": "the root folder of the lakehouse",
-    "data": "a data folder with the raw tables",
+    "data": "a lakehouse, or a folder of raw tables",
 }
 
 

@@ -10,6 +10,7 @@ from tillwatch.concurrency import side_by_side
 from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS, Feed
 from tillwatch.functions.clock import now
 from tillwatch.operators.changes import change_feed
+from tillwatch.operators.frames import in_date_order
 from tillwatch.plans import gold
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.streaming.run_log import RunLog
@@ -32,7 +33,8 @@ def store_gold(
 ) -> DataFrame:
     """Replace a gold table by the rows, stamped. Returns them as stored, without the stamp."""
     table = lake.snapshot(name)
-    stored = table.replace(rows.withColumn(gold.STAMP, now()), inputs=silver_batches)
+    stamped = in_date_order(rows, "transaction_date").withColumn(gold.STAMP, now())
+    stored = table.replace(stamped, inputs=silver_batches)
     if log is not None:
         log.rows_written(name, table.versions()[-1], stored)
     return stored.drop(gold.STAMP)

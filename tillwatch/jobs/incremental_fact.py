@@ -36,7 +36,8 @@ class IncrementalFact:
             else:
                 self.load(batch)
 
-        stream = silver.stream().select(*TRANSACTIONS.columns).drop("transaction_id", "reference_id")
+        fields = silver.stream().select(*TRANSACTIONS.columns)
+        stream = fields.drop("transaction_id", "reference_id")
         self.table.create(_stamped_fact(stream).schema)
         drain(stream, self._checkpoint, take_in, resumes=self.table.has_batches())
         return self.table

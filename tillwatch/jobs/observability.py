@@ -9,6 +9,7 @@ from tillwatch.plans import monitoring
 from tillwatch.storage.lakehouse import Lakehouse
 
 SNAPSHOT = "event_log_snapshot"
+SNAPSHOT_TABLE = f"observability.{SNAPSHOT}"
 RECORDS_BY_LAYER = "obs_records_by_layer"
 QUARANTINE_REJECTIONS = "obs_quarantine_rejections"
 QUALITY_EXPECTATIONS = "obs_quality_expectations"
@@ -16,7 +17,7 @@ QUALITY_EXPECTATIONS = "obs_quality_expectations"
 
 def snapshot_event_log(lake: Lakehouse, events: DataFrame) -> DataFrame:
     """Create or replace the stored copy of the event log, and return it."""
-    return lake.snapshot(f"observability.{SNAPSHOT}").replace(events)
+    return lake.snapshot(SNAPSHOT_TABLE).replace(events)
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
@@ -25,15 +26,19 @@ def publish_view(name: str, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def observe(lake: Lakehouse, events: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Publish the snapshot and the three views; returns their sizes and record totals."""
-    snapshot = snapshot_event_log(lake, events)
+def publish_views(events: DataFrame, quarantine: DataFrame) -> dict[str, DataFrame]:
+    """Create or replace the three monitoring views, and return them by name."""
     definitions = {
-        SNAPSHOT: snapshot,
-        RECORDS_BY_LAYER: monitoring.records_by_layer(snapshot),
+        RECORDS_BY_LAYER: monitoring.records_by_layer(events),
         QUARANTINE_REJECTIONS: monitoring.quarantine_rejections(quarantine),
-        QUALITY_EXPECTATIONS: monitoring.quality_expectations(snapshot),
+        QUALITY_EXPECTATIONS: monitoring.quality_expectations(events),
     }
-    views = {name: publish_view(name, rows) for name, rows in definitions.items()}
+    return {name: publish_view(name, rows) for name, rows in definitions.items()}
+
+
+def observe(lake: Lakehouse, events: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Publish the snapshot and the three views; returns their sizes and record totals."""
+    snapshot = publish_view(SNAPSHOT, snapshot_event_log(lake, events))
+    published = {SNAPSHOT: snapshot} | publish_views(snapshot, quarantine)
     totals = {RECORDS_BY_LAYER: "processed_records", QUARANTINE_REJECTIONS: "rejected_records"}
-    return sizes(views, totals).toDF("object_name", "row_count", "record_total")
+    return sizes(published, totals).toDF("object_name", "row_count", "record_total")

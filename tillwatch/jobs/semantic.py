@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tillwatch.concurrency import side_by_side
 from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS
 from tillwatch.functions.clock import now
-from tillwatch.operators.frames import sizes
+from tillwatch.operators.frames import in_date_order, sizes
 from tillwatch.plans import star
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.storage.tables import SnapshotTable
@@ -57,7 +57,8 @@ class SemanticLayer:
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace one object; returns :meth:`read`."""
-        return self.table(name).replace(rows.withColumn(star.STAMP, now())).drop(star.STAMP)
+        stamped = in_date_order(rows, "date_id").withColumn(star.STAMP, now())
+        return self.table(name).replace(stamped).drop(star.STAMP)
 
     def create(self, silver: Silver) -> DataFrame:
         """Create or replace all objects; returns :meth:`row_counts`."""

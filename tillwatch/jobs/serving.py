@@ -9,8 +9,10 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.jobs.observability import SNAPSHOT_TABLE, publish_views
 from tillwatch.plans import access
 from tillwatch.storage.lakehouse import Lakehouse
+from tillwatch.streaming.quarantine import CONSOLIDATED
 
 
 def _protected(
@@ -31,11 +33,14 @@ def reader_session(
 ) -> SparkSession:
     """A session of its own, with a view of each table that the groups may read, as it is now.
 
-    The table ``gold.dim_user`` is the view ``gold_dim_user``.
+    The table ``gold.dim_user`` is the view ``gold_dim_user``. Whoever may read the snapshot of
+    the event log gets the monitoring views as well.
     """
-    session = lake.spark.newSession()
-    tables = Lakehouse(session, lake.root.path).tables(access.readable_layers(groups))
+    lake = Lakehouse(lake.spark.newSession(), lake.root.path)
+    tables = lake.tables(access.readable_layers(groups))
     for name, table in tables.items():
         view = _protected(name, table.read(), groups, row_filter)
         view.createTempView(f"`{name.replace('.', '_', 1)}`")
-    return session
+    if SNAPSHOT_TABLE in tables and lake.appended(CONSOLIDATED).exists():
+        publish_views(tables[SNAPSHOT_TABLE].read(), lake.appended(CONSOLIDATED).read())
+    return lake.spark

@@ -26,6 +26,11 @@ def stacked(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def in_date_order(rows: DataFrame, date_column: str) -> DataFrame:
+    """Sort each partition by the date, if the rows have it, so that readers can skip by date."""
+    return rows.sortWithinPartitions(date_column) if date_column in rows.columns else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for several actions. Blocks lost with an executor are recomputed."""

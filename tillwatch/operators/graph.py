@@ -1,7 +1,8 @@
 """Chains and connected components in a logarithmic number of passes.
 
 Each pass is written to shared storage. That cuts the lineage, and it leaves plain scans on both
-sides of every join, which is the shape in which adaptive execution splits a hot key.
+sides of every join, which is the shape in which adaptive execution splits a hot key. A caller
+that can prove a bound on its nodes passes ``max_nodes``, and the lookups are then broadcast.
 """
 
 from __future__ import annotations
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.frames import union_all
+from tillwatch.operators.joins import broadcast_if_fits
 from tillwatch.storage.scratch import materialize
 
 
-def follow_chains(links: DataFrame) -> DataFrame:
+def follow_chains(links: DataFrame, max_nodes: int | None = None) -> DataFrame:
     """Follow ``node`` to ``next`` until a value has no link of its own.
 
     Each node has one link, to a non-null value. Returns ``node``, the ``end`` of its chain and
@@ -29,7 +31,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     while True:
         ahead = union_all([unfinished, *finished]).toDF("end", "beyond", "further", "arrives")
         paths = materialize(
-            unfinished.join(ahead, "end", "left").selectExpr(
+            unfinished.join(broadcast_if_fits(ahead, max_nodes), "end", "left").selectExpr(
                 "node",
                 "coalesce(beyond, end) AS end",
                 "depth + coalesce(further, 0) AS depth",
@@ -44,13 +46,21 @@ def follow_chains(links: DataFrame) -> DataFrame:
     return union_all([*finished, loops]).drop("finished")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_nodes: int | None = None) -> DataFrame:
     """Label each ``node`` of the edges ``a``-``b`` with the least node it is connected to.
 
     The least node of a component is its own label and gets no row. Each pass hooks every node
     onto its least smaller neighbour and contracts the resulting trees, which at least halves
     the nodes in two passes.
     """
+
+    def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+        return (
+            rows.join(broadcast_if_fits(labels.toDF(column, "_label"), max_nodes), column, "left")
+            .withColumn(column, F.coalesce("_label", column))
+            .select(*rows.columns)
+        )
+
     contractions: list[DataFrame] = []
     while True:
         edges = materialize(
@@ -59,19 +69,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("next"))
-        roots = follow_chains(hooks).selectExpr("node", "end AS component")
+        roots = follow_chains(hooks, max_nodes).selectExpr("node", "end AS component")
         contractions.append(roots)
-        edges = _relabel(_relabel(edges, "a", roots), "b", roots)
+        edges = relabel(relabel(edges, "a", roots), "b", roots)
 
     labels = edges.toDF("node", "component")
     for roots in reversed(contractions):
-        labels = _relabel(roots, "component", labels).unionByName(labels)
+        labels = relabel(roots, "component", labels).unionByName(labels)
+        if len(contractions) > 2:
+            # Each step reads the labels twice, which would double the plan every time.
+            labels = materialize(labels)
     return labels
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    return (
-        rows.join(labels.toDF(column, "_label"), column, "left")
-        .withColumn(column, F.coalesce("_label", column))
-        .select(*rows.columns)
-    )

@@ -19,7 +19,7 @@ def versions(daily: DataFrame, key: str, day: str, tracked: Sequence[str]) -> Da
     current one. ``changed_fields`` names how it differs from the one before, if there is one.
     """
     by_day = Window.partitionBy(key).orderBy(day)
-    differing = [F.when(~F.col(name).eqNullSafe(F.lag(name).over(by_day)), name) for name in tracked]
+    differing = [F.when(~F.equal_null(name, F.lag(name).over(by_day)), name) for name in tracked]
     changed = F.when(F.row_number().over(by_day) > 1, F.concat_ws(",", *differing))
     return (
         daily.withColumn("changed_fields", changed)

@@ -84,19 +84,20 @@ def pending_outcomes(bronze: DataFrame) -> DataFrame:
     arrival, valid = F.struct(*ARRIVAL_ORDER), F.isnull("rejection_reason")
     pending = F.col("status") == words.PENDING
     opening = F.struct("merchant_id", "currency", "amount", F.expr("landed_at AS pending_since"))
+    decision = F.struct("status", "landed_at")
     return (
         checked(bronze, TRANSACTIONS)
         .groupBy("transaction_id")
         .agg(
             F.min_by(F.when(valid & pending, opening), arrival).alias("opening"),
-            F.min_by(F.struct("status", "landed_at"), F.when(valid & ~pending, arrival)).alias("end"),
+            F.min_by(decision, F.when(valid & ~pending, arrival)).alias("decision"),
         )
         .where("opening IS NOT NULL")
         .select(
             "transaction_id",
             "opening.*",
-            F.coalesce("end.status", F.lit(words.PENDING)).alias("outcome"),
-            F.col("end.landed_at").alias("settled_at"),
+            F.coalesce("decision.status", F.lit(words.PENDING)).alias("outcome"),
+            F.col("decision.landed_at").alias("settled_at"),
         )
         .withColumn("seconds_pending", seconds_between(F.col("pending_since"), F.col("settled_at")))
     )

@@ -88,12 +88,13 @@ def _reported(result: Column, count: str) -> Column:
 def expectation_trend(events: DataFrame) -> DataFrame:
     """Each rule's daily failure rate, per dataset."""
     result = F.col("result")
+    rule_name = F.get_json_object(result, "$.name").alias("rule_name")
     failed = F.col("failed_records").cast("decimal(20,0)")
     failure_rate = F.round(F.try_divide(failed, failed + F.col("passed_records")), 4)
     return (
         _flow_progress(events)
         .withColumn("result", F.explode(list_items(json_at(F.col("details"), _EXPECTATIONS))))
-        .groupBy("dataset_name", F.get_json_object(result, "$.name").alias("rule_name"), "event_date")
+        .groupBy("dataset_name", rule_name, "event_date")
         .agg(
             F.count("*").alias("report_count"),
             F.sum(_reported(result, "passed_records")).alias("passed_records"),

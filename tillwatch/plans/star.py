@@ -75,7 +75,8 @@ def dim_channel(transactions: DataFrame) -> DataFrame:
 
 def dim_date(transactions: DataFrame) -> DataFrame:
     """The days that have transactions. Weeks are ISO weeks, and Sunday is day 1."""
-    return transactions.selectExpr("transaction_date AS date_id").distinct().withColumns(_calendar())
+    dates = transactions.selectExpr("transaction_date AS date_id").distinct()
+    return dates.withColumns(_calendar())
 
 
 def fact_measures(transactions: DataFrame) -> DataFrame:

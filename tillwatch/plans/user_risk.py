@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import USERS
 from tillwatch.functions.arithmetic import rate
 from tillwatch.operators.graph import connected_components
-from tillwatch.operators.joins import broadcast_if_fits
+from tillwatch.operators.joins import broadcast_if_fits, salt
 from tillwatch.plans.measures import as_measures, sums
 from tillwatch.storage.scratch import materialize
 
@@ -47,27 +47,32 @@ def velocity_alerts(
 
 
 def _links(users: DataFrame) -> DataFrame:
-    """Tie each holder of a shared value to its least holder: n edges, where pairs would be n²."""
-    holdings = users.unpivot("user_id", list(LINKING_FIELDS), "field", "value")
-    shared = materialize(
-        holdings.groupBy("field", "value")
-        .agg(F.min("user_id").alias("least_holder"), F.count("*").alias("holders"))
-        .where("holders > 1")
-    )
-    return holdings.join(shared, ["field", "value"]).selectExpr("user_id AS a", "least_holder AS b")
+    """Edges ``a``-``b`` that connect the holders of each value: about n, where pairs would be n².
+
+    A placeholder can have very many holders. They are tied to the least holder with their salt,
+    and only those leaders meet in one task, to be tied to the least of all.
+    """
+
+    def tied_to_least(holders: DataFrame, *among: Column) -> DataFrame:
+        same_value = Window.partitionBy("field", "value", *among)
+        return holders.withColumn("b", F.min("a").over(same_value))
+
+    holdings = users.unpivot(F.col("user_id").alias("a"), list(LINKING_FIELDS), "field", "value")
+    to_leaders = tied_to_least(holdings, salt("a"))
+    return to_leaders.union(tied_to_least(to_leaders.where("a = b"))).select("a", "b")
 
 
 def linked_groups(users: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each user's ring: all accounts reachable through a shared document, e-mail or phone."""
     users = materialize(users.select("user_id", *LINKING_FIELDS))
-    rings = connected_components(_links(users)).toDF("user_id", "ring")
-    members = users.join(rings, "user_id", "left").selectExpr(
-        "user_id", "coalesce(ring, user_id) AS group_id"
-    )
-    members = materialize(members)
-    activity = (
-        as_measures(transactions).groupBy("user_id").agg(*sums("transaction_count", "reversal_count"))
+    rings = connected_components(_links(users), USERS.possible_ids).toDF("user_id", "ring")
+    members = materialize(
+        users.join(rings, "user_id", "left").selectExpr(
+            "user_id", "coalesce(ring, user_id) AS group_id"
+        )
     )
+    by_user = as_measures(transactions).groupBy("user_id")
+    activity = by_user.agg(*sums("transaction_count", "reversal_count"))
     groups = (
         members.join(activity, "user_id", "left")
         .groupBy("group_id")

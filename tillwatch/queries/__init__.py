@@ -1,8 +1,9 @@
 """Ready-made jobs and reports over a data folder: ``query(spark, data_dir) -> DataFrame``.
 
-The layout of a data folder is described in :mod:`tillwatch.sources.tables`. Queries that store
-tables take a ``lake_dir``. Without one they use a throwaway lakehouse in the cluster's shared
-checkpoint folder.
+The layout of a data folder is described in :mod:`tillwatch.sources.tables`. Reports also take the
+root of a lakehouse in its place, and then start from the stored layers. Queries that store tables
+take a ``lake_dir``. Without one they use a throwaway lakehouse in the cluster's shared checkpoint
+folder.
 """
 
 from __future__ import annotations

@@ -1,20 +1,28 @@
-"""The layers of a data folder, worked out from its raw tables."""
+"""The layers that the queries start from."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS, Feed
+from tillwatch.feeds import FEEDS, MERCHANTS, TRANSACTIONS, USERS, Feed
 from tillwatch.functions.clock import moment
+from tillwatch.jobs.gold import RISK_KPIS
+from tillwatch.operators.frames import union_all
+from tillwatch.plans import gold
 from tillwatch.plans.bronze import bronze_rows
-from tillwatch.plans.gold import risk_kpis
+from tillwatch.plans.quarantine import quarantine_rows
 from tillwatch.plans.silver import silver_rows
-from tillwatch.sources.tables import read_raw, stream_raw
+from tillwatch.sources.tables import read_raw, read_table, stream_raw
+from tillwatch.storage.lakehouse import Lakehouse
+from tillwatch.streaming.bronze import bronze_flow
+from tillwatch.streaming.quarantine import CONSOLIDATED
+from tillwatch.streaming.run_log import EVENT_LOG
+from tillwatch.streaming.silver import SilverTable
 
 
-class Inputs:
-    """Lazy plans over one data folder. Nothing is stored or shared between calls."""
+class Layers:
+    """Lazy plans that work each layer out from a data folder's raw tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self._spark = spark
@@ -38,8 +46,47 @@ class Inputs:
     def users(self) -> DataFrame:
         return self.silver(USERS)
 
+    def quarantine(self) -> DataFrame:
+        return union_all(quarantine_rows(self.bronze(feed), feed) for feed in FEEDS)
+
     def kpis(self) -> DataFrame:
-        return risk_kpis(self.transactions(), self.merchants())
+        return gold.risk_kpis(self.transactions(), self.merchants())
+
+    def events(self) -> DataFrame:
+        return read_table(self._spark, self._data_dir, "flow_events")
+
+
+class StoredLayers(Layers):
+    """The layers as the ingestion job stored them, which spares a report the cleaning."""
+
+    def __init__(self, lake: Lakehouse) -> None:
+        super().__init__(lake.spark, lake.root.path)
+        self._lake = lake
+
+    def bronze(self, feed: Feed) -> DataFrame:
+        return bronze_flow(self._lake, feed).table.read()
+
+    def bronze_stream(self, feed: Feed) -> DataFrame:
+        return bronze_flow(self._lake, feed).table.stream()
+
+    def silver(self, feed: Feed) -> DataFrame:
+        return SilverTable(self._lake, feed).read()
+
+    def quarantine(self) -> DataFrame:
+        return self._lake.appended(CONSOLIDATED).read()
+
+    def kpis(self) -> DataFrame:
+        return self._lake.snapshot(RISK_KPIS).read().drop(gold.STAMP)
+
+    def events(self) -> DataFrame:
+        return self._lake.appended(EVENT_LOG).read()
+
+
+def layers(spark: SparkSession, data_dir: str) -> Layers:
+    """The layers of a data folder, or of a lakehouse that the ingestion job has filled."""
+    lake = Lakehouse(spark, data_dir)
+    is_ingested = lake.appended(EVENT_LOG).exists()
+    return StoredLayers(lake) if is_ingested else Layers(spark, data_dir)
 
 
 def landed_before(cutoff: str) -> Column:

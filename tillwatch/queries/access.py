@@ -10,21 +10,21 @@ from tillwatch.feeds import USERS
 from tillwatch.plans import access, star
 from tillwatch.plans.quarantine import quarantine_rows
 from tillwatch.plans.silver import cleaned
-from tillwatch.queries._inputs import Inputs
+from tillwatch.queries._inputs import layers
 from tillwatch.sources.tables import read_table
 
 
 def secured_users_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver users as each reader sees them, filtered by country and masked by group."""
     members = read_table(spark, data_dir, "group_members")
-    return access.users_per_reader(Inputs(spark, data_dir).users(), members)
+    return access.users_per_reader(layers(spark, data_dir).users(), members)
 
 
 def dim_user_masked(
     spark: SparkSession, data_dir: str, groups: Collection[str] = (access.AUDIT,)
 ) -> DataFrame:
     """The user dimension for a reader in the given groups; only engineering sees personal data."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     return access.mask_personal_data(star.dim_user(inputs.users(), inputs.transactions()), groups)
 
 
@@ -32,7 +32,7 @@ def quarantine_users_masked(
     spark: SparkSession, data_dir: str, groups: Collection[str] = (access.RISK,)
 ) -> DataFrame:
     """Rejected users for a reader in the given groups, masked inside the quarantined record."""
-    rejects = quarantine_rows(Inputs(spark, data_dir).bronze(USERS), USERS)
+    rejects = quarantine_rows(layers(spark, data_dir).bronze(USERS), USERS)
     return access.mask_quarantined_users(rejects, groups).selectExpr(
         "source_file", "record_no", "rejection_reason", "raw_record AS masked_record"
     )
@@ -40,5 +40,5 @@ def quarantine_users_masked(
 
 def row_filter_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many incoming user records each reader would see under each row filter."""
-    users = cleaned(Inputs(spark, data_dir).bronze(USERS), USERS)
+    users = cleaned(layers(spark, data_dir).bronze(USERS), USERS)
     return access.compare_row_filters(users, read_table(spark, data_dir, "group_members"))

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.feeds import FEEDS, MERCHANTS, TRANSACTIONS, USERS, Feed
 from tillwatch.operators.frames import stacked
 from tillwatch.plans import audits, estimates, quarantine
-from tillwatch.queries._inputs import Inputs
+from tillwatch.queries._inputs import layers
 
 
 def _per_feed(
     spark: SparkSession, data_dir: str, audit: Callable[[DataFrame, Feed], DataFrame]
 ) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     return stacked({feed.name: audit(inputs.bronze(feed), feed) for feed in FEEDS}, "source_name")
 
 
@@ -56,22 +56,22 @@ def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shadowed_valid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid transactions in neither silver nor quarantine, as an invalid copy came first."""
-    return audits.shadowed_records(Inputs(spark, data_dir).bronze(TRANSACTIONS), TRANSACTIONS)
+    return audits.shadowed_records(layers(spark, data_dir).bronze(TRANSACTIONS), TRANSACTIONS)
 
 
 def amount_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted transactions whose amount was probably misread when its symbols were stripped."""
-    return audits.misread_amounts(Inputs(spark, data_dir).bronze(TRANSACTIONS))
+    return audits.misread_amounts(layers(spark, data_dir).bronze(TRANSACTIONS))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each landing day's transactions were, and how many past days they reopened."""
-    return audits.late_arrivals(Inputs(spark, data_dir).transactions())
+    return audits.late_arrivals(layers(spark, data_dir).transactions())
 
 
 def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the transactions whose merchant or user is missing, rejected or not yet there."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     return audits.referential_integrity(
         inputs.transactions(), inputs.bronze(MERCHANTS), inputs.bronze(USERS)
     )

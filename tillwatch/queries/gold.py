@@ -8,21 +8,21 @@ from tillwatch.feeds import MERCHANTS
 from tillwatch.jobs import gold as job
 from tillwatch.plans import gold, measures
 from tillwatch.plans.silver import with_attributes
-from tillwatch.queries._inputs import Inputs, landed_before
+from tillwatch.queries._inputs import landed_before, layers
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.storage.scratch import materialize
 
 
 def gold_risk_kpis(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the daily KPIs, risk score and level of each merchant, channel and currency."""
-    return job.store_gold(Lakehouse(spark, lake_dir), job.RISK_KPIS, Inputs(spark, data_dir).kpis())
+    return job.store_gold(Lakehouse(spark, lake_dir), job.RISK_KPIS, layers(spark, data_dir).kpis())
 
 
 def gold_daily_reversal_rate(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Store daily reversal and rejection rates by country, category, channel and currency."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     activity = measures.as_measures(inputs.transactions())
     located = with_attributes(activity, inputs.merchants(), MERCHANTS, "country", "category")
     rates = gold.daily_reversal_rate(located)
@@ -42,7 +42,7 @@ def gold_user_channel_summary(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Store each user's behaviour, risk score and level in each channel."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     summary = gold.user_channel_summary(inputs.transactions(), inputs.users())
     return job.store_gold(Lakehouse(spark, lake_dir), job.USER_CHANNEL_SUMMARY, summary)
 
@@ -51,7 +51,7 @@ def gold_kpi_change_feed(
     spark: SparkSession, data_dir: str, cutoff: str = "2025-03-01"
 ) -> DataFrame:
     """Publish the KPI rows that deliveries from the cutoff on add or change, before and after."""
-    lake, inputs = Lakehouse(spark), Inputs(spark, data_dir)
+    lake, inputs = Lakehouse(spark), layers(spark, data_dir)
     # Silver only grows, so its state at the cutoff is the part of it that had landed by then.
     # Totals split at the cutoff serve both versions from one pass over the transactions.
     activity = measures.as_measures(inputs.transactions()).withColumn("old", landed_before(cutoff))

@@ -33,16 +33,18 @@ def _landing_zone(lake: Lakehouse) -> LandingZone:
     return LandingZone(lake.spark, (lake.root / "landing").path)
 
 
-def _restored(lake: Lakehouse, data_dir: str, prefix: str = "") -> LandingZone:
-    """The lakehouse's landing folder, holding the archived files whose paths have the prefix."""
+def _restored(lake: Lakehouse, data_dir: str, source: LandingSource | None = None) -> LandingZone:
+    """The lakehouse's landing folder, holding the archived files of one source or of all."""
     zone = _landing_zone(lake)
     archive = read_table(lake.spark, data_dir, "landing_files")
-    zone.restore(archive.where(F.col("source_file").startswith(prefix)))
+    if source is not None:
+        archive = archive.where(F.col("source_file").startswith(f"{source.folder}/"))
+    zone.restore(archive)
     return zone
 
 
 def _bronze_from_files(lake: Lakehouse, data_dir: str, source: LandingSource) -> DataFrame:
-    zone = _restored(lake, data_dir, f"{source.folder}/")
+    zone = _restored(lake, data_dir, source)
     bronze = load_files(zone, source, bronze_flow(lake, source.feed))
     return bronze.read().select(*source.feed.columns, *LINEAGE)
 

@@ -15,26 +15,26 @@ from tillwatch.plans import (
     star,
     user_risk,
 )
-from tillwatch.queries._inputs import Inputs
+from tillwatch.queries._inputs import layers
 from tillwatch.storage.scratch import materialize
 
 
 def declared_vs_calculated_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's declared risk level beside the levels its days reach, for re-rating."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     return merchant_risk.declared_vs_calculated(inputs.kpis(), inputs.merchants())
 
 
 def top_risky_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten riskiest merchants of each country and channel, among those with some volume."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     fact = star.fact_transactions(inputs.transactions())
     return merchant_risk.riskiest_merchants(star.risk_by_merchant_channel(fact, inputs.merchants()))
 
 
 def anomaly_case_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions behind each anomaly candidate, with the risk of their users."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     transactions = materialize(inputs.transactions().select(*TRANSACTIONS.columns))
     kpis = gold.risk_kpis(transactions, inputs.merchants())
     anomalies, user_summary = side_by_side(
@@ -49,81 +49,81 @@ def anomaly_case_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of two or more consecutive flagged days, which tell lasting trouble from blips."""
-    return merchant_risk.anomaly_streaks(gold.merchant_anomalies(Inputs(spark, data_dir).kpis()))
+    return merchant_risk.anomaly_streaks(gold.merchant_anomalies(layers(spark, data_dir).kpis()))
 
 
 def merchant_rolling_reversal_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's seven-day reversal rate, which is steadier than the daily one."""
-    return merchant_risk.weekly_reversal_rate(Inputs(spark, data_dir).transactions())
+    return merchant_risk.weekly_reversal_rate(layers(spark, data_dir).transactions())
 
 
 def merchant_net_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved payments net of reversals per merchant and currency, daily and running."""
-    return merchant_risk.net_amounts(Inputs(spark, data_dir).transactions())
+    return merchant_risk.net_amounts(layers(spark, data_dir).transactions())
 
 
 def approx_merchant_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's estimated distinct users, per month and over all time."""
-    return estimates.merchant_users(Inputs(spark, data_dir).transactions())
+    return estimates.merchant_users(layers(spark, data_dir).transactions())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme payments per currency and category, to calibrate amount thresholds."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     return estimates.amount_quantiles(inputs.transactions(), inputs.merchants())
 
 
 def user_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a user transacts far more than usual, as in card testing or a takeover."""
-    return user_risk.velocity_alerts(Inputs(spark, data_dir).transactions())
+    return user_risk.velocity_alerts(layers(spark, data_dir).transactions())
 
 
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of accounts tied by documents, e-mails or phones, with each ring's reversal rate."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     return user_risk.linked_groups(inputs.users(), inputs.transactions())
 
 
 def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reversal checked against the transaction it claims to undo."""
-    return reversals.match_reversals(Inputs(spark, data_dir).transactions())
+    return reversals.match_reversals(layers(spark, data_dir).transactions())
 
 
 def reversal_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reversal traced back to the payment or withdrawal that started the dispute."""
-    transactions = Inputs(spark, data_dir).transactions()
+    transactions = layers(spark, data_dir).transactions()
     trail = transactions.select("transaction_id", "transaction_type", "reference_id", "amount")
     return reversals.chain_roots(materialize(trail))
 
 
 def over_reversed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments whose reversals add up to more than was paid, though each may look right alone."""
-    return reversals.over_reversed(Inputs(spark, data_dir).transactions())
+    return reversals.over_reversed(layers(spark, data_dir).transactions())
 
 
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users charged the same amount by a merchant several times in a day, and what is still owed."""
-    return reversals.duplicate_charges(Inputs(spark, data_dir).transactions())
+    """Users whom a merchant charged the same amount again that day, and what they are owed."""
+    return reversals.duplicate_charges(layers(spark, data_dir).transactions())
 
 
 def reversal_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each week's payments that was reversed within a day, a week and a month."""
-    return reversals.reversal_cohorts(Inputs(spark, data_dir).transactions())
+    return reversals.reversal_cohorts(layers(spark, data_dir).transactions())
 
 
 def pending_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the transactions that silver holds as pending, and how long that took."""
-    return later_arrivals.pending_outcomes(Inputs(spark, data_dir).bronze(TRANSACTIONS))
+    return later_arrivals.pending_outcomes(layers(spark, data_dir).bronze(TRANSACTIONS))
 
 
 def merchant_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each merchant's profile with the days it held, where silver has the first."""
-    return later_arrivals.profile_history(Inputs(spark, data_dir).bronze(MERCHANTS), MERCHANTS)
+    """Every version of each merchant's profile with the days it held; silver has the first."""
+    return later_arrivals.profile_history(layers(spark, data_dir).bronze(MERCHANTS), MERCHANTS)
 
 
 def missed_watchlist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts approved without an alert because silver missed a suspension or a raised risk."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     return later_arrivals.missed_watchlist_exposure(
         inputs.transactions(), inputs.merchants(), merchant_profile_history(spark, data_dir)
     )
@@ -131,7 +131,7 @@ def missed_watchlist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_change_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdrawals within a week of a new e-mail or phone, a sign of account takeover."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     return later_arrivals.withdrawals_after_contact_change(
         inputs.transactions(), inputs.bronze(USERS)
     )

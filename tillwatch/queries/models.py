@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.models import merchant_baselines, propagation, segments, transaction_risk
-from tillwatch.queries._inputs import Inputs
+from tillwatch.queries._inputs import layers
 
 
 def merchant_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread risk from merchants declared high-risk to those that share their users."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     return propagation.propagate_risk(inputs.transactions(), inputs.merchants())
 
 
@@ -18,7 +18,7 @@ def reversal_propensity_model(
     spark: SparkSession, data_dir: str, scoring_from: str = "2025-02-15"
 ) -> DataFrame:
     """Learn from earlier reversals which approved payments get reversed, and score recent ones."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     return transaction_risk.reversal_propensity(
         inputs.transactions(), inputs.merchants(), inputs.users(), scoring_from
     )
@@ -28,7 +28,7 @@ def pending_rejection_model(
     spark: SparkSession, data_dir: str, scoring_from: str = "2025-02-15"
 ) -> DataFrame:
     """Learn from earlier decisions how likely a rejection is, and score pending and recent rows."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     return transaction_risk.rejection_risk(
         inputs.transactions(), inputs.merchants(), inputs.users(), scoring_from
     )
@@ -36,9 +36,9 @@ def pending_rejection_model(
 
 def user_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group users into five segments by channel mix, reversals and rejections."""
-    return segments.behaviour_segments(Inputs(spark, data_dir).transactions())
+    return segments.behaviour_segments(layers(spark, data_dir).transactions())
 
 
 def learned_merchant_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the days that are unusual for a merchant and its peers, yet cross no fixed threshold."""
-    return merchant_baselines.overlooked_days(Inputs(spark, data_dir).kpis())
+    return merchant_baselines.overlooked_days(layers(spark, data_dir).kpis())

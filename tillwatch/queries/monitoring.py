@@ -4,62 +4,49 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.feeds import FEEDS
 from tillwatch.jobs import observability as job
-from tillwatch.operators.frames import union_all
 from tillwatch.plans import monitoring
-from tillwatch.plans.quarantine import quarantine_rows
-from tillwatch.queries._inputs import Inputs
-from tillwatch.sources.tables import read_table
+from tillwatch.queries._inputs import layers
 from tillwatch.storage.lakehouse import Lakehouse
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flow_events")
-
-
-def _rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return union_all(quarantine_rows(inputs.bronze(feed), feed) for feed in FEEDS)
-
-
 def event_log_snapshot(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Copy the event log, unchanged, into a table of its own."""
-    return job.snapshot_event_log(Lakehouse(spark, lake_dir), _events(spark, data_dir))
+    return job.snapshot_event_log(Lakehouse(spark, lake_dir), layers(spark, data_dir).events())
 
 
 def obs_records_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of records written per day, dataset and layer."""
-    records = monitoring.records_by_layer(_events(spark, data_dir))
+    records = monitoring.records_by_layer(layers(spark, data_dir).events())
     return job.publish_view(job.RECORDS_BY_LAYER, records)
 
 
 def obs_quarantine_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of rejected records per day, source and reason."""
-    rejections = monitoring.quarantine_rejections(_rejects(spark, data_dir))
+    rejections = monitoring.quarantine_rejections(layers(spark, data_dir).quarantine())
     return job.publish_view(job.QUARANTINE_REJECTIONS, rejections)
 
 
 def obs_quality_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of the rule results that each batch reported."""
-    expectations = monitoring.quality_expectations(_events(spark, data_dir))
+    expectations = monitoring.quality_expectations(layers(spark, data_dir).events())
     return job.publish_view(job.QUALITY_EXPECTATIONS, expectations)
 
 
 def obs_expectation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's daily failure rate, which shows a feed that starts to degrade."""
-    return monitoring.expectation_trend(_events(spark, data_dir))
+    return monitoring.expectation_trend(layers(spark, data_dir).events())
 
 
 def obs_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duration, outcome and volume of each run, marking those over two hours."""
-    return monitoring.run_history(_events(spark, data_dir))
+    return monitoring.run_history(layers(spark, data_dir).events())
 
 
 def observability_run(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Snapshot the event log, publish the three monitoring views, and report their sizes."""
-    lake = Lakehouse(spark, lake_dir)
-    quarantine = lake.snapshot("silver.rebuilt_quarantine").replace(_rejects(spark, data_dir))
-    return job.observe(lake, _events(spark, data_dir), quarantine)
+    lake, inputs = Lakehouse(spark, lake_dir), layers(spark, data_dir)
+    quarantine = lake.snapshot("silver.rebuilt_quarantine").replace(inputs.quarantine())
+    return job.observe(lake, inputs.events(), quarantine)

@@ -13,14 +13,14 @@ from tillwatch.operators.joins import broadcast_if_fits
 from tillwatch.plans.bronze import LINEAGE, record_address
 from tillwatch.plans.quarantine import quarantine_all, quarantine_rows
 from tillwatch.plans.silver import cleaned
-from tillwatch.queries._inputs import Inputs
+from tillwatch.queries._inputs import layers
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.streaming.quarantine import consolidate, quarantine_feed
 from tillwatch.streaming.silver import SilverTable
 
 
 def _clean(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    rows = cleaned(Inputs(spark, data_dir).bronze(feed), feed)
+    rows = cleaned(layers(spark, data_dir).bronze(feed), feed)
     return rows.select(*record_address(), *feed.columns)
 
 
@@ -41,7 +41,7 @@ def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rebuild_silver(lake: Lakehouse, data_dir: str, feed: Feed) -> DataFrame:
     table = lake.snapshot(f"silver.rebuilt_{feed.name}")
-    return table.replace(Inputs(lake.spark, data_dir).silver(feed)).select(*feed.columns, *LINEAGE)
+    return table.replace(layers(lake.spark, data_dir).silver(feed)).select(*feed.columns, *LINEAGE)
 
 
 def silver_transactions(
@@ -62,7 +62,7 @@ def silver_users(spark: SparkSession, data_dir: str, lake_dir: str | None = None
 
 
 def _rebuild_quarantine(lake: Lakehouse, data_dir: str, feed: Feed) -> DataFrame:
-    rows = quarantine_rows(Inputs(lake.spark, data_dir).bronze(feed), feed)
+    rows = quarantine_rows(layers(lake.spark, data_dir).bronze(feed), feed)
     return lake.snapshot(f"silver.rebuilt_quarantine_{feed.name}").replace(rows)
 
 
@@ -89,7 +89,7 @@ def quarantine_consolidated(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Stream the rejects of each feed into its quarantine, and those three into one table."""
-    lake, inputs = Lakehouse(spark, lake_dir), Inputs(spark, data_dir)
+    lake, inputs = Lakehouse(spark, lake_dir), layers(spark, data_dir)
     flows = [partial(quarantine_feed, lake, feed, inputs.bronze_stream(feed)) for feed in FEEDS]
     side_by_side(spark, flows)
     return consolidate(lake, FEEDS).read()
@@ -103,7 +103,7 @@ def quarantine_unknown_merchants(
     reason: str = "unknown_merchant",
 ) -> DataFrame:
     """Quarantine, under one reason, the accepted transactions whose merchant is not in silver."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     known = broadcast_if_fits(inputs.merchants().select("merchant_id"), MERCHANTS.possible_ids)
     orphans = inputs.transactions().join(known, "merchant_id", "left_anti")
     rows = quarantine_all(
@@ -115,7 +115,7 @@ def quarantine_unknown_merchants(
 
 def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair transactions rejected for padding or case, and merge the recovered into silver."""
-    bronze = Inputs(spark, data_dir).bronze(TRANSACTIONS)
+    bronze = layers(spark, data_dir).bronze(TRANSACTIONS)
     silver = SilverTable(Lakehouse(spark), TRANSACTIONS)
     silver.absorb(bronze, batch_id=0)
     recovered = reprocess_transactions(bronze, silver)

@@ -12,7 +12,8 @@ SELECT t.merchant_id, t.transaction_date, t.currency,
 FROM silver_transactions t
 JOIN merchant_profile_history h ON h.merchant_id = t.merchant_id
 WHERE t.status = 'aprobado'
-    AND t.transaction_date >= h.valid_from AND (h.valid_to IS NULL OR t.transaction_date < h.valid_to)
+    AND t.transaction_date >= h.valid_from
+    AND (h.valid_to IS NULL OR t.transaction_date < h.valid_to)
     AND (h.status <> 'activo' OR h.risk_level = 'alto')
     AND t.transaction_id NOT IN (SELECT transaction_id FROM stream_watchlist_alerts)
 GROUP BY ALL

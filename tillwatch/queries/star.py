@@ -12,7 +12,7 @@ from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS, Feed
 from tillwatch.jobs.incremental_fact import IncrementalFact
 from tillwatch.jobs.semantic import CORE_OBJECTS, SemanticLayer, Silver
 from tillwatch.plans import star
-from tillwatch.queries._inputs import Inputs, landed_before
+from tillwatch.queries._inputs import landed_before, layers
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.storage.scratch import materialize
 
@@ -23,28 +23,28 @@ def _store(lake_dir: str | None, name: str, rows: DataFrame) -> DataFrame:
 
 def dim_merchant(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the merchant dimension."""
-    return _store(lake_dir, "dim_merchant", star.dim_merchant(Inputs(spark, data_dir).merchants()))
+    return _store(lake_dir, "dim_merchant", star.dim_merchant(layers(spark, data_dir).merchants()))
 
 
 def dim_user(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the user dimension, with each user's preferred channel."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     return _store(lake_dir, "dim_user", star.dim_user(inputs.users(), inputs.transactions()))
 
 
 def dim_channel(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the dimension of the channels in use."""
-    return _store(lake_dir, "dim_channel", star.dim_channel(Inputs(spark, data_dir).transactions()))
+    return _store(lake_dir, "dim_channel", star.dim_channel(layers(spark, data_dir).transactions()))
 
 
 def dim_date(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the calendar dimension of the days that have transactions."""
-    return _store(lake_dir, "dim_date", star.dim_date(Inputs(spark, data_dir).transactions()))
+    return _store(lake_dir, "dim_date", star.dim_date(layers(spark, data_dir).transactions()))
 
 
 def fact_transactions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store counts, amounts and risk score per day, merchant, user, channel and currency."""
-    fact = star.fact_transactions(Inputs(spark, data_dir).transactions())
+    fact = star.fact_transactions(layers(spark, data_dir).transactions())
     return _store(lake_dir, "fact_transactions", fact)
 
 
@@ -52,7 +52,7 @@ def mv_risk_by_merchant_channel(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Store each merchant's all-time risk per channel, rolled up from the fact."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     fact = star.fact_transactions(inputs.transactions())
     risk = star.risk_by_merchant_channel(fact, inputs.merchants())
     return _store(lake_dir, "mv_risk_by_merchant_channel", risk)
@@ -62,20 +62,20 @@ def mv_daily_reversal_rate(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Store the daily reversal rate by country, channel and currency, rolled up from the fact."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     rates = star.reversal_rate_by_day(star.fact_measures(inputs.transactions()), inputs.merchants())
     return _store(lake_dir, "mv_daily_reversal_rate", rates)
 
 
 def star_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume and reversals by merchant country, user segment, channel and currency."""
-    inputs = Inputs(spark, data_dir)
+    inputs = layers(spark, data_dir)
     fact = star.fact_measures(inputs.transactions())
     return star.monthly_report(fact, inputs.merchants(), inputs.users())
 
 
 def _stored_silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return materialize(Inputs(spark, data_dir).silver(feed).select(*feed.columns, "landed_at"))
+    return materialize(layers(spark, data_dir).silver(feed).select(*feed.columns, "landed_at"))
 
 
 def _whole_silver(spark: SparkSession, data_dir: str) -> Silver:

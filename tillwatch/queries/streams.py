@@ -17,7 +17,7 @@ from tillwatch.jobs.ingestion import refine
 from tillwatch.plans.bronze import LINEAGE, record_address
 from tillwatch.plans.gold import STAMP
 from tillwatch.plans.monitoring import feed_flow_totals
-from tillwatch.queries._inputs import Inputs
+from tillwatch.queries._inputs import layers
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.streaming import alerts
 from tillwatch.streaming.bronze import load_raw_table
@@ -28,7 +28,7 @@ from tillwatch.streaming.silver import SilverTable
 
 
 def _current_silver(lake: Lakehouse, data_dir: str) -> SilverTable:
-    bronze = Inputs(lake.spark, data_dir).bronze_stream(TRANSACTIONS)
+    bronze = layers(lake.spark, data_dir).bronze_stream(TRANSACTIONS)
     return SilverTable(lake, TRANSACTIONS).follow(bronze)
 
 
@@ -44,7 +44,7 @@ def stream_dedup_bounded_state(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, memory_days: int = 7
 ) -> DataFrame:
     """De-duplicate the transactions while remembering each id for only a week."""
-    bronze = Inputs(spark, data_dir).bronze_stream(TRANSACTIONS)
+    bronze = layers(spark, data_dir).bronze_stream(TRANSACTIONS)
     table = deduplicate_recent(Lakehouse(spark, lake_dir), TRANSACTIONS, bronze, memory_days)
     return table.read().select(*record_address(), "landed_at", *TRANSACTIONS.columns)
 
@@ -67,7 +67,7 @@ def stream_anomaly_upsert(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Keep the anomaly candidates current as transactions arrive, without rebuilding gold."""
-    lake, merchants = Lakehouse(spark, lake_dir), Inputs(spark, data_dir).merchants()
+    lake, merchants = Lakehouse(spark, lake_dir), layers(spark, data_dir).merchants()
     candidates = alerts.track_anomalies(lake, _current_silver(lake, data_dir), merchants)
     return candidates.read().drop(STAMP)
 
@@ -76,7 +76,7 @@ def stream_watchlist_alerts(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Alert on approved transactions at suspended, inactive or high-risk merchants."""
-    lake, merchants = Lakehouse(spark, lake_dir), Inputs(spark, data_dir).merchants()
+    lake, merchants = Lakehouse(spark, lake_dir), layers(spark, data_dir).merchants()
     return alerts.raise_watchlist_alerts(lake, _current_silver(lake, data_dir), merchants).read()
 
 
@@ -92,7 +92,7 @@ def transactions_latest_upsert(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Upsert each transaction's last valid arrival, so that settlements and corrections count."""
-    bronze = Inputs(spark, data_dir).bronze_stream(TRANSACTIONS)
+    bronze = layers(spark, data_dir).bronze_stream(TRANSACTIONS)
     latest = upsert_latest(Lakehouse(spark, lake_dir), bronze).read()
     last_landed_at = F.col("last_arrival.landed_at").alias("last_landed_at")
     return latest.select(*TRANSACTIONS.columns, "first_status", "valid_arrivals", last_landed_at)
