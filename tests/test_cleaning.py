@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date
-from decimal import Decimal
+import random
+from datetime import date, datetime
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 
@@ -54,3 +55,40 @@ def test_text_is_cleaned_without_errors(spark, clean, ansi):
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         texts = spark.createDataFrame([(text,) for text in wanted], "text string")
         assert dict(texts.select("text", clean("text")).collect()) == wanted
+
+
+def _plain_amount(text: str) -> Decimal | None:
+    try:
+        number = Decimal("".join(character for character in text if character in "0123456789.-"))
+        cents = number.quantize(Decimal("0.01"), ROUND_HALF_UP)
+    except InvalidOperation:
+        return None
+    return cents if abs(cents) < 10**16 else None
+
+
+def _plain_date(text: str) -> date | None:
+    for spelling in ("%Y-%m-%d", "%d/%m/%Y", "%Y%m%d"):
+        try:
+            day = datetime.strptime(text, spelling).date()
+        except ValueError:
+            continue
+        if day.strftime(spelling.replace("%Y", f"{day.year:04d}")) == text:
+            return day
+    return None
+
+
+@pytest.mark.parametrize(
+    ("clean", "plain"), [(parse_amount, _plain_amount), (parse_date, _plain_date)]
+)
+def test_randomly_damaged_text_is_read_as_python_reads_it(spark, clean, plain):
+    rng = random.Random(11)
+
+    def damaged(text: str) -> str:
+        at = rng.randrange(len(text) + 1)
+        return text[:at] + rng.choice(["", *"0123456789.-/, e٣"]) + text[at + rng.randrange(2) :]
+
+    texts = {damaged(damaged(text)) for text in CASES[clean] for _ in range(500)}
+    wanted = {text: plain(text) for text in texts}
+    assert len(set(wanted.values())) > 100
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert dict(rows.select("text", clean("text")).collect()) == wanted

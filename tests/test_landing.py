@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
@@ -100,7 +100,25 @@ def test_restored_files_hold_exactly_the_archived_text(spark, odd_dir, tmp_path)
     files = table_rows(odd_dir, "landing_files")
     LandingZone(spark, tmp_path).restore(frame_of(spark, "landing_files", files))
     for file in files:
-        assert (tmp_path / file["source_file"]).read_bytes() == file["file_text"].encode()
+        micros = (file["landed_at"] - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+        original = tmp_path / file["source_file"]
+        copy = original.with_name(f"landed@{micros}@{original.name}")
+        assert copy.read_bytes() == file["file_text"].encode()
+
+
+def test_restored_files_keep_their_name_and_landing_time(spark, lake, tmp_path):
+    landings = {
+        "transactions/_odd.csv": datetime(1969, 12, 31, 23, 59, 59, 999999),
+        "transactions/landed@5@a/landed@7@b.csv": datetime(2025, 3, 9, 2, 30, 0, 1),
+    }
+    files = [
+        {"source_file": name, "landed_at": landed_at, "file_text": "header\nrecord"}
+        for name, landed_at in landings.items()
+    ]
+    zone = LandingZone(spark, tmp_path / "landing")
+    zone.restore(frame_of(spark, "landing_files", files))
+    bronze = load_files(zone, TRANSACTION_FILES, bronze_flow(lake, TRANSACTIONS)).read()
+    assert dict(bronze.select("_source_file", "landed_at").collect()) == landings
 
 
 def test_an_archive_cannot_write_outside_the_landing_folder(spark, tmp_path):

@@ -44,8 +44,9 @@ class Feed:
         return self.fields[0].name
 
     @property
-    def key_rule(self) -> Rule:
-        return self.fields[0].rule
+    def has_valid_key(self) -> str:
+        """A SQL condition for the cleaned rows whose id is well formed."""
+        return f"NOT {self.fields[0].rule.broken}"
 
     @property
     def columns(self) -> list[str]:

@@ -29,3 +29,8 @@ def days(count: int) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in whole seconds, rounded down."""
     return F.floor((end - start).cast("decimal(20,6)")).cast("bigint")
+
+
+def micros_since_1970(time: Column) -> Column:
+    """A time as a whole number of microseconds."""
+    return ((time - moment("1970-01-01")).cast("decimal(20,6)") * 1_000_000).cast("bigint")

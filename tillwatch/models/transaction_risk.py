@@ -3,6 +3,7 @@
 Both models are logistic regressions over a transaction's own fields, the profiles of its
 merchant and user, and how often the outcome befell that merchant and user in the training period.
 Nothing dated after that period reaches a model, so a score can be checked against what followed.
+The silver tables are read several times, so pass them as stored.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import vocabulary as words
 from tillwatch.concurrency import side_by_side
-from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS, Feed
+from tillwatch.feeds import MERCHANTS, USERS, Feed
 from tillwatch.operators.joins import broadcast_if_fits, salt
 from tillwatch.plans.silver import with_attributes
 from tillwatch.storage.scratch import materialize
@@ -151,7 +152,6 @@ def reversal_propensity(
     transactions: DataFrame, merchants: DataFrame, users: DataFrame, scoring_from: str
 ) -> DataFrame:
     """Score the approved payments dated from ``scoring_from``, beside what became of them."""
-    transactions = materialize(transactions.select(*TRANSACTIONS.columns))
     is_earlier = F.col("transaction_date") < scoring_from
     earlier = transactions.where(is_earlier)
     model = OutcomeModel.fit(_approved_payments(earlier, earlier, "label"), merchants, users)
@@ -164,7 +164,6 @@ def rejection_risk(
     transactions: DataFrame, merchants: DataFrame, users: DataFrame, scoring_from: str
 ) -> DataFrame:
     """Score the transactions that are pending or dated from ``scoring_from``."""
-    transactions = materialize(transactions.select(*TRANSACTIONS.columns))
     is_example = (F.col("transaction_date") < scoring_from) & (F.col("status") != words.PENDING)
     examples = transactions.where(is_example).withColumn("label", F.col("status") == words.REJECTED)
     model = OutcomeModel.fit(examples, merchants, users)

@@ -16,7 +16,8 @@ def number_within_files(rows: DataFrame, marked: Column | None = None) -> DataFr
     The rows carry the ``split_start`` of the file split they were read from, and are still in
     the order of that scan. They are read twice, so their partitions must be fixed, as those of a
     micro-batch are. The first pass counts each split; the second adds the rows of the splits
-    before it. Only the counts, one row per split, are shuffled.
+    before it. The planner broadcasts the counts, one row per split, if their stored size allows.
+    Otherwise the rows are shuffled by split, which is even however large a file is.
     """
     split = ["source_file", "split_start"]
     sequence = F.col("_sequence")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.frames import union_all
-from tillwatch.operators.joins import broadcast_if_fits
+from tillwatch.operators.joins import broadcast_if_fits, likely_matches
 from tillwatch.storage.scratch import materialize
 
 
@@ -30,6 +30,9 @@ def follow_chains(links: DataFrame, max_nodes: int | None = None) -> DataFrame:
     finished: list[DataFrame] = []
     while True:
         ahead = union_all([unfinished, *finished]).toDF("end", "beyond", "further", "arrives")
+        if finished and max_nodes is None:
+            # Most chains are short, so few nodes are still looked up after the first pass.
+            ahead = likely_matches(ahead, unfinished, ["end"])
         paths = materialize(
             unfinished.join(broadcast_if_fits(ahead, max_nodes), "end", "left").selectExpr(
                 "node",

@@ -21,10 +21,10 @@ class Rule:
     faults: Mapping[str, str]
 
     @property
-    def broken(self) -> Column:
-        """True for the rows that fail this rule; never null."""
+    def broken(self) -> str:
+        """A SQL condition that is true for the rows that fail this rule, and never null."""
         any_fault = " OR ".join(f"({condition})" for condition in self.faults.values())
-        return F.expr(f"coalesce({any_fault}, false)")
+        return f"coalesce({any_fault}, false)"
 
 
 def with_rejection_reason(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -54,15 +54,14 @@ def rule_results(rules: Sequence[Rule], dataset: str) -> Column:
 
     Each rule counts on its own, so one row can fail several. Only rejected rows need their fields.
     """
-    total = F.count("*")
-
-    def result(rule: Rule) -> Column:
-        failed = F.count_if(F.isnotnull("rejection_reason") & rule.broken)
-        return F.struct(
-            F.lit(rule.name).alias("name"),
-            F.lit(dataset).alias("dataset"),
-            (total - failed).alias("passed_records"),
-            failed.alias("failed_records"),
-        )
-
-    return F.array(*map(result, rules))
+
+    def result(rule: Rule) -> str:
+        failed = f"count_if(rejection_reason IS NOT NULL AND {rule.broken})"
+        return f"""struct(
+            '{rule.name}' AS name,
+            '{dataset}' AS dataset,
+            count(*) - {failed} AS passed_records,
+            {failed} AS failed_records
+        )"""
+
+    return F.expr(f"array({', '.join(map(result, rules))})")

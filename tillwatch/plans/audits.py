@@ -210,7 +210,7 @@ def _parties(bronze: DataFrame, feed: Feed, party: str, start_date: str) -> Data
     """Each well-formed id that a feed ever delivered, with its start date if silver has it."""
     parties = (
         silver.checked(silver.first_arrivals(bronze, feed), feed)
-        .where(~feed.key_rule.broken)
+        .where(feed.has_valid_key)
         .selectExpr(
             feed.key,
             f"true AS {party}_delivered",

@@ -15,9 +15,10 @@ ARRIVAL_ORDER = ("landed_at", "_source_file", "record_no")
 LINEAGE = ("_source_name", "_source_file", "_record_hash")
 
 
-def record_hash(feed: Feed) -> Column:
-    """The SHA-256 of a record's non-null delivered fields, joined by '||'."""
-    return F.expr(f"sha2(concat_ws('||', {', '.join(feed.columns)}), 256)")
+def record_hash(feed: Feed, struct: str | None = None) -> Column:
+    """The SHA-256 of the non-null delivered fields of a row, or of its struct, joined by '||'."""
+    fields = f"{struct}.*" if struct else ", ".join(feed.columns)
+    return F.expr(f"sha2(concat_ws('||', {fields}), 256)")
 
 
 def bronze_rows(raw: DataFrame, feed: Feed) -> DataFrame:

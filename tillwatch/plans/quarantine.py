@@ -12,19 +12,26 @@ from tillwatch.functions.clock import now
 from tillwatch.functions.json_text import compact_object
 from tillwatch.operators.dedup import first_per_key
 from tillwatch.operators.quality import accepted, rejected
-from tillwatch.plans.bronze import ARRIVAL_ORDER, LINEAGE, record_address
-from tillwatch.plans.silver import checked, keeping_delivered
+from tillwatch.plans.bronze import ARRIVAL_ORDER, LINEAGE, record_address, record_hash
+from tillwatch.plans.silver import checked
 
 # Space, tab and no-break space.
 _PADDING = " \t\u00a0"
 
 
+def _rejects(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """The invalid rows, cleaned, with their reason and their fields as ``delivered``."""
+    rejects = rejected(checked(bronze.withColumn("delivered", F.struct(*feed.columns)), feed))
+    # Hashing these few again costs less than reading or computing the hash of every row.
+    return rejects.withColumn("_record_hash", record_hash(feed, "delivered"))
+
+
 def quarantine_rows(bronze: DataFrame, feed: Feed) -> DataFrame:
     """One row per invalid record of a batch or stream, repeats included.
 
     The landing time stands in for the clock, so that a replay gives the same rows.
     """
-    return rejected(checked(bronze, feed)).select(
+    return _rejects(bronze, feed).select(
         F.lit(feed.name).alias("source_name"),
         *record_address(),
         "rejection_reason",
@@ -58,7 +65,7 @@ def original_values(bronze: DataFrame, feed: Feed) -> DataFrame:
     )
     values = " ".join(f"WHEN '{column}' THEN delivered.{column}" for column in feed.columns)
     return (
-        rejected(checked(keeping_delivered(bronze, feed), feed))
+        _rejects(bronze, feed)
         .withColumn("field_name", field_by_reason[F.col("rejection_reason")])
         .select(
             *record_address(),
@@ -82,7 +89,7 @@ def recoverable_transactions(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     ids = ("transaction_id", "user_id", "merchant_id")
     audit_columns = [column for column in bronze.columns if column not in TRANSACTIONS.columns]
     repaired = (
-        rejected(checked(keeping_delivered(bronze, TRANSACTIONS), TRANSACTIONS))
+        _rejects(bronze, TRANSACTIONS)
         .select("delivered.*", *audit_columns, F.col("rejection_reason").alias("previous_reason"))
         .withColumns({column: F.upper(unpadded(column)) for column in ids})
         .withColumn("transaction_date", unpadded("transaction_date"))

@@ -28,11 +28,6 @@ def checked(bronze: DataFrame, feed: Feed) -> DataFrame:
     return with_rejection_reason(cleaned(bronze, feed), feed.rules)
 
 
-def keeping_delivered(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """Copy the fields into the struct ``delivered``, which cleaning leaves alone."""
-    return bronze.withColumn("delivered", F.struct(*feed.columns))
-
-
 def with_dedup_key(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Add the cleaned id in a form that is never null: all missing ids count as one, empty id."""
     return bronze.withColumn(DEDUP_KEY, F.expr(f"coalesce(trim({feed.key}), '')"))

@@ -15,6 +15,7 @@ from tillwatch.plans.quarantine import quarantine_rows
 from tillwatch.plans.silver import silver_rows
 from tillwatch.sources.tables import read_raw, read_table, stream_raw
 from tillwatch.storage.lakehouse import Lakehouse
+from tillwatch.storage.scratch import materialize
 from tillwatch.streaming.bronze import bronze_flow
 from tillwatch.streaming.quarantine import CONSOLIDATED
 from tillwatch.streaming.run_log import EVENT_LOG
@@ -37,6 +38,10 @@ class Layers:
     def silver(self, feed: Feed) -> DataFrame:
         return silver_rows(self.bronze(feed), feed)
 
+    def reusable(self, feed: Feed) -> DataFrame:
+        """Silver's fields and ``landed_at`` in a form that is cheap to read several times."""
+        return materialize(self.silver(feed).select(*feed.columns, "landed_at"))
+
     def transactions(self) -> DataFrame:
         return self.silver(TRANSACTIONS)
 
@@ -72,6 +77,9 @@ class StoredLayers(Layers):
     def silver(self, feed: Feed) -> DataFrame:
         return SilverTable(self._lake, feed).read()
 
+    def reusable(self, feed: Feed) -> DataFrame:
+        return self.silver(feed).select(*feed.columns, "landed_at")
+
     def quarantine(self) -> DataFrame:
         return self._lake.appended(CONSOLIDATED).read()
 

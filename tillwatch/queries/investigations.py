@@ -35,7 +35,7 @@ def top_risky_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_case_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions behind each anomaly candidate, with the risk of their users."""
     inputs = layers(spark, data_dir)
-    transactions = materialize(inputs.transactions().select(*TRANSACTIONS.columns))
+    transactions = inputs.reusable(TRANSACTIONS)
     kpis = gold.risk_kpis(transactions, inputs.merchants())
     anomalies, user_summary = side_by_side(
         spark,
@@ -86,14 +86,12 @@ def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reversal checked against the transaction it claims to undo."""
-    return reversals.match_reversals(layers(spark, data_dir).transactions())
+    return reversals.match_reversals(layers(spark, data_dir).reusable(TRANSACTIONS))
 
 
 def reversal_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reversal traced back to the payment or withdrawal that started the dispute."""
-    transactions = layers(spark, data_dir).transactions()
-    trail = transactions.select("transaction_id", "transaction_type", "reference_id", "amount")
-    return reversals.chain_roots(materialize(trail))
+    return reversals.chain_roots(layers(spark, data_dir).reusable(TRANSACTIONS))
 
 
 def over_reversed_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.feeds import TRANSACTIONS
 from tillwatch.models import merchant_baselines, propagation, segments, transaction_risk
 from tillwatch.queries._inputs import layers
 
@@ -20,7 +21,7 @@ def reversal_propensity_model(
     """Learn from earlier reversals which approved payments get reversed, and score recent ones."""
     inputs = layers(spark, data_dir)
     return transaction_risk.reversal_propensity(
-        inputs.transactions(), inputs.merchants(), inputs.users(), scoring_from
+        inputs.reusable(TRANSACTIONS), inputs.merchants(), inputs.users(), scoring_from
     )
 
 
@@ -30,7 +31,7 @@ def pending_rejection_model(
     """Learn from earlier decisions how likely a rejection is, and score pending and recent rows."""
     inputs = layers(spark, data_dir)
     return transaction_risk.rejection_risk(
-        inputs.transactions(), inputs.merchants(), inputs.users(), scoring_from
+        inputs.reusable(TRANSACTIONS), inputs.merchants(), inputs.users(), scoring_from
     )
 
 

@@ -8,13 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.concurrency import side_by_side
-from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS, Feed
+from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS
 from tillwatch.jobs.incremental_fact import IncrementalFact
 from tillwatch.jobs.semantic import CORE_OBJECTS, SemanticLayer, Silver
 from tillwatch.plans import star
 from tillwatch.queries._inputs import landed_before, layers
 from tillwatch.storage.lakehouse import Lakehouse
-from tillwatch.storage.scratch import materialize
 
 
 def _store(lake_dir: str | None, name: str, rows: DataFrame) -> DataFrame:
@@ -74,13 +73,9 @@ def star_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.monthly_report(fact, inputs.merchants(), inputs.users())
 
 
-def _stored_silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return materialize(layers(spark, data_dir).silver(feed).select(*feed.columns, "landed_at"))
-
-
 def _whole_silver(spark: SparkSession, data_dir: str) -> Silver:
-    feeds = (TRANSACTIONS, MERCHANTS, USERS)
-    tasks = [partial(_stored_silver, spark, data_dir, feed) for feed in feeds]
+    inputs = layers(spark, data_dir)
+    tasks = [partial(inputs.reusable, feed) for feed in (TRANSACTIONS, MERCHANTS, USERS)]
     return Silver(*side_by_side(spark, tasks))
 
 
@@ -124,7 +119,7 @@ def fact_incremental_refresh(
     spark: SparkSession, data_dir: str, cutoff: str = "2025-03-01"
 ) -> DataFrame:
     """Merge what landed from the cutoff on into the stored fact, and list the changed rows."""
-    transactions = _stored_silver(spark, data_dir, TRANSACTIONS)
+    transactions = layers(spark, data_dir).reusable(TRANSACTIONS)
     fact = IncrementalFact(Lakehouse(spark))
     fact.load(transactions.where(landed_before(cutoff)))
     return fact.merge(transactions.where(~landed_before(cutoff)), increment_no=1)

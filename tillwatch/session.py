@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Record hashes are most of bronze and silver, and Snappy cannot shrink hexadecimal text.
+    "spark.sql.parquet.compression.codec": "zstd",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a task write to a few partitions at once instead of sorting its rows by partition.

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS, Feed
-from tillwatch.functions.clock import in_utc
+from tillwatch.functions.clock import in_utc, micros_since_1970
 from tillwatch.operators.frames import union_all
 from tillwatch.sources.formats import JSON_BY_EXTENSION, Delimited, FileFormat, FileSelection
 from tillwatch.storage.file_streams import file_stream
 from tillwatch.storage.location import Location
 from tillwatch.storage.scratch import scratch_folder
-from tillwatch.storage.tables import AppendTable
-from tillwatch.storage.text_files import scanned_file, writing_files
+from tillwatch.storage.text_files import path_below, write_files
 
 
 @dataclass(frozen=True)
@@ -36,32 +35,32 @@ STANDARD_SOURCES = (TRANSACTION_FILES, MERCHANT_FILES, USER_FILES)
 BAD_RECORD_SCHEMA = (
     "source_file string, line_no bigint, problem string, field_count int, raw_text string"
 )
+BAD_HEADER_SCHEMA = "source_file string, problem string, misplaced_fields string"
+
+_STAMPED_NAME = r"/landed@(-?\d+)@(?=[^/]+\z)"
 
 
 class LandingZone:
     """Delivered files below one root; without a root, a throwaway folder on shared storage.
 
     Files never change once they are there. Names that start with ``_`` or ``.`` are uploads in
-    progress and are not read. A file landed at its modification time, unless it was restored
-    from an archive, which knows better.
+    progress and are not read. A file landed at its modification time. As copying loses that
+    time, a copy can carry it in its name: ``landed@<microseconds since 1970>@<original name>``.
     """
 
     def __init__(self, spark: SparkSession, root: str | os.PathLike[str] | None = None) -> None:
         self.spark = spark
         self.root = scratch_folder(spark) if root is None else Location(spark, root)
         self.metadata = self.root / "metadata"
-        self._restored = AppendTable(self.metadata / "restored")
 
     def restore(self, archive: DataFrame) -> None:
         """Put archived deliveries (``source_file``, ``landed_at``, ``file_text``) back as files.
 
         Files that were restored before are left alone.
         """
-        files = archive.select("source_file", "landed_at", "file_text")
-        if self._restored.exists():
-            files = files.join(self._restored.read(), "source_file", "left_anti")
-        written = writing_files(files, self.root, "source_file", "file_text")
-        self._restored.append(written, len(self._restored.batches()))
+        stamp = F.format_string("$1landed@%d@$2", micros_since_1970(F.col("landed_at")))
+        name = F.regexp_replace("source_file", F.lit(r"(?s)\A(.*/)?([^/]+)\z"), stamp)
+        write_files(archive.select(name, "file_text"), self.root, replace=False)
 
     def stream(self, source: LandingSource) -> DataFrame:
         """The lines or documents of a source's files, as a stream of pieces of ``text``."""
@@ -75,7 +74,7 @@ class LandingZone:
                 .where(F.col("_metadata.file_name").rlike(selection.name_pattern))
                 .select(
                     F.col("value").alias("text"),
-                    scanned_file(self.root).alias("source_file"),
+                    F.col("_metadata.file_path").alias("source_file"),
                     F.col("_metadata.file_block_start").alias("split_start"),
                     in_utc("_metadata.file_modification_time").alias("landed_at"),
                 )
@@ -85,19 +84,22 @@ class LandingZone:
 
     def records(self, source: LandingSource, pieces: DataFrame) -> DataFrame:
         """A micro-batch of pieces as raw records of the source's feed."""
+        stamp = f"try_cast(regexp_extract(source_file, r'{_STAMPED_NAME}', 1) AS bigint)"
+        landed_at = F.coalesce(in_utc(f"timestamp_micros({stamp})"), "landed_at")
         records = source.file_format.records(pieces, source.feed)
-        if not self._restored.exists():
-            return records
-        restored = self._restored.read().withColumnRenamed("landed_at", "_first_landed_at")
-        return (
-            records.join(restored, "source_file", "left")
-            .withColumn("landed_at", F.coalesce("_first_landed_at", "landed_at"))
-            .select(*records.columns)
+        return self._as_delivered(records.withColumn("landed_at", landed_at))
+
+    def bad_records(self, source: LandingSource, pieces: DataFrame) -> DataFrame:
+        """The malformed lines and documents in a micro-batch of pieces."""
+        return self._as_delivered(source.file_format.faults(pieces, source.feed)).selectExpr(
+            "source_file", "row_no AS line_no", "problem", "field_count", "text AS raw_text"
         )
 
+    def bad_headers(self, source: LandingSource, lines: DataFrame) -> DataFrame:
+        """The files with an unexpected header in a micro-batch of a delimited source."""
+        return self._as_delivered(source.file_format.header_faults(lines, source.feed))
 
-def bad_records(source: LandingSource, pieces: DataFrame) -> DataFrame:
-    """The malformed lines and documents in a micro-batch of pieces."""
-    return source.file_format.faults(pieces, source.feed).selectExpr(
-        "source_file", "row_no AS line_no", "problem", "field_count", "text AS raw_text"
-    )
+    def _as_delivered(self, rows: DataFrame) -> DataFrame:
+        """Turn ``source_file`` from a full address into the path that the source delivered."""
+        unstamped = F.regexp_replace("source_file", _STAMPED_NAME, "/")
+        return rows.withColumn("source_file", path_below(self.root, unstamped))

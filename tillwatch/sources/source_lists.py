@@ -16,7 +16,7 @@ from tillwatch.functions.json_text import list_items, well_formed
 from tillwatch.sources.formats import JSON_IN_ANY_FILE, Delimited, FileFormat
 from tillwatch.sources.landing import LandingSource
 from tillwatch.storage.location import Location
-from tillwatch.storage.text_files import scanned_file, writing_files
+from tillwatch.storage.text_files import path_below, write_files
 
 ENTRY_FIELDS = {
     "entry_no": "bigint",
@@ -57,7 +57,7 @@ def store_source_lists(entries: DataFrame, metadata: Location) -> None:
         F.format_string("sources_%s.json", F.url_encode("config_name")).alias("name")
     ).agg(F.to_json(in_order, {"pretty": "true"}).alias("text"))
     metadata.make_folder()
-    writing_files(files, metadata, "name", "text").write.format("noop").mode("append").save()
+    write_files(files, metadata, replace=True)
 
 
 def read_source_lists(metadata: Location, config_name: str | None = None) -> DataFrame:
@@ -66,7 +66,8 @@ def read_source_lists(metadata: Location, config_name: str | None = None) -> Dat
     An entry without ``entry_no`` is numbered by its position. A file that does not hold a JSON
     list is refused.
     """
-    name = F.url_decode(F.regexp_extract(scanned_file(metadata), r"sources_(.*)\.json", 1))
+    file_name = path_below(metadata, "_metadata.file_path")
+    name = F.url_decode(F.regexp_extract(file_name, r"sources_(.*)\.json", 1))
     lists = metadata.spark.read.text(
         metadata.path, wholetext=True, pathGlobFilter="sources_*.json"
     ).select(name.alias("config_name"), list_items(well_formed(F.col("value"))).alias("items"))

@@ -10,19 +10,18 @@ from pyspark.sql import functions as F
 from tillwatch.storage.location import Location
 
 
-def scanned_file(folder: Location) -> Column:
-    """The path, below the folder, of the file that a scanned row comes from."""
+def path_below(folder: Location, address: Column | str) -> Column:
+    """The plain path, below the folder, of a file address as a scan reports it."""
     depth = urlsplit(folder.uri).path.rstrip("/").count("/")
-    below_folder = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)"
-    encoded = F.regexp_extract("_metadata.file_path", below_folder, 1)
+    encoded = F.regexp_extract(address, rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)", 1)
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def writing_files(files: DataFrame, folder: Location, name: str, content: str) -> DataFrame:
-    """The rows without their ``content``. Computing them writes each as a file in the folder.
+def write_files(files: DataFrame, folder: Location, *, replace: bool) -> None:
+    """Write each row, a path below the folder and a text, as a file.
 
-    ``name`` is the column with the file's path below the folder. The executors do the writing.
-    A file appears only when complete, so a retried or speculative task does no harm.
+    The executors do the writing. A file appears only when complete, so a retried or speculative
+    task does no harm.
     """
     uri = folder.uri.replace("s3a://", "s3://", 1)
 
@@ -34,16 +33,19 @@ def writing_files(files: DataFrame, folder: Location, name: str, content: str) -
 
         file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for relative, text in zip(batch[name].to_pylist(), batch[content]):
+            for relative, text in zip(batch["path"].to_pylist(), batch["text"]):
                 if relative.startswith("/") or ".." in relative.split("/"):
                     raise ValueError(f"{relative!r} does not lie below {root}")
                 target = f"{root}/{relative}"
+                if not replace and file_system.get_file_info(target).is_file:
+                    continue
                 parent = target.rpartition("/")[0]
                 draft = f"{parent}/_draft-{uuid.uuid4().hex}"
                 file_system.create_dir(parent)
                 with file_system.open_output_stream(draft, compression=None) as stream:
                     stream.write(text.as_buffer())
                 file_system.move(draft, target)
-            yield batch.drop_columns([content])
+            yield batch.select(["path"])
 
-    return files.mapInArrow(write, files.drop(content).schema)
+    written = files.toDF("path", "text").mapInArrow(write, "path string")
+    written.write.format("noop").mode("append").save()

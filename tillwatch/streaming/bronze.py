@@ -7,7 +7,12 @@ from pyspark.sql.types import StructType
 from tillwatch.feeds import Feed
 from tillwatch.operators.frames import no_rows
 from tillwatch.plans.bronze import bronze_rows
-from tillwatch.sources.landing import BAD_RECORD_SCHEMA, LandingSource, LandingZone, bad_records
+from tillwatch.sources.landing import (
+    BAD_HEADER_SCHEMA,
+    BAD_RECORD_SCHEMA,
+    LandingSource,
+    LandingZone,
+)
 from tillwatch.sources.tables import SCHEMAS, stream_raw
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.storage.tables import AppendTable
@@ -48,7 +53,7 @@ def collect_bad_records(
     """Append the malformed text in a source's unchecked files to the flow's table."""
     return flow.run_through(
         landing.stream(source),
-        lambda pieces: bad_records(source, pieces),
+        lambda pieces: landing.bad_records(source, pieces),
         StructType.fromDDL(BAD_RECORD_SCHEMA),
     )
 
@@ -59,6 +64,6 @@ def collect_header_faults(
     """Append the unchecked files of a delimited source that have an unexpected header."""
     return flow.run_through(
         landing.stream(source),
-        lambda lines: source.file_format.header_faults(lines, source.feed),
-        StructType.fromDDL("source_file string, problem string, misplaced_fields string"),
+        lambda lines: landing.bad_headers(source, lines),
+        StructType.fromDDL(BAD_HEADER_SCHEMA),
     )

@@ -102,7 +102,7 @@ class SilverTable:
             return firsts.drop(DEDUP_KEY)
 
         ids = materialize(cleaned(bronze, feed).select(key))
-        least, greatest = ids.where(~feed.key_rule.broken).agg(F.min(key), F.max(key)).first()
+        least, greatest = ids.where(feed.has_valid_key).agg(F.min(key), F.max(key)).first()
         in_range = self._rows.read(accepted).select(key).where(F.col(key).between(least, greatest))
         seen = likely_matches(in_range.union(self._blocked.read(blocked).select(key)), ids, [key])
         return firsts.join(with_dedup_key(seen, feed), DEDUP_KEY, "anti").drop(DEDUP_KEY)
