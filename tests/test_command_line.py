@@ -57,17 +57,17 @@ def site(spark, tmp_path_factory) -> Site:
     site.deliver("transactions/1.csv", [transaction(1), transaction(2, amount="?"), padded], ",")
     site.deliver("users/1.txt", [user(1), user(2, phone="none"), {"user_id": "cut off"}], "|")
     site.run("ingest", "--bad-records")
-    for command in ("create-star", "merge-fact", "publish-changes", "reprocess"):
+    for command in ("create-star", "publish-changes", "reprocess"):
         site.run(command)
 
     site.deliver("transactions/2.csv", [reversal(4, of=1), transaction(1, amount="99")], ",")
     site.deliver("merchants/2.jsonl", [merchant(1, status="suspendido")])
-    for command in ("ingest", "refresh-star", "merge-fact", "alerts", "observe"):
+    for command in ("ingest", "refresh-star", "alerts", "observe"):
         site.run(command)
     return site
 
 
-@pytest.mark.parametrize("table", ["risk_kpis", "fact_transactions", "incremental_fact"])
+@pytest.mark.parametrize("table", ["risk_kpis", "fact_transactions", "mv_daily_reversal_rate"])
 def test_totals_cover_both_days_and_the_recovered_row(site, table):
     statement = f"SELECT transaction_count, total_amount, reversal_rate FROM gold_{table}"
     assert site.ask(RISK, statement) == [(3, 30, 0.3333)]

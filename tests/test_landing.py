@@ -56,14 +56,19 @@ def inbox(tmp_path):
     return folder
 
 
-def test_a_file_split_over_many_tasks_is_numbered_as_a_whole(spark, lake, inbox):
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_a_file_split_over_many_tasks_is_numbered_as_a_whole(spark, lake, inbox, broadcast_limit):
     lines = ["" if no % 7 == 0 else f"{no}" + "," * (8 + no % 2) for no in range(1, 3000)]
     text = "\n" * 2500 + "header\r\n" + "\r\n".join(lines)
     (inbox / "large.csv").write_text(text, newline="")
     files = [{"source_file": "transactions/large.csv", "file_text": text, "landed_at": None}]
     zone = LandingZone(spark, inbox.parent)
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": 1000,
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+    }
+    with settings(spark, small_splits):
         bronze = load_files(zone, TRANSACTION_FILES, bronze_flow(lake, TRANSACTIONS))
         bad = collect_bad_records(zone, TRANSACTION_FILES, AppendFlow.into(lake, "bad.lines"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -19,9 +20,15 @@ from tests.support.records import (
 )
 from tillwatch.feeds import FEEDS, TRANSACTIONS
 from tillwatch.jobs.gold import RISK_KPIS, publish_kpi_changes, store_gold
-from tillwatch.jobs.incremental_fact import IncrementalFact
 from tillwatch.jobs.reprocess import reprocess_transactions
-from tillwatch.jobs.semantic import AGGREGATES, ALL_OBJECTS, CORE_OBJECTS, SemanticLayer, Silver
+from tillwatch.jobs.semantic import (
+    AGGREGATES,
+    ALL_OBJECTS,
+    CORE_OBJECTS,
+    FACT,
+    SemanticLayer,
+    Silver,
+)
 from tillwatch.plans import star
 from tillwatch.plans.gold import KPI_GRAIN
 from tillwatch.plans.silver import silver_rows
@@ -78,6 +85,25 @@ def test_a_refresh_replaces_only_what_it_completes(spark, odd_dir, lake):
     assert all(star.STAMP in layer.table(name).read().columns for name in ALL_OBJECTS)
 
 
+def test_a_refresh_from_stored_silver_merges_each_batch_once(spark, odd_dir, lake):
+    def take_in(batch_id, raw):
+        for feed in FEEDS:
+            bronze = bronze_of(spark, feed, raw[f"raw_{feed.name}"])
+            SilverTable(lake, feed).absorb(bronze, batch_id)
+        return Silver.stored_in(lake)
+
+    early, late = split_at(raw_tables(odd_dir), CUTOFF)
+    layer = SemanticLayer(lake)
+    layer.create(take_in(0, early))
+    silver = take_in(1, late)
+    with patch.object(star, "fact_transactions", side_effect=AssertionError("rebuilt the fact")):
+        with crash_at("fact_transactions/v00000001", after_publishing=True):
+            layer.refresh(silver)
+        layer.refresh(silver)
+    for name in ALL_OBJECTS:
+        assert_same(layer.read(name), expected(name, odd_dir))
+
+
 def test_the_fact_merge_lists_the_rows_that_differ_from_before(spark, data_dir):
     old, new = _before_and_after("fact_transactions", data_dir, star.FACT_GRAIN)
     wanted = [
@@ -93,19 +119,21 @@ def test_the_fact_merge_rewrites_only_touched_months_and_only_once(spark, lake):
     stored = [transaction(1), transaction(2, transaction_date="2024-06-30")]
     late = [transaction(3, amount="2000"), transaction(4, transaction_date="1999-01-01")]
     increment = silver_of(spark, TRANSACTIONS, late)
-    fact = IncrementalFact(lake)
-    fact.load(silver_of(spark, TRANSACTIONS, stored))
-    before = fact.table.partitions()
+    layer = SemanticLayer(lake)
+    layer.store(FACT, star.fact_transactions(silver_of(spark, TRANSACTIONS, stored)), ["stored"])
+    before = layer.table(FACT).partitions()
 
-    with crash_at("incremental_fact_changes/batch-00000001", after_publishing=True):
-        fact.merge(increment, 1)
-    for _ in range(2):
-        assert fact.merge(increment, 1).count() == 2
+    with crash_at("fact_transactions/v00000001", after_publishing=False):
+        layer.merge_into_fact(increment, ["late"])
+    assert layer.merge_into_fact(increment, ["late"]).count() == 2
+    assert layer.merge_into_fact(increment, ["late"]).isEmpty()
+    with pytest.raises(ValueError, match="already holds"):
+        layer.merge_into_fact(increment, ["late", "later"])
 
     everything = delivery(stored + late)
     rebuilt = expected("fact_transactions", raw_transactions=everything, raw_merchants=[])
-    assert_same(fact.table.read().drop(star.STAMP), rebuilt)
-    after = fact.table.partitions()
+    assert_same(layer.read(FACT), rebuilt)
+    after = layer.table(FACT).partitions()
     assert [name for name in after if after[name] == before.get(name)] == ["part=202406"]
 
 

@@ -29,9 +29,9 @@ def test_only_folders_that_no_kept_version_reads_are_superseded(spark, lake):
     snapshot, keyed = lake.snapshot("gold.replaced"), lake.keyed("gold.merged", ["id"], "id")
     keyed.create(spark.range(0).schema)
     lake.appended("bronze.grown").append(spark.range(1), 0)
-    for batch_id, count in enumerate([2, 1, 1]):
+    for count in (2, 1, 1):
         snapshot.replace(spark.range(count))
-        keyed.upsert(spark.range(count), batch_id)
+        keyed.upsert(spark.range(count))
 
     listed = [folder.path.removeprefix(lake.root.path) for folder in lake.superseded()]
     assert listed == ["/gold/merged/v00000001/part=0", "/gold/replaced/v00000000"]

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.feeds import TRANSACTIONS
 from tillwatch.jobs import gold, ingestion, observability, semantic
 from tillwatch.jobs.alerts import update_alerts
-from tillwatch.jobs.incremental_fact import IncrementalFact
 from tillwatch.jobs.listed_ingestion import ingest_listed_sources
 from tillwatch.jobs.reprocess import reprocess_transactions
 from tillwatch.jobs.serving import reader_session
@@ -80,12 +79,6 @@ def _refresh_star(spark: SparkSession, options: Namespace) -> DataFrame:
     return semantic.SemanticLayer(lake).refresh(semantic.Silver.stored_in(lake), options.objects)
 
 
-def _merge_fact(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Merge new silver transactions into the incrementally kept fact table."""
-    lake = Lakehouse(spark, options.lake)
-    return IncrementalFact(lake).follow(SilverTable(lake, TRANSACTIONS)).read()
-
-
 def _alerts(spark: SparkSession, options: Namespace) -> DataFrame:
     """Update live anomalies, watchlist alerts, reversal pairs and latest transaction states."""
     return update_alerts(Lakehouse(spark, options.lake))
@@ -151,7 +144,6 @@ def _parser() -> ArgumentParser:
     command("refresh-star", _refresh_star, "lake").add_argument(
         "--objects", nargs="+", choices=semantic.ALL_OBJECTS, default=semantic.ALL_OBJECTS
     )
-    command("merge-fact", _merge_fact, "lake")
     command("alerts", _alerts, "lake")
     command("reprocess", _reprocess, "lake")
     command("observe", _observe, "lake")

@@ -53,11 +53,11 @@ def refresh_gold(lake: Lakehouse, log: RunLog | None = None, *, rebuild: bool =
 
     def catch_up(name: str, plan: Callable[..., DataFrame], parties: Feed) -> DataFrame:
         table = lake.snapshot(name)
-        covered = set() if rebuild else set(table.inputs())
-        if not covered <= set(batches):
-            raise ValueError(f"{name} covers silver batches that are gone; rebuild it")
-        new = transactions.read(batch for batch in batches if batch not in covered)
-        rows = plan(new, SilverTable(lake, parties).read(), table.read() if covered else None)
+        if rebuild or not table.inputs():
+            new, earlier = batches, None
+        else:
+            new, earlier = table.not_covered(batches), table.read()
+        rows = plan(transactions.read(new), SilverTable(lake, parties).read(), earlier)
         return store_gold(lake, name, rows, log, batches)
 
     def by_merchant() -> None:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +14,8 @@ from tillwatch.functions.clock import now
 from tillwatch.operators.frames import in_date_order, sizes
 from tillwatch.plans import star
 from tillwatch.storage.lakehouse import Lakehouse
-from tillwatch.storage.tables import SnapshotTable
+from tillwatch.storage.scratch import materialize
+from tillwatch.storage.tables import KeyedTable, SnapshotTable, by_month
 from tillwatch.streaming.silver import SilverTable
 
 DIMENSIONS = ("dim_merchant", "dim_user", "dim_channel", "dim_date")
@@ -24,45 +25,56 @@ CORE_OBJECTS = (*DIMENSIONS, FACT)
 ALL_OBJECTS = (*CORE_OBJECTS, *AGGREGATES)
 
 
-class Silver(NamedTuple):
-    """The three silver tables that the star schema is built from."""
+@dataclass(frozen=True)
+class Silver:
+    """The three silver tables that the star schema is built from.
+
+    If the transactions are known to be certain ``batches`` of a ``source`` table, a refresh
+    merges the new ones into the fact. Otherwise it has to rebuild the fact.
+    """
 
     transactions: DataFrame
     merchants: DataFrame
     users: DataFrame
+    source: SilverTable | None = None
+    batches: Sequence[str] = ()
 
     @classmethod
     def stored_in(cls, lake: Lakehouse) -> Silver:
-        return cls(*[SilverTable(lake, feed).read() for feed in (TRANSACTIONS, MERCHANTS, USERS)])
+        source = SilverTable(lake, TRANSACTIONS)
+        batches = source.batches()
+        merchants, users = (SilverTable(lake, feed).read() for feed in (MERCHANTS, USERS))
+        return cls(source.read(batches), merchants, users, source, batches)
 
 
 class SemanticLayer:
-    """The seven stored objects of the star schema.
+    """The seven stored objects of the star schema. The fact is partitioned by month.
 
-    Each object is replaced in one step, so a job that fails leaves its earlier contents readable.
+    Each object changes in one step, so a job that fails leaves its earlier contents readable.
     """
 
     def __init__(self, lake: Lakehouse) -> None:
         self._lake = lake
+        self._fact = lake.keyed(f"gold.{FACT}", star.FACT_GRAIN, by_month("date_id"))
 
-    def table(self, name: str) -> SnapshotTable:
+    def table(self, name: str) -> SnapshotTable | KeyedTable:
         """Where an object is stored."""
         if name not in ALL_OBJECTS:
             raise ValueError(f"Unknown object {name!r}; expected one of {ALL_OBJECTS}")
-        return self._lake.snapshot(f"gold.{name}")
+        return self._fact if name == FACT else self._lake.snapshot(f"gold.{name}")
 
     def read(self, name: str) -> DataFrame:
         """An object's rows, without their stamp."""
         return self.table(name).read().drop(star.STAMP)
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace one object; returns :meth:`read`."""
+    def store(self, name: str, rows: DataFrame, batches: Sequence[str] = ()) -> DataFrame:
+        """Create or replace one object, made of those silver batches; returns :meth:`read`."""
         stamped = in_date_order(rows, "date_id").withColumn(star.STAMP, now())
-        return self.table(name).replace(stamped).drop(star.STAMP)
+        return self.table(name).replace(stamped, inputs=batches).drop(star.STAMP)
 
     def create(self, silver: Silver) -> DataFrame:
         """Create or replace all objects; returns :meth:`row_counts`."""
-        self._build(silver, ALL_OBJECTS)
+        self._in_order(ALL_OBJECTS, partial(self._rebuild, silver))
         return self.row_counts()
 
     def refresh(self, silver: Silver, objects: Collection[str] = ALL_OBJECTS) -> DataFrame:
@@ -70,15 +82,48 @@ class SemanticLayer:
         absent = [name for name in objects if not self.table(name).exists()]
         if absent:
             raise FileNotFoundError(f"Create the semantic layer before refreshing {absent}")
-        self._build(silver, objects)
+
+        def bring_up_to_date(name: str) -> None:
+            if name != FACT or silver.source is None or not self._fact.inputs():
+                self._rebuild(silver, name)
+            elif new := self._fact.not_covered(silver.batches):
+                self.merge_into_fact(silver.source.read(new), new)
+
+        self._in_order(objects, bring_up_to_date)
         return self.row_counts(objects).select(now().alias("refresh_timestamp"), "*")
 
+    def merge_into_fact(self, transactions: DataFrame, batches: Sequence[str]) -> DataFrame:
+        """Add the silver transactions of the named batches; returns the rows that changed.
+
+        Only the months that gain a transaction are read and rewritten. The fact remembers the
+        names with its rows, so merging the same batches again changes nothing.
+        """
+        covered = self._fact.inputs()
+        if not covered:
+            raise ValueError("The fact was stored without the names of the batches it holds")
+        repeated = set(batches).intersection(covered)
+        if repeated == set(batches):
+            return star.fact_changes(self._fact.read(), transactions.limit(0))
+        if repeated:
+            raise ValueError(f"The fact already holds a part of these batches: {sorted(repeated)}")
+
+        months = self._fact.read_partitions_of(star.fact_measures(transactions))
+        changes = materialize(star.fact_changes(months, transactions))
+        stamped = changes.drop("change_type").withColumn(star.STAMP, now())
+        self._fact.upsert(stamped, inputs=[*covered, *batches])
+        return changes
+
     def row_counts(self, objects: Collection[str] = ALL_OBJECTS) -> DataFrame:
         """The rows that each object holds now, whenever the report is evaluated."""
         counts = sizes({name: self.read(name) for name in objects})
         return counts.selectExpr("name AS object_name", "row_count")
 
-    def _build(self, silver: Silver, objects: Collection[str]) -> None:
+    def _in_order(self, objects: Collection[str], build: Callable[[str], None]) -> None:
+        for stage in (DIMENSIONS, (FACT,), AGGREGATES):
+            due = [partial(build, name) for name in stage if name in objects]
+            side_by_side(self._lake.spark, due)
+
+    def _rebuild(self, silver: Silver, name: str) -> None:
         def from_fact(aggregate: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
             return aggregate(self.read(FACT), self.read("dim_merchant"))
 
@@ -91,10 +136,4 @@ class SemanticLayer:
             "mv_risk_by_merchant_channel": lambda: from_fact(star.risk_by_merchant_channel),
             "mv_daily_reversal_rate": lambda: from_fact(star.reversal_rate_by_day),
         }
-
-        def build(name: str) -> None:
-            self.store(name, definitions[name]())
-
-        for stage in (DIMENSIONS, (FACT,), AGGREGATES):
-            due = [partial(build, name) for name in stage if name in objects]
-            side_by_side(self._lake.spark, due)
+        self.store(name, definitions[name](), silver.batches if name == FACT else ())

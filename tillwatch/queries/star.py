@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.concurrency import side_by_side
 from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS
-from tillwatch.jobs.incremental_fact import IncrementalFact
-from tillwatch.jobs.semantic import CORE_OBJECTS, SemanticLayer, Silver
+from tillwatch.jobs.semantic import CORE_OBJECTS, FACT, SemanticLayer, Silver
 from tillwatch.plans import star
 from tillwatch.queries._inputs import landed_before, layers
 from tillwatch.storage.lakehouse import Lakehouse
@@ -44,7 +43,7 @@ def dim_date(spark: SparkSession, data_dir: str, lake_dir: str | None = None) ->
 def fact_transactions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store counts, amounts and risk score per day, merchant, user, channel and currency."""
     fact = star.fact_transactions(layers(spark, data_dir).transactions())
-    return _store(lake_dir, "fact_transactions", fact)
+    return _store(lake_dir, FACT, fact)
 
 
 def mv_risk_by_merchant_channel(
@@ -82,7 +81,8 @@ def _whole_silver(spark: SparkSession, data_dir: str) -> Silver:
 def _layer_at(cutoff: str, silver: Silver) -> SemanticLayer:
     """The layer as it stood at the cutoff. Silver only grows, so its past is a part of it."""
     layer = SemanticLayer(Lakehouse(silver.transactions.sparkSession))
-    layer.create(Silver(*[table.where(landed_before(cutoff)) for table in silver]))
+    tables = (silver.transactions, silver.merchants, silver.users)
+    layer.create(Silver(*[table.where(landed_before(cutoff)) for table in tables]))
     return layer
 
 
@@ -120,6 +120,6 @@ def fact_incremental_refresh(
 ) -> DataFrame:
     """Merge what landed from the cutoff on into the stored fact, and list the changed rows."""
     transactions = layers(spark, data_dir).reusable(TRANSACTIONS)
-    fact = IncrementalFact(Lakehouse(spark))
-    fact.load(transactions.where(landed_before(cutoff)))
-    return fact.merge(transactions.where(~landed_before(cutoff)), increment_no=1)
+    layer, is_early = SemanticLayer(Lakehouse(spark)), landed_before(cutoff)
+    layer.store(FACT, star.fact_transactions(transactions.where(is_early)), [f"before {cutoff}"])
+    return layer.merge_into_fact(transactions.where(~is_early), [f"from {cutoff}"])

@@ -126,6 +126,11 @@ class AppendTable(_Table):
 
 
 class _VersionedTable(_Table):
+    """A write makes the next version. One that names its ``version`` can be repeated safely.
+
+    ``inputs`` names the upstream batches that a version covers, and is published with its rows.
+    """
+
     def versions(self) -> list[int]:
         """The published versions, oldest first."""
         return [int(name[1:]) for name in self.location.children() if name.startswith("v")]
@@ -133,9 +138,25 @@ class _VersionedTable(_Table):
     def exists(self) -> bool:
         return bool(self.versions())
 
-    @staticmethod
-    def _name(version: int) -> str:
-        return f"v{version:08d}"
+    def inputs(self) -> list[str]:
+        """The upstream batches that the latest version covers; none if it does not say."""
+        if not self.exists() or not (self._folder() / _INPUTS_FILE).exists():
+            return []
+        return json.loads((self._folder() / _INPUTS_FILE).read_text())
+
+    def not_covered(self, upstream: Sequence[str]) -> list[str]:
+        """Of all upstream batches, those that the latest version has yet to take in."""
+        covered = set(self.inputs())
+        if not covered.issubset(upstream):
+            raise ValueError(f"{self.location.path} covers batches that are gone; rebuild it")
+        return [batch for batch in upstream if batch not in covered]
+
+    def _due(self, version: int | None) -> str | None:
+        """The folder name of the version to write, or None if it was written before."""
+        latest = max(self.versions(), default=-1)
+        if version is None:
+            version = latest + 1
+        return _version_name(version) if version > latest else None
 
     def _folder(self, version: int | None = None) -> Location:
         if version is None:
@@ -143,7 +164,17 @@ class _VersionedTable(_Table):
             if not versions:
                 raise FileNotFoundError(f"No table at {self.location.path}")
             version = versions[-1]
-        return self.location / self._name(version)
+        return self.location / _version_name(version)
+
+    @staticmethod
+    def _describe(draft: Location, schema: StructType, inputs: Sequence[str]) -> None:
+        (draft / _SCHEMA_FILE).write_text(schema.json())
+        if inputs:
+            (draft / _INPUTS_FILE).write_text(json.dumps(list(inputs)))
+
+
+def _version_name(version: int) -> str:
+    return f"v{version:08d}"
 
 
 class SnapshotTable(_VersionedTable):
@@ -152,28 +183,13 @@ class SnapshotTable(_VersionedTable):
     def replace(
         self, rows: DataFrame, version: int | None = None, inputs: Sequence[str] = ()
     ) -> DataFrame:
-        """Store the rows as the next version, and return them as stored.
-
-        A caller that numbers its own versions can repeat the call without effect. ``inputs``
-        names the upstream batches that the rows cover, and is published together with them.
-        """
-        versions = self.versions()
-        if version is None:
-            version = max(versions, default=-1) + 1
-        if version not in versions:
-            with self._publishing(self._name(version)) as draft:
+        """Store the rows in place of the current ones, and return them as stored."""
+        if name := self._due(version):
+            with self._publishing(name) as draft:
                 rows.write.parquet(draft.path)
-                (draft / _SCHEMA_FILE).write_text(rows.schema.json())
-                if inputs:
-                    (draft / _INPUTS_FILE).write_text(json.dumps(list(inputs)))
+                self._describe(draft, rows.schema, inputs)
         return self.read(version)
 
-    def inputs(self) -> list[str]:
-        """The upstream batches that the latest version covers; none if it does not say."""
-        if not self.exists() or not (self._folder() / _INPUTS_FILE).exists():
-            return []
-        return json.loads((self._folder() / _INPUTS_FILE).read_text())
-
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
         folder = self._folder(version)
@@ -189,11 +205,11 @@ def by_month(date_column: str) -> str:
 
 
 class KeyedTable(_VersionedTable):
-    """A table with one row per key, where a batch rewrites only the partitions it touches.
+    """A table with one row per key, where a change rewrites only the partitions it touches.
 
     ``partition`` is a SQL expression over the key that gives a non-null integer from a small
-    range; only writers need the two. Version 0 is the empty table and batch n makes version
-    n + 1. Each version lists the folder that holds each partition's current rows.
+    range; only writers need the two. Each version lists the folder that holds each partition's
+    current rows.
     """
 
     def __init__(self, location: Location, key: Sequence[str] = (), partition: str = "") -> None:
@@ -202,15 +218,16 @@ class KeyedTable(_VersionedTable):
         self.partition = partition
 
     def create(self, schema: StructType) -> None:
-        """Declare the table, unless it exists."""
-        if not self.exists():
-            with self._publishing(self._name(0)) as draft:
-                self._describe(draft, schema, {})
+        """Declare the table as an empty version 0, unless it exists."""
+        if name := self._due(0):
+            with self._publishing(name) as draft:
+                self._describe(draft, schema, ())
+                (draft / _PARTITIONS_FILE).write_text("{}")
 
     def exists(self) -> bool:
         return super().exists() and (self._folder() / _PARTITIONS_FILE).exists()
 
-    def has_batches(self) -> bool:
+    def was_changed(self) -> bool:
         return any(version > 0 for version in self.versions())
 
     def partitions(self, version: int | None = None) -> dict[str, str]:
@@ -225,35 +242,46 @@ class KeyedTable(_VersionedTable):
         """The current rows of the partitions where the given rows' keys belong."""
         return self._read(self._touched_by(rows))
 
+    def replace(self, rows: DataFrame, inputs: Sequence[str] = ()) -> DataFrame:
+        """Store the rows in place of the current ones, and return them as stored."""
+        self._write(self._due(None), rows, {}, inputs)
+        return self.read()
+
     def merge(
-        self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        version: int | None = None,
+        inputs: Sequence[str] = (),
     ) -> None:
         """Replace the stored rows that may share a key with the changes by ``combine(them)``.
 
         The other rows of their partitions are copied without a shuffle. The changes are read
-        several times. A batch that was merged before is skipped.
+        several times.
         """
-        if batch_id < self.versions()[-1]:
+        name = self._due(version)
+        if name is None:
             return
         touched = self._touched_by(changes)
         stored = self._read(touched)
         near, others = split_by_keys(stored, changes, self.key) if touched else (stored, stored)
-        rows = combine(near).unionByName(others)
-        current = {name: at for name, at in self.partitions().items() if name not in touched}
-        version = self._name(batch_id + 1)
-        with self._publishing(version) as draft:
-            partitioned = rows.withColumn(_PARTITION, F.expr(self.partition))
-            partitioned.write.partitionBy(_PARTITION).parquet(draft.path)
-            written = [name for name in draft.children() if name.startswith(f"{_PARTITION}=")]
-            current.update({name: f"{version}/{name}" for name in written})
-            self._describe(draft, stored.schema, current)
-
-    def upsert(self, changes: DataFrame, batch_id: int, keep: Column | None = None) -> None:
+        untouched = {part: at for part, at in self.partitions().items() if part not in touched}
+        self._write(name, others.unionByName(combine(near)), untouched, inputs)
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        version: int | None = None,
+        inputs: Sequence[str] = (),
+        keep: Column | None = None,
+    ) -> None:
         """Insert or replace the changed keys. Those for which ``keep`` is not true are deleted."""
         kept = changes if keep is None else changes.where(keep)
-        self.merge(
-            changes, batch_id, lambda near: kept.unionByName(near.join(changes, self.key, "anti"))
-        )
+
+        def combine(stored: DataFrame) -> DataFrame:
+            return kept.unionByName(stored.join(changes, self.key, "anti"))
+
+        self.merge(changes, combine, version, inputs)
 
     def superseded(self, keep: int) -> list[Location]:
         listed = [set(self.partitions(version).values()) for version in self.versions()]
@@ -270,12 +298,19 @@ class KeyedTable(_VersionedTable):
             return {}
         numbers = rows.selectExpr(self.partition).distinct().collect()
         touched = {f"{_PARTITION}={number}" for (number,) in numbers}
-        return {name: folder for name, folder in stored.items() if name in touched}
+        return {part: folder for part, folder in stored.items() if part in touched}
 
-    @staticmethod
-    def _describe(version: Location, schema: StructType, partitions: Mapping[str, str]) -> None:
-        (version / _SCHEMA_FILE).write_text(schema.json())
-        (version / _PARTITIONS_FILE).write_text(json.dumps(partitions))
+    def _write(
+        self, name: str, rows: DataFrame, untouched: Mapping[str, str], inputs: Sequence[str]
+    ) -> None:
+        partitioned = rows.withColumn(_PARTITION, F.expr(self.partition))
+        in_order = partitioned.sortWithinPartitions(_PARTITION, self.key[0])
+        with self._publishing(name) as draft:
+            in_order.write.partitionBy(_PARTITION).parquet(draft.path)
+            written = [part for part in draft.children() if part.startswith(f"{_PARTITION}=")]
+            partitions = {**untouched, **{part: f"{name}/{part}" for part in written}}
+            self._describe(draft, rows.schema, inputs)
+            (draft / _PARTITIONS_FILE).write_text(json.dumps(partitions))
 
 
 Table = AppendTable | SnapshotTable | KeyedTable

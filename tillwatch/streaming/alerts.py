@@ -49,11 +49,11 @@ def track_anomalies(lake: Lakehouse, transactions: SilverTable, merchants: DataF
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Computing the batch commits the totals, also on a retry that the table then skips.
         changes = materialize(assessed(batch))
-        table.upsert(changes, batch_id, keep=F.col("is_anomaly_candidate"))
+        table.upsert(changes, version=batch_id + 1, keep=F.col("is_anomaly_candidate"))
 
     table.create(assessed(totals).schema)
     checkpoint = lake.checkpoint(LIVE_ANOMALIES)
-    drain(totals, checkpoint, upsert, resumes=table.has_batches(), output_mode="update")
+    drain(totals, checkpoint, upsert, resumes=table.was_changed(), output_mode="update")
     return table
 
 

@@ -49,9 +49,9 @@ def upsert_latest(lake: Lakehouse, bronze: DataFrame) -> KeyedTable:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Only a merge into stored rows reads the batch more than once.
-        changes = materialize(batch) if table.has_batches() else batch
-        table.merge(changes, batch_id, lambda stored: _combined(changes.unionByName(stored)))
+        changes = materialize(batch) if table.was_changed() else batch
+        table.merge(changes, lambda stored: _combined(changes.unionByName(stored)), batch_id + 1)
 
     table.create(states.schema)
-    drain(states, lake.checkpoint(LATEST_TRANSACTIONS), upsert, resumes=table.has_batches())
+    drain(states, lake.checkpoint(LATEST_TRANSACTIONS), upsert, resumes=table.was_changed())
     return table
