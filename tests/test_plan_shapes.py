@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import re
 from contextlib import redirect_stdout
+from unittest.mock import patch
 
 import pytest
 
@@ -12,11 +13,13 @@ from tests.support.faults import settings
 from tillwatch.feeds import MERCHANTS, TRANSACTIONS
 from tillwatch.operators.joins import broadcast_if_fits, likely_matches
 from tillwatch.plans import gold, star
-from tillwatch.plans.quarantine import quarantine_rows
+from tillwatch.plans.quarantine import quarantine_rows, recoverable_transactions
 from tillwatch.plans.silver import with_attributes
 from tillwatch.queries import access, all_queries, audits, investigations, monitoring
 from tillwatch.queries._inputs import layers
 from tillwatch.storage.scratch import materialize
+from tillwatch.storage.tables import AppendTable
+from tillwatch.streaming.silver import SilverTable
 
 REPORTS = {
     name: query
@@ -61,6 +64,25 @@ def test_silver_drops_repeats_before_its_only_shuffle(spark, odd_dir):
     assert "sha2" not in before_shuffle
 
 
+def _assert_deduplicated_before_any_shuffle(rows) -> None:
+    down_to_the_scan = _plan(rows).split("FileScan")[0]
+    assert re.search("WindowGroupLimit.*Partial", down_to_the_scan.split("Exchange")[-1])
+
+
+def test_a_later_batch_drops_repeats_before_it_meets_the_history(spark, odd_dir, lake):
+    bronze, silver = layers(spark, odd_dir).bronze(TRANSACTIONS), SilverTable(lake, TRANSACTIONS)
+    silver.absorb(bronze, 0)
+    append = AppendTable.append_diverting
+    with patch.object(AppendTable, "append_diverting", autospec=True, side_effect=append) as spy:
+        silver.absorb(bronze, 1)
+    _assert_deduplicated_before_any_shuffle(spy.call_args.args[1])
+
+
+def test_repaired_rows_drop_repeats_before_they_meet_silver(spark, odd_dir, stored):
+    bronze = layers(spark, odd_dir).bronze(TRANSACTIONS)
+    _assert_deduplicated_before_any_shuffle(recoverable_transactions(bronze, stored[0]))
+
+
 def test_the_quarantine_needs_no_shuffle(spark, odd_dir):
     bronze = layers(spark, odd_dir).bronze(TRANSACTIONS)
     assert _shuffles(quarantine_rows(bronze, TRANSACTIONS)) == 0

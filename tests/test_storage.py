@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
+from tests.support.faults import crash_at
 from tillwatch.storage.scratch import materialize, scratch_folder
 
 
@@ -40,3 +41,13 @@ def test_only_folders_that_no_kept_version_reads_are_superseded(spark, lake):
     assert sizes == {"bronze.grown": 1, "gold.merged": 2, "gold.replaced": 1}
     with pytest.raises(ValueError):
         lake.superseded(keep=1)
+
+
+def test_a_failed_write_leaves_only_a_folder_to_let_go(spark, lake):
+    table = lake.appended("bronze.grown")
+    table.append(spark.range(1), 0)
+    with crash_at("batch-00000001", after_publishing=False):
+        table.append(spark.range(5), 1)
+    (leftover,) = lake.superseded()
+    assert "_draft-" in leftover.path
+    assert table.read().count() == 1

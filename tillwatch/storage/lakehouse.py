@@ -52,11 +52,13 @@ class Lakehouse:
         return {name: table for name, table in found.items() if table is not None}
 
     def superseded(self, keep: int = 2) -> list[Location]:
-        """The folders that no table needs for its last ``keep`` versions.
+        """The leftovers of failed writes, and what no table needs for its last ``keep`` versions.
 
-        Jobs never delete, so this is the list for a retention task. A retried batch reads the
-        version before the latest, and the change feed the version that it last published.
+        Jobs never delete, so this is the list for a retention task that runs between them. A
+        retried batch reads the version before the latest, and the change feed the version that it
+        last published.
         """
         if keep < 2:
             raise ValueError("Keep at least two versions of each table")
-        return [folder for table in self.tables().values() for folder in table.superseded(keep)]
+        tables = self.tables().values()
+        return [folder for table in tables for folder in table.superseded(keep) + table.drafts()]

@@ -25,6 +25,7 @@ from tillwatch.storage.location import Location
 
 MAIN_WRITER = "batch"
 
+_DRAFT = "_draft-"
 _SCHEMA_FILE = "_schema.json"
 _INPUTS_FILE = "_inputs.json"
 _PARTITIONS_FILE = "_partitions.json"
@@ -42,10 +43,15 @@ class _Table:
         """The folders that the table's last ``keep`` versions do not need."""
         return []
 
+    def drafts(self) -> list[Location]:
+        """What failed writes left behind, and what running ones have written so far."""
+        names = self.location.children()
+        return [self.location / name for name in names if name.startswith(_DRAFT)]
+
     @contextmanager
     def _publishing(self, name: str) -> Iterator[Location]:
         """Give a hidden path to write to, and rename it to ``name`` if that succeeds."""
-        draft = self.location / f"_draft-{uuid.uuid4().hex}"
+        draft = self.location / f"{_DRAFT}{uuid.uuid4().hex}"
         yield draft
         draft.rename_to(self.location / name)
 
