@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from itertools import count
 from pathlib import Path
 
@@ -153,3 +154,8 @@ def test_queries_are_listed_and_run_by_name(spark, odd_dir, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
     main(["query", "dim_channel", "--data", odd_dir])
     assert "Canal Web" in capsys.readouterr().out
+
+
+def test_the_documentation_lists_every_query():
+    catalog = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^- `(\w+)`", catalog, re.MULTILINE) == list(all_queries())

@@ -19,7 +19,7 @@ from tillwatch.models.segments import SHARES, behaviour_segments
 from tillwatch.models.transaction_risk import rejection_risk, reversal_propensity
 from tillwatch.plans.gold import KPI_GRAIN, risk_kpis
 from tillwatch.queries import models
-from tillwatch.queries._inputs import layers
+from tillwatch.queries.inputs import layers
 
 SCORING_FROM = date(2025, 2, 15)
 

@@ -16,7 +16,7 @@ from tillwatch.plans import gold, star
 from tillwatch.plans.quarantine import quarantine_rows, recoverable_transactions
 from tillwatch.plans.silver import with_attributes
 from tillwatch.queries import access, all_queries, audits, investigations, monitoring
-from tillwatch.queries._inputs import layers
+from tillwatch.queries.inputs import layers
 from tillwatch.storage.scratch import materialize
 from tillwatch.storage.tables import AppendTable
 from tillwatch.streaming.silver import SilverTable

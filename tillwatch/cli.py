@@ -17,10 +17,11 @@ from tillwatch.jobs.serving import reader_session
 from tillwatch.jobs.setup import STANDARD_LIST, set_up
 from tillwatch.plans.access import ROW_FILTERS
 from tillwatch.queries import all_queries
-from tillwatch.session import build_session
+from tillwatch.session import build_session, size_shuffles
 from tillwatch.sources.landing import LandingZone
 from tillwatch.sources.source_lists import active_entries
 from tillwatch.storage.lakehouse import Lakehouse
+from tillwatch.storage.location import Location
 from tillwatch.streaming.bronze import bronze_flow
 from tillwatch.streaming.quarantine import CONSOLIDATED
 from tillwatch.streaming.run_log import EVENT_LOG
@@ -127,7 +128,7 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, run: Command, *folders: str) -> ArgumentParser:
         added = commands.add_parser(name, help=_summary(run), description=_summary(run))
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, input_option=folders[0])
         for folder in folders:
             added.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         return added
@@ -166,7 +167,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name}: {_summary(query)}")
         return
-    result = options.run(build_session(), options)
+    spark = build_session()
+    size_shuffles(spark, Location(spark, getattr(options, options.input_option)).size())
+    result = options.run(spark, options)
     if result is None:
         return
     if options.output:

@@ -10,7 +10,7 @@ from tillwatch.feeds import USERS
 from tillwatch.plans import access, star
 from tillwatch.plans.quarantine import quarantine_rows
 from tillwatch.plans.silver import cleaned
-from tillwatch.queries._inputs import layers
+from tillwatch.queries.inputs import layers
 from tillwatch.sources.tables import read_table
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.feeds import FEEDS, MERCHANTS, TRANSACTIONS, USERS, Feed
 from tillwatch.operators.frames import stacked
 from tillwatch.plans import audits, estimates, quarantine
-from tillwatch.queries._inputs import layers
+from tillwatch.queries.inputs import layers
 
 
 def _per_feed(

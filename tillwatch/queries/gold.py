@@ -8,7 +8,7 @@ from tillwatch.feeds import MERCHANTS
 from tillwatch.jobs import gold as job
 from tillwatch.plans import gold, measures
 from tillwatch.plans.silver import with_attributes
-from tillwatch.queries._inputs import landed_before, layers
+from tillwatch.queries.inputs import landed_before, layers
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.storage.scratch import materialize
 

@@ -14,7 +14,7 @@ from tillwatch.jobs.ingestion import ingest_files, ingest_raw_tables, keep_bad_r
 from tillwatch.jobs.listed_ingestion import ingest_listed_sources
 from tillwatch.operators.frames import union_all
 from tillwatch.plans.bronze import LINEAGE
-from tillwatch.queries._inputs import landed_before
+from tillwatch.queries.inputs import landed_before
 from tillwatch.sources import landing, source_lists
 from tillwatch.sources.formats import JSON_DOCUMENTS, JSON_LINES
 from tillwatch.sources.landing import LandingSource, LandingZone

@@ -15,7 +15,7 @@ from tillwatch.plans import (
     star,
     user_risk,
 )
-from tillwatch.queries._inputs import layers
+from tillwatch.queries.inputs import layers
 from tillwatch.storage.scratch import materialize
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.feeds import TRANSACTIONS
 from tillwatch.models import merchant_baselines, propagation, segments, transaction_risk
-from tillwatch.queries._inputs import layers
+from tillwatch.queries.inputs import layers
 
 
 def merchant_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs import observability as job
 from tillwatch.plans import monitoring
-from tillwatch.queries._inputs import layers
+from tillwatch.queries.inputs import layers
 from tillwatch.storage.lakehouse import Lakehouse
 
 

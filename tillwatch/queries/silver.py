@@ -13,7 +13,7 @@ from tillwatch.operators.joins import broadcast_if_fits
 from tillwatch.plans.bronze import LINEAGE, record_address
 from tillwatch.plans.quarantine import quarantine_all, quarantine_rows
 from tillwatch.plans.silver import cleaned
-from tillwatch.queries._inputs import layers
+from tillwatch.queries.inputs import layers
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.streaming.quarantine import consolidate, quarantine_feed
 from tillwatch.streaming.silver import SilverTable

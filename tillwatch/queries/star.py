@@ -11,7 +11,7 @@ from tillwatch.concurrency import side_by_side
 from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS
 from tillwatch.jobs.semantic import CORE_OBJECTS, FACT, SemanticLayer, Silver
 from tillwatch.plans import star
-from tillwatch.queries._inputs import landed_before, layers
+from tillwatch.queries.inputs import landed_before, layers
 from tillwatch.storage.lakehouse import Lakehouse
 
 

@@ -17,7 +17,7 @@ from tillwatch.jobs.ingestion import refine
 from tillwatch.plans.bronze import LINEAGE, record_address
 from tillwatch.plans.gold import STAMP
 from tillwatch.plans.monitoring import feed_flow_totals
-from tillwatch.queries._inputs import layers
+from tillwatch.queries.inputs import layers
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.streaming import alerts
 from tillwatch.streaming.bronze import load_raw_table

@@ -21,6 +21,11 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_INPUT_BYTES_PER_PARTITION = 256 * 2**20
+# Beyond this, keeping track of the shuffle's blocks costs more than spilling does.
+_MOST_PARTITIONS = 100_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session of a job. The master and resources are left to ``spark-submit``."""
@@ -28,6 +33,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for so much input, unless the session says how many.
+
+    Adaptive execution merges the partitions again wherever a shuffle turns out small.
+    """
+    wanted = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+    is_open = spark.conf.get(_INITIAL_PARTITIONS, None) is None
+    if is_open and wanted > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_INITIAL_PARTITIONS, wanted)
+
+
 def local_session(
     cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -43,6 +43,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of all files here and below; 0 if there is nothing."""
+        file_system, path = self._open()
+        return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
     def make_folder(self, *, temporary: bool = False) -> None:
         """Create the folder. A temporary one must be new, and goes when the application ends."""
         file_system, path = self._open()
