@@ -6,11 +6,27 @@ import random
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.support.compare import assert_same
+from tests.support.faults import settings
 from tillwatch.operators.changes import change_feed
 from tillwatch.operators.graph import connected_components, follow_chains
 from tillwatch.operators.history import as_of, versions
-from tillwatch.operators.joins import split_by_keys
+from tillwatch.operators.joins import salted_join, split_by_keys
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_gives_the_plain_rows_in_even_tasks(spark, how):
+    key = "CASE id % 3 WHEN 0 THEN 6 WHEN 1 THEN id END AS key"
+    rows = spark.range(9000).selectExpr("id", key)
+    lookup = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
+    unaided = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, unaided):
+        joined = salted_join(rows, lookup, ["key"], how, spread_by="id")
+        assert_same(joined, rows.join(lookup, "key", how))
+        per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert len(per_task) > 1 and max(per_task) < 1.3 * min(per_task)
 
 
 @pytest.mark.parametrize(("words", "most_strays"), [(2**21, 5), (256, 200), (1, 10_000)])

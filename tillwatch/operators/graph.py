@@ -1,8 +1,7 @@
 """Chains and connected components in a logarithmic number of passes.
 
-Each pass is written to shared storage. That cuts the lineage, and it leaves plain scans on both
-sides of every join, which is the shape in which adaptive execution splits a hot key. A caller
-that can prove a bound on its nodes passes ``max_nodes``, and the lookups are then broadcast.
+Each pass is written to shared storage, which cuts the lineage. Very many nodes can point at one,
+so lookups are salted, or broadcast if the caller proves a small enough bound of ``max_nodes``.
 """
 
 from __future__ import annotations
@@ -11,10 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.frames import union_all
-from tillwatch.operators.joins import broadcast_if_fits, likely_matches
+from tillwatch.operators.joins import fits_broadcast, likely_matches, salted_join
 from tillwatch.storage.scratch import materialize
 
 
+def _looked_up(rows: DataFrame, lookup: DataFrame, max_nodes: int | None) -> DataFrame:
+    """Left-join a lookup on its first column, which has one row per node."""
+    key = lookup.columns[0]
+    if fits_broadcast(lookup, max_nodes):
+        return rows.join(F.broadcast(lookup), key, "left")
+    return salted_join(rows, lookup, [key], "left", spread_by=rows.drop(key).columns[0])
+
+
 def follow_chains(links: DataFrame, max_nodes: int | None = None) -> DataFrame:
     """Follow ``node`` to ``next`` until a value has no link of its own.
 
@@ -34,7 +41,7 @@ def follow_chains(links: DataFrame, max_nodes: int | None = None) -> DataFrame:
             # Most chains are short, so few nodes are still looked up after the first pass.
             ahead = likely_matches(ahead, unfinished, ["end"])
         paths = materialize(
-            unfinished.join(broadcast_if_fits(ahead, max_nodes), "end", "left").selectExpr(
+            _looked_up(unfinished, ahead, max_nodes).selectExpr(
                 "node",
                 "coalesce(beyond, end) AS end",
                 "depth + coalesce(further, 0) AS depth",
@@ -59,7 +66,7 @@ def connected_components(edges: DataFrame, max_nodes: int | None = None) -> Data
 
     def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
         return (
-            rows.join(broadcast_if_fits(labels.toDF(column, "_label"), max_nodes), column, "left")
+            _looked_up(rows, labels.toDF(column, "_label"), max_nodes)
             .withColumn(column, F.coalesce("_label", column))
             .select(*rows.columns)
         )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 SALTS = 1024
 BROADCAST_BUDGET_BYTES = 160 * 2**20
 
+# Keys with more than this share of the rows are salted. Lesser skew is left to adaptive execution.
+_HOT_SHARE = 0.05
 # A slot of 8 bytes in the row, and up to 16 bytes of text.
 _NARROW_VALUE_BYTES = 24
 # The 64-bit words of a key filter. 16 million keys let some 4% of all others slip through.
@@ -21,17 +24,41 @@ def salt(spread_by: str, salts: int = SALTS) -> Column:
     return F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")
 
 
-def broadcast_if_fits(rows: DataFrame, max_rows: int | None) -> DataFrame:
-    """Mark the rows for broadcast if their worst-case size fits the budget.
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: Literal["inner", "left"],
+    *,
+    spread_by: str,
+    hot_in: DataFrame | None = None,
+) -> DataFrame:
+    """Join a lookup that has one row per key, with each hot key spread over many tasks.
+
+    One scan of the keys, of ``hot_in`` if the rows are costly to compute, finds at most 20
+    candidates and misses no hot one. Their rows are salted and their lookup row is copied to every
+    salt. The key columns must have the same types on both sides.
+    """
+    hashed = F.xxhash64(*key)
+    hashes = (rows if hot_in is None else hot_in).select(hashed.alias("hash"))
+    is_hot = hashed.isin(hashes.freqItems(["hash"], _HOT_SHARE).first()[0])
+    salted = rows.withColumn("_salt", F.when(is_hot, salt(spread_by)).otherwise(0))
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+    return salted.join(lookup.withColumn("_salt", every_salt), [*key, "_salt"], how).drop("_salt")
+
 
-    ``max_rows`` must be a proven bound, or None if there is none, and no value may exceed 16
-    bytes. Rows that may not fit are left to the planner, which measures them, and which splits
-    skewed partitions if it has to shuffle.
+def fits_broadcast(rows: DataFrame, max_rows: int | None) -> bool:
+    """Whether the rows' worst-case size fits the budget.
+
+    ``max_rows`` must be a proven bound, or None if there is none, and no value may exceed 16 bytes.
     """
     row_bytes = 8 + _NARROW_VALUE_BYTES * len(rows.columns)
-    if max_rows is not None and max_rows * row_bytes <= BROADCAST_BUDGET_BYTES:
-        return F.broadcast(rows)
-    return rows
+    return max_rows is not None and max_rows * row_bytes <= BROADCAST_BUDGET_BYTES
+
+
+def broadcast_if_fits(rows: DataFrame, max_rows: int | None) -> DataFrame:
+    """Mark the rows for broadcast if they surely fit; else the planner decides by their size."""
+    return F.broadcast(rows) if fits_broadcast(rows, max_rows) else rows
 
 
 def split_by_keys(

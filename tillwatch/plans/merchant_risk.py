@@ -6,11 +6,14 @@ by the calendar however busy the merchant is.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch import vocabulary as words
 from tillwatch.functions.arithmetic import rate
+from tillwatch.operators.joins import salted_join
 from tillwatch.plans.gold import HIGH_REVERSAL_RATE, KPI_GRAIN
 from tillwatch.plans.measures import as_measures, sums
 
@@ -72,27 +75,22 @@ def riskiest_merchants(
 def anomaly_cases(
     transactions: DataFrame, anomalies: DataFrame, user_summary: DataFrame
 ) -> DataFrame:
-    """The transactions behind each anomaly, with the risk of their users.
-
-    Pass the two gold tables as stored. Adaptive execution can then split a hot merchant day or
-    user, which it cannot do in a join that sits directly on an aggregation.
-    """
-    flags = anomalies.select(*KPI_GRAIN, "anomaly_reason", "risk_score")
+    """The transactions behind each anomaly, with the risk of their users."""
+    join = partial(salted_join, spread_by="transaction_id", hot_in=transactions)
+    user_key = ("user_id", "channel")
     user_risk = ("segment", "user_risk_score", "calculated_user_risk_level")
-    return (
-        transactions.join(flags, list(KPI_GRAIN))
-        .join(user_summary.select("user_id", "channel", *user_risk), ["user_id", "channel"], "left")
-        .select(
-            "transaction_id",
-            *KPI_GRAIN,
-            "user_id",
-            "transaction_type",
-            "status",
-            "amount",
-            "anomaly_reason",
-            "risk_score",
-            *user_risk,
-        )
+    flags = anomalies.select(*KPI_GRAIN, "anomaly_reason", "risk_score")
+    flagged = join(transactions, flags, KPI_GRAIN, "inner")
+    return join(flagged, user_summary.select(*user_key, *user_risk), user_key, "left").select(
+        "transaction_id",
+        *KPI_GRAIN,
+        "user_id",
+        "transaction_type",
+        "status",
+        "amount",
+        "anomaly_reason",
+        "risk_score",
+        *user_risk,
     )
 
 
@@ -183,17 +181,15 @@ def watchlist(merchants: DataFrame) -> DataFrame:
 
 def watchlist_alerts(transactions: DataFrame, listed: DataFrame) -> DataFrame:
     """One alert per approved transaction at a merchant on the watchlist."""
-    return (
-        transactions.where(F.col("status") == words.APPROVED)
-        .join(listed, "merchant_id")
-        .select(
-            "transaction_id",
-            "transaction_date",
-            "user_id",
-            "merchant_id",
-            "merchant_name",
-            "amount",
-            "currency",
-            "alert_reason",
-        )
+    approved = transactions.where(F.col("status") == words.APPROVED)
+    alerts = salted_join(approved, listed, ["merchant_id"], "inner", spread_by="transaction_id")
+    return alerts.select(
+        "transaction_id",
+        "transaction_date",
+        "user_id",
+        "merchant_id",
+        "merchant_name",
+        "amount",
+        "currency",
+        "alert_reason",
     )

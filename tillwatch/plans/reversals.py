@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.arithmetic import rate
 from tillwatch.functions.clock import days, seconds_between
 from tillwatch.operators.graph import follow_chains
-from tillwatch.operators.joins import salt
+from tillwatch.operators.joins import salted_join
 from tillwatch.vocabulary import APPROVED, PAYMENT, REVERSAL
 
 # How a reversal relates to its original; the first that applies counts, and 'full' if none does.
@@ -43,22 +43,21 @@ def of_type(transactions: DataFrame, transaction_type: str) -> DataFrame:
 def match_reversals(transactions: DataFrame) -> DataFrame:
     """Check every reversal against the transaction it names.
 
-    Very many reversals can name the same thing, such as a placeholder. They are salted, and the
-    original and the count are copied only to the salts that occur for their id.
+    Very many reversals can name the same thing, such as a placeholder, so they are counted by an
+    aggregation rather than a window, and salted for the join.
     """
-    reversals = of_type(transactions, REVERSAL).withColumn("salt", salt("transaction_id"))
+    reversals = of_type(transactions, REVERSAL)
     originals = transactions.select(
         F.col("transaction_id").alias("reference_id"), F.struct(*_COMPARED).alias("original")
     )
-    all_salts = Window.partitionBy("reference_id")
     named = (
-        reversals.groupBy("reference_id", "salt")
-        .count()
-        .withColumn("reversals_of_reference", F.sum("count").over(all_salts))
+        reversals.groupBy("reference_id")
+        .agg(F.count("*").alias("reversals_of_reference"))
         .join(originals, "reference_id", "left")
     )
+    matched = salted_join(reversals, named, ["reference_id"], "left", spread_by="transaction_id")
     outcomes = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in _OUTCOMES.items())
-    return reversals.join(named, ["reference_id", "salt"], "left").selectExpr(
+    return matched.selectExpr(
         "transaction_id",
         "reference_id",
         "amount",
@@ -153,21 +152,17 @@ def chain_roots(transactions: DataFrame) -> DataFrame:
         "transaction_id AS node", "reference_id AS next"
     )
     roots = transactions.where(F.col("transaction_type") != REVERSAL).selectExpr(
-        "transaction_id AS root_id", "amount AS root_amount"
+        "transaction_id AS end", "transaction_id AS root_id", "amount AS root_amount"
     )
     outcome = (
         F.when(F.isnull("end"), "loop").when(F.isnull("root_id"), "dangling").otherwise("resolved")
     )
-    return (
-        follow_chains(links)
-        .join(roots, F.col("end") == F.col("root_id"), "left")
-        .select(
-            F.col("node").alias("transaction_id"),
-            outcome.alias("outcome"),
-            "root_id",
-            "root_amount",
-            F.expr("if(root_id IS NULL, NULL, int(depth)) AS depth"),
-        )
+    return salted_join(follow_chains(links), roots, ["end"], "left", spread_by="node").select(
+        F.col("node").alias("transaction_id"),
+        outcome.alias("outcome"),
+        "root_id",
+        "root_amount",
+        F.expr("if(root_id IS NULL, NULL, int(depth)) AS depth"),
     )
 
 
@@ -179,17 +174,17 @@ def pair_with_payments(
     ``when`` is a further SQL condition on the structs ``reversal`` and ``payment``.
     """
     reversals = of_type(reversals_from, REVERSAL).selectExpr(
-        "reference_id AS payment_id", "struct(*) AS reversal"
+        "transaction_id AS reversal_id", "reference_id AS payment_id", "struct(*) AS reversal"
     )
     payments = of_type(payments_from, PAYMENT).selectExpr(
         "transaction_id AS payment_id", "struct(*) AS payment"
     )
     paid_at, reversed_at = F.col("payment.landed_at"), F.col("reversal.landed_at")
     return (
-        reversals.join(payments, "payment_id")
+        salted_join(reversals, payments, ["payment_id"], "inner", spread_by="reversal_id")
         .where(F.expr(when) & (F.abs(reversed_at - paid_at) <= days(within_days)))
         .select(
-            F.col("reversal.transaction_id").alias("reversal_id"),
+            "reversal_id",
             "payment_id",
             "payment.merchant_id",
             "payment.currency",

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.feeds import TRANSACTIONS
 from tillwatch.functions.clock import days, moment, now
+from tillwatch.operators.frames import no_rows
 from tillwatch.operators.joins import likely_matches
 from tillwatch.plans import gold
 from tillwatch.plans.merchant_risk import watchlist, watchlist_alerts
@@ -64,8 +66,11 @@ def raise_watchlist_alerts(
 
     The watchlist is stored first, so that it is broadcast or not by its true size.
     """
-    alerts = watchlist_alerts(transactions.stream(), materialize(watchlist(merchants)))
-    return AppendFlow.into(lake, WATCHLIST_ALERTS).run(alerts)
+    listed = materialize(watchlist(merchants))
+    stream = transactions.stream().select(*TRANSACTIONS.columns)
+    schema = watchlist_alerts(no_rows(lake.spark, stream.schema), listed).schema
+    flow = AppendFlow.into(lake, WATCHLIST_ALERTS)
+    return flow.run_through(stream, lambda batch: watchlist_alerts(batch, listed), schema)
 
 
 def _pairable(transactions: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def pair_reversals(
         waiting = likely_matches(earlier, of_type(batch, PAYMENT), ["subject"])
         return by_reversal.union(pair_with_payments(waiting, batch, within_days, payment_came_last))
 
-    stored = transactions.read()
-    schema = pair_with_payments(stored, stored, within_days).schema
     stream = _pairable(transactions.stream())
+    nothing = no_rows(lake.spark, stream.schema)
+    schema = pair_with_payments(nothing, nothing, within_days).schema
     return AppendFlow.into(lake, REVERSAL_PAIRS).run_through(stream, completed_pairs, schema)
