@@ -76,9 +76,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small metadata file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file."""
         file_system, path = self._open()
         stream = file_system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -11,14 +12,14 @@ from tillwatch.storage.location import Location
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only a session in one process may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession) -> Location:
