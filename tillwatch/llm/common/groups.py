@@ -71,10 +71,10 @@ def with_prefix_sum(rows: DataFrame, group: Sequence[str], order: Sequence[str])
     return rows.join(slab_starts, slab).withColumn("before", F.col("before") + within_slab)
 
 
-def one_row_per_key(rows: DataFrame) -> DataFrame:
-    """For each ``row_key``, the document ``row`` whose fields other than the text sort first.
+def one_row_per_key(rows: DataFrame, key: Sequence[str] = ("row_key",)) -> DataFrame:
+    """For each key, the document ``row`` whose fields other than the text sort first.
 
     Each task drops its own repeats before the shuffle.
     """
-    ties = Window.partitionBy("row_key").orderBy(F.col("row").dropFields("text").cast("string"))
+    ties = Window.partitionBy(*key).orderBy(F.col("row").dropFields("text").cast("string"))
     return rows.withColumn("place", F.row_number().over(ties)).where("place = 1").drop("place")

@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm import exact_dedup, language, mixing, packing
+from tillwatch.llm import (
+    exact_dedup,
+    language,
+    mixing,
+    near_dedup,
+    packing,
+    quality_model,
+    quality_rules,
+)
+from tillwatch.llm.minhash import MinHash
+from tillwatch.llm.pii.detector import find_personal_data, train_detector
+from tillwatch.llm.pii.examples import planted_examples
+from tillwatch.llm.pii.patterns import BASE_KINDS
 from tillwatch.llm.token_store import TokenStore
 from tillwatch.llm.tokens import TextEncoder
 from tillwatch.storage.location import Location
@@ -37,6 +49,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data as ``kind:start:end``, with counts and a digest of the base."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    docs = read_documents(spark, data_dir)
+    found = find_personal_data(docs, train_detector(planted_examples(docs)))
+    return found.selectExpr("*", "filter(spans, s -> s.is_base) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word statistics, and whether it is close enough to a language's profile."""
+    docs = read_documents(spark, data_dir)
+    return quality_rules.judge(docs, quality_rules.fit_profiles(docs))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the size of its group of identical texts, and the one that stays."""
     return exact_dedup.find_exact_copies(read_documents(spark, data_dir))
@@ -48,6 +82,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHT_CYCLE)).drop("draw")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, from a scorer that learned from heuristic votes alone."""
+    docs = read_documents(spark, data_dir)
+    return quality_model.score_quality(docs, quality_model.train_quality_model(docs))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that share 80% of their two-word shingles."""
+    return near_dedup.find_near_copies(read_documents(spark, data_dir), MinHash(shingle_words=2))
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write the token store, then look every document up in it and checksum what is read."""
     docs = read_documents(spark, data_dir)
