@@ -76,7 +76,7 @@ def plan_mix(
     size = word_count(text_or_empty()).alias("size")
     sized = materialize(docs.select("doc_id", _source_key(), size, _draw(seed)))
     # The draws are uniform, so equal ranges of them are balanced without sampling.
-    sized = sized.withColumn("slab", F.shiftright(F.shiftrightunsigned("draw", 32) * n_slabs, 32))
+    sized = sized.withColumn("slab", F.shiftright(F.shiftright("draw", 32) * n_slabs, 32))
 
     slabs = materialize(sized.groupBy("source_key", "slab").agg(F.sum("size").alias("size")))
     summed_weights = weights.groupBy(_source_key()).agg(F.sum("weight").alias("weight"))
