@@ -58,6 +58,12 @@ class Profile:
     word_counts: np.ndarray
 
 
+@dataclass(frozen=True)
+class _RoughProfile:
+    char_counts: np.ndarray
+    listed_words: pa.Array
+
+
 def jensen_shannon(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
     """The distance, from 0 to 1, between each row's histogram and the expected one."""
 
@@ -114,7 +120,7 @@ def _rough_counts(share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         )
 
 
-def _rough_profiles(texts: DataFrame, common_share: float, min_words: int) -> dict[str, Profile]:
+def _rough_profiles(texts: DataFrame, common_share: float, min_words: int) -> dict[str, _RoughProfile]:
     """Each language's character counts, and a short list of words that includes every common one.
 
     A block reports a word from half the common share on. What goes unreported is thus less than
@@ -135,24 +141,22 @@ def _rough_profiles(texts: DataFrame, common_share: float, min_words: int) -> di
         raise ValueError(f"The lang column names more than {MAX_LANGUAGES} languages")
     n_classes = len(CharClass)
     return {
-        lang: Profile(
-            lang,
+        lang: _RoughProfile(
             np.array([cell.n for cell in cells[-n_classes:]]),
-            pa.array([cell.word for cell in cells[:-n_classes]], pa.string()),
-            np.array([cell.n for cell in cells[:-n_classes]]),
+            pa.array(sorted({"", *(cell.word for cell in cells[:-n_classes])})),
         )
         for lang, cells in languages
     }
 
 
 def _exact_counts(
-    rough: Mapping[str, Profile], max_distance: float, batches: Iterator[pa.RecordBatch]
+    rough: Mapping[str, _RoughProfile], max_distance: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per block: the count of each character class and listed word, in all and in typical texts."""
     for lang, texts in _by_language(batches):
         if lang in rough:
             words, chars = Words(texts), char_class_counts(texts)
-            listed = _word_histograms(words, _folded(words), rough[lang].common_words)
+            listed = _word_histograms(words, _folded(words), rough[lang].listed_words)
             counts = np.hstack([chars, listed])
             is_typical = jensen_shannon(chars, rough[lang].char_counts) <= max_distance
             yield pa.record_batch(
@@ -170,9 +174,10 @@ def fit_profiles(
 ) -> list[Profile]:
     """The profile of each ``lang`` with at least ``min_words``, from exact counts over all rows.
 
-    A word is common if it has ``common_share`` of its language's words. Texts whose characters are
-    far from their language's overall mix do not shape the histograms, so junk cannot make itself
-    look normal. A null language is the language ``und``, and repeated rows count each time.
+    A word is common if it has ``common_share`` of its language's words. Bare punctuation, the empty
+    word, always has a bin of its own. Texts whose characters are far from their language's overall
+    mix do not shape the histograms, so junk cannot make itself look normal. A null language is the
+    language ``und``, and repeated rows count each time.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(valid_text(), F.expr("coalesce(string(lang), 'und') AS lang"))
@@ -190,10 +195,10 @@ def fit_profiles(
         own = totals.filter(pc.field("lang") == lang)
         words = own["n"].to_numpy()[len(CharClass) :]
         chars, typical = np.split(own["n_typical"].to_numpy(), [len(CharClass)])
-        common = np.flatnonzero(words[:-1] >= common_share * words.sum())
+        common = np.union1d(0, np.flatnonzero(words[:-1] >= common_share * words.sum()))
         if typical.sum() >= min_words:
             word_counts = np.append(typical[common], typical.sum() - typical[common].sum())
-            profiles.append(Profile(lang, chars, rough[lang].common_words.take(common), word_counts))
+            profiles.append(Profile(lang, chars, rough[lang].listed_words.take(common), word_counts))
     return profiles
 
 
