@@ -13,6 +13,10 @@ from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS, Feed
 _DELIMITED = {"transactions": (TRANSACTIONS, ","), "users": (USERS, "|")}
 
 
+class _Number(str):
+    """A JSON number, as it was written."""
+
+
 def _lines(text: str) -> list[tuple[int, str]]:
     """The lines that are not blank, with their numbers."""
     lines = re.split(r"\r\n|\r|\n", text.removeprefix("﻿"))
@@ -31,17 +35,24 @@ def _json_pieces(file: dict) -> list[tuple[int, str]]:
 
 def _objects(piece: str) -> list[dict] | None:
     try:
-        value, _ = json.JSONDecoder().raw_decode(piece.lstrip())
+        decoder = json.JSONDecoder(parse_float=_Number, parse_int=_Number)
+        value, _ = decoder.raw_decode(piece.lstrip())
     except ValueError:
         return None
     objects = value if isinstance(value, list) else [value]
     return objects if all(isinstance(each, dict) for each in objects) else None
 
 
+def _as_json(value: object) -> str:
+    if isinstance(value, list):
+        return f"[{','.join(map(_as_json, value))}]"
+    if isinstance(value, dict):
+        return f"{{{','.join(f'{_as_json(key)}:{_as_json(it)}' for key, it in value.items())}}}"
+    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+
+
 def _as_text(value: object) -> str | None:
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return value if value is None or isinstance(value, str) else _as_json(value)
 
 
 def _records(file: dict, feed: Feed, delimiter: str | None, header: bool) -> Iterator[dict]:

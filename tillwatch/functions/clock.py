@@ -34,3 +34,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 def micros_since_1970(time: Column) -> Column:
     """A time as a whole number of microseconds."""
     return ((time - moment("1970-01-01")).cast("decimal(20,6)") * 1_000_000).cast("bigint")
+
+
+def from_micros(micros: Column) -> Column:
+    """The inverse of :func:`micros_since_1970`."""
+    return moment("1970-01-01") + F.expr("INTERVAL 1 MICROSECOND") * micros

@@ -1,37 +1,68 @@
-"""Read values from JSON text that may be cut off or hold the wrong types."""
+"""Read values from JSON text that may be cut off or hold the wrong types.
+
+The readers take and return SQL text, so that stored views can be made of them too.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Options that make Spark's JSON parser refuse what the JSON standard refuses.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# Random, so that no delivered string holds it.
+_NUMBER_MARK = uuid.uuid4().hex
+
 
-def well_formed(text: Column) -> Column:
-    """The text if it is one complete JSON value with nothing after it, else null."""
-    as_list = F.concat(F.lit("["), text, F.lit(",0]"))
-    return F.when(F.json_array_length(as_list) == 2, text)
+def well_formed(text: str) -> str:
+    """The text if it is one complete, standard JSON value with nothing after it, else null.
 
+    Spark's path functions stop after the first value, and let single quotes and raw control
+    characters pass. ``try_parse_json`` refuses those, but also repeated keys, which JSON allows.
+    """
+    is_one_value = (
+        f"json_array_length('[' || {text} || ']') = 1"
+        f" AND json_array_length('[' || {text} || ',0]') = 2"
+    )
+    has_standard_strings = rf"""{text} RLIKE r'\A(?:[^"\x27]++|{_STRING})*+\z'"""
+    return f"if({is_one_value} AND {has_standard_strings}, {text}, NULL)"
 
-def integer_at(text: Column, path: str) -> Column:
+
+def integer_at(text: str, path: str) -> str:
     """The integer at a path, quoted or not; null for any other value."""
-    digits = F.regexp_substr(F.get_json_object(text, path), F.lit(r"\A-?\d+\z"))
-    return digits.try_cast("bigint")
+    return rf"try_cast(regexp_substr(get_json_object({text}, '{path}'), r'\A-?\d+\z') AS bigint)"
 
 
-def json_at(text: Column, path: str) -> Column:
+def json_at(text: str, path: str) -> str:
     """The value at a path as compact JSON, keys in their original order; null for JSON null."""
-    value = F.get_json_object(text, path)
+    value = f"get_json_object({text}, '{path}')"
     # get_json_object strips the quotes from a string, which would no longer be JSON.
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), path, "variant"))
-    return F.when(kind == "STRING", F.to_json(value.cast("variant"))).otherwise(value)
+    kind = f"schema_of_variant(try_variant_get(try_parse_json({text}), '{path}', 'variant'))"
+    return f"if({kind} = 'STRING', to_json(cast({value} AS variant)), {value})"
 
 
-def list_items(text: Column) -> Column:
+def list_items(text: str) -> Column:
     """The text of each item of a JSON list; null for anything that is not a list."""
-    return F.from_json(text, "array<string>", STRICT_JSON)
+    return F.from_json(F.expr(text), "array<string>", STRICT_JSON)
+
+
+def with_numbers_quoted(text: Column) -> Column:
+    """The JSON with each number as a marked string, since ``from_json`` would make it a double.
+
+    Malformed JSON stays malformed.
+    """
+    next_number = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?!\s*+:)'
+    return F.regexp_replace(text, next_number, f'$1"{_NUMBER_MARK}$2"')
+
+
+def with_numbers_restored(value: Column | str) -> Column:
+    """A value read from :func:`with_numbers_quoted`, with its numbers as they were written."""
+    return F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]++)"?', "$1")
 
 
 def compact_object(*columns: Column | str) -> Column:

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.storage.scratch import materialize
 
 
-def number_within_files(rows: DataFrame, marked: Column | None = None) -> DataFrame:
+def number_within_files(
+    rows: DataFrame, per_file: Mapping[str, Column], marked: Column | None = None
+) -> DataFrame:
     """Add ``row_no``, each row's position in its ``source_file``, counted from 1.
 
     Also adds ``first_marked_no``, the position of the file's first row for which ``marked`` holds.
+    ``per_file`` replaces columns that are the same throughout a file, and is worked out once for
+    each split instead of each row.
 
     The rows carry the ``split_start`` of the file split they were read from, and are still in
     the order of that scan. They are read twice, so their partitions must be fixed, as those of a
@@ -25,8 +31,9 @@ def number_within_files(rows: DataFrame, marked: Column | None = None) -> DataFr
 
     in_file = Window.partitionBy("source_file")
     rows_through_split = F.sum("rows").over(in_file.orderBy("split_start"))
+    replacements = F.struct(*[value.alias(name) for name, value in per_file.items()])
     shifts = materialize(
-        rows.groupBy(*split)
+        rows.groupBy(*dict.fromkeys([*split, *per_file]))
         .agg(
             F.count("*").alias("rows"),
             F.max(sequence).alias("last"),
@@ -34,10 +41,11 @@ def number_within_files(rows: DataFrame, marked: Column | None = None) -> DataFr
         )
         .withColumn("_shift", rows_through_split - F.col("last"))
         .withColumn("first_marked_no", F.min(F.expr("marked + _shift")).over(in_file))
-        .select(*split, "_shift", "first_marked_no")
+        .select(*split, "_shift", "first_marked_no", replacements.alias("_file"))
     )
     return (
         rows.join(shifts, split)
         .withColumn("row_no", F.expr("_sequence + _shift"))
-        .drop("split_start", "_sequence", "_shift")
+        .withColumns({name: F.col("_file")[name] for name in per_file})
+        .drop("split_start", "_sequence", "_shift", "_file")
     )

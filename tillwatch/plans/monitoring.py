@@ -1,8 +1,11 @@
-"""Monitoring views over the run event log and the quarantine."""
+"""Monitoring views over the run event log and the quarantine.
+
+The three published views are SQL over a named table, so that a catalog can store them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,73 +35,95 @@ _EXPECTATIONS = "$.flow_progress.data_quality.expectations"
 _RUN_STATE = "$.update_progress.state"
 
 
-def _details_of(event_type: str) -> Column:
-    return F.when(F.col("event_type") == event_type, well_formed(F.col("details")))
+def _details_of(event_type: str) -> str:
+    return f"if(event_type = '{event_type}', {well_formed('details')}, NULL)"
 
 
-def _flow_progress(events: DataFrame) -> DataFrame:
-    return events.where("event_type = 'flow_progress'").select(
-        "event_time",
-        F.to_date("event_time").alias("event_date"),
-        F.col("origin.flow_name").alias("dataset_name"),
-        well_formed(F.col("details")).alias("details"),
+def _flow_progress_sql(events: str) -> str:
+    return f"""
+        SELECT event_time, to_date(event_time) AS event_date, origin.flow_name AS dataset_name,
+            {well_formed("details")} AS details
+        FROM {events}
+        WHERE event_type = 'flow_progress'
+    """
+
+
+def records_by_layer_sql(
+    events: str, layer_patterns: Mapping[str, Sequence[str]] = LAYER_PATTERNS
+) -> str:
+    matches = " ".join(
+        f"WHEN dataset_name LIKE ANY ({', '.join(map(repr, patterns))}) THEN {layer!r}"
+        for layer, patterns in layer_patterns.items()
     )
+    return f"""
+        SELECT CASE {matches} ELSE 'Other' END AS layer, dataset_name, event_date,
+            sum({integer_at("details", _OUTPUT_ROWS)}) AS processed_records
+        FROM ({_flow_progress_sql(events)})
+        GROUP BY dataset_name, event_date
+    """
+
+
+def quarantine_rejections_sql(quarantine: str) -> str:
+    return f"""
+        SELECT source_name, rejection_reason, to_date(processing_timestamp) AS rejection_date,
+            count(*) AS rejected_records
+        FROM {quarantine}
+        GROUP BY ALL
+    """
+
+
+def quality_expectations_sql(events: str) -> str:
+    # A generator keeps the filter from being pushed down, where it would parse each event again.
+    return f"""
+        SELECT event_time, dataset_name, expectations
+        FROM ({_flow_progress_sql(events)})
+        LATERAL VIEW explode(array({json_at("details", _EXPECTATIONS)})) AS expectations
+        WHERE expectations IS NOT NULL
+    """
+
+
+def _over(rows: DataFrame, statement: Callable[[str], str]) -> DataFrame:
+    return rows.sparkSession.sql(statement("{rows}"), rows=rows)
+
+
+def _flow_progress(events: DataFrame) -> DataFrame:
+    return _over(events, _flow_progress_sql)
 
 
 def records_by_layer(
     events: DataFrame, layer_patterns: Mapping[str, Sequence[str]] = LAYER_PATTERNS
 ) -> DataFrame:
     """The rows written per dataset and day, with the layer its name points to."""
-    name = F.col("dataset_name")
-    matches = [
-        F.when(name.like(pattern), layer)
-        for layer, patterns in layer_patterns.items()
-        for pattern in patterns
-    ]
-    return (
-        _flow_progress(events)
-        .groupBy("dataset_name", "event_date")
-        .agg(F.sum(integer_at(F.col("details"), _OUTPUT_ROWS)).alias("processed_records"))
-        .select(F.coalesce(*matches, F.lit("Other")).alias("layer"), "*")
-    )
+    return _over(events, lambda name: records_by_layer_sql(name, layer_patterns))
 
 
 def quarantine_rejections(quarantine: DataFrame) -> DataFrame:
     """The rejected records per source, reason and day."""
-    day = F.to_date("processing_timestamp").alias("rejection_date")
-    return quarantine.groupBy("source_name", "rejection_reason", day).agg(
-        F.count("*").alias("rejected_records")
-    )
+    return _over(quarantine, quarantine_rejections_sql)
 
 
 def quality_expectations(events: DataFrame) -> DataFrame:
     """The rule results that each batch reported, as JSON text."""
-    expectations = json_at(F.col("details"), _EXPECTATIONS).alias("expectations")
-    return (
-        _flow_progress(events)
-        .select("event_time", "dataset_name", expectations)
-        .where("expectations IS NOT NULL")
-    )
+    return _over(events, quality_expectations_sql)
 
 
-def _reported(result: Column, count: str) -> Column:
-    return F.coalesce(integer_at(result, f"$.{count}"), F.lit(0))
+def _reported(count: str) -> str:
+    return f"coalesce({integer_at('result', f'$.{count}')}, 0)"
 
 
 def expectation_trend(events: DataFrame) -> DataFrame:
     """Each rule's daily failure rate, per dataset."""
-    result = F.col("result")
-    rule_name = F.get_json_object(result, "$.name").alias("rule_name")
+    rule_name = F.get_json_object("result", "$.name").alias("rule_name")
     failed = F.col("failed_records").cast("decimal(20,0)")
     failure_rate = F.round(F.try_divide(failed, failed + F.col("passed_records")), 4)
     return (
         _flow_progress(events)
-        .withColumn("result", F.explode(list_items(json_at(F.col("details"), _EXPECTATIONS))))
+        .withColumn("result", F.explode(list_items(json_at("details", _EXPECTATIONS))))
         .groupBy("dataset_name", rule_name, "event_date")
         .agg(
             F.count("*").alias("report_count"),
-            F.sum(_reported(result, "passed_records")).alias("passed_records"),
-            F.sum(_reported(result, "failed_records")).alias("failed_records"),
+            F.sum(F.expr(_reported("passed_records"))).alias("passed_records"),
+            F.sum(F.expr(_reported("failed_records"))).alias("failed_records"),
         )
         .withColumn("failure_rate", failure_rate.cast("double"))
     )
@@ -113,8 +138,8 @@ def run_history(events: DataFrame, time_limit_seconds: int = RUN_TIME_LIMIT_SECO
             "event_time",
             "origin.update_id",
             F.expr("severity = 'ERROR' AS is_error"),
-            F.get_json_object(_details_of("update_progress"), _RUN_STATE).alias("state"),
-            integer_at(_details_of("flow_progress"), _OUTPUT_ROWS).alias("rows"),
+            F.get_json_object(F.expr(_details_of("update_progress")), _RUN_STATE).alias("state"),
+            F.expr(integer_at(_details_of("flow_progress"), _OUTPUT_ROWS)).alias("rows"),
         )
         .distinct()
     )
@@ -137,12 +162,7 @@ def feed_flow_totals(events: DataFrame) -> DataFrame:
     A feed that logged anything on a day has all three rows, so that a quiet flow shows as zero.
     """
     flow = r"\A(bronze\.|silver\.quarantine_|silver\.(?!quarantine\z))(.+)\z"
-    details = F.col("details")
-    failed_checks = F.aggregate(
-        list_items(F.get_json_object(details, _EXPECTATIONS)),
-        F.lit(0).cast("bigint"),
-        lambda total, result: total + _reported(result, "failed_records"),
-    )
+    failed_checks = f"aggregate(results, 0L, (total, result) -> total + {_reported('failed_records')})"
 
     def totals(prefix: str, checks_rules: bool = False) -> Column:
         def logged(measure: str, applies: bool = True) -> Column:
@@ -161,13 +181,14 @@ def feed_flow_totals(events: DataFrame) -> DataFrame:
     return (
         _flow_progress(events)
         .where(F.col("dataset_name").rlike(flow))
+        .withColumn("results", list_items(f"get_json_object(details, '{_EXPECTATIONS}')"))
         .withColumns(
             {
                 "prefix": F.regexp_extract("dataset_name", flow, 1),
                 "feed": F.regexp_extract("dataset_name", flow, 2),
-                "output_rows": integer_at(details, _OUTPUT_ROWS),
-                "dropped_records": integer_at(details, _DROPPED_RECORDS),
-                "failed_checks": failed_checks,
+                "output_rows": F.expr(integer_at("details", _OUTPUT_ROWS)),
+                "dropped_records": F.expr(integer_at("details", _DROPPED_RECORDS)),
+                "failed_checks": F.expr(failed_checks),
             }
         )
         .groupBy("feed", "event_date")

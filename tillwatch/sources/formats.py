@@ -3,21 +3,33 @@
 A format works on a *piece* of text in the column ``text``: a line, or a whole JSON document.
 Reading pieces and parsing them with the feed's declared schema, rather than using the CSV and
 JSON file readers, keeps the line number and original text of whatever is malformed.
+``origin`` has the expressions that say which file a piece is from, and when that landed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import Feed
-from tillwatch.functions.json_text import STRICT_JSON
+from tillwatch.functions.json_text import STRICT_JSON, with_numbers_quoted, with_numbers_restored
 from tillwatch.operators.file_order import number_within_files
 
-# Spark's CSV parser fails the job on a line with more fields than this, even in permissive mode.
-_CSV_FIELD_LIMIT = 20480
+Origin = Mapping[str, Column]
+
+
+def _literally(character: str) -> str:
+    return rf"\x{{{ord(character):x}}}"
+
+
+def _unquoted(field: str) -> str:
+    """SQL for a field's value: without the quotes around it, and null if it is empty."""
+    is_quoted = rf"""startswith({field}, '"') AND {field} RLIKE r'\A(?:"[^"]*+")++\z'"""
+    inside = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"nullif(if({is_quoted}, {inside}, {field}), '')"
 
 
 @dataclass(frozen=True)
@@ -30,55 +42,59 @@ class FileSelection:
 
 @dataclass(frozen=True)
 class Delimited:
-    """Lines of fields, assigned by position. Double quotes around a field protect delimiters."""
+    """Lines of fields, assigned by position.
+
+    Double quotes around a field protect its delimiters and are removed, and a doubled quote inside
+    them is one quote. Any other quote, such as one that is never closed, is an ordinary character.
+    """
 
     delimiter: str = ","
     header: bool = True
     selections: tuple[FileSelection, ...] = (FileSelection(),)
 
     def _delimiter_pattern(self) -> str:
-        return "".join(rf"\x{{{ord(character):x}}}" for character in self.delimiter)
+        return "".join(map(_literally, self.delimiter))
 
-    def _field_pattern(self) -> str:
-        """A regular expression for one field with the delimiter that ends it."""
-        return rf'(?s:(?>(?:"[^"]*+")*+.*?{self._delimiter_pattern()}))'
+    def _fields(self) -> Column:
+        """A line's fields as written. Values and counts both come from here, at every length."""
+        delimiter, initial = self._delimiter_pattern(), _literally(self.delimiter[0])
+        field = rf'(?:"[^"]*+")*+(?:[^{initial}]++|(?!{delimiter}){initial})*+'
+        line = F.concat(F.lit(self.delimiter), "text")
+        return F.regexp_extract_all(line, F.lit(f"{delimiter}({field})"))
 
-    def records(self, lines: DataFrame, feed: Feed) -> DataFrame:
+    def records(self, lines: DataFrame, feed: Feed, origin: Origin) -> DataFrame:
         """One record per line, but for blank lines and the header.
 
         Empty and missing fields are null, and surplus fields are dropped.
         """
-        text = F.col("text")
-        declared_fields = rf"\A{self._field_pattern()}{{{len(feed.fields)}}}"
-        without_surplus = F.when(
-            F.octet_length(text) >= _CSV_FIELD_LIMIT, F.regexp_substr(text, F.lit(declared_fields))
-        )
-        options = {"sep": self.delimiter.replace("\\", "\\\\"), "escape": '"'}
-        record = F.from_csv(F.coalesce(without_surplus, text), feed.text_schema, options)
+        values = [
+            f"{_unquoted(f'get(fields, {position})')} AS {column}"
+            for position, column in enumerate(feed.columns)
+        ]
         return (
-            number_within_files(lines.where(F.trim(text) != ""))
+            number_within_files(lines.where(F.trim("text") != ""), origin)
             .withColumn("record_no", F.col("row_no") - int(self.header))
             .where("record_no > 0")
-            .select(F.inline(F.array(record)), "source_file", "record_no", "landed_at")
+            .withColumn("fields", self._fields())
+            .selectExpr(*values, "source_file", "record_no", "landed_at")
         )
 
-    def faults(self, lines: DataFrame, feed: Feed) -> DataFrame:
+    def faults(self, lines: DataFrame, feed: Feed, origin: Origin) -> DataFrame:
         """The lines that do not have as many fields as the feed."""
         expected = len(feed.fields)
         has_content = F.trim("text") != ""
-        terminated = F.concat("text", F.lit(self.delimiter))
         found = F.col("field_count")
         return (
-            number_within_files(lines, marked=has_content)
+            number_within_files(lines, origin, marked=has_content)
             .where(has_content & (F.col("row_no") >= F.col("first_marked_no") + int(self.header)))
-            .withColumn("field_count", F.regexp_count(terminated, F.lit(self._field_pattern())))
+            .withColumn("field_count", F.size(self._fields()))
             .where(found != expected)
             .withColumn(
                 "problem", F.when(found < expected, "too_few_fields").otherwise("too_many_fields")
             )
         )
 
-    def header_faults(self, lines: DataFrame, feed: Feed) -> DataFrame:
+    def header_faults(self, lines: DataFrame, feed: Feed, origin: Origin) -> DataFrame:
         """The files whose header does not begin with the feed's fields, in order.
 
         Case, spaces and quotes around a name do not matter. The header itself is not returned,
@@ -103,7 +119,7 @@ class Delimited:
             .agg(bare_names.alias("names"))
             .withColumns({"problem": problem, "misplaced_fields": F.concat_ws(",", *misplaced)})
             .where("misplaced_fields <> ''")
-            .drop("names")
+            .select(origin["source_file"].alias("source_file"), "problem", "misplaced_fields")
         )
 
 
@@ -117,29 +133,34 @@ class Json:
     def _with_objects(pieces: DataFrame, feed: Feed) -> DataFrame:
         """Drop blank pieces and add the list of ``objects`` in each; null if it is malformed."""
         text = F.regexp_replace("text", r"\A\x{FEFF}", "")
-        parsed = F.from_json(text, f"array<struct<{feed.text_schema}>>", STRICT_JSON)
+        parsed = F.from_json("quoted", f"array<struct<{feed.text_schema}>>", STRICT_JSON)
         # from_json keeps what it read before some syntax errors, and takes null for an object.
-        intact = F.get_json_object(text, "$").isNotNull() & F.forall("objects", F.isnotnull)
+        intact = F.get_json_object("quoted", "$").isNotNull() & F.forall("objects", F.isnotnull)
         return (
             pieces.where(text.rlike(r"[^ \t\r\n]"))
+            .withColumn("quoted", with_numbers_quoted(text))
             .withColumn("objects", parsed)
             .withColumn("objects", F.when(intact, F.col("objects")))
         )
 
-    def records(self, pieces: DataFrame, feed: Feed) -> DataFrame:
-        """One record per object, and one record of nulls per malformed piece."""
+    def records(self, pieces: DataFrame, feed: Feed, origin: Origin) -> DataFrame:
+        """One record per object, and one record of nulls per malformed piece.
+
+        A value that is not a string becomes its JSON text, with every number exactly as written.
+        """
         objects = F.coalesce("objects", F.array(F.lit(None)))
         records = self._with_objects(pieces, feed).select(
             F.explode(objects).alias("record"), "source_file", "split_start", "landed_at"
         )
-        return number_within_files(records).selectExpr(
-            "record.*", "source_file", "row_no AS record_no", "landed_at"
+        values = [with_numbers_restored(f"record.{name}").alias(name) for name in feed.columns]
+        return number_within_files(records, origin).select(
+            *values, "source_file", F.col("row_no").alias("record_no"), "landed_at"
         )
 
-    def faults(self, pieces: DataFrame, feed: Feed) -> DataFrame:
+    def faults(self, pieces: DataFrame, feed: Feed, origin: Origin) -> DataFrame:
         """The malformed pieces."""
         return (
-            self._with_objects(number_within_files(pieces), feed)
+            self._with_objects(number_within_files(pieces, origin), feed)
             .where("objects IS NULL")
             .withColumns({"problem": F.lit("malformed_json"), "field_count": F.expr("int(NULL)")})
         )

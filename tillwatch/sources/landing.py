@@ -5,13 +5,13 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS, Feed
-from tillwatch.functions.clock import in_utc, micros_since_1970
+from tillwatch.functions.clock import from_micros, in_utc, micros_since_1970
 from tillwatch.operators.frames import union_all
-from tillwatch.sources.formats import JSON_BY_EXTENSION, Delimited, FileFormat, FileSelection
+from tillwatch.sources.formats import JSON_BY_EXTENSION, Delimited, FileFormat, FileSelection, Origin
 from tillwatch.storage.file_streams import file_stream
 from tillwatch.storage.location import Location
 from tillwatch.storage.scratch import scratch_folder
@@ -37,7 +37,21 @@ BAD_RECORD_SCHEMA = (
 )
 BAD_HEADER_SCHEMA = "source_file string, problem string, misplaced_fields string"
 
-_STAMPED_NAME = r"/landed@(-?\d+)@(?=[^/]+\z)"
+# The leading folders that every file system accepts and Spark does not hide, and all that follows.
+_PLAIN_FOLDERS = r"(?s)\A((?:[\pL\pN][\pL\pN .+=_-]{0,60}+(?<!_COPYING_)/)*+)(.*)"
+# The folders, the landing time and the name of a copy. A long name goes on after each "/@".
+_STAMPED_PATH = r"(?s)\A((?:.*/)?)landed@(-?\d+)@([^/]*+(?:/@[^/]++)*+)\z"
+_NAME_BREAK = r"(?<=.)(?=(?:.{200})++\z)"
+_ENCODED_SUFFIX = ".landed"
+_ENCODED_ENDING = rf"\{_ENCODED_SUFFIX}\z"
+
+
+def _restored_path(source_file: Column, landed_at: Column) -> Column:
+    """A path that Spark will read as plain text, whatever the delivered path is."""
+    folders, rest = (F.regexp_extract(source_file, _PLAIN_FOLDERS, group) for group in (1, 2))
+    name = F.regexp_replace(F.url_encode(rest), _NAME_BREAK, "/@")
+    layout = f"%slanded@%d@%s{_ENCODED_SUFFIX}"
+    return F.format_string(layout, folders, micros_since_1970(landed_at), name)
 
 
 class LandingZone:
@@ -56,22 +70,24 @@ class LandingZone:
     def restore(self, archive: DataFrame) -> None:
         """Put archived deliveries (``source_file``, ``landed_at``, ``file_text``) back as files.
 
-        Files that were restored before are left alone.
+        Names are percent-encoded and given a fixed suffix, so that none is hidden, refused or taken
+        for a compressed file, and reading undoes that. Files restored before are left alone.
         """
-        stamp = F.format_string("$1landed@%d@$2", micros_since_1970(F.col("landed_at")))
-        name = F.regexp_replace("source_file", F.lit(r"(?s)\A(.*/)?([^/]+)\z"), stamp)
-        write_files(archive.select(name, "file_text"), self.root, replace=False)
+        path = _restored_path(F.col("source_file"), F.col("landed_at")).alias("path")
+        files = archive.select(path, "file_text").repartition("path")
+        write_files(files, self.root, replace=False)
 
     def stream(self, source: LandingSource) -> DataFrame:
         """The lines or documents of a source's files, as a stream of pieces of ``text``."""
-        folder = self.root / source.folder
+        folder = self.root / self.root.resolve(source.folder).relative_to(self.root)
         folder.make_folder()
+        name = F.regexp_replace("_metadata.file_name", _ENCODED_ENDING, "")
 
         def pieces(selection: FileSelection) -> DataFrame:
             return (
                 file_stream(self.spark, sliced=True)
                 .text(folder.path, wholetext=selection.whole_files)
-                .where(F.col("_metadata.file_name").rlike(selection.name_pattern))
+                .where(name.rlike(selection.name_pattern))
                 .select(
                     F.col("value").alias("text"),
                     F.col("_metadata.file_path").alias("source_file"),
@@ -84,22 +100,25 @@ class LandingZone:
 
     def records(self, source: LandingSource, pieces: DataFrame) -> DataFrame:
         """A micro-batch of pieces as raw records of the source's feed."""
-        stamp = f"try_cast(regexp_extract(source_file, r'{_STAMPED_NAME}', 1) AS bigint)"
-        landed_at = F.coalesce(in_utc(f"timestamp_micros({stamp})"), "landed_at")
-        records = source.file_format.records(pieces, source.feed)
-        return self._as_delivered(records.withColumn("landed_at", landed_at))
+        return source.file_format.records(pieces, source.feed, self._origin())
 
     def bad_records(self, source: LandingSource, pieces: DataFrame) -> DataFrame:
         """The malformed lines and documents in a micro-batch of pieces."""
-        return self._as_delivered(source.file_format.faults(pieces, source.feed)).selectExpr(
+        return source.file_format.faults(pieces, source.feed, self._origin()).selectExpr(
             "source_file", "row_no AS line_no", "problem", "field_count", "text AS raw_text"
         )
 
     def bad_headers(self, source: LandingSource, lines: DataFrame) -> DataFrame:
         """The files with an unexpected header in a micro-batch of a delimited source."""
-        return self._as_delivered(source.file_format.header_faults(lines, source.feed))
-
-    def _as_delivered(self, rows: DataFrame) -> DataFrame:
-        """Turn ``source_file`` from a full address into the path that the source delivered."""
-        unstamped = F.regexp_replace("source_file", _STAMPED_NAME, "/")
-        return rows.withColumn("source_file", path_below(self.root, unstamped))
+        return source.file_format.header_faults(lines, source.feed, self._origin())
+
+    def _origin(self) -> Origin:
+        """The path and time of a delivery, from a file's full address and modification time."""
+        path = path_below(self.root, "source_file")
+        folders, stamp, name = (F.regexp_extract(path, _STAMPED_PATH, group) for group in (1, 2, 3))
+        decoded = F.try_url_decode(F.regexp_replace(name, f"/@|{_ENCODED_ENDING}", ""))
+        original = F.coalesce(F.when(name.endswith(_ENCODED_SUFFIX), decoded), name)
+        return {
+            "source_file": F.when(stamp == "", path).otherwise(F.concat(folders, original)),
+            "landed_at": F.coalesce(from_micros(stamp.try_cast("bigint")), "landed_at"),
+        }

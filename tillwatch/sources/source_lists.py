@@ -70,7 +70,7 @@ def read_source_lists(metadata: Location, config_name: str | None = None) -> Dat
     name = F.url_decode(F.regexp_extract(file_name, r"sources_(.*)\.json", 1))
     lists = metadata.spark.read.text(
         metadata.path, wholetext=True, pathGlobFilter="sources_*.json"
-    ).select(name.alias("config_name"), list_items(well_formed(F.col("value"))).alias("items"))
+    ).select(name.alias("config_name"), list_items(well_formed("value")).alias("items"))
     if config_name is not None:
         lists = lists.where(F.col("config_name") == config_name)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -13,12 +14,24 @@ class Location:
     def __init__(self, spark: SparkSession, path: str | os.PathLike[str]) -> None:
         self.spark = spark
         self.path = os.fspath(path).rstrip("/")
+        self._is_temporary = False
 
     def __truediv__(self, relative: str) -> Location:
         if relative.startswith("/") or ".." in relative.split("/"):
             raise ValueError(f"{relative!r} does not lie below {self.path}")
         return Location(self.spark, f"{self.path}/{relative}")
 
+    def resolve(self, path: str) -> Location:
+        """An absolute path or address as it is, and a relative one below this folder."""
+        return Location(self.spark, path) if re.match(r"/|[\w+.-]+:/", path) else self / path
+
+    def relative_to(self, folder: Location) -> str:
+        """The path from the folder down to here."""
+        prefix = f"{folder.address.rstrip('/')}/"
+        if not self.address.startswith(prefix):
+            raise ValueError(f"{self.path!r} does not lie below {folder.path}")
+        return self.address.removeprefix(prefix)
+
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
 
@@ -26,6 +39,12 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    @property
+    def address(self) -> str:
+        """The absolute path, with its scheme."""
+        file_system, path = self._open()
+        return file_system.makeQualified(path).toString()
+
     @property
     def uri(self) -> str:
         """The absolute, percent-encoded address, with its scheme."""
@@ -48,6 +67,11 @@ class Location:
         file_system, path = self._open()
         return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
 
+    def file_sizes(self, suffix: str) -> list[int]:
+        """The bytes of each file in this folder and its direct subfolders that has the suffix."""
+        file_system, pattern = (self / f"{{*,*/*}}{suffix}")._open()
+        return [status.getLen() for status in file_system.globStatus(pattern) or ()]
+
     def make_folder(self, *, temporary: bool = False) -> None:
         """Create the folder. A temporary one must be new, and goes when the application ends."""
         file_system, path = self._open()
@@ -56,6 +80,14 @@ class Location:
         file_system.mkdirs(path)
         if temporary:
             file_system.deleteOnExit(path)
+            self._is_temporary = True
+
+    def delete_below(self, folder: Location) -> None:
+        """Delete part of a temporary folder early. Only the object that made that folder can."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self.path} was not made by this run")
+        file_system, path = (self / folder.relative_to(self))._open()
+        file_system.delete(path, True)
 
     def rename_to(self, target: Location) -> None:
         """Give this file or folder a name that is not yet taken."""
