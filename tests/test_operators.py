@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+from datetime import datetime
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,15 +89,24 @@ def test_a_change_feed_tells_null_from_absent(spark):
     }
 
 
+def test_versions_stitched_over_days_equal_one_pass_over_each_key(spark):
+    rng = random.Random(3)
+    times = sorted(datetime(2025, 1, rng.randrange(1, 29), rng.randrange(3)) for _ in range(300))
+    rows = [(rng.choice("abcd"), at, no, rng.choice([None, "on", "on"])) for no, at in enumerate(times)]
+    wanted = []
+    for key in "abcd":
+        runs = groupby((row for row in rows if row[0] == key), key=lambda row: row[3])
+        starts = [(state, next(run)[1]) for state, run in runs]
+        for no, ((state, start), (_, end)) in enumerate(pairwise([*starts, (None, None)])):
+            wanted.append((key, no + 1, state, start, end, "state" if no else None))
+    arrivals = spark.createDataFrame(rows, "id string, at timestamp_ntz, no int, state string")
+    history = versions(arrivals, "id", ["at", "no"], ["state"])
+    assert history.orderBy("id", "version_no").collect() == wanted
+
+
 def test_a_version_holds_from_its_first_day_until_the_next(spark):
-    states = [("a", 2, None), ("a", 3, None), ("a", 5, "on"), ("a", 8, None), ("b", 1, "on")]
-    daily = spark.createDataFrame(states, "id string, day int, state string")
-    history = versions(daily, "id", "day", ["state"])
-    assert history.where("id = 'a'").orderBy("version_no").collect() == [
-        ("a", 1, None, 2, 5, None),
-        ("a", 2, "on", 5, 8, "state"),
-        ("a", 3, None, 8, None, "state"),
-    ]
+    starts = [("a", 2, 1), ("a", 5, 2), ("a", 8, 3), ("b", 1, 1)]
+    history = spark.createDataFrame(starts, "id string, from_day int, version_no int")
     asked = spark.range(1, 10).selectExpr("'a' AS id", "int(id) AS day")
     found = as_of(asked, history, "id", "day").orderBy("day").select("version.version_no")
     assert [no for (no,) in found.collect()] == [None, 1, 1, 1, 2, 2, 2, 3, 3]

@@ -1,7 +1,6 @@
 """Slowly changing rows: their versions over time, and the version in force on a day.
 
-Both operators work on at most a few rows per key and day, so the calendar bounds every window
-however often a key occurs in the data behind them.
+No window holds all the rows of a key. One holds those of a key and day, or a few for each day.
 """
 
 from __future__ import annotations
@@ -12,36 +11,71 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def versions(daily: DataFrame, key: str, day: str, tracked: Sequence[str]) -> DataFrame:
-    """Collapse one row per key and day into the periods in which the tracked fields held still.
+def versions(rows: DataFrame, key: str, order: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """Collapse each key's rows into the periods in which the tracked fields held still.
 
-    A version holds from ``valid_from`` until the day before ``valid_to``, which is null for the
-    current one. ``changed_fields`` names how it differs from the one before, if there is one.
+    ``order`` is total and starts with the time. A version holds from ``valid_from`` until
+    ``valid_to``, which is null for the current one, however short that is. ``changed_fields`` names
+    how it differs from the one before, if there is one. Each day of a key is versioned by itself,
+    and one summary row per day stitches the days together.
     """
-    by_day = Window.partitionBy(key).orderBy(day)
-    differing = [F.when(~F.equal_null(name, F.lag(name).over(by_day)), name) for name in tracked]
-    changed = F.when(F.row_number().over(by_day) > 1, F.concat_ws(",", *differing))
+    time, key_and_day = order[0], [key, "_day"]
+    within_day = Window.partitionBy(*key_and_day).orderBy(*order)
+    differs = ~F.equal_null("_state", "_previous")
+    runs = (
+        rows.select(key, *order, F.to_date(time).alias("_day"), F.struct(*tracked).alias("_state"))
+        .withColumn("_previous", F.lag("_state").over(within_day))
+        .where(differs)
+    )
+
+    forwards, backwards = (
+        Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+        for day in (F.asc("_day"), F.desc("_day"))
+    )
+    continues = F.equal_null("opening", "_carried")
+    first_change = F.when(continues, F.col("changed_at")).otherwise(F.col("opened_at"))
+    days = (
+        runs.groupBy(*key_and_day)
+        .agg(
+            F.count("*").alias("runs"),
+            F.min_by("_state", F.struct(*order)).alias("opening"),
+            F.max_by("_state", F.struct(*order)).alias("closing"),
+            F.min(time).alias("opened_at"),
+            F.min(F.when(F.isnotnull("_previous"), F.col(time))).alias("changed_at"),
+        )
+        .withColumn("_carried", F.last("closing").over(forwards))
+        .select(
+            *key_and_day,
+            "_carried",
+            F.sum(F.col("runs") - continues.cast("int")).over(forwards).alias("_earlier"),
+            F.last(first_change, ignorenulls=True).over(backwards).alias("_next_change"),
+        )
+    )
+
+    changed = [F.when(~F.equal_null(f"_state.{it}", f"_previous.{it}"), it) for it in tracked]
+    version_no = F.zeroifnull("_earlier") + F.row_number().over(within_day)
     return (
-        daily.withColumn("changed_fields", changed)
-        .where("changed_fields IS DISTINCT FROM ''")
+        runs.join(days, key_and_day)
+        .withColumn("_previous", F.coalesce("_previous", "_carried"))
+        .where(differs)
         .select(
             key,
-            F.row_number().over(by_day).alias("version_no"),
-            *tracked,
-            F.col(day).alias("valid_from"),
-            F.lead(day).over(by_day).alias("valid_to"),
-            "changed_fields",
+            version_no.cast("int").alias("version_no"),
+            "_state.*",
+            F.col(time).alias("valid_from"),
+            F.coalesce(F.lead(time).over(within_day), "_next_change").alias("valid_to"),
+            F.when(F.isnotnull("_previous"), F.concat_ws(",", *changed)).alias("changed_fields"),
         )
     )
 
 
 def as_of(rows: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:
-    """Add the struct ``version``: the key's row of :func:`versions` in force that day, or null.
+    """Add the struct ``version``: the key's history row of the latest ``from_day`` up to that day.
 
-    Rows and versions are sorted into one timeline. A range join would instead compare every row
-    with every version of its key.
+    The history has at most one row per key and day. Rows and history are sorted into one timeline.
+    A range join would instead compare every row with every version of its key.
     """
-    starts = history.select(key, F.col("valid_from").alias(day), F.struct("*").alias("_starting"))
+    starts = history.select(key, F.col("from_day").alias(day), F.struct("*").alias("_starting"))
     through_the_day = Window.partitionBy(key).orderBy(day)
     return (
         rows.unionByName(starts, allowMissingColumns=True)

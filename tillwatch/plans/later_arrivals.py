@@ -2,31 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch import vocabulary as words
 from tillwatch.feeds import TRANSACTIONS, USERS, Feed
 from tillwatch.functions.clock import seconds_between
-from tillwatch.operators.dedup import first_per_key
 from tillwatch.operators.history import as_of, versions
 from tillwatch.operators.quality import accepted
 from tillwatch.plans.bronze import ARRIVAL_ORDER
-from tillwatch.plans.merchant_risk import watchlist, watchlist_reason
+from tillwatch.plans.merchant_risk import watchlist_reason
 from tillwatch.plans.silver import checked
 
 CONTACT_FIELDS = ("email", "phone")
 
 
-def profile_history(
-    bronze: DataFrame, feed: Feed, tracked: Sequence[str] | None = None
-) -> DataFrame:
-    """The versions of each merchant or user. Of a day's valid arrivals, the last one counts."""
-    valid = accepted(checked(bronze, feed)).withColumn("day", F.to_date("landed_at"))
-    daily = first_per_key(valid, [feed.key, "day"], [F.desc(name) for name in ARRIVAL_ORDER])
-    return versions(daily, feed.key, "day", tracked or feed.columns[1:])
+def profile_history(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """Every version of each merchant or user: the valid arrivals that differ from the one before.
+
+    Version 1 is the row in silver, unless an invalid first arrival kept the id out of silver.
+    """
+    return versions(accepted(checked(bronze, feed)), feed.key, ARRIVAL_ORDER, feed.columns[1:])
 
 
 def _approved_per_day(transactions: DataFrame, party: str) -> DataFrame:
@@ -43,34 +39,71 @@ def _approved_per_day(transactions: DataFrame, party: str) -> DataFrame:
 def missed_watchlist_exposure(
     transactions: DataFrame, merchants: DataFrame, merchant_history: DataFrame
 ) -> DataFrame:
-    """What was approved at merchants while a later profile, unknown to silver, had them listed."""
+    """What was approved without an alert on days when a profile unknown to silver called for one.
+
+    Transactions have no time of day, so a listing counts for every day that it touched, and the
+    day's last listing is shown. Merchants that silver never held raise no alerts either, and so
+    belong here; ``known_to_silver`` tells them apart.
+    """
     daily = _approved_per_day(transactions, "merchant_id")
-    reasons = merchant_history.select("merchant_id", "valid_from", watchlist_reason())
+    listing = F.struct("alert_reason", "valid_from", "valid_to")
+    listings = (
+        merchant_history.select("*", watchlist_reason())
+        .where("alert_reason IS NOT NULL")
+        .groupBy("merchant_id", F.to_date("valid_from").alias("from_day"))
+        .agg(F.max_by(listing, "version_no").alias("last"))
+        .select("merchant_id", "from_day", "last.*")
+    )
+    in_silver = merchants.select("merchant_id", watchlist_reason(), F.lit(True).alias("is_known"))
+    return (
+        as_of(daily, listings, "merchant_id", "transaction_date")
+        .where("version IS NOT NULL AND coalesce(transaction_date < version.valid_to, true)")
+        .join(in_silver, "merchant_id", "left")
+        .where("alert_reason IS NULL")
+        .selectExpr(
+            *daily.columns,
+            "version.alert_reason",
+            "version.valid_from AS listed_at",
+            "is_known IS NOT NULL AS known_to_silver",
+        )
+    )
+
+
+def _new_contacts(bronze_users: DataFrame) -> DataFrame:
+    """Per user and day, the fields in which a valid profile brought a value never seen before.
+
+    The values of a user's first profile are not new, and neither is the return to a known one.
+    """
+    by_day = Window.partitionBy("user_id", "field").orderBy("from_day")
     return (
-        as_of(daily, reasons, "merchant_id", "transaction_date")
-        .where("version.alert_reason IS NOT NULL")
-        .join(watchlist(merchants), "merchant_id", "anti")
-        .selectExpr(*daily.columns, "version.alert_reason", "version.valid_from AS profile_date")
+        accepted(checked(bronze_users, USERS))
+        .unpivot(["user_id", "landed_at"], list(CONTACT_FIELDS), "field", "value")
+        .groupBy("user_id", "field", "value")
+        .agg(F.to_date(F.min("landed_at")).alias("from_day"))
+        .groupBy("user_id", "field", "from_day")
+        .count()
+        .withColumn("values_so_far", F.sum("count").over(by_day))
+        .where("values_so_far > 1")
+        .groupBy("user_id", "from_day")
+        .agg(F.array_join(F.sort_array(F.collect_list("field")), ",").alias("changed_fields"))
     )
 
 
 def withdrawals_after_contact_change(
     transactions: DataFrame, bronze_users: DataFrame, within_days: int = 7
 ) -> DataFrame:
-    """Approved withdrawals soon after a user's e-mail or phone changed, as in a takeover.
+    """Approved withdrawals on or soon after the day of a new e-mail or phone, as in a takeover.
 
-    The result names the fields that changed but not their values, and so needs no mask.
+    The result names the fields of the latest such day but not their values, and so needs no mask.
     """
     withdrawals = transactions.where(F.col("transaction_type") == words.WITHDRAWAL)
     daily = _approved_per_day(withdrawals, "user_id")
-    contacts = profile_history(bronze_users, USERS, CONTACT_FIELDS)
-    changes = contacts.where("version_no > 1").select("user_id", "valid_from", "changed_fields")
     return (
-        as_of(daily, changes, "user_id", "transaction_date")
+        as_of(daily, _new_contacts(bronze_users), "user_id", "transaction_date")
         .selectExpr(
             *daily.columns,
             "version.changed_fields",
-            "datediff(transaction_date, version.valid_from) AS days_since_change",
+            "datediff(transaction_date, version.from_day) AS days_since_change",
         )
         .where(F.col("days_since_change") <= within_days)
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.arithmetic import rate
@@ -83,7 +83,7 @@ def _payments_with_refunds(transactions: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("reversal_count"),
             F.sum("amount").cast("decimal(29,2)").alias("reversed_amount"),
-            F.min("transaction_date").alias("first_reversal_date"),
+            F.collect_set("transaction_date").alias("reversal_dates"),
         )
     )
     return _approved(transactions, PAYMENT).join(refunds, ["transaction_id", "currency"], "left")
@@ -128,18 +128,27 @@ def duplicate_charges(transactions: DataFrame) -> DataFrame:
 def reversal_cohorts(transactions: DataFrame, horizons: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Of each week's approved payments per channel, the share reversed within so many days.
 
-    The daily reversal rate counts a reversal on its own date. This charges it to its payment.
+    The daily reversal rate counts a reversal on its own date. This charges it to its payment, unless
+    it is dated before that. ``final_through_days`` is the longest horizon that had passed for the
+    whole week when the last payment landed, if any; the shares of longer ones can still rise.
     """
-    delay = F.datediff("first_reversal_date", "transaction_date")
-    shares = {f"reversed_within_{limit}d": F.count_if(delay <= limit) for limit in horizons}
-    shares["reversed_so_far"] = F.count(delay)
+    paid_on = F.col("transaction_date")
+    delay = F.datediff(F.array_min(F.filter("reversal_dates", lambda day: day >= paid_on)), paid_on)
+    shares = {f"reversed_within_{limit}d": F.count_if(F.col("delay") <= limit) for limit in horizons}
+    shares["reversed_so_far"] = F.count("delay")
+    last_landing = F.max(F.max("landed_at")).over(Window.partitionBy())
+    has_passed = [F.when(F.col("days_since") > limit, limit) for limit in sorted(horizons)[::-1]]
     return (
         _payments_with_refunds(transactions)
-        .groupBy(F.trunc("transaction_date", "week").alias("week_start"), "channel")
+        .withColumns({"delay": delay, "week_start": F.trunc(paid_on, "week")})
+        .groupBy("week_start", "channel")
         .agg(
             F.count("*").alias("payment_count"),
             *[rate(count, F.count("*")).alias(name) for name, count in shares.items()],
+            F.datediff(last_landing, F.date_add("week_start", 6)).alias("days_since"),
         )
+        .withColumn("final_through_days", F.coalesce(*has_passed))
+        .drop("days_since")
     )
 
 

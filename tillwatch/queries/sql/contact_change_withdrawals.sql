@@ -1,4 +1,4 @@
--- Approved withdrawals at most seven days after the user's latest change of contact details.
+-- Approved withdrawals at most seven days after the user's latest new e-mail or phone.
 -- uses: silver_transactions, contact_changes
 SELECT t.user_id, t.transaction_date, t.currency,
     count(*) AS transaction_count,

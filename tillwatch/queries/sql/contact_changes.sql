@@ -1,15 +1,15 @@
--- The days on which a user's last valid profile brought another e-mail or phone.
+-- The days on which a valid profile brought an e-mail or phone that its user never had before.
 -- uses: checked_users
-SELECT user_id, changed_on,
-    concat_ws(',',
-        if(email <> lag(email) OVER by_day, 'email', NULL),
-        if(phone <> lag(phone) OVER by_day, 'phone', NULL)
-    ) AS changed_fields
+SELECT user_id, landed_at::DATE AS changed_on,
+    concat_ws(',', if(bool_or(new_email), 'email', NULL), if(bool_or(new_phone), 'phone', NULL))
+        AS changed_fields
 FROM (
-    SELECT *, landed_at::DATE AS changed_on
+    SELECT *,
+        arrival_no = min(arrival_no) OVER (PARTITION BY user_id, email) AS new_email,
+        arrival_no = min(arrival_no) OVER (PARTITION BY user_id, phone) AS new_phone
     FROM checked_users
     WHERE rejection_reason IS NULL
-    QUALIFY arrival_no = max(arrival_no) OVER (PARTITION BY user_id, changed_on)
+    QUALIFY arrival_no > min(arrival_no) OVER (PARTITION BY user_id)
 )
-WINDOW by_day AS (PARTITION BY user_id ORDER BY changed_on)
-QUALIFY changed_fields <> ''
+WHERE new_email OR new_phone
+GROUP BY ALL

@@ -1,25 +1,21 @@
--- The days on which a merchant's last valid profile differed from that of its previous day.
+-- Each valid arrival of a merchant that differs from the valid one before it.
 -- uses: checked_merchants
-SELECT merchant_id, (row_number() OVER by_day)::INT AS version_no,
+SELECT merchant_id, (row_number() OVER in_order)::INT AS version_no,
     merchant_name, category, country, affiliation_date, status, risk_level,
-    valid_from, lead(valid_from) OVER by_day AS valid_to, changed_fields
+    landed_at AS valid_from, lead(landed_at) OVER in_order AS valid_to, changed_fields
 FROM (
     SELECT *,
-        CASE WHEN lag(valid_from) OVER by_day IS NOT NULL THEN concat_ws(',',
-            if(merchant_name <> lag(merchant_name) OVER by_day, 'merchant_name', NULL),
-            if(category <> lag(category) OVER by_day, 'category', NULL),
-            if(country <> lag(country) OVER by_day, 'country', NULL),
-            if(affiliation_date <> lag(affiliation_date) OVER by_day, 'affiliation_date', NULL),
-            if(status <> lag(status) OVER by_day, 'status', NULL),
-            if(risk_level IS DISTINCT FROM lag(risk_level) OVER by_day, 'risk_level', NULL)
+        CASE WHEN lag(arrival_no) OVER in_order IS NOT NULL THEN concat_ws(',',
+            if(merchant_name <> lag(merchant_name) OVER in_order, 'merchant_name', NULL),
+            if(category <> lag(category) OVER in_order, 'category', NULL),
+            if(country <> lag(country) OVER in_order, 'country', NULL),
+            if(affiliation_date <> lag(affiliation_date) OVER in_order, 'affiliation_date', NULL),
+            if(status <> lag(status) OVER in_order, 'status', NULL),
+            if(risk_level IS DISTINCT FROM lag(risk_level) OVER in_order, 'risk_level', NULL)
         ) END AS changed_fields
-    FROM (
-        SELECT *, landed_at::DATE AS valid_from
-        FROM checked_merchants
-        WHERE rejection_reason IS NULL
-        QUALIFY arrival_no = max(arrival_no) OVER (PARTITION BY merchant_id, valid_from)
-    )
-    WINDOW by_day AS (PARTITION BY merchant_id ORDER BY valid_from)
+    FROM checked_merchants
+    WHERE rejection_reason IS NULL
+    WINDOW in_order AS (PARTITION BY merchant_id ORDER BY arrival_no)
 )
 WHERE changed_fields IS DISTINCT FROM ''
-WINDOW by_day AS (PARTITION BY merchant_id ORDER BY valid_from)
+WINDOW in_order AS (PARTITION BY merchant_id ORDER BY arrival_no)
