@@ -11,15 +11,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import expected, rows_of
+from tests.support.compare import assert_same, expected, rows_of
 from tests.support.records import merchant, reversal, silver_of, transaction
 from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS
-from tillwatch.models.merchant_baselines import overlooked_days
+from tillwatch.models.merchant_baselines import overlooked_days, scored_days
 from tillwatch.models.segments import SHARES, behaviour_segments
 from tillwatch.models.transaction_risk import rejection_risk, reversal_propensity
 from tillwatch.plans.gold import KPI_GRAIN, risk_kpis
 from tillwatch.queries import models
 from tillwatch.queries.inputs import layers
+from tillwatch.storage.scratch import materialize
 
 SCORING_FROM = date(2025, 2, 15)
 
@@ -176,12 +177,23 @@ def test_learned_baselines_find_planted_days_below_the_fixed_thresholds(spark):
     assert [row.daily_rank for row in same_day] == [1, 2]
 
 
-def test_learned_anomalies_are_few_and_new(spark, data_dir):
+def test_later_days_change_no_earlier_score(spark, sample_dir):
+    kpis, early = materialize(layers(spark, sample_dir).kpis()), "transaction_date < '2025-01-01'"
+    then, now = (
+        scored_days(known).where(early).select(*KPI_GRAIN, "anomaly_score", "main_signal")
+        for known in (kpis.where(early), kpis)
+    )
+    assert_same(then, now)
+    assert not overlooked_days(kpis.where(early)).isEmpty()
+
+
+def test_learned_anomalies_are_few_and_new(spark, data_dir, sample_dir):
     def keys(rows):
         return {tuple(row[column] for column in KPI_GRAIN) for row in rows}
 
     found = rows_of(models.learned_merchant_anomalies(spark, data_dir))
     every_day = keys(expected("gold_risk_kpis", data_dir))
+    assert found or data_dir != sample_dir
     assert keys(found) <= every_day - keys(expected("gold_merchant_anomalies", data_dir))
     assert len(found) < 0.05 * len(every_day)
     assert all(np.isfinite(row["anomaly_score"]) for row in found)

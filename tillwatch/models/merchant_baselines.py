@@ -1,28 +1,28 @@
 """What is normal for each merchant, and the days that stand out from it.
 
 A series is one merchant's daily KPI rows in one channel and currency. A day is compared with the
-other days of its series, and the fewer there are, the more with its peers: the merchants of the
-same category in that channel and currency. Every signal is a z-score, so they can be compared.
+earlier days of its series, and the fewer there are, the more with the earlier days of its peers:
+the merchants of the same category in that channel and currency. Later days never change a score.
+Every signal is a z-score, so they can be compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch import vocabulary as words
-from tillwatch.operators.joins import broadcast_if_fits
 from tillwatch.plans.gold import KPI_GRAIN, with_anomaly_flag
-from tillwatch.plans.measures import sums
 from tillwatch.storage.scratch import materialize
 
 _SERIES = ("merchant_id", "channel", "currency")
 _PEERS = ("peer_category", "channel", "currency")
-_PEER_GROUPS = (len(words.MERCHANT_CATEGORIES) + 1) * len(words.CHANNELS) * len(words.CURRENCIES)
 
 # Measures that vary by factors and are compared as logarithms, and counts compared as rates.
 _LEVELS = {"volume": "transaction_count", "amount": "avg_amount"}
 _RATES = {"reversals": "reversal_count", "rejections": "rejected_count"}
+_COUNTS = ("transaction_count", *_RATES.values())
 
 # How much the peers weigh: in a rate, as transactions, and in a day-to-day variance, as days.
 _PEER_TRANSACTIONS = 50
@@ -31,37 +31,55 @@ _PEER_DAYS = 10
 _LEAST_VARIANCE = 0.1
 
 
+def _earlier(value: Column | str, group: Sequence[str]) -> Column:
+    """The sum over the group's earlier days. A group has one row a day."""
+    by_day = Window.partitionBy(*group).orderBy("transaction_date")
+    return F.zeroifnull(F.sum(value).over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+
+
+def _with_own_past(days: DataFrame) -> DataFrame:
+    summed = {"days": F.lit(1), **{name: F.col(name) for name in (*_COUNTS, *_LEVELS)}}
+    summed |= {f"{level}_squares": F.col(level) ** 2 for level in _LEVELS}
+    return days.withColumns({f"past_{name}": _earlier(it, _SERIES) for name, it in summed.items()})
+
+
 def _peer_norms(days: DataFrame) -> DataFrame:
-    """Per peer group, its rates and each level's mean and variance between and within series."""
-    series = days.groupBy("merchant_id", *_PEERS).agg(
-        F.count("*").alias("days"),
-        *sums("transaction_count", *_RATES.values()),
-        *[F.avg(level).alias(level) for level in _LEVELS],
-        *[F.expr(f"var_pop({level}) * count(*) AS {level}_scatter") for level in _LEVELS],
-    )
-    norms = [
-        f"(sum({count}) + 0.5) / (sum(transaction_count) + 1D) AS peer_{name}"
-        for name, count in _RATES.items()
-    ]
+    """Per peer group and day: earlier rates, and levels' means and spread between and within series.
+
+    Each row contributes what it changes in its series' mean and scatter (Welford's update), so
+    running sums give the norms as they stood on every morning.
+    """
+    changes = {"series": "int(past_days = 0)", "days": "1", **{name: name for name in _COUNTS}}
+    norms = [f"({it} + 0.5) / (transaction_count + 1D) AS peer_{name}" for name, it in _RATES.items()]
     for level in _LEVELS:
-        within = f"try_divide(sum({level}_scatter), sum(days - 1))"
+        old_mean = f"(past_{level} / greatest(past_days, 1))"
+        new_mean = f"((past_{level} + {level}) / (past_days + 1))"
+        changes |= {
+            f"{level}_means": f"{new_mean} - {old_mean}",
+            f"{level}_squared_means": f"pow({new_mean}, 2) - pow({old_mean}, 2)",
+            f"{level}_scatter": f"({level} - {old_mean}) * ({level} - {new_mean})",
+        }
+        between = f"{level}_squared_means / series - pow({level}_means / series, 2)"
+        within = f"try_divide({level}_scatter, days - series)"
         norms += [
-            f"avg({level}) AS peer_{level}",
-            f"greatest(var_pop({level}), {_LEAST_VARIANCE}) AS {level}_between",
+            f"{level}_means / series AS peer_{level}",
+            f"greatest({between}, {_LEAST_VARIANCE}) AS {level}_between",
             f"greatest({within}, {_LEAST_VARIANCE}) AS {level}_within",
         ]
-    return series.groupBy(*_PEERS).agg(*map(F.expr, norms))
-
-
-def _on_other_days(value: Column) -> Column:
-    return F.sum(value).over(Window.partitionBy(*_SERIES)) - value
+    return (
+        days.groupBy(*_PEERS, "transaction_date")
+        .agg(*[F.expr(f"sum({change}) AS {name}") for name, change in changes.items()])
+        .withColumns({name: _earlier(name, _PEERS) for name in changes})
+        .where("series > 0")
+        .selectExpr(*_PEERS, "transaction_date", *norms)
+    )
 
 
 def _level_baseline(level: str) -> dict[str, Column]:
     """The empirical Bayes estimate of a level, and the variance of a day around that estimate."""
-    value, between, within = F.col(level), F.col(f"{level}_between"), F.col(f"{level}_within")
-    days, total = _on_other_days(F.lit(1)), _on_other_days(value)
-    scatter = _on_other_days(value * value) - total * total / F.greatest(days, F.lit(1))
+    between, within = F.col(f"{level}_between"), F.col(f"{level}_within")
+    days, total = F.col("past_days"), F.col(f"past_{level}")
+    scatter = F.col(f"past_{level}_squares") - total * total / F.greatest(days, F.lit(1))
     own_variance = (scatter + within * _PEER_DAYS) / (F.greatest(days - 1, F.lit(0)) + _PEER_DAYS)
     precision = days / within + 1 / between
     return {
@@ -71,8 +89,8 @@ def _level_baseline(level: str) -> dict[str, Column]:
 
 
 def _usual_rate(name: str) -> Column:
-    events = _on_other_days(F.col(_RATES[name])) + F.col(f"peer_{name}") * _PEER_TRANSACTIONS
-    return events / (_on_other_days(F.col("transaction_count")) + _PEER_TRANSACTIONS)
+    events = F.col(f"past_{_RATES[name]}") + F.col(f"peer_{name}") * _PEER_TRANSACTIONS
+    return events / (F.col("past_transaction_count") + _PEER_TRANSACTIONS)
 
 
 def _rate_surprise(name: str) -> Column:
@@ -88,22 +106,22 @@ def _rate_surprise(name: str) -> Column:
 
 
 def scored_days(kpis: DataFrame) -> DataFrame:
-    """Every KPI row with its usual values, an ``anomaly_score`` and the ``main_signal`` in it.
+    """The KPI rows with their usual values, an ``anomaly_score`` and the ``main_signal`` in it.
 
-    The score is the length of the vector of signals that lie above their usual value.
+    The score is the length of the vector of signals that lie above their usual value. The first day
+    of a peer group has nothing to be compared with, and is left out.
     """
-    days = materialize(
-        with_anomaly_flag(kpis).select(
-            *KPI_GRAIN,
-            F.coalesce("category", F.lit("")).alias("peer_category"),
-            *_LEVELS.values(),
-            *_RATES.values(),
-            *[F.log(measure).alias(level) for level, measure in _LEVELS.items()],
-            "reversal_rate",
-            "rejected_rate",
-            "is_anomaly_candidate",
-        )
+    observed = with_anomaly_flag(kpis).select(
+        *KPI_GRAIN,
+        F.coalesce("category", F.lit("")).alias("peer_category"),
+        *_LEVELS.values(),
+        *_RATES.values(),
+        *[F.log(measure).alias(level) for level, measure in _LEVELS.items()],
+        "reversal_rate",
+        "rejected_rate",
+        "is_anomaly_candidate",
     )
+    days = materialize(_with_own_past(observed))
     baselines = {f"usual_{name}": _usual_rate(name) for name in _RATES}
     surprises = {name: _rate_surprise(name) for name in _RATES}
     for level in _LEVELS:
@@ -113,7 +131,7 @@ def scored_days(kpis: DataFrame) -> DataFrame:
     strongest = ", ".join(f"struct({name}_z AS z, '{name}' AS name)" for name in surprises)
 
     return (
-        days.join(broadcast_if_fits(_peer_norms(days), _PEER_GROUPS), list(_PEERS))
+        days.join(_peer_norms(days), [*_PEERS, "transaction_date"])
         .withColumns(baselines)
         .withColumns({f"{name}_z": surprise for name, surprise in surprises.items()})
         .selectExpr(
