@@ -8,16 +8,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.feeds import TRANSACTIONS
-from tillwatch.jobs import gold, ingestion, observability, semantic
+from tillwatch.feeds import TRANSACTIONS, feeds_allowing
+from tillwatch.jobs import catalog, gold, ingestion, observability, semantic, upkeep
 from tillwatch.jobs.alerts import update_alerts
 from tillwatch.jobs.listed_ingestion import ingest_listed_sources
+from tillwatch.jobs.names import ALL_OBJECTS
+from tillwatch.jobs.reports import table_report
 from tillwatch.jobs.reprocess import reprocess_transactions
-from tillwatch.jobs.serving import reader_session
+from tillwatch.jobs.serving import answer, reader_session
 from tillwatch.jobs.setup import STANDARD_LIST, set_up
 from tillwatch.plans.access import ROW_FILTERS
 from tillwatch.queries import all_queries
-from tillwatch.session import build_session, size_shuffles
+from tillwatch.session import build_session, names_shuffle_width, size_shuffles
 from tillwatch.sources.landing import LandingZone
 from tillwatch.sources.source_lists import active_entries
 from tillwatch.storage.lakehouse import Lakehouse
@@ -46,7 +48,8 @@ def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     landing, lake = LandingZone(spark, options.landing), Lakehouse(spark, options.lake)
     if options.bad_records:
         ingestion.keep_bad_records(landing, lake)
-    return ingestion.ingest_files(landing, lake)
+    feeds = feeds_allowing(**{field: codes.split(",") for field, codes in options.allow})
+    return ingestion.ingest_files(landing, lake, feeds, full_refresh=options.full_refresh)
 
 
 def _ingest_listed(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -60,12 +63,16 @@ def _rebuild_gold(spark: SparkSession, options: Namespace) -> DataFrame:
     """Compute the gold tables from all of silver."""
     lake = Lakehouse(spark, options.lake)
     gold.refresh_gold(lake, rebuild=True)
-    return ingestion.table_report(lake)
+    catalog.keep_names_current(lake)
+    return table_report(lake)
 
 
 def _publish_changes(spark: SparkSession, options: Namespace) -> DataFrame:
     """Publish how the risk KPIs changed since they were last published."""
-    return gold.publish_kpi_changes(Lakehouse(spark, options.lake))
+    lake = Lakehouse(spark, options.lake)
+    changes = gold.publish_kpi_changes(lake)
+    catalog.keep_names_current(lake)
+    return changes
 
 
 def _create_star(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -89,7 +96,9 @@ def _reprocess(spark: SparkSession, options: Namespace) -> DataFrame:
     """Repair harmlessly misspelled transactions and add them to silver."""
     lake = Lakehouse(spark, options.lake)
     bronze = bronze_flow(lake, TRANSACTIONS).table.read()
-    return reprocess_transactions(bronze, SilverTable(lake, TRANSACTIONS))
+    recovered = reprocess_transactions(bronze, SilverTable(lake, TRANSACTIONS))
+    catalog.keep_names_current(lake)
+    return recovered
 
 
 def _observe(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -102,7 +111,23 @@ def _observe(spark: SparkSession, options: Namespace) -> DataFrame:
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Query the stored tables as a member of some groups. gold.dim_user is gold_dim_user."""
     lake, row_filter = Lakehouse(spark, options.lake), ROW_FILTERS[options.row_filter]
-    return reader_session(lake, options.groups, row_filter).sql(options.statement)
+    return answer(reader_session(lake, options.groups, row_filter), options.statement)
+
+
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Name the tables and views in the session's catalog. Later jobs keep the names current."""
+    print(*catalog.publish(Lakehouse(spark, options.lake), options.environment), sep="\n")
+
+
+def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge the small files of the appended tables."""
+    return upkeep.compact(Lakehouse(spark, options.lake), options.tables, options.target_mb * 2**20)
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Overwrite dormant users' personal data, and list the old folders that must then be deleted."""
+    for folder in upkeep.erase_dormant_users(Lakehouse(spark, options.lake), options.dormant_since):
+        print(folder.path)
 
 
 def _superseded(spark: SparkSession, options: Namespace) -> None:
@@ -139,11 +164,20 @@ def _parser() -> ArgumentParser:
     listed.add_argument("--source-list", default=STANDARD_LIST, help="the name of the list")
     for loader in (ingest, listed):
         loader.add_argument("--bad-records", action="store_true", help="keep malformed text too")
+    ingest.add_argument("--full-refresh", action="store_true", help="rebuild from all files")
+    ingest.add_argument(
+        "--allow",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("FIELD", "CODES"),
+        help="the allowed values of a field, such as: currency PEN,USD",
+    )
     command("rebuild-gold", _rebuild_gold, "lake")
     command("publish-changes", _publish_changes, "lake")
     command("create-star", _create_star, "lake")
     command("refresh-star", _refresh_star, "lake").add_argument(
-        "--objects", nargs="+", choices=semantic.ALL_OBJECTS, default=semantic.ALL_OBJECTS
+        "--objects", nargs="+", choices=ALL_OBJECTS, default=ALL_OBJECTS
     )
     command("alerts", _alerts, "lake")
     command("reprocess", _reprocess, "lake")
@@ -152,6 +186,11 @@ def _parser() -> ArgumentParser:
     sql.add_argument("--group", dest="groups", action="append", required=True)
     sql.add_argument("--row-filter", choices=ROW_FILTERS, default="by_country")
     sql.add_argument("statement")
+    command("publish", _publish, "lake").add_argument("--environment", required=True)
+    compact = command("compact", _compact, "lake")
+    compact.add_argument("--tables", nargs="+", default=upkeep.COMPACTED_BY_DEFAULT)
+    compact.add_argument("--target-mb", type=int, default=upkeep.TARGET_FILE_BYTES // 2**20)
+    command("erase", _erase, "lake").add_argument("--dormant-since", required=True, metavar="DAY")
     command("superseded", _superseded, "lake").add_argument(
         "--keep", type=int, default=2, help="how many versions of each table to keep"
     )
@@ -168,7 +207,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name}: {_summary(query)}")
         return
     spark = build_session()
-    size_shuffles(spark, Location(spark, getattr(options, options.input_option)).size())
+    if options.run not in (_setup, _publish, _superseded) and not names_shuffle_width(spark):
+        size_shuffles(spark, Location(spark, getattr(options, options.input_option)).size())
     result = options.run(spark, options)
     if result is None:
         return

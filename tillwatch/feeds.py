@@ -6,8 +6,9 @@ Field order matters: it is the column order of delimited files and the precedenc
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 
@@ -26,6 +27,7 @@ class Field:
     clean: Cleaner
     rule: Rule
     narrow: bool = False
+    is_coded: bool = False
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,6 +63,19 @@ class Feed:
         """The record as delivered: every field is text."""
         return ", ".join(f"{column} string" for column in self.columns)
 
+    def allowing(self, **codes: Sequence[str]) -> Feed:
+        """The feed with other allowed values for those of the named coded fields that it has."""
+
+        def with_codes(field: Field) -> Field:
+            if field.name not in codes:
+                return field
+            if not field.is_coded:
+                raise ValueError(f"The rule of {field.name} has no list of allowed values")
+            faults = {**field.rule.faults, **_unless_one_of(field.name, codes[field.name])}
+            return replace(field, rule=Rule(field.rule.name, faults))
+
+        return replace(self, fields=tuple(map(with_codes, self.fields)))
+
 
 def _text(name: str) -> Field:
     return Field(name, trimmed, Rule(f"valid_{name}", {f"{name}_null": f"{name} IS NULL"}))
@@ -74,6 +89,12 @@ def _matching(name: str, pattern: str, clean: Cleaner = trimmed) -> Field:
     return Field(name, clean, Rule(f"valid_{name}", faults))
 
 
+def _unless_one_of(name: str, codes: Sequence[str]) -> dict[str, str]:
+    if not codes or not all(re.fullmatch(r"\w{1,16}", code, re.ASCII) for code in codes):
+        raise ValueError(f"{name} needs codes of 1 to 16 letters or digits, not {codes!r}")
+    return {f"invalid_{name}": f"{name} NOT IN ({', '.join(map(repr, codes))})"}
+
+
 def _one_of(
     name: str,
     codes: Sequence[str],
@@ -83,8 +104,8 @@ def _one_of(
     rule_name: str | None = None,
 ) -> Field:
     faults = {} if optional else {f"{name}_null": f"{name} IS NULL"}
-    faults[f"invalid_{name}"] = f"{name} NOT IN ({', '.join(map(repr, codes))})"
-    return Field(name, clean, Rule(rule_name or f"valid_{name}", faults), narrow=True)
+    rule = Rule(rule_name or f"valid_{name}", faults | _unless_one_of(name, codes))
+    return Field(name, clean, rule, narrow=True, is_coded=True)
 
 
 def _day(name: str) -> Field:
@@ -153,6 +174,14 @@ USERS = Feed(
 FEEDS = (TRANSACTIONS, MERCHANTS, USERS)
 
 
+def feeds_allowing(**codes: Sequence[str]) -> tuple[Feed, ...]:
+    """The three feeds under other rules, such as ``currency=["PEN", "BRL"]``."""
+    unknown = set(codes).difference(*(feed.columns for feed in FEEDS))
+    if unknown:
+        raise ValueError(f"No feed has the fields {sorted(unknown)}")
+    return tuple(feed.allowing(**codes) for feed in FEEDS)
+
+
 def feed_named(name: str) -> Feed:
     """Look up a feed, ignoring case and surrounding white space."""
     for feed in FEEDS:

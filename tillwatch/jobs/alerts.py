@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.concurrency import side_by_side
 from tillwatch.feeds import MERCHANTS, TRANSACTIONS
+from tillwatch.jobs.catalog import keep_names_current
 from tillwatch.operators.frames import sizes
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.streaming import alerts
@@ -14,10 +15,18 @@ from tillwatch.streaming.latest_state import LATEST_TRANSACTIONS, upsert_latest
 from tillwatch.streaming.silver import SilverTable
 
 
+def follows_silver(lake: Lakehouse) -> bool:
+    """Whether the alert job has run on the lakehouse's current tables."""
+    return lake.checkpoint(alerts.LIVE_ANOMALIES).exists()
+
+
 def update_alerts(lake: Lakehouse) -> DataFrame:
     """Take in what the ingestion job added since the last call; returns each table's size."""
     silver, merchants = SilverTable(lake, TRANSACTIONS), SilverTable(lake, MERCHANTS).read()
     bronze = bronze_flow(lake, TRANSACTIONS).table
+    is_whole = bronze.is_streamable() and lake.appended(silver.name).is_streamable()
+    if not (is_whole or follows_silver(lake)):
+        raise RuntimeError("Alerts cannot start once compacted batches are deleted; refresh fully")
     flows = {
         alerts.LIVE_ANOMALIES: lambda: alerts.track_anomalies(lake, silver, merchants),
         alerts.WATCHLIST_ALERTS: lambda: alerts.raise_watchlist_alerts(lake, silver, merchants),
@@ -25,5 +34,6 @@ def update_alerts(lake: Lakehouse) -> DataFrame:
         LATEST_TRANSACTIONS: lambda: upsert_latest(lake, bronze.stream(sliced=True)),
     }
     tables = side_by_side(lake.spark, flows.values())
+    keep_names_current(lake)
     counts = sizes({name: table.read() for name, table in zip(flows, tables)})
     return counts.selectExpr("name AS table_name", "row_count")

@@ -1,26 +1,30 @@
-"""Replace the gold tables, and publish what a replacement changed."""
+"""Bring the gold tables up to date, and publish what that changed."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.concurrency import side_by_side
 from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS, Feed
 from tillwatch.functions.clock import now
+from tillwatch.jobs.names import (
+    DAILY_REVERSAL_RATE,
+    MERCHANT_ANOMALIES,
+    RISK_KPIS,
+    USER_CHANNEL_SUMMARY,
+)
 from tillwatch.operators.changes import change_feed
 from tillwatch.operators.frames import in_date_order
+from tillwatch.operators.joins import broadcast_if_fits, split_by_keys
 from tillwatch.plans import gold
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.streaming.run_log import RunLog
 from tillwatch.streaming.silver import SilverTable
 
-RISK_KPIS = "gold.risk_kpis"
-DAILY_REVERSAL_RATE = "gold.daily_reversal_rate"
-MERCHANT_ANOMALIES = "gold.merchant_anomalies"
-USER_CHANNEL_SUMMARY = "gold.user_channel_summary"
-GOLD_TABLES = (RISK_KPIS, DAILY_REVERSAL_RATE, MERCHANT_ANOMALIES, USER_CHANNEL_SUMMARY)
+RISK_KPIS_IN_USD = "gold.risk_kpis_in_usd"
 KPI_CHANGES = "gold.risk_kpi_changes"
 
 
@@ -29,49 +33,94 @@ def store_gold(
     name: str,
     rows: DataFrame,
     log: RunLog | None = None,
-    silver_batches: Sequence[str] = (),
+    inputs: Sequence[str] = (),
+    untouched: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace a gold table by the rows, stamped. Returns them as stored, without the stamp."""
+    """Replace a gold table by the rows, stamped, and any ``untouched`` ones with their old stamps.
+
+    Returns the table as stored, without the stamp.
+    """
     table = lake.snapshot(name)
     stamped = in_date_order(rows, "transaction_date").withColumn(gold.STAMP, now())
-    stored = table.replace(stamped, inputs=silver_batches)
+    if untouched is not None:
+        stamped = stamped.unionByName(untouched)
+    stored = table.replace(stamped, inputs=inputs)
     if log is not None:
         log.rows_written(name, table.versions()[-1], stored)
     return stored.drop(gold.STAMP)
 
 
+class _CatchUp:
+    """Updates the gold tables that are made of the transactions and their merchants, or users."""
+
+    def __init__(self, lake: Lakehouse, feed: Feed, log: RunLog | None, rebuild: bool) -> None:
+        self._lake, self._feed, self._log, self._rebuild = lake, feed, log, rebuild
+        self._transactions, self._parties = SilverTable(lake, TRANSACTIONS), SilverTable(lake, feed)
+        self._inputs = self._transactions.as_inputs() + self._parties.as_inputs()
+
+    def by_key(self, name: str, plan: Callable[..., DataFrame], grain: Sequence[str]) -> DataFrame:
+        """Add new transactions to the rows with their keys, and fill in the rows of new parties."""
+
+        def update(new: list[str], stored: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+            transactions, touched = self._transactions.read_inputs(new), None
+            if stored is not None:
+                key, arrived = self._feed.key, self._arrived(new)
+                near, others = split_by_keys(stored, transactions, grain)
+                touched = near.unionByName(others.join(arrived, key, "semi"))
+                stored = others.join(arrived, key, "anti")
+            return plan(transactions, self._parties.read_inputs(self._inputs), touched), stored
+
+        return self._updated(name, update)
+
+    def by_date(self, name: str, plan: Callable[[DataFrame], DataFrame], kpis: DataFrame) -> None:
+        """Derive again from the KPIs the dates that have new transactions or new merchants."""
+
+        def update(new: list[str], stored: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+            if stored is None:
+                return plan(kpis), None
+            day, filled_in = "transaction_date", kpis.join(self._arrived(new), self._feed.key, "semi")
+            days = self._transactions.read_inputs(new).select(day).union(filled_in.select(day))
+            is_touched = F.col(day).isin(days.agg(F.collect_set(F.col(day).cast("string"))).first()[0])
+            return plan(kpis.where(is_touched)), stored.where(~is_touched)
+
+        self._updated(name, update)
+
+    def _arrived(self, new: list[str]) -> DataFrame:
+        ids = self._parties.read_inputs(new).select(self._feed.key)
+        return broadcast_if_fits(ids, self._feed.possible_ids)
+
+    def _updated(self, name: str, update: Callable[..., tuple]) -> DataFrame:
+        table = self._lake.snapshot(name)
+        from_scratch = self._rebuild or not table.inputs()
+        new = self._inputs if from_scratch else table.not_covered(self._inputs)
+        if not new and not from_scratch:
+            return table.read().drop(gold.STAMP)
+        rows, untouched = update(new, None if from_scratch else table.read())
+        return store_gold(self._lake, name, rows, self._log, self._inputs, untouched)
+
+
 def refresh_gold(lake: Lakehouse, log: RunLog | None = None, *, rebuild: bool = False) -> None:
     """Replace the four gold tables by what the lakehouse's silver tables give now.
 
     Silver only grows and gold's totals add up, so a table takes its own last version plus the
     silver batches which that version does not cover; ``rebuild`` reads all of silver instead.
-    Rates, scores and attributes are derived anew for every row, so a merchant or user that
-    arrives late fills in its old rows. The daily rates and anomalies come from the stored KPIs.
+    Rows that nothing new touches are copied without a shuffle, and with nothing new at all a table
+    stays as it is. The daily rates and anomalies come from the stored KPIs.
     """
-    transactions = SilverTable(lake, TRANSACTIONS)
-    batches = transactions.batches()
-
-    def catch_up(name: str, plan: Callable[..., DataFrame], parties: Feed) -> DataFrame:
-        table = lake.snapshot(name)
-        if rebuild or not table.inputs():
-            new, earlier = batches, None
-        else:
-            new, earlier = table.not_covered(batches), table.read()
-        rows = plan(transactions.read(new), SilverTable(lake, parties).read(), earlier)
-        return store_gold(lake, name, rows, log, batches)
+    merchants, users = (_CatchUp(lake, feed, log, rebuild) for feed in (MERCHANTS, USERS))
 
     def by_merchant() -> None:
-        kpis = catch_up(RISK_KPIS, gold.risk_kpis, MERCHANTS)
+        kpis = merchants.by_key(RISK_KPIS, gold.risk_kpis, gold.KPI_GRAIN)
         side_by_side(
             lake.spark,
             [
-                lambda: store_gold(lake, DAILY_REVERSAL_RATE, gold.daily_reversal_rate(kpis), log),
-                lambda: store_gold(lake, MERCHANT_ANOMALIES, gold.merchant_anomalies(kpis), log),
+                lambda: merchants.by_date(DAILY_REVERSAL_RATE, gold.daily_reversal_rate, kpis),
+                lambda: merchants.by_date(MERCHANT_ANOMALIES, gold.merchant_anomalies, kpis),
             ],
         )
 
     def by_user() -> None:
-        catch_up(USER_CHANNEL_SUMMARY, gold.user_channel_summary, USERS)
+        users.by_key(USER_CHANNEL_SUMMARY, gold.user_channel_summary, gold.USER_GRAIN)
 
     side_by_side(lake.spark, [by_merchant, by_user])
 

@@ -2,20 +2,26 @@
 
 A run takes what has arrived since the last one and ends. Each table is fed from the stored table
 before it, and has its own checkpoint, so a run that failed anywhere is simply run again.
+
+``feeds`` carries the rules. After they change, ``full_refresh`` reads all deliveries again into new
+tables, which take over when they are complete. A star schema is rebuilt with them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwatch.concurrency import side_by_side
 from tillwatch.feeds import FEEDS, Feed
-from tillwatch.jobs.gold import GOLD_TABLES, refresh_gold
-from tillwatch.operators.frames import sizes, union_all
+from tillwatch.jobs.catalog import keep_names_current
+from tillwatch.jobs.gold import refresh_gold
+from tillwatch.jobs.reports import count_new_batches, table_report
+from tillwatch.jobs.semantic import SemanticLayer, Silver
+from tillwatch.operators.frames import union_all
 from tillwatch.sources.landing import STANDARD_SOURCES, LandingSource, LandingZone
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.storage.tables import AppendTable
@@ -26,17 +32,27 @@ from tillwatch.streaming.run_log import RunLog
 from tillwatch.streaming.silver import SilverTable
 
 
-def ingest_files(landing: LandingZone, lake: Lakehouse) -> DataFrame:
+def ingest_files(
+    landing: LandingZone,
+    lake: Lakehouse,
+    feeds: Sequence[Feed] = FEEDS,
+    *,
+    full_refresh: bool = False,
+) -> DataFrame:
     """Run the job over the unread files of a landing folder; returns :func:`table_report`."""
-    sources = {source.feed: source for source in STANDARD_SOURCES}
-    return _run(
-        lake, lambda feed, log: load_files(landing, sources[feed], bronze_flow(lake, feed), log)
-    )
+    sources = {source.feed.name: source for source in STANDARD_SOURCES}
+
+    def load(feed: Feed, target: Lakehouse, log: RunLog) -> AppendTable:
+        return load_files(landing, sources[feed.name], bronze_flow(target, feed), log)
 
+    return _run(lake, feeds, load, full_refresh)
 
-def ingest_raw_tables(data_dir: str, lake: Lakehouse) -> DataFrame:
+
+def ingest_raw_tables(
+    data_dir: str, lake: Lakehouse, feeds: Sequence[Feed] = FEEDS, *, full_refresh: bool = False
+) -> DataFrame:
     """Run the job over what is new in a data folder's raw tables; returns :func:`table_report`."""
-    return _run(lake, lambda feed, log: load_raw_table(data_dir, feed, lake, log))
+    return _run(lake, feeds, partial(load_raw_table, data_dir), full_refresh)
 
 
 def keep_bad_records(landing: LandingZone, lake: Lakehouse) -> DataFrame:
@@ -61,39 +77,26 @@ def refine(lake: Lakehouse, feed: Feed, bronze: AppendTable, log: RunLog) -> Non
     )
 
 
-def _run(lake: Lakehouse, load_bronze: Callable[[Feed, RunLog], AppendTable]) -> DataFrame:
-    log = RunLog(lake)
-
-    def ingest(feed: Feed) -> None:
-        refine(lake, feed, load_bronze(feed, log), log)
-
-    with log.running():
-        side_by_side(lake.spark, [partial(ingest, feed) for feed in FEEDS])
-        side_by_side(
-            lake.spark,
-            [lambda: refresh_gold(lake, log), lambda: quarantine.consolidate(lake, FEEDS, log)],
-        )
+def _run(
+    lake: Lakehouse,
+    feeds: Sequence[Feed],
+    load_bronze: Callable[[Feed, Lakehouse, RunLog], AppendTable],
+    full_refresh: bool,
+) -> DataFrame:
+    with lake.rebuilding() if full_refresh else nullcontext(lake) as target:
+        log = RunLog(target)
+
+        def ingest(feed: Feed) -> None:
+            refine(target, feed, load_bronze(feed, target, log), log)
+
+        def consolidate_and_count() -> None:
+            quarantine.consolidate(target, feeds, log)
+            count_new_batches(target)
+
+        with log.running():
+            side_by_side(lake.spark, [partial(ingest, feed) for feed in feeds])
+            side_by_side(lake.spark, [lambda: refresh_gold(target, log), consolidate_and_count])
+            if full_refresh and SemanticLayer(lake).exists():
+                SemanticLayer(target).build(Silver.stored_in(target))
+    keep_names_current(lake)
     return table_report(lake)
-
-
-def table_report(lake: Lakehouse) -> DataFrame:
-    """The rows that each of the job's 14 tables holds now, whenever the report is evaluated.
-
-    ``amount_checksum`` adds up the amounts regardless of currency. It is the same for the silver
-    transactions and all gold tables but the anomalies, unless rows were lost or multiplied.
-    """
-    tables = {"quarantine_consolidated": lake.appended(quarantine.CONSOLIDATED).read()}
-    for feed in FEEDS:
-        tables[f"bronze_{feed.name}"] = bronze_flow(lake, feed).table.read()
-        tables[f"silver_{feed.name}"] = SilverTable(lake, feed).read()
-        tables[f"quarantine_{feed.name}"] = lake.appended(quarantine.quarantine_name(feed)).read()
-    gold = {name.replace(".", "_"): lake.snapshot(name).read() for name in GOLD_TABLES}
-    amounts = {"silver_transactions": "amount", **dict.fromkeys(gold, "total_amount")}
-
-    layer = F.replace(F.substring_index("name", "_", 1), F.lit("quarantine"), F.lit("silver"))
-    return sizes(tables | gold, amounts).select(
-        F.col("name").alias("table_name"),
-        layer.alias("layer"),
-        "row_count",
-        F.col("total").cast("decimal(38,2)").alias("amount_checksum"),
-    )

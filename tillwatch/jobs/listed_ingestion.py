@@ -30,14 +30,15 @@ def ingest_listed_sources(
 ) -> DataFrame:
     """Append the unread files of each entry of a valid list to its ``target_table`` in bronze.
 
-    An entry's checkpoint and bad-records paths lie below the lakehouse. Returns each entry's
-    files, records and distinct records so far.
+    An entry's source path, absolute or not, must lie below the landing folder. Its checkpoint and
+    bad-records paths lie below the lakehouse unless they are absolute. Returns each entry's files,
+    records and distinct records so far.
     """
 
     def ingest(entry: SourceEntry, flow: AppendFlow) -> DataFrame:
         bronze = load_files(landing, entry.source, flow)
         if keep_bad_records and entry.bad_records_path:
-            table = AppendTable(lake.root / entry.bad_records_path)
+            table = AppendTable(lake.root.resolve(entry.bad_records_path))
             checkpoint = lake.checkpoint(f"bad_records.{flow.writer}")
             bad_flow = AppendFlow(entry.bad_records_path, table, checkpoint, flow.writer)
             collect_bad_records(landing, entry.source, bad_flow)
@@ -47,6 +48,10 @@ def ingest_listed_sources(
     return union_all(side_by_side(lake.spark, tasks))
 
 
+def _short_hash(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]
+
+
 def _flows(lake: Lakehouse, entries: Sequence[SourceEntry]) -> list[AppendFlow]:
     """One flow per entry.
 
@@ -57,10 +62,13 @@ def _flows(lake: Lakehouse, entries: Sequence[SourceEntry]) -> list[AppendFlow]:
     for entry in entries:
         route = repr((entry.source.feed.name, entry.source.folder, entry.target_table))
         seen[route] += 1
-        writer = f"{hashlib.sha256(route.encode()).hexdigest()[:12]}.{seen[route]}"
+        writer = f"{_short_hash(route)}.{seen[route]}"
         name = f"bronze.{quote(entry.target_table, safe='')}"
         path = entry.checkpoint_path
-        progress = lake.root / path if path else lake.checkpoint(name)
+        progress = lake.root.resolve(path) if path else lake.checkpoint(name)
+        if not progress.address.startswith(f"{lake.root.address}/"):
+            # Several lakehouses may follow the same list, and each has a progress of its own.
+            progress /= _short_hash(lake.root.address)
         flows.append(AppendFlow(name, lake.appended(name), progress / writer, writer))
     return flows
 

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillwatch.jobs.catalog import keep_names_current
+from tillwatch.jobs.names import (
+    QUALITY_EXPECTATIONS,
+    QUARANTINE_REJECTIONS,
+    RECORDS_BY_LAYER,
+    SNAPSHOT,
+    SNAPSHOT_TABLE,
+)
 from tillwatch.operators.frames import sizes
 from tillwatch.plans import monitoring
 from tillwatch.storage.lakehouse import Lakehouse
 
-SNAPSHOT = "event_log_snapshot"
-SNAPSHOT_TABLE = f"observability.{SNAPSHOT}"
-RECORDS_BY_LAYER = "obs_records_by_layer"
-QUARANTINE_REJECTIONS = "obs_quarantine_rejections"
-QUALITY_EXPECTATIONS = "obs_quality_expectations"
-
 
 def snapshot_event_log(lake: Lakehouse, events: DataFrame) -> DataFrame:
     """Create or replace the stored copy of the event log, and return it."""
@@ -40,5 +42,6 @@ def observe(lake: Lakehouse, events: DataFrame, quarantine: DataFrame) -> DataFr
     """Publish the snapshot and the three views; returns their sizes and record totals."""
     snapshot = publish_view(SNAPSHOT, snapshot_event_log(lake, events))
     published = {SNAPSHOT: snapshot} | publish_views(snapshot, quarantine)
+    keep_names_current(lake)
     totals = {RECORDS_BY_LAYER: "processed_records", QUARANTINE_REJECTIONS: "rejected_records"}
     return sizes(published, totals).toDF("object_name", "row_count", "record_total")

@@ -2,60 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillwatch.concurrency import side_by_side
-from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS
+from tillwatch.feeds import FEEDS
 from tillwatch.functions.clock import now
+from tillwatch.jobs.catalog import keep_names_current
+from tillwatch.jobs.names import AGGREGATES, ALL_OBJECTS, DIMENSIONS, FACT
 from tillwatch.operators.frames import in_date_order, sizes
 from tillwatch.plans import star
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.storage.scratch import materialize
-from tillwatch.storage.tables import KeyedTable, SnapshotTable, by_month
+from tillwatch.storage.tables import KeyedTable, SnapshotTable, by_day
 from tillwatch.streaming.silver import SilverTable
 
-DIMENSIONS = ("dim_merchant", "dim_user", "dim_channel", "dim_date")
-FACT = "fact_transactions"
-AGGREGATES = ("mv_risk_by_merchant_channel", "mv_daily_reversal_rate")
-CORE_OBJECTS = (*DIMENSIONS, FACT)
-ALL_OBJECTS = (*CORE_OBJECTS, *AGGREGATES)
+_USAGE = "state.star_usage"
+_MERCHANT_DAYS = "state.star_merchant_days"
 
 
 @dataclass(frozen=True)
 class Silver:
     """The three silver tables that the star schema is built from.
 
-    If the transactions are known to be certain ``batches`` of a ``source`` table, a refresh
-    merges the new ones into the fact. Otherwise it has to rebuild the fact.
+    If they are known to consist of certain ``batches``, and ``transactions_of`` can read some of
+    those, a refresh takes in only the new ones. Otherwise it has to rebuild.
     """
 
     transactions: DataFrame
     merchants: DataFrame
     users: DataFrame
-    source: SilverTable | None = None
     batches: Sequence[str] = ()
+    transactions_of: Callable[[Iterable[str]], DataFrame] | None = None
 
     @classmethod
     def stored_in(cls, lake: Lakehouse) -> Silver:
-        source = SilverTable(lake, TRANSACTIONS)
-        batches = source.batches()
-        merchants, users = (SilverTable(lake, feed).read() for feed in (MERCHANTS, USERS))
-        return cls(source.read(batches), merchants, users, source, batches)
+        tables = [SilverTable(lake, feed) for feed in FEEDS]
+        batches = [batch for table in tables for batch in table.as_inputs()]
+        return cls(*[it.read_inputs(batches) for it in tables], batches, tables[0].read_inputs)
+
+    def new_to(self, table: SnapshotTable | KeyedTable) -> list[str] | None:
+        """The batches that a table lacks, or None if that cannot be told."""
+        return table.not_covered(self.batches) if self.batches and table.inputs() else None
 
 
 class SemanticLayer:
-    """The seven stored objects of the star schema. The fact is partitioned by month.
+    """The seven stored objects of the star schema. The fact is partitioned by day.
 
-    Each object changes in one step, so a job that fails leaves its earlier contents readable.
+    Each object changes in one step, so a job that fails leaves its earlier contents readable. Two
+    small tables of running totals, one for the dimensions and one for the aggregates, spare a
+    refresh the old silver transactions and the fact's unchanged days.
     """
 
     def __init__(self, lake: Lakehouse) -> None:
         self._lake = lake
-        self._fact = lake.keyed(f"gold.{FACT}", star.FACT_GRAIN, by_month("date_id"))
+        self._fact = lake.keyed(f"gold.{FACT}", star.FACT_GRAIN, by_day("date_id"))
 
     def table(self, name: str) -> SnapshotTable | KeyedTable:
         """Where an object is stored."""
@@ -63,18 +67,27 @@ class SemanticLayer:
             raise ValueError(f"Unknown object {name!r}; expected one of {ALL_OBJECTS}")
         return self._fact if name == FACT else self._lake.snapshot(f"gold.{name}")
 
+    def exists(self) -> bool:
+        return self._fact.exists()
+
     def read(self, name: str) -> DataFrame:
         """An object's rows, without their stamp."""
         return self.table(name).read().drop(star.STAMP)
 
     def store(self, name: str, rows: DataFrame, batches: Sequence[str] = ()) -> DataFrame:
         """Create or replace one object, made of those silver batches; returns :meth:`read`."""
-        stamped = in_date_order(rows, "date_id").withColumn(star.STAMP, now())
+        in_order = rows if name == FACT else in_date_order(rows, "date_id")
+        stamped = in_order.withColumn(star.STAMP, now())
         return self.table(name).replace(stamped, inputs=batches).drop(star.STAMP)
 
+    def build(self, silver: Silver) -> None:
+        """Create or replace all objects from all of silver."""
+        self._bring_up_to_date(silver, ALL_OBJECTS, rebuild=True)
+
     def create(self, silver: Silver) -> DataFrame:
-        """Create or replace all objects; returns :meth:`row_counts`."""
-        self._in_order(ALL_OBJECTS, partial(self._rebuild, silver))
+        """:meth:`build`, and publish the result; returns :meth:`row_counts`."""
+        self.build(silver)
+        keep_names_current(self._lake)
         return self.row_counts()
 
     def refresh(self, silver: Silver, objects: Collection[str] = ALL_OBJECTS) -> DataFrame:
@@ -82,20 +95,15 @@ class SemanticLayer:
         absent = [name for name in objects if not self.table(name).exists()]
         if absent:
             raise FileNotFoundError(f"Create the semantic layer before refreshing {absent}")
-
-        def bring_up_to_date(name: str) -> None:
-            if name != FACT or silver.source is None or not self._fact.inputs():
-                self._rebuild(silver, name)
-            elif new := self._fact.not_covered(silver.batches):
-                self.merge_into_fact(silver.source.read(new), new)
-
-        self._in_order(objects, bring_up_to_date)
+        stale = [name for name in objects if silver.new_to(self.table(name)) != []]
+        self._bring_up_to_date(silver, stale, rebuild=False)
+        keep_names_current(self._lake)
         return self.row_counts(objects).select(now().alias("refresh_timestamp"), "*")
 
     def merge_into_fact(self, transactions: DataFrame, batches: Sequence[str]) -> DataFrame:
         """Add the silver transactions of the named batches; returns the rows that changed.
 
-        Only the months that gain a transaction are read and rewritten. The fact remembers the
+        Only the days that gain a transaction are read and rewritten. The fact remembers the
         names with its rows, so merging the same batches again changes nothing.
         """
         covered = self._fact.inputs()
@@ -107,8 +115,8 @@ class SemanticLayer:
         if repeated:
             raise ValueError(f"The fact already holds a part of these batches: {sorted(repeated)}")
 
-        months = self._fact.read_partitions_of(star.fact_measures(transactions))
-        changes = materialize(star.fact_changes(months, transactions))
+        days = self._fact.read_partitions_of(star.fact_measures(transactions))
+        changes = materialize(star.fact_changes(days, transactions))
         stamped = changes.drop("change_type").withColumn(star.STAMP, now())
         self._fact.upsert(stamped, inputs=[*covered, *batches])
         return changes
@@ -118,22 +126,51 @@ class SemanticLayer:
         counts = sizes({name: self.read(name) for name in objects})
         return counts.selectExpr("name AS object_name", "row_count")
 
-    def _in_order(self, objects: Collection[str], build: Callable[[str], None]) -> None:
-        for stage in (DIMENSIONS, (FACT,), AGGREGATES):
-            due = [partial(build, name) for name in stage if name in objects]
-            side_by_side(self._lake.spark, due)
-
-    def _rebuild(self, silver: Silver, name: str) -> None:
-        def from_fact(aggregate: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-            return aggregate(self.read(FACT), self.read("dim_merchant"))
-
-        definitions = {
-            "dim_merchant": lambda: star.dim_merchant(silver.merchants),
-            "dim_user": lambda: star.dim_user(silver.users, silver.transactions),
-            "dim_channel": lambda: star.dim_channel(silver.transactions),
-            "dim_date": lambda: star.dim_date(silver.transactions),
-            FACT: lambda: star.fact_transactions(silver.transactions),
-            "mv_risk_by_merchant_channel": lambda: from_fact(star.risk_by_merchant_channel),
-            "mv_daily_reversal_rate": lambda: from_fact(star.reversal_rate_by_day),
-        }
-        self.store(name, definitions[name](), silver.batches if name == FACT else ())
+    def _bring_up_to_date(self, silver: Silver, objects: Collection[str], *, rebuild: bool) -> None:
+        def store_all(definitions: dict[str, DataFrame], batches: Sequence[str]) -> None:
+            due = [name for name in definitions if name in objects]
+            tasks = [partial(self.store, name, definitions[name], batches) for name in due]
+            side_by_side(self._lake.spark, tasks)
+
+        if set(DIMENSIONS).intersection(objects):
+            usage = self._usage(silver, rebuild)
+            dimensions = {
+                "dim_merchant": star.dim_merchant(silver.merchants),
+                "dim_user": star.dim_user(silver.users, usage),
+                "dim_channel": star.dim_channel(usage),
+                "dim_date": star.dim_date(usage),
+            }
+            store_all(dimensions, silver.batches)
+        if FACT in objects:
+            new = None if rebuild else silver.new_to(self._fact)
+            if new is None:
+                self.store(FACT, star.fact_transactions(silver.transactions), silver.batches)
+            else:
+                self.merge_into_fact(silver.transactions_of(new), new)
+        if set(AGGREGATES).intersection(objects):
+            days, merchants = self._merchant_days(), self.read("dim_merchant")
+            aggregates = {
+                "mv_risk_by_merchant_channel": star.risk_by_merchant_channel(days, merchants),
+                "mv_daily_reversal_rate": star.reversal_rate_by_day(days, merchants),
+            }
+            in_both = set(self._fact.inputs()).intersection(self.table("dim_merchant").inputs())
+            store_all(aggregates, sorted(in_both))
+
+    def _usage(self, silver: Silver, rebuild: bool) -> DataFrame:
+        table = self._lake.snapshot(_USAGE)
+        new = None if rebuild else silver.new_to(table)
+        if new is None:
+            table.replace(star.usage(silver.transactions), inputs=silver.batches)
+        elif new:
+            table.replace(star.usage(silver.transactions_of(new), table.read()), inputs=silver.batches)
+        return table.read()
+
+    def _merchant_days(self) -> DataFrame:
+        """Sum the days of the fact that got a new folder, and copy the sums of the others."""
+        table, folders = self._lake.snapshot(_MERCHANT_DAYS), self._fact.folders()
+        unchanged = set(folders).intersection(table.inputs())
+        days = star.merchant_days(self._fact.read(sorted(set(folders) - unchanged)))
+        if unchanged:
+            numbers = ", ".join(folder.rpartition("=")[2] for folder in unchanged)
+            days = days.unionByName(table.read().where(f"{by_day('date_id')} IN ({numbers})"))
+        return table.replace(days, inputs=folders)

@@ -1,19 +1,30 @@
 """Let a reader query the stored tables by name, with the access that their groups give.
 
-The views protect data only from readers who cannot open the lakehouse's files themselves.
+This protects data only from readers who cannot open the lakehouse's files by other means.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import ParseException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.jobs.observability import SNAPSHOT_TABLE, publish_views
+from tillwatch.jobs.names import SERVED, SNAPSHOT_TABLE, object_name
+from tillwatch.jobs.observability import publish_views
 from tillwatch.plans import access
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.streaming.quarantine import CONSOLIDATED
 
+# The served tables in which `_protected` finds personal data, and those whose rows it filters.
+_ROW_FILTERED = ("silver.users",)
+_PERSONAL = (*_ROW_FILTERED, "silver.quarantine_users", CONSOLIDATED, "gold.dim_user")
+
+# In a resolved plan: a table or view of the catalog, or a call of a Java method.
+_WAYS_AROUND_THE_VIEWS = re.compile(r"spark_catalog|CallMethodViaReflection|TryReflect")
+
 
 def _protected(
     name: str, rows: DataFrame, groups: Collection[str], row_filter: access.RowFilter
@@ -24,7 +35,7 @@ def _protected(
             return access.users_seen_by(rows, groups, row_filter)
         return access.mask_personal_data(rows, groups)
     if "raw_record" in rows.columns and not access.sees_personal_data(groups):
-        return access.mask_quarantined_users(rows, groups)
+        return access.mask_quarantined_users(rows, groups, mask_invalid=True)
     return rows
 
 
@@ -37,6 +48,7 @@ def reader_session(
     the event log gets the monitoring views as well.
     """
     lake = Lakehouse(lake.spark.newSession(), lake.root.path)
+    lake.spark.conf.set("spark.sql.runSQLOnFiles", False)
     tables = lake.tables(access.readable_layers(groups))
     for name, table in tables.items():
         view = _protected(name, table.read(), groups, row_filter)
@@ -44,3 +56,49 @@ def reader_session(
     if SNAPSHOT_TABLE in tables and lake.appended(CONSOLIDATED).exists():
         publish_views(tables[SNAPSHOT_TABLE].read(), lake.appended(CONSOLIDATED).read())
     return lake.spark
+
+
+def answer(session: SparkSession, statement: str) -> DataFrame:
+    """Run a reader's query in their :func:`reader_session`, or ``SHOW VIEWS``.
+
+    Other commands, files, catalog tables and Java calls would get around the views, and are refused.
+    """
+    if statement.upper().split() == ["SHOW", "VIEWS"]:
+        return session.sql(statement).where("isTemporary")
+    try:
+        # The grammar admits nothing but a query as the body of a view.
+        session.sql(f"CREATE OR REPLACE TEMPORARY VIEW answer AS {statement}")
+    except ParseException as error:
+        raise PermissionError(f"Readers can only run queries: {error}") from error
+    rows = session.table("answer")
+    session.catalog.dropTempView("answer")
+    if _WAYS_AROUND_THE_VIEWS.search(rows._jdf.queryExecution().analyzed().toJSON()):
+        raise PermissionError("Readers can only query the views of their own session")
+    return rows
+
+
+def table_access(members: DataFrame) -> DataFrame:
+    """For each ``reader`` of a table of memberships and each served object, what they get of it."""
+
+    def rights(name: str) -> Column:
+        layer = name.partition(".")[0]
+        granted = [group for group, layers in access.READABLE_LAYERS.items() if layer in layers]
+        can_query = F.arrays_overlap("groups", F.lit(granted))
+        is_engineer = F.array_contains("groups", access.ENGINEERING)
+        is_restricted = can_query & ~is_engineer
+        return F.struct(
+            F.lit(layer).alias("layer"),
+            F.lit(object_name(name)).alias("table_name"),
+            can_query.alias("can_query"),
+            is_engineer.alias("can_modify"),
+            (is_restricted & F.lit(name in _PERSONAL)).alias("is_masked"),
+            (is_restricted & F.lit(name in _ROW_FILTERED)).alias("is_row_filtered"),
+        )
+
+    group = F.col("group_name")
+    return (
+        members.where("reader IS NOT NULL")
+        .groupBy("reader")
+        .agg(F.collect_set(F.when(group.isin(*access.READABLE_LAYERS), group)).alias("groups"))
+        .select("reader", F.inline(F.array(*map(rights, SERVED))))
+    )

@@ -6,34 +6,41 @@ import json
 
 from tillwatch.sources.formats import Delimited
 from tillwatch.sources.landing import STANDARD_SOURCES, LandingSource, LandingZone
+from tillwatch.storage.location import Location
 
 STANDARD_LIST = "standard"
 
 
-def _entry(source: LandingSource) -> dict[str, object]:
+def _folders(landing: LandingZone, source: LandingSource) -> dict[str, Location]:
+    name = source.feed.name
+    return {
+        "source_path": landing.root / source.folder,
+        "schema_location": landing.root / "schemas" / name,
+        "checkpoint_path": landing.root / "checkpoints" / name,
+        "bad_records_path": landing.root / "bad_records" / name,
+    }
+
+
+def _entry(landing: LandingZone, source: LandingSource) -> dict[str, object]:
     name, layout = source.feed.name, source.file_format
     if isinstance(layout, Delimited):
-        reader = {"file_format": "csv", "delimiter": layout.delimiter, "header": layout.header}
+        reader = {"file_format": "csv" if layout.delimiter == "," else "txt"}
+        reader |= {"delimiter": layout.delimiter, "header": layout.header}
     else:
         reader = {"file_format": "json"}
-    return {
-        "source_name": name,
-        "source_path": source.folder,
-        **reader,
-        "target_table": f"{name}_listed",
-        "checkpoint_path": f"checkpoints/bronze.{name}_listed",
-        "bad_records_path": f"bad_records/{name}_listed",
-        "active": True,
-    }
+    paths = {field: folder.address for field, folder in _folders(landing, source).items()}
+    return {"source_name": name, **reader, "target_table": f"{name}_raw", **paths, "active": True}
 
 
 def set_up(landing: LandingZone) -> None:
-    """Create each source's folder, and a source list that describes them, to edit or copy.
+    """Create each source's folders, and a source list with their absolute paths, to edit or copy.
 
     Whatever exists already is left as it is.
     """
     for source in STANDARD_SOURCES:
-        (landing.root / source.folder).make_folder()
+        for folder in _folders(landing, source).values():
+            folder.make_folder()
     source_list = landing.metadata / f"sources_{STANDARD_LIST}.json"
     if not source_list.exists():
-        source_list.write_text(json.dumps(list(map(_entry, STANDARD_SOURCES)), indent=2))
+        entries = [_entry(landing, source) for source in STANDARD_SOURCES]
+        source_list.write_text(json.dumps(entries, indent=2))

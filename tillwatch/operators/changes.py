@@ -8,6 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key that differs: an 'insert' or 'update' as it is now, or a 'delete' as it was.
+
+    The key is unique, and in it as everywhere null equals null.
+    """
+    before, after = (
+        rows.select(F.struct(*key).alias("key"), F.struct(*new.columns).alias(side))
+        for side, rows in (("before", old), ("after", new))
+    )
+    change = "CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END"
+    return (
+        before.join(after, "key", "full")
+        .where("before IS DISTINCT FROM after")
+        .selectExpr(f"{change} AS change_type", "coalesce(after, before) AS image")
+        .select("change_type", "image.*")
+    )
+
+
 def change_feed(
     old: DataFrame, new: DataFrame, key: Sequence[str], ignore: Sequence[str] = ()
 ) -> DataFrame:

@@ -40,21 +40,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def sizes(tables: Mapping[str, DataFrame], summed: Mapping[str, str] | None = None) -> DataFrame:
+def sizes(
+    tables: Mapping[str, DataFrame],
+    summed: Mapping[str, str] | None = None,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
     """Each table's ``name`` and ``row_count``, and the ``total`` of the column named for it.
 
-    All tables share one aggregation, and empty ones are reported too.
+    All tables share one aggregation, and empty ones are reported too. An ``earlier`` result is
+    added in.
     """
     summed = summed or {}
     spark = next(iter(tables.values())).sparkSession
     names = F.explode(F.lit(list(tables))).alias("name")
-    zeros = spark.range(1).select(names, F.lit(0).alias("rows"), F.lit(None).alias("value"))
+    zeros = spark.range(1).select(names, F.lit(0).alias("row_count"), F.lit(None).alias("total"))
     counted = {
-        name: rows.selectExpr("1 AS rows", f"{summed.get(name, 'NULL')} AS value")
+        name: rows.selectExpr("1 AS row_count", f"{summed.get(name, 'NULL')} AS total")
         for name, rows in tables.items()
     }
     return (
-        zeros.unionByName(stacked(counted, "name"))
+        union_all([zeros, stacked(counted, "name"), *([] if earlier is None else [earlier])])
         .groupBy("name")
-        .agg(F.sum("rows").alias("row_count"), F.sum("value").alias("total"))
+        .agg(F.sum("row_count").alias("row_count"), F.sum("total").alias("total"))
     )

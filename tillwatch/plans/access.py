@@ -84,12 +84,23 @@ def users_seen_by(
     return mask_personal_data(users.where(_region().isin(regions)), groups)
 
 
-def mask_quarantined_users(quarantine: DataFrame, groups: Collection[str]) -> DataFrame:
-    """A quarantine with each user's ``raw_record`` cut down to the fields a reader may see."""
+def mask_quarantined_users(
+    quarantine: DataFrame, groups: Collection[str], *, mask_invalid: bool = False
+) -> DataFrame:
+    """A quarantine with each user's ``raw_record`` cut down to the fields a reader may see.
+
+    A stray delimiter shifts personal data into other fields. ``mask_invalid`` therefore also hides
+    every value that fails the rule of its own field.
+    """
     fields = F.json_tuple("raw_record", *USERS.columns).alias(*USERS.columns)
     record = F.when(F.col("source_name") == USERS.name, compact_object(*USERS.columns))
+    unless_valid = {
+        it.name: F.expr(f"if({it.name} IS NOT NULL AND {it.rule.broken}, '{MASK}', {it.name})")
+        for it in USERS.fields
+        if mask_invalid
+    }
     return (
-        mask_personal_data(quarantine.select("*", fields), groups)
+        mask_personal_data(quarantine.select("*", fields).withColumns(unless_valid), groups)
         .withColumn("raw_record", record.otherwise(F.col("raw_record")))
         .select(*quarantine.columns)
     )

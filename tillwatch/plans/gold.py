@@ -13,6 +13,8 @@ from tillwatch.plans.silver import with_attributes
 
 STAMP = "gold_processing_timestamp"
 KPI_GRAIN = ("transaction_date", "merchant_id", "channel", "currency")
+DAILY_GRAIN = ("transaction_date", "country", "category", "channel", "currency")
+USER_GRAIN = ("user_id", "channel")
 MERCHANT_ATTRIBUTES = ("merchant_name", "category", "country")
 
 # Rates from which a merchant's day needs a closer look.
@@ -37,8 +39,8 @@ def kpi_totals(transactions: DataFrame, earlier: DataFrame | None = None) -> Dat
     return measures.roll_up(activity, KPI_GRAIN)
 
 
-def scored_kpis(totals: DataFrame, merchants: DataFrame) -> DataFrame:
-    """KPI totals with their merchant's attributes, rates, risk score and level."""
+def with_risk(kpis: DataFrame, mean_amount: str = "avg_amount") -> DataFrame:
+    """Add the amount factor, risk score and level to rows that have the two rates."""
     score = measures.risk_score(
         reversals=to_points("reversal_rate"),
         rejections=to_points("rejected_rate"),
@@ -46,24 +48,19 @@ def scored_kpis(totals: DataFrame, merchants: DataFrame) -> DataFrame:
         factor=F.col("amount_risk_factor"),
     )
     return (
-        with_attributes(measures.with_derived(totals), merchants, MERCHANTS, *MERCHANT_ATTRIBUTES)
-        .withColumn("amount_risk_factor", measures.amount_risk_factor(F.col("avg_amount")))
+        kpis.withColumn("amount_risk_factor", measures.amount_risk_factor(F.col(mean_amount)))
         .withColumn("risk_score", score)
-        .select(
-            "transaction_date",
-            "merchant_id",
-            *MERCHANT_ATTRIBUTES,
-            "channel",
-            "currency",
-            *measures.ADDITIVE,
-            *measures.DERIVED,
-            "amount_risk_factor",
-            "risk_score",
-            measures.risk_level(to_points("risk_score")).alias("calculated_risk_level"),
-        )
+        .withColumn("calculated_risk_level", measures.risk_level(to_points("risk_score")))
     )
 
 
+def scored_kpis(totals: DataFrame, merchants: DataFrame) -> DataFrame:
+    """KPI totals with their merchant's attributes, rates, risk score and level."""
+    kpis = with_attributes(measures.with_derived(totals), merchants, MERCHANTS, *MERCHANT_ATTRIBUTES)
+    keys = ("transaction_date", "merchant_id", *MERCHANT_ATTRIBUTES, "channel", "currency")
+    return with_risk(kpis.select(*keys, *measures.ADDITIVE, *measures.DERIVED))
+
+
 def risk_kpis(
     transactions: DataFrame, merchants: DataFrame, earlier: DataFrame | None = None
 ) -> DataFrame:
@@ -81,9 +78,8 @@ def daily_reversal_rate(activity: DataFrame) -> DataFrame:
     ``activity`` has the additive measures and those attributes at any finer grain. The KPI
     table will do, which spares another scan of silver.
     """
-    grain = ("transaction_date", "country", "category", "channel", "currency")
-    return measures.with_derived(measures.roll_up(activity, grain)).select(
-        *grain,
+    return measures.with_derived(measures.roll_up(activity, DAILY_GRAIN)).select(
+        *DAILY_GRAIN,
         "transaction_count",
         "reversal_count",
         "rejected_count",
@@ -92,16 +88,21 @@ def daily_reversal_rate(activity: DataFrame) -> DataFrame:
     )
 
 
-def with_anomaly_flag(kpis: DataFrame) -> DataFrame:
-    """Every KPI row in the layout of the anomaly table, flagged or not."""
-    large_and_rejected = (F.col("avg_amount") >= measures.LARGE_AMOUNT) & (
+def anomaly_reason(mean_amount: str = "avg_amount") -> Column:
+    """The first threshold that a KPI row crosses, or null."""
+    large_and_rejected = (F.col(mean_amount) >= measures.LARGE_AMOUNT) & (
         F.col("rejected_rate") >= HIGH_REJECTED_RATE
     )
-    reason = (
+    return (
         F.when(F.col("reversal_rate") >= HIGH_REVERSAL_RATE, "high_reversal_rate")
         .when(to_points("risk_score") >= measures.HIGH_RISK_POINTS, "high_risk_score")
         .when(large_and_rejected, "high_amount_and_rejected_rate")
     )
+
+
+def with_anomaly_flag(kpis: DataFrame) -> DataFrame:
+    """Every KPI row in the layout of the anomaly table, flagged or not."""
+    reason = anomaly_reason()
     return kpis.drop("amount_risk_factor").withColumns(
         {"is_anomaly_candidate": reason.isNotNull(), "anomaly_reason": reason}
     )
@@ -119,7 +120,7 @@ def user_channel_summary(
 
     Given the ``earlier`` summary, only the transactions that came since are needed.
     """
-    grain, summed = ("user_id", "channel"), (*measures.COUNTS_BUT_PENDING, "total_amount")
+    grain, summed = USER_GRAIN, (*measures.COUNTS_BUT_PENDING, "total_amount")
     totals = (
         _activity(transactions, earlier, *grain, *summed, *_DATE_RANGE)
         .groupBy(*grain)

@@ -21,6 +21,9 @@ CHANNEL_DESCRIPTIONS = {"web": "Canal Web", "app": "Aplicacion movil", "pos": "P
 UNKNOWN_CHANNEL = "Canal desconocido"
 NO_CHANNEL = "sin_canal"
 
+# What the means over fact rows are made of: their number, mean amounts and scores.
+_MEAN_PARTS = ("facts", "summed_means", "summed_points")
+
 
 def _channel_description() -> Column:
     labels = F.map_from_arrays(
@@ -53,12 +56,29 @@ def dim_merchant(merchants: DataFrame) -> DataFrame:
     return merchants.select(*MERCHANTS.columns).withColumnRenamed("status", "merchant_status")
 
 
-def dim_user(users: DataFrame, transactions: DataFrame) -> DataFrame:
-    """One row per silver user, with the channel they use most; ties go to the first by name."""
-    channels = sorted(CHANNELS)
-    uses = F.array(*[F.count_if(F.col("channel") == channel) for channel in channels])
+def usage(transactions: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The ``uses`` of each channel by each user and, in rows of their own, those of each date.
+
+    This is all that the dimensions need of the transactions, and an ``earlier`` result adds up
+    with the transactions that came since.
+    """
+    key = ("user_id", "channel", "transaction_date")
+    two_rows = f"stack(2, user_id, channel, NULL, NULL, NULL, transaction_date) AS ({', '.join(key)})"
+    uses = transactions.selectExpr(two_rows, "1L AS uses")
+    if earlier is not None:
+        uses = uses.unionByName(earlier)
+    return uses.groupBy(*key).agg(*measures.sums("uses"))
+
+
+def dim_user(users: DataFrame, activity: DataFrame) -> DataFrame:
+    """One row per silver user, with the channel they use most; ties go to the first by name.
+
+    Here and below, ``activity`` is the transactions or their :func:`usage`.
+    """
+    channels, weight = sorted(CHANNELS), "uses" if "uses" in activity.columns else "1"
+    uses = F.array(*[F.expr(f"sum(if(channel = '{it}', {weight}, 0))") for it in channels])
     busiest = F.array_position(uses, F.array_max(uses)).cast("int")
-    preferences = transactions.groupBy("user_id").agg(
+    preferences = activity.groupBy("user_id").agg(
         F.element_at(F.lit(channels), busiest).alias("preferred_channel")
     )
     return (
@@ -68,14 +88,14 @@ def dim_user(users: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
-def dim_channel(transactions: DataFrame) -> DataFrame:
+def dim_channel(activity: DataFrame) -> DataFrame:
     """The channels in use, with their labels."""
-    return transactions.select("channel").distinct().select("channel", _channel_description())
+    return activity.select("channel").distinct().dropna().select("channel", _channel_description())
 
 
-def dim_date(transactions: DataFrame) -> DataFrame:
+def dim_date(activity: DataFrame) -> DataFrame:
     """The days that have transactions. Weeks are ISO weeks, and Sunday is day 1."""
-    dates = transactions.selectExpr("transaction_date AS date_id").distinct()
+    dates = activity.selectExpr("transaction_date AS date_id").distinct().dropna()
     return dates.withColumns(_calendar())
 
 
@@ -119,15 +139,24 @@ def fact_changes(fact: DataFrame, new_transactions: DataFrame) -> DataFrame:
     return _scored_facts(totals, F.expr("if(stored IS NULL, 'insert', 'update') AS change_type"))
 
 
+def merchant_days(fact: DataFrame) -> DataFrame:
+    """The fact summed over its users, which is all that the two aggregates need of it."""
+    grain = ("date_id", "merchant_id", "channel", "currency")
+    return measures.roll_up(_as_summands(fact), grain, *measures.sums(*_MEAN_PARTS))
+
+
+def _as_summands(fact: DataFrame) -> DataFrame:
+    parts = (F.lit(1).cast("bigint"), F.col("avg_amount"), to_points("risk_score"))
+    return fact if "facts" in fact.columns else fact.withColumns(dict(zip(_MEAN_PARTS, parts)))
+
+
 def risk_by_merchant_channel(fact: DataFrame, merchants: DataFrame) -> DataFrame:
-    """All-time risk per merchant and channel. Its two means weigh every fact row the same."""
-    totals = measures.roll_up(
-        fact,
-        ("merchant_id", "channel"),
-        F.count("*").alias("facts"),
-        F.sum("avg_amount").alias("summed_means"),
-        F.sum(to_points("risk_score")).alias("summed_points"),
-    )
+    """All-time risk per merchant and channel. Its two means weigh every fact row the same.
+
+    Here and below, the :func:`merchant_days` can stand in for the fact.
+    """
+    grain = ("merchant_id", "channel")
+    totals = measures.roll_up(_as_summands(fact), grain, *measures.sums(*_MEAN_PARTS))
     return with_attributes(totals, merchants, MERCHANTS, *MERCHANT_ATTRIBUTES).select(
         "merchant_id",
         *MERCHANT_ATTRIBUTES,

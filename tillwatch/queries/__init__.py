@@ -24,9 +24,22 @@ from tillwatch.queries import (
     silver,
     star,
     streams,
+    upkeep,
 )
 
-AREAS = (ingestion, silver, gold, star, audits, monitoring, access, investigations, streams, models)
+AREAS = (
+    ingestion,
+    silver,
+    gold,
+    star,
+    upkeep,
+    audits,
+    monitoring,
+    access,
+    investigations,
+    streams,
+    models,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

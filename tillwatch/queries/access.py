@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.feeds import USERS
+from tillwatch.jobs.serving import table_access
 from tillwatch.plans import access, star
 from tillwatch.plans.quarantine import quarantine_rows
 from tillwatch.plans.silver import cleaned
@@ -42,3 +43,8 @@ def row_filter_policy_comparison(spark: SparkSession, data_dir: str) -> DataFram
     """How many incoming user records each reader would see under each row filter."""
     users = cleaned(layers(spark, data_dir).bronze(USERS), USERS)
     return access.compare_row_filters(users, read_table(spark, data_dir, "group_members"))
+
+
+def reader_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tables of which layers each reader may query, and whether masked or filtered."""
+    return table_access(read_table(spark, data_dir, "group_members"))

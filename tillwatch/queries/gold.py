@@ -2,20 +2,41 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.feeds import MERCHANTS
+from tillwatch.concurrency import side_by_side
+from tillwatch.feeds import FEEDS, MERCHANTS
 from tillwatch.jobs import gold as job
-from tillwatch.plans import gold, measures
+from tillwatch.jobs import names
+from tillwatch.operators.changes import changed_rows
+from tillwatch.plans import currency, gold, measures
 from tillwatch.plans.silver import with_attributes
 from tillwatch.queries.inputs import landed_before, layers
+from tillwatch.sources.tables import read_table
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.storage.scratch import materialize
+from tillwatch.streaming.silver import SilverTable
+
+_GRAINS = {
+    names.RISK_KPIS: gold.KPI_GRAIN,
+    names.DAILY_REVERSAL_RATE: gold.DAILY_GRAIN,
+    names.MERCHANT_ANOMALIES: gold.KPI_GRAIN,
+    names.USER_CHANNEL_SUMMARY: gold.USER_GRAIN,
+}
+_SHOWN_OF_A_CHANGE = """
+    table_name change_type transaction_date merchant_id merchant_name user_id country category segment
+    channel currency transaction_count reversal_count rejected_count total_amount avg_amount
+    first_transaction_date last_transaction_date reversal_rate rejected_rate risk_score
+    user_risk_score anomaly_reason
+""".split()
 
 
 def gold_risk_kpis(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the daily KPIs, risk score and level of each merchant, channel and currency."""
-    return job.store_gold(Lakehouse(spark, lake_dir), job.RISK_KPIS, layers(spark, data_dir).kpis())
+    return job.store_gold(Lakehouse(spark, lake_dir), names.RISK_KPIS, layers(spark, data_dir).kpis())
 
 
 def gold_daily_reversal_rate(
@@ -26,7 +47,7 @@ def gold_daily_reversal_rate(
     activity = measures.as_measures(inputs.transactions())
     located = with_attributes(activity, inputs.merchants(), MERCHANTS, "country", "category")
     rates = gold.daily_reversal_rate(located)
-    return job.store_gold(Lakehouse(spark, lake_dir), job.DAILY_REVERSAL_RATE, rates)
+    return job.store_gold(Lakehouse(spark, lake_dir), names.DAILY_REVERSAL_RATE, rates)
 
 
 def gold_merchant_anomalies(
@@ -35,7 +56,7 @@ def gold_merchant_anomalies(
     """Store the KPI rows whose reversals, score or rejected large amounts need a closer look."""
     lake = Lakehouse(spark, lake_dir)
     kpis = gold_risk_kpis(spark, data_dir, lake.root.path)
-    return job.store_gold(lake, job.MERCHANT_ANOMALIES, gold.merchant_anomalies(kpis))
+    return job.store_gold(lake, names.MERCHANT_ANOMALIES, gold.merchant_anomalies(kpis))
 
 
 def gold_user_channel_summary(
@@ -44,7 +65,7 @@ def gold_user_channel_summary(
     """Store each user's behaviour, risk score and level in each channel."""
     inputs = layers(spark, data_dir)
     summary = gold.user_channel_summary(inputs.transactions(), inputs.users())
-    return job.store_gold(Lakehouse(spark, lake_dir), job.USER_CHANNEL_SUMMARY, summary)
+    return job.store_gold(Lakehouse(spark, lake_dir), names.USER_CHANNEL_SUMMARY, summary)
 
 
 def gold_kpi_change_feed(
@@ -60,5 +81,34 @@ def gold_kpi_change_feed(
     old = gold.scored_kpis(totals.where("old"), merchants.where(landed_before(cutoff)))
     new = gold.scored_kpis(measures.roll_up(totals, gold.KPI_GRAIN), merchants)
     for version in (old, new):
-        job.store_gold(lake, job.RISK_KPIS, version)
+        job.store_gold(lake, names.RISK_KPIS, version)
     return job.publish_kpi_changes(lake, since=0).drop("version")
+
+
+def gold_incremental_catch_up(
+    spark: SparkSession, data_dir: str, cutoff: str = "2025-03-01"
+) -> DataFrame:
+    """Catch up gold tables built at the cutoff from new silver rows alone, and list the changes."""
+    lake, inputs = Lakehouse(spark), layers(spark, data_dir)
+    states = []
+    for batch_id, due in enumerate([landed_before(cutoff), ~landed_before(cutoff)]):
+        rows = {feed: inputs.bronze(feed).where(due) for feed in FEEDS}
+        side_by_side(spark, [partial(SilverTable(lake, f).absorb, rows[f], batch_id) for f in FEEDS])
+        job.refresh_gold(lake)
+        states.append({name: lake.snapshot(name).read().drop(gold.STAMP) for name in _GRAINS})
+
+    def changes(name: str) -> DataFrame:
+        changed = changed_rows(*(state[name] for state in states), _GRAINS[name])
+        return changed.withColumn("table_name", F.lit(names.object_name(name)))
+
+    unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(unite, map(changes, _GRAINS)).select(_SHOWN_OF_A_CHANGE)
+
+
+def gold_risk_kpis_in_usd(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Store the risk KPIs with the amount thresholds judged in US dollars, at each day's rate."""
+    kpis = materialize(layers(spark, data_dir).kpis())
+    converted = currency.kpis_in_dollars(kpis, read_table(spark, data_dir, "exchange_rates"))
+    return job.store_gold(Lakehouse(spark, lake_dir), job.RISK_KPIS_IN_USD, converted)

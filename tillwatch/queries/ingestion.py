@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch import vocabulary as words
 from tillwatch.concurrency import side_by_side
-from tillwatch.feeds import FEEDS, TRANSACTIONS, Feed
+from tillwatch.feeds import TRANSACTIONS, feeds_allowing
 from tillwatch.jobs.ingestion import ingest_files, ingest_raw_tables, keep_bad_records
 from tillwatch.jobs.listed_ingestion import ingest_listed_sources
+from tillwatch.jobs.setup import STANDARD_LIST, set_up
 from tillwatch.operators.frames import union_all
 from tillwatch.plans.bronze import LINEAGE
-from tillwatch.queries.inputs import landed_before
+from tillwatch.queries.inputs import Replay
 from tillwatch.sources import landing, source_lists
 from tillwatch.sources.formats import JSON_DOCUMENTS, JSON_LINES
 from tillwatch.sources.landing import LandingSource, LandingZone
-from tillwatch.sources.tables import read_raw, read_table
+from tillwatch.sources.tables import read_table
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.streaming.bronze import (
     bronze_flow,
@@ -130,6 +133,38 @@ def config_driven_ingestion(
     return ingest_listed_sources(_restored(lake, data_dir), lake, entries)
 
 
+def landing_zone_setup_run(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """Set up a landing folder and ingest its source list, twice, and count each file's rows."""
+    lake, zone = Lakehouse(spark, lake_dir), LandingZone(spark, landing_dir)
+    archive = read_table(spark, data_dir, "landing_files")
+    deliveries = {
+        source.feed.name: archive.where(F.col("source_file").startswith(f"{source.folder}/"))
+        for source in landing.STANDARD_SOURCES
+    }
+    set_up(zone)
+    zone.restore(union_all(deliveries.values()))
+    for _ in range(2):
+        entries = source_lists.active_entries(zone.metadata, STANDARD_LIST)
+        ingest_listed_sources(zone, lake, entries)
+        set_up(zone)
+
+    def files_of(entry: source_lists.SourceEntry) -> DataFrame:
+        name, bronze = entry.source.feed.name, lake.appended(f"bronze.{entry.target_table}").read()
+        counts = bronze.groupBy(F.col("_source_file").alias("source_file")).count()
+        files = deliveries[name].selectExpr("source_file", "bigint(octet_length(file_text)) size_bytes")
+        return files.join(counts, "source_file", "left").select(
+            "source_file",
+            F.lit(name).alias("source_name"),
+            F.lit(entry.target_table).alias("target_table"),
+            "size_bytes",
+            F.zeroifnull("count").alias("bronze_rows"),
+        )
+
+    return union_all(map(files_of, entries))
+
+
 def landing_to_gold_run(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
@@ -146,16 +181,37 @@ def incremental_run_with_restart(
     The first run sees what landed before the cutoff and the second the rest. The third finds
     nothing new, and shows that a restart neither loses nor repeats rows.
     """
-    lake = Lakehouse(spark)
-    inbox = lake.root / "inbox"
-
-    def deliver(feed: Feed, due: Column) -> None:
-        rows = read_raw(spark, data_dir, feed).where(due)
-        rows.write.mode("append").parquet((inbox / f"raw_{feed.name}.parquet").path)
-
-    reports = []
-    for run_no, due in enumerate([landed_before(cutoff), ~landed_before(cutoff), None], start=1):
-        if due is not None:
-            side_by_side(spark, [partial(deliver, feed, due) for feed in FEEDS])
-        reports.append(ingest_raw_tables(inbox.path, lake).selectExpr(f"{run_no} AS run_no", "*"))
-    return union_all(reports)
+    replay = Replay(spark, data_dir)
+    return _numbered(
+        [
+            ingest_raw_tables(replay.deliver(cutoff), replay.lake),
+            ingest_raw_tables(replay.deliver(), replay.lake),
+            ingest_raw_tables(replay.inbox, replay.lake),
+        ]
+    )
+
+
+def full_refresh_after_rule_change(
+    spark: SparkSession, data_dir: str, cutoff: str = "2025-03-01"
+) -> DataFrame:
+    """Run under older rules, refresh fully under today's, and run on, reporting after each.
+
+    The older rules admit Brazil and its currency instead of Argentina. The first two runs see what
+    landed before the cutoff, and the third adds the rest to the refreshed tables.
+    """
+    older = feeds_allowing(
+        currency=["BRL" if code == "ARS" else code for code in words.CURRENCIES],
+        country=["BR" if code == "AR" else code for code in words.COUNTRIES],
+    )
+    replay = Replay(spark, data_dir)
+    return _numbered(
+        [
+            ingest_raw_tables(replay.deliver(cutoff), replay.lake, older),
+            ingest_raw_tables(replay.inbox, replay.lake, full_refresh=True),
+            ingest_raw_tables(replay.deliver(), replay.lake),
+        ]
+    )
+
+
+def _numbered(reports: Iterable[DataFrame]) -> DataFrame:
+    return union_all(it.selectExpr(f"{no} AS run_no", "*") for no, it in enumerate(reports, start=1))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.concurrency import side_by_side
 from tillwatch.feeds import FEEDS, MERCHANTS, TRANSACTIONS, USERS, Feed
 from tillwatch.functions.clock import moment
-from tillwatch.jobs.gold import RISK_KPIS
+from tillwatch.jobs.names import RISK_KPIS
 from tillwatch.operators.frames import union_all
 from tillwatch.plans import gold
 from tillwatch.plans.bronze import bronze_rows
@@ -100,3 +103,25 @@ def layers(spark: SparkSession, data_dir: str) -> Layers:
 def landed_before(cutoff: str) -> Column:
     """Whether a row had landed before an ISO date or time."""
     return F.col("landed_at") < moment(cutoff)
+
+
+class Replay:
+    """A throwaway lakehouse, and an inbox to which a data folder's raw rows come in stages."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self.lake = Lakehouse(spark)
+        self.inbox = (self.lake.root / "inbox").path
+        self._data_dir = data_dir
+        self._delivered = F.lit(False)
+
+    def deliver(self, cutoff: str | None = None) -> str:
+        """Add the rows that landed before the cutoff, or all that are left; returns the inbox."""
+        due = landed_before(cutoff) if cutoff else F.lit(True)
+
+        def write(feed: Feed) -> None:
+            rows = read_raw(self.lake.spark, self._data_dir, feed).where(due & ~self._delivered)
+            rows.write.mode("append").parquet(f"{self.inbox}/raw_{feed.name}.parquet")
+
+        side_by_side(self.lake.spark, [partial(write, feed) for feed in FEEDS])
+        self._delivered = due
+        return self.inbox

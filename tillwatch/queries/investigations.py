@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.concurrency import side_by_side
 from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS
 from tillwatch.plans import (
+    backtest,
     estimates,
     gold,
     later_arrivals,
@@ -115,7 +116,7 @@ def pending_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each merchant's profile with the days it held; silver has the first."""
+    """Every version of each merchant's profile with the time it held; silver has the first."""
     return later_arrivals.profile_history(layers(spark, data_dir).bronze(MERCHANTS), MERCHANTS)
 
 
@@ -133,3 +134,8 @@ def contact_change_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     return later_arrivals.withdrawals_after_contact_change(
         inputs.transactions(), inputs.bronze(USERS)
     )
+
+
+def anomaly_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well other reversal-rate thresholds and minimum volumes would have foretold a bad week."""
+    return backtest.threshold_backtest(layers(spark, data_dir).transactions())

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.concurrency import side_by_side
 from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS
-from tillwatch.jobs.semantic import CORE_OBJECTS, FACT, SemanticLayer, Silver
+from tillwatch.jobs.names import CORE_OBJECTS, FACT
+from tillwatch.jobs.semantic import SemanticLayer, Silver
+from tillwatch.operators.frames import union_all
 from tillwatch.plans import star
 from tillwatch.queries.inputs import landed_before, layers
 from tillwatch.storage.lakehouse import Lakehouse
@@ -78,12 +80,20 @@ def _whole_silver(spark: SparkSession, data_dir: str) -> Silver:
     return Silver(*side_by_side(spark, tasks))
 
 
-def _layer_at(cutoff: str, silver: Silver) -> SemanticLayer:
-    """The layer as it stood at the cutoff. Silver only grows, so its past is a part of it."""
+def _layer_at(cutoff: str, silver: Silver) -> tuple[SemanticLayer, Silver]:
+    """The layer as it stood at the cutoff, and silver as one batch from before it and one since.
+
+    Silver only grows, so its past is a part of it.
+    """
+    batches = {f"before {cutoff}": landed_before(cutoff), f"from {cutoff}": ~landed_before(cutoff)}
+
+    def transactions_of(names: Iterable[str]) -> DataFrame:
+        return union_all(silver.transactions.where(batches[name]) for name in names)
+
     layer = SemanticLayer(Lakehouse(silver.transactions.sparkSession))
     tables = (silver.transactions, silver.merchants, silver.users)
-    layer.create(Silver(*[table.where(landed_before(cutoff)) for table in tables]))
-    return layer
+    layer.create(Silver(*[it.where(landed_before(cutoff)) for it in tables], list(batches)[:1]))
+    return layer, Silver(*tables, list(batches), transactions_of)
 
 
 def semantic_layer_create(
@@ -97,8 +107,7 @@ def semantic_layer_refresh(
     spark: SparkSession, data_dir: str, cutoff: str = "2025-03-01"
 ) -> DataFrame:
     """Refresh a star schema built at the cutoff, and count its rows before and after."""
-    silver = _whole_silver(spark, data_dir)
-    layer = _layer_at(cutoff, silver)
+    layer, silver = _layer_at(cutoff, _whole_silver(spark, data_dir))
     before = layer.row_counts().withColumnRenamed("row_count", "previous_row_count")
     return before.join(layer.refresh(silver), "object_name").drop("refresh_timestamp")
 
@@ -110,9 +119,8 @@ def semantic_core_refresh(
     objects: Collection[str] = CORE_OBJECTS,
 ) -> DataFrame:
     """Refresh only the dimensions and the fact of a star schema built at the cutoff."""
-    silver = _whole_silver(spark, data_dir)
-    report = _layer_at(cutoff, silver).refresh(silver, objects)
-    return report.selectExpr("object_name", "row_count AS records")
+    layer, silver = _layer_at(cutoff, _whole_silver(spark, data_dir))
+    return layer.refresh(silver, objects).selectExpr("object_name", "row_count AS records")
 
 
 def fact_incremental_refresh(

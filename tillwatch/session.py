@@ -33,14 +33,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def names_shuffle_width(spark: SparkSession) -> bool:
+    """Whether the session says how many partitions a shuffle starts with."""
+    return spark.conf.get(_INITIAL_PARTITIONS, None) is not None
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Start shuffles with enough partitions for so much input, unless the session says how many.
 
     Adaptive execution merges the partitions again wherever a shuffle turns out small.
     """
     wanted = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
-    is_open = spark.conf.get(_INITIAL_PARTITIONS, None) is None
-    if is_open and wanted > int(spark.conf.get("spark.sql.shuffle.partitions")):
+    is_wider = wanted > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_wider and not names_shuffle_width(spark):
         spark.conf.set(_INITIAL_PARTITIONS, wanted)
 
 
@@ -60,6 +65,7 @@ def local_session(
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
             **(settings or {}),
         }
     )

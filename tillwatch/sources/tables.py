@@ -32,6 +32,9 @@ SCHEMAS = {
         " schema_location string, checkpoint_path string, bad_records_path string, active boolean"
     ),
     "group_members": "reader string, group_name string",
+    "exchange_rates": (
+        "rate_date date, currency string, units_per_usd decimal(18,6), published_at timestamp_ntz"
+    ),
 }
 
 

@@ -9,16 +9,18 @@ SLICE_BYTES_SETTING = "spark.tillwatch.sliceBytes"
 _DEFAULT_SLICE_BYTES = str(512 * 2**30)
 
 
+def slice_bytes(spark: SparkSession) -> int:
+    """How much input a flow takes in before it commits."""
+    return int(spark.conf.get(SLICE_BYTES_SETTING, _DEFAULT_SLICE_BYTES))
+
+
 def file_stream(spark: SparkSession, *, sliced: bool = False) -> DataStreamReader:
     """A reader that takes every file below a folder once, however old the file is.
 
     All unread files make one micro-batch, so that a flow which needs the arrival order can sort
-    them; Spark would cut batches by file time, which says nothing about the rows inside. A flow
-    that needs no order is ``sliced``, and a failure in a large backlog repeats one slice only.
+    and slice them itself; Spark would cut batches by file time, which says nothing about the rows
+    inside. A flow that needs no order is ``sliced`` here, so a failure repeats one slice only.
     """
     # By default Spark skips files that are a week older than the newest one.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    if sliced:
-        limit = spark.conf.get(SLICE_BYTES_SETTING, _DEFAULT_SLICE_BYTES)
-        return reader.option("maxBytesPerTrigger", limit)
-    return reader
+    return reader.option("maxBytesPerTrigger", slice_bytes(spark)) if sliced else reader

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
 
 from pyspark.sql import SparkSession
 
+from tillwatch.feeds import FEEDS
 from tillwatch.storage.location import Location
 from tillwatch.storage.scratch import scratch_folder
 from tillwatch.storage.tables import AppendTable, KeyedTable, SnapshotTable, Table, table_at
@@ -14,20 +17,38 @@ from tillwatch.storage.tables import AppendTable, KeyedTable, SnapshotTable, Tab
 # `state` holds what flows remember between runs.
 LAYERS = ("bad_records", "bronze", "silver", "gold", "observability", "state")
 
+_REBUILT_LAYERS = ("silver.", "gold.", "state.")
+_REBUILT_TABLES = {f"bronze.{feed.name}" for feed in FEEDS}
+_COMPLETE = "_complete"
+
 
 class Lakehouse:
     """All tables and stream checkpoints below one root.
 
     Tables are named ``layer.table``. Without a root the lakehouse is a throwaway one in the
-    cluster's shared checkpoint folder.
+    cluster's shared checkpoint folder. After the n-th full refresh, the feeds' bronze tables and all
+    that is derived from them lie below ``generations/<n>``.
     """
 
     def __init__(self, spark: SparkSession, root: str | os.PathLike[str] | None = None) -> None:
         self.spark = spark
         self.root = scratch_folder(spark) if root is None else Location(spark, root)
+        self._is_throwaway = root is None
+        complete = (no for no in self._generations() if (self._folder_of(no) / _COMPLETE).exists())
+        self.generation = max(complete, default=0)
+
+    def _generations(self) -> list[int]:
+        return list(map(int, (self.root / "generations").children()))
+
+    def _folder_of(self, generation: int) -> Location:
+        return self.root / f"generations/{generation}" if generation else self.root
+
+    def _home(self, name: str) -> Location:
+        is_rebuilt = name.startswith(_REBUILT_LAYERS) or name in _REBUILT_TABLES
+        return self._folder_of(self.generation if is_rebuilt else 0)
 
     def _location(self, name: str) -> Location:
-        return self.root / name.replace(".", "/", 1)
+        return self._home(name) / name.replace(".", "/", 1)
 
     def appended(self, name: str) -> AppendTable:
         """A table that only grows."""
@@ -43,22 +64,53 @@ class Lakehouse:
 
     def checkpoint(self, name: str) -> Location:
         """Where the flow that fills a table keeps its progress."""
-        return self.root / "checkpoints" / name
+        return self._home(name) / "checkpoints" / name
 
     def tables(self, layers: Iterable[str] = LAYERS) -> dict[str, Table]:
         """The tables that the given layers hold now, by name."""
-        names = [f"{layer}.{name}" for layer in layers for name in (self.root / layer).children()]
-        found = {name: table_at(self._location(name)) for name in names}
+        homes = (self.root, self._folder_of(self.generation))
+        names = {f"{it}.{name}" for it in layers for home in homes for name in (home / it).children()}
+        found = {name: table_at(self._location(name)) for name in sorted(names)}
         return {name: table for name, table in found.items() if table is not None}
 
+    @contextmanager
+    def rebuilding(self) -> Iterator[Lakehouse]:
+        """Give the next generation, empty, to fill. It takes over in one step if that succeeds."""
+        fresh = copy(self)
+        fresh.generation = max(self._generations(), default=0) + 1
+        self._folder_of(fresh.generation).make_folder()
+        yield fresh
+        (self._folder_of(fresh.generation) / _COMPLETE).write_text("")
+        self.generation = fresh.generation
+
     def superseded(self, keep: int = 2) -> list[Location]:
         """The leftovers of failed writes, and what no table needs for its last ``keep`` versions.
 
-        Jobs never delete, so this is the list for a retention task that runs between them. A
-        retried batch reads the version before the latest, and the change feed the version that it
-        last published.
+        Jobs never delete from a lakehouse that they were given, so this is the list for a retention
+        task that runs between them. A retried batch reads the version before the latest, and the
+        change feed the version that it last published.
         """
         if keep < 2:
             raise ValueError("Keep at least two versions of each table")
         tables = self.tables().values()
-        return [folder for table in tables for folder in table.superseded(keep) + table.drafts()]
+        unused = [folder for table in tables for folder in table.superseded(keep) + table.drafts()]
+        return unused + self.other_generations()
+
+    def other_generations(self) -> list[Location]:
+        """The tables and checkpoints that full refreshes replaced, or left unfinished."""
+        first = [f"{layer}.{name}" for layer in LAYERS for name in (self.root / layer).children()]
+        replaced = [name for name in first if self._home(name) is not self.root]
+        paths = [path for it in replaced for path in (it.replace(".", "/", 1), f"checkpoints/{it}")]
+        later = [self._folder_of(no) for no in self._generations() if no != self.generation]
+        return [self.root / path for path in paths if (self.root / path).exists()] + later
+
+    def release(self, folders: Sequence[Location]) -> list[Location]:
+        """Let go of superseded folders, and return those that are left for their owner to delete.
+
+        Only a throwaway lakehouse deletes them itself, since this run made all that it holds.
+        """
+        if not self._is_throwaway:
+            return list(folders)
+        for folder in folders:
+            self.root.delete_below(folder)
+        return []

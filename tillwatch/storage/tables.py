@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -22,10 +22,14 @@ from tillwatch.operators.frames import no_rows
 from tillwatch.operators.joins import split_by_keys
 from tillwatch.storage.file_streams import file_stream
 from tillwatch.storage.location import Location
+from tillwatch.storage.text_files import path_below
 
 MAIN_WRITER = "batch"
+# In rewritten files, the column that says which batch a row came with.
+BATCH = "_batch"
 
 _DRAFT = "_draft-"
+_REWRITTEN = "_rewritten-"
 _SCHEMA_FILE = "_schema.json"
 _INPUTS_FILE = "_inputs.json"
 _PARTITIONS_FILE = "_partitions.json"
@@ -39,10 +43,6 @@ class _Table:
         self.location = location
         self.spark = location.spark
 
-    def superseded(self, keep: int) -> list[Location]:
-        """The folders that the table's last ``keep`` versions do not need."""
-        return []
-
     def drafts(self) -> list[Location]:
         """What failed writes left behind, and what running ones have written so far."""
         names = self.location.children()
@@ -66,13 +66,23 @@ def _read_schema(folder: Location) -> StructType:
     return StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text()))
 
 
+def _read_inputs(folder: Location) -> list[str]:
+    listing = folder / _INPUTS_FILE
+    return json.loads(listing.read_text()) if listing.exists() else []
+
+
+def _batches_in(folders: Collection[str], homes: Mapping[str, str]) -> list[str]:
+    folders = set(folders)
+    return sorted(batch for batch, home in homes.items() if home in folders)
+
+
 def batch_name(batch_id: int, writer: str = MAIN_WRITER) -> str:
     """The name under which an :class:`AppendTable` keeps a writer's batch."""
     return f"{writer}-{batch_id:08d}"
 
 
 class AppendTable(_Table):
-    """A table that grows by numbered batches, one folder each."""
+    """A table that grows by numbered batches, one folder each until they are rewritten."""
 
     def exists(self) -> bool:
         return (self.location / _SCHEMA_FILE).exists()
@@ -88,10 +98,22 @@ class AppendTable(_Table):
                 with self._publishing(_SCHEMA_FILE) as draft:
                     draft.write_text(schema.json())
 
+    def homes(self) -> dict[str, str]:
+        """The folder that holds each batch: its own, or the last that it was rewritten into."""
+        names = self.location.children()
+        homes = {name: name for name in names if not name.startswith(("_", "."))}
+        for name in names:
+            if name.startswith(_REWRITTEN):
+                homes |= dict.fromkeys(_read_inputs(self.location / name), name)
+        return homes
+
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows."""
+        return sorted(set(self.homes().values()))
+
     def batches(self, writer: str | None = None) -> list[str]:
         """The names of the batches appended so far, by all writers or by one."""
-        names = [name for name in self.location.children() if not name.startswith(("_", "."))]
-        return [name for name in names if writer in (None, name.rpartition("-")[0])]
+        return sorted(name for name in self.homes() if writer in (None, name.rpartition("-")[0]))
 
     def last_batch_id(self) -> int | None:
         """The id of the main writer's latest batch, if it has any."""
@@ -102,9 +124,10 @@ class AppendTable(_Table):
         """Store a writer's batch unless it is there already, and return it as stored."""
         self.create(rows.schema)
         name = batch_name(batch_id, writer)
-        if not (self.location / name).exists():
-            with self._publishing(name) as draft:
-                rows.write.parquet(draft.path)
+        if name in self.homes():
+            return self.read([name])
+        with self._publishing(name) as draft:
+            rows.write.parquet(draft.path)
         return self._scan([name], rows.schema)
 
     def append_diverting(
@@ -112,7 +135,7 @@ class AppendTable(_Table):
     ) -> None:
         """Append the ``diverted`` rows to the other table and the rest to this one, in one pass."""
         name = batch_name(batch_id)
-        if (other.location / name).exists():
+        if name in other.homes():
             self.append(rows.where(~diverted), batch_id)
             return
         with self._publishing(name) as draft:
@@ -123,7 +146,37 @@ class AppendTable(_Table):
 
     def read(self, batches: Iterable[str] | None = None) -> DataFrame:
         """The rows of the named batches, by default of all stored so far."""
-        return self._scan(self.batches() if batches is None else batches, self.schema)
+        homes = self.homes()
+        wanted = set(homes if batches is None else batches)
+        folders = sorted({homes[batch] for batch in wanted})
+        if wanted.issuperset(_batches_in(folders, homes)):
+            return self._scan(folders, self.schema)
+        return self.read_labelled(folders).where(F.col(BATCH).isin(*wanted)).drop(BATCH)
+
+    def read_labelled(self, folders: Iterable[str]) -> DataFrame:
+        """The rows of some current folders, each with the name of its batch."""
+        rows = self._scan(folders, self.schema.add(BATCH, "string"))
+        folder = F.substring_index(path_below(self.location, F.input_file_name()), "/", 1)
+        return rows.withColumn(BATCH, F.coalesce(BATCH, folder))
+
+    def rewrite(self, folders: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some current folders by one with ``change(their labelled rows)``.
+
+        The batches keep their names, and the new folder is hidden from streams.
+        """
+        number = max((it for it in self.folders() if it.startswith(_REWRITTEN)), default="0")
+        with self._publishing(f"{_REWRITTEN}{int(number.removeprefix(_REWRITTEN)) + 1:08d}") as draft:
+            change(self.read_labelled(folders)).write.parquet(draft.path)
+            (draft / _INPUTS_FILE).write_text(json.dumps(_batches_in(folders, self.homes())))
+
+    def superseded(self, keep: int) -> list[Location]:
+        """The folders that were rewritten. An appended table has no versions to ``keep``."""
+        held = {it for it in self.location.children() if it[0] not in "_." or _REWRITTEN in it}
+        return [self.location / name for name in sorted(held.difference(self.folders()))]
+
+    def is_streamable(self) -> bool:
+        """Whether a new stream would see every batch, which needs their original folders."""
+        return set(self.batches()).issubset(self.location.children())
 
     def stream(self, *, sliced: bool = False) -> DataFrame:
         """The table as a :func:`file_stream`."""
@@ -146,9 +199,11 @@ class _VersionedTable(_Table):
 
     def inputs(self) -> list[str]:
         """The upstream batches that the latest version covers; none if it does not say."""
-        if not self.exists() or not (self._folder() / _INPUTS_FILE).exists():
-            return []
-        return json.loads((self._folder() / _INPUTS_FILE).read_text())
+        return _read_inputs(self._folder()) if self.exists() else []
+
+    @property
+    def schema(self) -> StructType:
+        return _read_schema(self._folder())
 
     def not_covered(self, upstream: Sequence[str]) -> list[str]:
         """Of all upstream batches, those that the latest version has yet to take in."""
@@ -201,13 +256,18 @@ class SnapshotTable(_VersionedTable):
         folder = self._folder(version)
         return self.spark.read.schema(_read_schema(folder)).parquet(folder.path)
 
+    def folders(self) -> list[str]:
+        """The folder that holds the current rows."""
+        return [_version_name(self.versions()[-1])]
+
     def superseded(self, keep: int) -> list[Location]:
+        """The versions before the last ``keep``."""
         return [self._folder(version) for version in self.versions()[:-keep]]
 
 
-def by_month(date_column: str) -> str:
-    """A partition expression for :class:`KeyedTable`: the date's month, as yyyyMM."""
-    return f"year({date_column}) * 100 + month({date_column})"
+def by_day(date_column: str) -> str:
+    """A partition expression for :class:`KeyedTable`: the date as yyyyMMdd."""
+    return f"year({date_column}) * 10000 + month({date_column}) * 100 + day({date_column})"
 
 
 class KeyedTable(_VersionedTable):
@@ -240,17 +300,21 @@ class KeyedTable(_VersionedTable):
         """The folder of each partition that has rows, by default in the latest version."""
         return json.loads((self._folder(version) / _PARTITIONS_FILE).read_text())
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read(self.partitions())
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows. A partition that changes gets a new one."""
+        return sorted(self.partitions().values())
+
+    def read(self, folders: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, or those of some of the current folders."""
+        return self._scan(self.folders() if folders is None else folders, self.schema)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of the partitions where the given rows' keys belong."""
-        return self._read(self._touched_by(rows))
+        return self.read(self._touched_by(rows).values())
 
     def replace(self, rows: DataFrame, inputs: Sequence[str] = ()) -> DataFrame:
         """Store the rows in place of the current ones, and return them as stored."""
-        self._write(self._due(None), rows, {}, inputs)
+        self._write(self._due(None), self._clustered(rows), {}, inputs)
         return self.read()
 
     def merge(
@@ -269,10 +333,11 @@ class KeyedTable(_VersionedTable):
         if name is None:
             return
         touched = self._touched_by(changes)
-        stored = self._read(touched)
+        stored = self.read(touched.values())
         near, others = split_by_keys(stored, changes, self.key) if touched else (stored, stored)
         untouched = {part: at for part, at in self.partitions().items() if part not in touched}
-        self._write(name, others.unionByName(combine(near)), untouched, inputs)
+        rows = self._with_partition(others).unionByName(self._clustered(combine(near)))
+        self._write(name, rows, untouched, inputs)
 
     def upsert(
         self,
@@ -290,13 +355,18 @@ class KeyedTable(_VersionedTable):
         self.merge(changes, combine, version, inputs)
 
     def superseded(self, keep: int) -> list[Location]:
+        """The folders that none of the last ``keep`` versions reads."""
         listed = [set(self.partitions(version).values()) for version in self.versions()]
         unused = set().union(*listed[:-keep]).difference(*listed[-keep:])
         folders = [self.location / folder for folder in sorted(unused)]
         return [folder for folder in folders if folder.exists()]
 
-    def _read(self, partitions: Mapping[str, str]) -> DataFrame:
-        return self._scan(partitions.values(), _read_schema(self._folder()))
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PARTITION, F.expr(self.partition))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition in as few tasks as its size allows, so that it gets few files."""
+        return self._with_partition(rows).hint("rebalance", _PARTITION)
 
     def _touched_by(self, rows: DataFrame) -> dict[str, str]:
         stored = self.partitions()
@@ -309,13 +379,12 @@ class KeyedTable(_VersionedTable):
     def _write(
         self, name: str, rows: DataFrame, untouched: Mapping[str, str], inputs: Sequence[str]
     ) -> None:
-        partitioned = rows.withColumn(_PARTITION, F.expr(self.partition))
-        in_order = partitioned.sortWithinPartitions(_PARTITION, self.key[0])
+        in_order = rows.sortWithinPartitions(_PARTITION, self.key[0])
         with self._publishing(name) as draft:
             in_order.write.partitionBy(_PARTITION).parquet(draft.path)
             written = [part for part in draft.children() if part.startswith(f"{_PARTITION}=")]
             partitions = {**untouched, **{part: f"{name}/{part}" for part in written}}
-            self._describe(draft, rows.schema, inputs)
+            self._describe(draft, rows.drop(_PARTITION).schema, inputs)
             (draft / _PARTITIONS_FILE).write_text(json.dumps(partitions))
 
 

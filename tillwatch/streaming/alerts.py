@@ -14,7 +14,7 @@ from tillwatch.plans.merchant_risk import watchlist, watchlist_alerts
 from tillwatch.plans.reversals import of_type, pair_with_payments
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.storage.scratch import materialize
-from tillwatch.storage.tables import AppendTable, KeyedTable, by_month
+from tillwatch.storage.tables import AppendTable, KeyedTable, by_day
 from tillwatch.streaming.flow import AppendFlow, drain
 from tillwatch.streaming.silver import COMMIT_NO, SilverTable
 from tillwatch.vocabulary import PAYMENT, REVERSAL
@@ -41,7 +41,7 @@ def track_anomalies(lake: Lakehouse, transactions: SilverTable, merchants: DataF
     A streaming aggregation holds the running totals and emits those that a batch changed. It has
     no watermark, because a transaction counts for its own day however late it comes.
     """
-    table = lake.keyed(LIVE_ANOMALIES, gold.KPI_GRAIN, by_month("transaction_date"))
+    table = lake.keyed(LIVE_ANOMALIES, gold.KPI_GRAIN, by_day("transaction_date"))
     totals = gold.kpi_totals(transactions.stream())
 
     def assessed(changed_totals: DataFrame) -> DataFrame:

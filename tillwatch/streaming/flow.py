@@ -7,20 +7,29 @@ repeating a row.
 
 from __future__ import annotations
 
+import json
+import math
 import threading
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.functions.clock import moment
+from tillwatch.storage.file_streams import slice_bytes
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.storage.location import Location
+from tillwatch.storage.scratch import materialize
 from tillwatch.storage.tables import MAIN_WRITER, AppendTable
 from tillwatch.streaming.run_log import RunLog
 
 # PySpark sets up its callback channel on first use, which two threads must not do at once.
 _CALLBACK_SETUP = threading.Lock()
+_MOST_SLICES = 1024
 
 
 def drain(
@@ -52,6 +61,53 @@ def drain(
         query.stop()
 
 
+def drain_in_landing_order(
+    stream: DataFrame,
+    checkpoint: Location,
+    handle_slice: Callable[[DataFrame, int], object],
+    *,
+    resumes: bool,
+) -> None:
+    """Like :func:`drain`, but a large backlog is committed in ascending ranges of ``landed_at``.
+
+    Slices are numbered on through the micro-batches. The cuts are stored before the first slice is
+    handled, so a retry meets the same slices and skips those that are done.
+    """
+    plans = checkpoint / "slices"
+
+    def stored_cuts(name: str) -> list[str]:
+        return json.loads((plans / name).read_text())
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        planned = [name for name in plans.children() if name.isdigit()]
+        first_id = batch_id + sum(len(stored_cuts(it)) for it in planned if int(it) < batch_id)
+        size = int(str(batch._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        n_slices = min(math.ceil(size / slice_bytes(stream.sparkSession)), _MOST_SLICES)
+        if n_slices <= 1 and str(batch_id) not in planned:
+            handle_slice(batch, first_id)
+            return
+        # No filter reaches the files of a micro-batch. In a copy, a slice skips the others' rows.
+        backlog = materialize(batch)
+        if str(batch_id) not in planned:
+            draft = plans / f"_draft-{uuid.uuid4().hex}"
+            draft.write_text(json.dumps(_landing_cuts(backlog, n_slices)))
+            draft.rename_to(plans / str(batch_id))
+        ranges = pairwise([None, *stored_cuts(str(batch_id)), None])
+        for slice_id, (after, through) in enumerate(ranges, first_id):
+            rows = backlog.where(F.col("landed_at") > moment(after)) if after else backlog
+            rows = rows.where(F.col("landed_at") <= moment(through)) if through else rows
+            handle_slice(rows, slice_id)
+
+    drain(stream, checkpoint, handle_batch, resumes=resumes)
+
+
+def _landing_cuts(rows: DataFrame, n_slices: int) -> list[str]:
+    """Landing times that cut the rows into about so many equal, non-empty parts."""
+    cuts = F.percentile_approx("landed_at", [no / n_slices for no in range(1, n_slices)])
+    inner = F.array_except(cuts, F.array(F.max("landed_at")))
+    return rows.agg(F.sort_array(inner).cast("array<string>")).first()[0] or []
+
+
 @dataclass(frozen=True)
 class AppendFlow:
     """A table that a stream appends to, with the place where that stream keeps its progress."""

@@ -16,9 +16,9 @@ from tillwatch.streaming.flow import drain
 
 LATEST_TRANSACTIONS = "silver.latest_transactions"
 
-# Ids issued together share the leading digits of their batch stamp. Partitioning by those, rather
-# than by a hash, lets a batch leave the partitions of long-settled transactions alone.
-_PARTITION = "pmod(int(substring(transaction_id, 5, 6)), 256)"
+# Ids issued together share their batch stamp. Partitioning by it, rather than by a hash, lets a
+# batch leave the partitions of long-settled transactions alone.
+_PARTITION = "pmod(int(substring(transaction_id, 5, 8)), 4093)"
 
 
 def _combined(states: DataFrame) -> DataFrame:

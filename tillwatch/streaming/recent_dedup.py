@@ -13,7 +13,7 @@ from tillwatch.plans.bronze import ARRIVAL_ORDER
 from tillwatch.plans.silver import DEDUP_KEY, checked, cleaned, with_dedup_key
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.storage.tables import AppendTable
-from tillwatch.streaming.flow import drain
+from tillwatch.streaming.flow import drain_in_landing_order
 
 
 def deduplicate_recent(
@@ -39,7 +39,8 @@ def deduplicate_recent(
 
     arrivals = bronze.select(*feed.columns, *ARRIVAL_ORDER)
     table.create(cleaned(arrivals, feed).schema)
-    drain(arrivals, lake.checkpoint(name), deduplicate, resumes=bool(table.batches()))
+    resumes = bool(table.batches())
+    drain_in_landing_order(arrivals, lake.checkpoint(name), deduplicate, resumes=resumes)
     return table
 
 

@@ -35,6 +35,8 @@ class RunLog:
         self.table = lake.appended(EVENT_LOG)
         self.table.create(StructType.fromDDL(SCHEMAS["flow_events"]))
         self._by_landing_day = by_landing_day
+        # A full refresh numbers its batches from zero again, and the log outlives it.
+        self._writer_suffix = f".{lake.generation}" if lake.generation else ""
 
     @contextmanager
     def running(self) -> Iterator[RunLog]:
@@ -76,7 +78,7 @@ class RunLog:
         )
         message = f"{flow} wrote batch {batch_id}."
         events = self._events(reports, "flow_progress", flow, message, "INFO")
-        self.table.append(events, batch_id, writer=flow)
+        self.table.append(events, batch_id, writer=flow + self._writer_suffix)
 
     def _state(self, step: int, state: str, message: str, severity: str = "INFO") -> None:
         report = self.table.spark.range(1, numPartitions=1).select(

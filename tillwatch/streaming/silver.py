@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.feeds import Feed
@@ -13,11 +13,14 @@ from tillwatch.plans.silver import DEDUP_KEY, checked, cleaned, first_arrivals,
 from tillwatch.storage.lakehouse import Lakehouse
 from tillwatch.storage.scratch import materialize
 from tillwatch.storage.tables import MAIN_WRITER, batch_name
-from tillwatch.streaming.flow import drain
+from tillwatch.streaming.flow import drain_in_landing_order
 from tillwatch.streaming.run_log import RunLog
 
 # Counts the appends to a silver table, so that consumers can tell which of two rows came first.
 COMMIT_NO = "_commit_no"
+# An id is a stamp, which the ids issued together share, and so many digits.
+_SERIAL_DIGITS = 5
+_MOST_ID_RANGES = 128
 
 
 class SilverTable:
@@ -44,6 +47,15 @@ class SilverTable:
         """The accepted rows of the named batches, by default of all."""
         return self._rows.read(batches)
 
+    def as_inputs(self) -> list[str]:
+        """The batches under names that a table made of several silver tables can tell apart."""
+        return [f"{self.name}/{batch}" for batch in self.batches()]
+
+    def read_inputs(self, inputs: Iterable[str]) -> DataFrame:
+        """The rows of those batches named by :meth:`as_inputs` that belong to this table."""
+        named = (name.partition("/") for name in inputs)
+        return self.read(batch for table, _, batch in named if table == self.name)
+
     def stream(self) -> DataFrame:
         """The accepted rows as a stream, in no particular order."""
         return self._rows.stream(sliced=True)
@@ -51,7 +63,7 @@ class SilverTable:
     def follow(self, bronze: DataFrame, log: RunLog | None = None) -> SilverTable:
         """Take in the new rows of a bronze stream."""
         self._create(bronze)
-        drain(
+        drain_in_landing_order(
             # Columns cannot be pruned from inside a micro-batch, and the hash is computed anew.
             bronze.drop("_record_hash"),
             self._checkpoint,
@@ -89,8 +101,8 @@ class SilverTable:
     def _unseen(self, bronze: DataFrame, name: str) -> DataFrame:
         """The batch's first arrivals of the ids that no other batch had.
 
-        The range of the batch's ids lets the scan of silver skip old files, and a filter of
-        those ids keeps nearly all that it does read out of the shuffle.
+        The batch's ids give one range for each stamp. Silver's files are sorted by id, so the scan
+        skips all other stamps, and a filter of the ids keeps most of the rest out of the shuffle.
         """
         feed, key = self.feed, self.feed.key
         firsts = first_arrivals(bronze, feed)
@@ -102,7 +114,23 @@ class SilverTable:
             return firsts.drop(DEDUP_KEY)
 
         ids = materialize(cleaned(bronze, feed).select(key))
-        least, greatest = ids.where(feed.has_valid_key).agg(F.min(key), F.max(key)).first()
-        in_range = self._rows.read(accepted).select(key).where(F.col(key).between(least, greatest))
+        in_range = self._rows.read(accepted).select(key).where(self._near(ids))
         seen = likely_matches(in_range.union(self._blocked.read(blocked).select(key)), ids, [key])
         return firsts.join(with_dedup_key(seen, feed), DEDUP_KEY, "anti").drop(DEDUP_KEY)
+
+    def _near(self, ids: DataFrame) -> Column:
+        """Whether an id lies between two of the given ones with its stamp, or with close stamps."""
+        key = self.feed.key
+        ends = [F.min("least").alias("least"), F.max("greatest").alias("greatest")]
+        ranges = (
+            ids.where(self.feed.has_valid_key)
+            .selectExpr(f"{key} AS least", f"{key} AS greatest")
+            .groupBy(F.expr(f"left(least, length(least) - {_SERIAL_DIGITS})"))
+            .agg(*ends)
+            .withColumn("range_no", F.ntile(_MOST_ID_RANGES).over(Window.orderBy("least")))
+            .groupBy("range_no")
+            .agg(*ends)
+            .collect()
+        )
+        between = [f"({key} >= '{it.least}' AND {key} <= '{it.greatest}')" for it in ranges]
+        return F.expr(" OR ".join(between) or "false")
