@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.odd_data import write_odd_data
+from tests.support.worked import Case
 from tillwatch.session import local_session
 from tillwatch.storage.lakehouse import Lakehouse
 
@@ -29,6 +31,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder with some 40,000 transactions."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -47,3 +51,9 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
     return Lakehouse(spark, tmp_path / "lake")
+
+
+@pytest.fixture
+def case(spark: SparkSession, tmp_path: Path) -> Callable[..., Case]:
+    """Makes a data folder of hand-written tables."""
+    return partial(Case, spark, tmp_path)

@@ -11,6 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tests.support.records import arrow_table
+from tillwatch.feeds import FEEDS
+from tillwatch.jobs.names import GOLD_TABLES
 from tillwatch.queries import sql
 
 
@@ -28,6 +30,28 @@ def expected(name: str, data_dir: str | None = None, **tables: Iterable[dict]) -
         return [dict(zip(columns, row)) for row in result.fetchall()]
 
 
+def expected_report(raw: dict[str, list[dict]]) -> list[dict]:
+    """The ingestion job's report over the given raw tables, from the SQL of each table."""
+
+    def line(name: str, layer: str, rows: list[dict], summed: str | None = None) -> dict:
+        checksum = sum(row[summed] for row in rows) if summed and rows else None
+        return dict(table_name=name, layer=layer, row_count=len(rows), amount_checksum=checksum)
+
+    def from_sql(name: str, layer: str, summed: str | None = None) -> dict:
+        return line(name, layer, expected(name, **raw), summed)
+
+    report = [from_sql("quarantine_consolidated", "silver")]
+    for feed in FEEDS:
+        summed = "amount" if "amount" in feed.columns else None
+        report += [
+            line(f"bronze_{feed.name}", "bronze", raw[f"raw_{feed.name}"]),
+            from_sql(f"silver_{feed.name}", "silver", summed),
+            from_sql(f"quarantine_{feed.name}", "silver"),
+        ]
+    gold_names = [name.replace(".", "_") for name in GOLD_TABLES]
+    return report + [from_sql(name, "gold", "total_amount") for name in gold_names]
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in frame.collect()]
 

@@ -9,6 +9,7 @@ import json
 import random
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 from tests.support.records import (
@@ -257,6 +258,18 @@ def _source_configs() -> list[dict]:
     ]
 
 
+def _exchange_rates(rng: random.Random) -> list[dict]:
+    return [
+        {
+            "rate_date": date(2024, 12, 1) + timedelta(7 * rng.randrange(15)),
+            "currency": rng.choice([*words.CURRENCIES, " pen", "\tPEN", None]),
+            "units_per_usd": rng.choice([None, *map(Decimal, ("0", "-1", "0.3", "3.75", "4100"))]),
+            "published_at": datetime(2025, 4, rng.randrange(1, 3)),
+        }
+        for _ in range(300)
+    ]
+
+
 def write_odd_data(folder: Path, seed: int = 7) -> str:
     rng = random.Random(seed)
     memberships = [
@@ -274,6 +287,7 @@ def write_odd_data(folder: Path, seed: int = 7) -> str:
         raw_users=_feed(_user, 25, rng),
         landing_files=_landing_files(rng),
         flow_events=_flow_events(rng),
+        exchange_rates=_exchange_rates(rng),
         source_configs=_source_configs(),
         group_members=[{"reader": reader, "group_name": group} for reader, group in memberships],
     )

@@ -23,6 +23,9 @@ _TYPES = {
     "event_id": pa.int64(),
     "landed_at": pa.timestamp("us"),
     "event_time": pa.timestamp("us"),
+    "published_at": pa.timestamp("us"),
+    "rate_date": pa.date32(),
+    "units_per_usd": pa.decimal128(18, 6),
     "header": pa.bool_(),
     "active": pa.bool_(),
     "origin": pa.struct({"update_id": pa.string(), "flow_name": pa.string()}),
@@ -33,6 +36,7 @@ TABLES = {
     "flow_events": "event_id event_time event_type origin severity message details".split(),
     "source_configs": ["config_name", *ENTRY_FIELDS],
     "group_members": ["reader", "group_name"],
+    "exchange_rates": ["rate_date", "currency", "units_per_usd", "published_at"],
 }
 
 

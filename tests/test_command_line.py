@@ -13,8 +13,11 @@ from pyspark.errors import AnalysisException
 
 from tests.support.records import merchant, reversal, transaction, transaction_id, user
 from tillwatch.cli import main
+from tillwatch.jobs.names import MONITORING_VIEWS, SERVED, object_name
+from tillwatch.jobs.serving import reader_session, table_access
 from tillwatch.plans.access import AUDIT, ENGINEERING, MASK, RISK
 from tillwatch.queries import all_queries
+from tillwatch.storage.lakehouse import Lakehouse
 
 
 class Site:
@@ -56,10 +59,12 @@ def site(spark, tmp_path_factory) -> Site:
     main(["setup", "--landing", str(site.landing)])
     padded = transaction(3, transaction_date=" 2025-01-01")
     site.deliver("transactions/1.csv", [transaction(1), transaction(2, amount="?"), padded], ",")
-    site.deliver("users/1.txt", [user(1), user(2, phone="none"), {"user_id": "cut off"}], "|")
+    spoiled = [user(2, phone="none"), {"user_id": "cut off"}, user(3, full_name="Person|3")]
+    site.deliver("users/1.txt", [user(1), *spoiled], "|")
     site.run("ingest", "--bad-records")
     for command in ("create-star", "publish-changes", "reprocess"):
         site.run(command)
+    main(["publish", "--lake", str(site.lake), "--environment", "site"])
 
     site.deliver("transactions/2.csv", [reversal(4, of=1), transaction(1, amount="99")], ",")
     site.deliver("merchants/2.jsonl", [merchant(1, status="suspendido")])
@@ -95,7 +100,7 @@ def test_alert_tables_follow_silver(site):
 
 def test_auditors_can_follow_the_runs(site):
     written = "SELECT layer, sum(processed_records) AS rows FROM obs_records_by_layer GROUP BY 1"
-    assert dict(site.ask(AUDIT, written))["Bronze"] == 9
+    assert dict(site.ask(AUDIT, written))["Bronze"] == 10
     assert [run["final_state"] for run in site.report("obs_run_history")] == ["COMPLETED"] * 2
 
 
@@ -103,7 +108,7 @@ def test_reports_run_over_the_stored_layers(site):
     assert [row["outcome"] for row in site.report("reversal_matching")] == ["full"]
     assert [row["differing_fields"] for row in site.report("conflicting_duplicates")] == ["amount"]
     assert [row["active_days"] for row in site.report("declared_vs_calculated_risk")] == [1]
-    assert sum(row["rejected_records"] for row in site.report("obs_quarantine_rejections")) == 4
+    assert sum(row["rejected_records"] for row in site.report("obs_quarantine_rejections")) == 5
 
 
 def test_only_engineering_sees_personal_data(site):
@@ -114,7 +119,7 @@ def test_only_engineering_sees_personal_data(site):
     everything = " UNION ALL ".join(f"SELECT to_json(struct(*)) AS row FROM {v}" for v in views)
     seen = str(site.ask(RISK, everything)).lower()
     assert "invalid_phone" in seen and transaction_id(2).lower() in seen
-    assert "person" not in seen
+    assert "person" not in seen and "+999" not in seen
 
 
 @pytest.mark.parametrize(
@@ -133,19 +138,60 @@ def test_readers_cannot_name_what_their_groups_do_not_grant(site, group, stateme
         site.ask(group, statement)
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT email FROM parquet.`{lake}/bronze/users/batch-00000000`",
+        "CREATE TEMPORARY VIEW mine USING parquet OPTIONS (path '{lake}/bronze/users/*')",
+        "SELECT (SELECT max(email) FROM site_silver.silver_users) AS email",
+        "SELECT email FROM IDENTIFIER('site_bronze.' || 'bronze_users')",
+        "SELECT java_method('java.lang.System', 'getProperty', 'user.dir') AS folder",
+        "SET spark.sql.runSQLOnFiles = true",
+    ],
+)
+def test_readers_cannot_get_around_their_views(site, statement):
+    with pytest.raises((AnalysisException, PermissionError)):
+        site.ask(RISK, statement)
+
+
+def test_the_access_report_says_what_readers_really_get(spark, site):
+    lake, groups = Lakehouse(spark, site.lake), (ENGINEERING, RISK, AUDIT, "other")
+    sessions = {group: reader_session(lake, [group]) for group in groups}
+    views = {object_name(name): name.replace(".", "_") for name in SERVED}
+    views |= {name: name for name in MONITORING_VIEWS}
+    members = spark.createDataFrame(zip(groups, groups), "reader string, group_name string")
+    for row in table_access(members).collect():
+        session, view = sessions[row.reader], views[row.table_name]
+        assert session.catalog.tableExists(view) == row.can_query
+        if row.can_query:
+            assert (MASK in str(session.table(view).collect())) == row.is_masked
+
+
+def test_a_new_session_reads_the_current_tables_by_name(spark, site):
+    other = spark.newSession()
+    for table in ("site_gold.gold_risk_kpis", "site_gold.fact_transactions"):
+        assert other.sql(f"SELECT transaction_count FROM {table}").collect() == [(3,)]
+    rejected = "SELECT sum(rejected_records) FROM site_observability.obs_quarantine_rejections"
+    assert other.sql(rejected).first()[0] == 5
+
+
 def test_the_source_list_from_setup_loads_the_same_files(site):
     main(["setup", "--landing", str(site.landing)])
     loaded = site.run("ingest-listed", "--bad-records")
     counts = {row["source_name"]: row["row_count"] for row in loaded}
-    assert counts == {"transactions": 5, "merchants": 1, "users": 3}
-    assert site.ask(ENGINEERING, "SELECT raw_text FROM bad_records_users_listed") == [("cut off",)]
+    assert counts == {"transactions": 5, "merchants": 1, "users": 4}
+    bad_lines = pq.read_table(site.landing / "bad_records" / "users")["raw_text"].to_pylist()
+    assert len(bad_lines) == 2 and "cut off" in bad_lines
 
 
 def test_old_versions_are_listed_but_left_in_place(site, capsys):
     site.run("refresh-star", "--objects", "dim_date")
+    site.run("create-star")
+    site.run("compact", "--tables", "bronze.transactions")
     main(["superseded", "--lake", str(site.lake)])
     folders = [Path(line) for line in capsys.readouterr().out.splitlines()]
     assert site.lake / "gold" / "dim_date" / "v00000000" in folders
+    assert site.lake / "bronze" / "transactions" / "batch-00000000" in folders
     assert all(folder.exists() for folder in folders)
 
 

@@ -8,45 +8,23 @@ from unittest.mock import patch
 import pytest
 
 from tests.support import plain_readers
-from tests.support.compare import assert_same, expected
+from tests.support.compare import assert_same, expected, expected_report
 from tests.support.faults import crash_at, settings
 from tests.support.records import add_rows, raw_tables, split_at, table_rows
-from tillwatch.feeds import FEEDS
-from tillwatch.jobs.gold import GOLD_TABLES
 from tillwatch.jobs.ingestion import ingest_files, ingest_raw_tables
+from tillwatch.jobs.names import GOLD_TABLES
 from tillwatch.plans import gold, monitoring
 from tillwatch.queries.ingestion import incremental_run_with_restart, landing_to_gold_run
 from tillwatch.sources.landing import LandingZone
 from tillwatch.storage.file_streams import SLICE_BYTES_SETTING
+from tillwatch.streaming import flow
 from tillwatch.streaming.run_log import EVENT_LOG
 
 
-def _report(raw: dict[str, list[dict]]) -> list[dict]:
-    """The job's report over the given raw tables, from the SQL of each table."""
-
-    def line(name: str, layer: str, rows: list[dict], summed: str | None = None) -> dict:
-        checksum = sum(row[summed] for row in rows) if summed and rows else None
-        return dict(table_name=name, layer=layer, row_count=len(rows), amount_checksum=checksum)
-
-    def from_sql(name: str, layer: str, summed: str | None = None) -> dict:
-        return line(name, layer, expected(name, **raw), summed)
-
-    report = [from_sql("quarantine_consolidated", "silver")]
-    for feed in FEEDS:
-        summed = "amount" if "amount" in feed.columns else None
-        report += [
-            line(f"bronze_{feed.name}", "bronze", raw[f"raw_{feed.name}"]),
-            from_sql(f"silver_{feed.name}", "silver", summed),
-            from_sql(f"quarantine_{feed.name}", "silver"),
-        ]
-    gold_names = [name.replace(".", "_") for name in GOLD_TABLES]
-    return report + [from_sql(name, "gold", "total_amount") for name in gold_names]
-
-
 def test_files_reach_gold_and_a_rerun_changes_nothing(spark, data_dir, lake):
     raw = plain_readers.raw_tables(table_rows(data_dir, "landing_files"))
     for _ in range(2):
-        assert_same(landing_to_gold_run(spark, data_dir, lake.root.path), _report(raw))
+        assert_same(landing_to_gold_run(spark, data_dir, lake.root.path), expected_report(raw))
     for name in GOLD_TABLES:
         stored = lake.snapshot(name).read()
         assert stored.where(f"{gold.STAMP} IS NULL").isEmpty()
@@ -55,7 +33,7 @@ def test_files_reach_gold_and_a_rerun_changes_nothing(spark, data_dir, lake):
 
 def test_an_empty_landing_folder_gives_empty_tables(spark, lake, tmp_path):
     report = ingest_files(LandingZone(spark, tmp_path / "landing"), lake)
-    assert_same(report, _report(plain_readers.raw_tables([])))
+    assert_same(report, expected_report(plain_readers.raw_tables([])))
 
 
 def test_each_run_reflects_all_rows_seen_so_far(spark, data_dir):
@@ -63,7 +41,7 @@ def test_each_run_reflects_all_rows_seen_so_far(spark, data_dir):
     early, _ = split_at(everything, datetime(2025, 1, 1))
     wanted = [
         {"run_no": run_no} | line
-        for run_no, report in enumerate([_report(early), *[_report(everything)] * 2], start=1)
+        for run_no, report in enumerate([expected_report(early), *[expected_report(everything)] * 2], start=1)
         for line in report
     ]
     assert_same(incremental_run_with_restart(spark, data_dir), wanted)
@@ -89,7 +67,7 @@ def test_runs_that_crash_at_each_step_lose_and_repeat_nothing(
         with crash_at(folder, after_publishing=after_publishing):
             ingest_raw_tables(inbox, lake)
 
-    report = _report(everything)
+    report = expected_report(everything)
     assert_same(ingest_raw_tables(inbox, lake), report)
 
     events = lake.appended(EVENT_LOG).read()
@@ -115,9 +93,10 @@ def test_a_backlog_taken_in_slices_gives_the_same_tables(spark, odd_dir, lake, t
     # The later rows are in the older files, so slices come against the arrival order.
     for tables in reversed(split_at(everything, datetime(2025, 1, 1))):
         inbox = add_rows(tmp_path / "inbox", **tables)
-    with settings(spark, {SLICE_BYTES_SETTING: 1}):
-        assert_same(ingest_raw_tables(inbox, lake), _report(everything))
+    with settings(spark, {SLICE_BYTES_SETTING: 1}), patch.object(flow, "_MOST_SLICES", 3):
+        assert_same(ingest_raw_tables(inbox, lake), expected_report(everything))
     assert len(lake.appended("bronze.transactions").batches()) == 2
+    assert len(lake.appended("silver.transactions").batches()) == 3
 
 
 def test_gold_catches_up_from_its_last_version_and_new_silver_alone(odd_dir, lake, tmp_path):

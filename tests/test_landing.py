@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 import pytest
 
@@ -15,6 +15,7 @@ from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS
 from tillwatch.queries import ingestion
 from tillwatch.sources.formats import Delimited
 from tillwatch.sources.landing import TRANSACTION_FILES, LandingSource, LandingZone
+from tillwatch.storage.text_files import write_files
 from tillwatch.streaming.bronze import bronze_flow, collect_bad_records, load_files
 from tillwatch.streaming.flow import AppendFlow
 
@@ -104,11 +105,8 @@ def test_any_delimiter_is_taken_literally(spark, lake, inbox, delimiter):
 def test_restored_files_hold_exactly_the_archived_text(spark, odd_dir, tmp_path):
     files = table_rows(odd_dir, "landing_files")
     LandingZone(spark, tmp_path).restore(frame_of(spark, "landing_files", files))
-    for file in files:
-        micros = (file["landed_at"] - datetime(1970, 1, 1)) // timedelta(microseconds=1)
-        original = tmp_path / file["source_file"]
-        copy = original.with_name(f"landed@{micros}@{original.name}")
-        assert copy.read_bytes() == file["file_text"].encode()
+    copies = sorted(path.read_bytes() for path in tmp_path.rglob("*.landed"))
+    assert copies == sorted(file["file_text"].encode() for file in files)
 
 
 def test_restored_files_keep_their_name_and_landing_time(spark, lake, tmp_path):
@@ -116,6 +114,9 @@ def test_restored_files_keep_their_name_and_landing_time(spark, lake, tmp_path):
         "transactions/_odd.csv": datetime(1969, 12, 31, 23, 59, 59, 999999),
         "transactions/landed@5@a/landed@7@b.csv": datetime(2025, 3, 9, 2, 30, 0, 1),
     }
+    awkward = ["_retry/x.csv", ".dir/x.csv", "t_10:30.csv", "t.csv.gz", "a._COPYING_/b._COPYING_"]
+    awkward += ["../../up.csv", "a//b/", "", "%2F +*[{\\\n.landed", "@/@", "ñ" * 250 + "/" + "x" * 250]
+    landings |= {f"transactions/{name}": datetime(2025, 1, 1) for name in awkward}
     files = [
         {"source_file": name, "landed_at": landed_at, "file_text": "header\nrecord"}
         for name, landed_at in landings.items()
@@ -129,6 +130,56 @@ def test_restored_files_keep_their_name_and_landing_time(spark, lake, tmp_path):
 def test_an_archive_cannot_write_outside_the_landing_folder(spark, tmp_path):
     files = [{"source_file": "../outside.csv", "file_text": "x", "landed_at": datetime(2025, 1, 1)}]
     archive = frame_of(spark, "landing_files", files)
+    zone = LandingZone(spark, tmp_path / "landing")
+    zone.restore(archive)
     with pytest.raises(Exception, match="does not lie below"):
-        LandingZone(spark, tmp_path / "landing").restore(archive)
-    assert not (tmp_path / "outside.csv").exists()
+        write_files(archive.select("source_file", "file_text"), zone.root, replace=False)
+    assert [path.name for path in tmp_path.iterdir()] == ["landing"]
+
+
+def _files(texts: dict[str, str]) -> list[dict]:
+    return [
+        {"source_file": name, "file_text": text, "landed_at": datetime(2025, 1, 1)}
+        for name, text in texts.items()
+    ]
+
+
+@pytest.mark.parametrize("length", [10, 30_000])
+def test_odd_quoting_is_read_alike_at_every_length(spark, case, length):
+    # Deliberately corrupted lines, made up for the test.
+    fill = "y" * length
+    lines = [
+        f'1,,,,,,,,,"note, {fill}',
+        f'2,"b,c,d,e,f,g,h,i,{fill}',
+        f'3,"a ""b"", c",x"y,"q"z,"",,,,,"note, {fill}"',
+        "4" + "," * (length * 5 // 6 + 5),
+    ]
+    given = case(landing_files=_files({"transactions/a.csv": "\n".join(["header", *lines])}))
+    bronze = ingestion.bronze_transactions_csv(spark, given.data_dir)
+    assert bronze.orderBy("transaction_id").select(TRANSACTIONS.columns).collect() == [
+        ("1", *[None] * 8, '"note'),
+        ("2", '"b', *"cdefghi", fill),
+        ("3", 'a "b", c', 'x"y', '"q"z', *[None] * 5, f"note, {fill}"),
+        ("4", *[None] * 9),
+    ]
+    assert given.lines(ingestion.landing_bad_records, "line_no field_count raw_text") == [
+        f"2 11 {lines[0]}",
+        f"5 {len(lines[3])} {lines[3]}",
+    ]
+
+
+@pytest.mark.parametrize(
+    ("query", "suffix"),
+    [(ingestion.bronze_merchants_json, "json"), (ingestion.bronze_merchants_json_lines, "jsonl")],
+)
+def test_bare_numbers_keep_their_text(case, query, suffix):
+    text = (
+        '{"merchant_id": 12.50, "merchant_name": "a \\"1.0\\"", "category": 1e3, "status": true,'
+        ' "country": 12345678901234567890.12, "affiliation_date": -0, "risk_level": [2.50, "3"]}'
+    )
+    spoiled = {"a": '{"merchant_id": 01}', "b": "{1: 2}", "c": '{"merchant_id": 1.}'}
+    texts = {f"merchants/{name}.{suffix}": it for name, it in {"_x/" + "n" * 198: text, **spoiled}.items()}
+    assert case(landing_files=_files(texts)).lines(query, " ".join(MERCHANTS.columns)) == [
+        *["- - - - - - -"] * 3,
+        '12.50 a "1.0" 1e3 12345678901234567890.12 -0 true [2.50,"3"]',
+    ]

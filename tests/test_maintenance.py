@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
 from tests.support.compare import assert_same, expected, rows_of
-from tests.support.faults import crash_at
+from tests.support.faults import crash_at, settings
 from tests.support.records import (
+    add_rows,
     bronze_of,
     delivery,
+    merchant,
     raw_tables,
     silver_of,
     split_at,
@@ -19,20 +22,16 @@ from tests.support.records import (
     transaction_id,
 )
 from tillwatch.feeds import FEEDS, TRANSACTIONS
-from tillwatch.jobs.gold import RISK_KPIS, publish_kpi_changes, store_gold
+from tillwatch.jobs.gold import publish_kpi_changes, refresh_gold, store_gold
+from tillwatch.jobs.ingestion import ingest_raw_tables
+from tillwatch.jobs.names import AGGREGATES, ALL_OBJECTS, CORE_OBJECTS, FACT, GOLD_TABLES, RISK_KPIS
+from tillwatch.jobs.reports import table_report
 from tillwatch.jobs.reprocess import reprocess_transactions
-from tillwatch.jobs.semantic import (
-    AGGREGATES,
-    ALL_OBJECTS,
-    CORE_OBJECTS,
-    FACT,
-    SemanticLayer,
-    Silver,
-)
-from tillwatch.plans import star
+from tillwatch.jobs.semantic import SemanticLayer, Silver
+from tillwatch.plans import gold, star
 from tillwatch.plans.gold import KPI_GRAIN
 from tillwatch.plans.silver import silver_rows
-from tillwatch.queries.gold import gold_kpi_change_feed, gold_risk_kpis
+from tillwatch.queries.gold import gold_incremental_catch_up, gold_kpi_change_feed, gold_risk_kpis
 from tillwatch.queries.silver import quarantine_reprocess
 from tillwatch.queries.star import fact_incremental_refresh, semantic_layer_refresh
 from tillwatch.streaming.silver import SilverTable
@@ -56,7 +55,9 @@ def _silver(spark, raw: dict[str, list[dict]]) -> Silver:
 def test_a_refresh_reports_sizes_before_and_after(spark, data_dir):
     old, new = _before_and_after("semantic_layer_create", data_dir, ("object_name",))
     wanted = [new[key] | {"previous_row_count": old[key]["row_count"]} for key in new]
-    assert_same(semantic_layer_refresh(spark, data_dir), wanted)
+    with patch.object(star, "fact_transactions", wraps=star.fact_transactions) as built:
+        assert_same(semantic_layer_refresh(spark, data_dir), wanted)
+    assert built.call_count == 1
 
 
 def test_a_refresh_replaces_only_what_it_completes(spark, odd_dir, lake):
@@ -115,7 +116,7 @@ def test_the_fact_merge_lists_the_rows_that_differ_from_before(spark, data_dir):
     assert_same(fact_incremental_refresh(spark, data_dir), wanted)
 
 
-def test_the_fact_merge_rewrites_only_touched_months_and_only_once(spark, lake):
+def test_the_fact_merge_rewrites_only_touched_days_and_only_once(spark, lake):
     stored = [transaction(1), transaction(2, transaction_date="2024-06-30")]
     late = [transaction(3, amount="2000"), transaction(4, transaction_date="1999-01-01")]
     increment = silver_of(spark, TRANSACTIONS, late)
@@ -134,7 +135,75 @@ def test_the_fact_merge_rewrites_only_touched_months_and_only_once(spark, lake):
     rebuilt = expected("fact_transactions", raw_transactions=everything, raw_merchants=[])
     assert_same(layer.read(FACT), rebuilt)
     after = layer.table(FACT).partitions()
-    assert [name for name in after if after[name] == before.get(name)] == ["part=202406"]
+    assert [name for name in after if after[name] == before.get(name)] == ["part=20240630"]
+
+
+def test_a_day_of_the_fact_gets_few_files_however_many_tasks_write(spark, lake):
+    def spread(first: int, days: range):
+        places = [(day, f"USR-{who:06d}") for day in days for who in range(first, first + 40)]
+        records = [
+            transaction(no, user_id=who, transaction_date=f"2025-01-0{day}")
+            for no, (day, who) in enumerate(places, first * 100)
+        ]
+        return silver_of(spark, TRANSACTIONS, records)
+
+    layer = SemanticLayer(lake)
+    fact = layer.table(FACT)
+    wide = {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, wide):
+        layer.store(FACT, star.fact_transactions(spread(0, range(1, 5))), ["first"])
+        layer.merge_into_fact(spread(20, range(4, 6)), ["second"])
+    assert [(it[:9], len((fact.location / it).file_sizes(".parquet"))) for it in fact.folders()] == [
+        *[("v00000000", 1)] * 3,
+        ("v00000001", 2),
+        ("v00000001", 1),
+    ]
+
+
+def test_a_later_run_reads_no_old_transaction_and_aggregates_no_untouched_row(spark, lake, tmp_path):
+    others = {"merchant_id": "MCH-00002", "user_id": "USR-000002", "transaction_date": "2024-06-30"}
+    old = delivery([transaction(1), transaction(2, **others)])
+    new = delivery([transaction(3), transaction(4, channel="pos")], "2025-02-01")
+    raw = {"raw_transactions": old, "raw_users": [], "raw_merchants": delivery([merchant(2)])}
+    ingest_raw_tables(add_rows(tmp_path / "inbox", **raw), lake)
+    layer = SemanticLayer(lake)
+    layer.build(Silver.stored_in(lake))
+    SilverTable(lake, TRANSACTIONS).absorb(bronze_of(spark, TRANSACTIONS, new), 1)
+
+    # Whatever opens one of these deliberately spoiled files fails.
+    for folder in ("silver/transactions/batch-00000000", "bronze"):
+        for file in (Path(lake.root.path) / folder).rglob("part-*.parquet"):
+            file.write_bytes(b"spoiled")
+    with patch.object(gold, "risk_kpis", wraps=gold.risk_kpis) as risk_kpis:
+        refresh_gold(lake)
+    with patch.object(star, "merchant_days", wraps=star.merchant_days) as merchant_days:
+        layer.refresh(Silver.stored_in(lake)).collect()
+
+    assert risk_kpis.call_args.args[2].select("merchant_id").collect() == [("MCH-00001",)]
+    assert all("part=20250101" in file for file in merchant_days.call_args.args[0].inputFiles())
+    assert table_report(lake).where("table_name = 'silver_transactions'").first()[2:] == (4, 40)
+    raw["raw_transactions"] = old + new
+    for name in ALL_OBJECTS:
+        assert_same(layer.read(name), expected(name, **raw))
+    assert lake.snapshot(RISK_KPIS).read().select(gold.STAMP).distinct().count() == 2
+
+    versions = {name: table.versions() for name, table in lake.tables(["gold"]).items()}
+    refresh_gold(lake)
+    layer.refresh(Silver.stored_in(lake))
+    assert {name: table.versions() for name, table in lake.tables(["gold"]).items()} == versions
+
+
+def test_the_catch_up_lists_what_differs_in_each_gold_table(spark, data_dir):
+    changes, wanted = gold_incremental_catch_up(spark, data_dir), []
+    for table, key in zip(GOLD_TABLES, (KPI_GRAIN, gold.DAILY_GRAIN, KPI_GRAIN, gold.USER_GRAIN)):
+        name = table.replace(".", "_")
+        old, new = _before_and_after(name, data_dir, key)
+        for at, row in (old | new).items():
+            change = "insert" if at not in old else "update" if at in new else "delete"
+            if old.get(at) != new.get(at):
+                labelled = row | {"table_name": name, "change_type": change}
+                wanted.append({column: labelled.get(column) for column in changes.columns})
+    assert_same(changes, wanted)
 
 
 def test_the_change_feed_turns_the_old_kpis_into_the_new(spark, data_dir):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -12,8 +14,12 @@ from tests.support.odd_data import source_entry
 from tests.support.records import table_rows
 from tillwatch.feeds import feed_named
 from tillwatch.jobs.listed_ingestion import ingest_listed_sources
-from tillwatch.queries.ingestion import config_driven_ingestion, source_config_validation
-from tillwatch.sources.landing import LandingZone
+from tillwatch.queries.ingestion import (
+    config_driven_ingestion,
+    landing_zone_setup_run,
+    source_config_validation,
+)
+from tillwatch.sources.landing import TRANSACTION_FILES, LandingZone
 from tillwatch.sources.source_lists import SourceListError, active_entries
 from tillwatch.storage.location import Location
 from tillwatch.storage.tables import AppendTable
@@ -94,3 +100,32 @@ def test_bad_records_go_where_the_entry_says(spark, lake, tmp_path):
     assert report.collect() == [(2, "transactions", "landed", 1, 1, 1)]
     bad = AppendTable(lake.root / "unreadable/here").read()
     assert bad.collect() == [("transactions/a.csv", 2, "too_few_fields", 2, "too,short")]
+
+
+def test_setup_lists_absolute_paths_that_each_lakehouse_can_follow(spark, odd_dir, tmp_path):
+    files, zone = table_rows(odd_dir, "landing_files"), tmp_path / "landing zone"
+    rows = Counter(it["source_file"] for raw in plain_readers.raw_tables(files).values() for it in raw)
+    wanted = [
+        {
+            "source_file": file["source_file"],
+            "source_name": name,
+            "target_table": f"{name}_raw",
+            "size_bytes": len(file["file_text"].encode()),
+            "bronze_rows": rows[file["source_file"]],
+        }
+        for file in files
+        for name in ("transactions", "merchants", "users")
+        if file["source_file"].startswith(f"{name}/")
+    ]
+    for lake in ("one", "other"):
+        assert_same(landing_zone_setup_run(spark, odd_dir, str(tmp_path / lake), str(zone)), wanted)
+    entry = json.loads((zone / "metadata/sources_standard.json").read_text())[0]
+    assert entry["checkpoint_path"] == f"file:{zone}/checkpoints/transactions"
+    assert len(list((zone / "checkpoints/transactions").glob("*/*/commits"))) == 2
+
+
+@pytest.mark.parametrize("folder", ["/elsewhere", "../elsewhere", "{root}/../elsewhere", "{root}2"])
+def test_a_source_must_lie_below_the_landing_folder(spark, tmp_path, folder):
+    source = replace(TRANSACTION_FILES, folder=folder.format(root=tmp_path))
+    with pytest.raises(ValueError, match="does not lie below"):
+        LandingZone(spark, tmp_path).stream(source)

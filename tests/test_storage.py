@@ -51,3 +51,14 @@ def test_a_failed_write_leaves_only_a_folder_to_let_go(spark, lake):
     (leftover,) = lake.superseded()
     assert "_draft-" in leftover.path
     assert table.read().count() == 1
+
+
+def test_only_a_folder_that_this_run_made_can_be_deleted_from(spark, lake):
+    table = lake.snapshot("gold.replaced")
+    table.replace(spark.range(1))
+    assert lake.release([table.location]) == [table.location]
+    with pytest.raises(PermissionError):
+        lake.root.delete_below(table.location)
+    with pytest.raises(ValueError):
+        scratch_folder(spark).delete_below(table.location)
+    assert table.exists()

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 
 from tests.support.compare import assert_same, expected
-from tests.support.faults import crash_at
+from tests.support.faults import crash_at, settings
 from tests.support.records import (
     add_rows,
     delivery,
@@ -18,6 +19,8 @@ from tests.support.records import (
     transaction_id,
 )
 from tillwatch.queries import streams
+from tillwatch.storage.file_streams import SLICE_BYTES_SETTING
+from tillwatch.streaming import flow
 
 
 def _slices(rows: list[dict], count: int) -> list[list[dict]]:
@@ -67,6 +70,23 @@ def test_batches_and_a_replay_do_not_change_the_result(odd_dir, feed_to, query,
         check(feed_to(query, rows), seen)
 
 
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (streams.stream_silver_transactions, "silver.transactions"),
+        (streams.stream_dedup_bounded_state, "silver.recent_transactions"),
+    ],
+)
+def test_a_backlog_is_committed_in_ordered_slices(spark, odd_dir, lake, feed_to, query, table):
+    *backlog, rest = _slices(raw_tables(odd_dir)["raw_transactions"], 4)
+    with settings(spark, {SLICE_BYTES_SETTING: 1}), patch.object(flow, "_MOST_SLICES", 3):
+        with crash_at(f"{table.replace('.', '/')}/batch-00000001", after_publishing=False):
+            feed_to(query, sum(backlog, []))
+    assert lake.appended(table).batches() == ["batch-00000000"]
+    assert_same(feed_to(query, rest), expected(query.__name__, odd_dir))
+    assert len(lake.appended(table).batches()) == 4
+
+
 def test_the_latest_state_does_not_depend_on_batch_order(odd_dir, feed_to):
     parts = _slices(raw_tables(odd_dir)["raw_transactions"], 3)
     for no in (2, 0, 1):
