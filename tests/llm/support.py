@@ -24,7 +24,9 @@ CLASHING_NAMES = (
     "row row_key size draw kept digest label score found place count n_tokens spans _salt a.b"
 ).split()
 
-_SCHEMA = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(("text", "lang", "source"), pa.string())})
+_SCHEMA = pa.schema(
+    {"doc_id": pa.int64(), **dict.fromkeys(("text", "lang", "source"), pa.string())}
+)
 
 
 def prose(seed: int, n_words: int = 120, lang: str = "aa") -> str:

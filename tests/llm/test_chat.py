@@ -45,7 +45,9 @@ SAMPLES = [
 
 def _records(spark, rows):
     records = spark.createDataFrame(rows, "conv_id long, position long, record string")
-    return records.withColumns(dict.fromkeys(["turns", "layout", "parsed", "part", "text"], F.lit(0)))
+    return records.withColumns(
+        dict.fromkeys(["turns", "layout", "parsed", "part", "text"], F.lit(0))
+    )
 
 
 def _messages(turns) -> str:
@@ -90,9 +92,13 @@ def test_hostile_texts_and_roles_read_back_exactly(spark):
         for no in range(300)
     }
     said[-1] = [("assistant", "<" + "\\" * 300_000 + "|"), ("assistant", "<\\"), ("assistant", "|")]
-    formatted = format_conversations(_records(spark, [(no, 0, _messages(it)) for no, it in said.items()]))
+    formatted = format_conversations(
+        _records(spark, [(no, 0, _messages(it)) for no, it in said.items()])
+    )
     text = F.col("text")
-    read = formatted.select("conv_id", text, parse_turns(text), masked_text(text, F.col("loss_spans")))
+    read = formatted.select(
+        "conv_id", text, parse_turns(text), masked_text(text, F.col("loss_spans"))
+    )
     for no, rendered, turns, masked in read.collect():
         assert turns == said.pop(no) and rendered.count("<|") == 2 * len(turns)
         assert masked == "".join(text for role, text in turns if role == "assistant")

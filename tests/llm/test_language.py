@@ -28,7 +28,9 @@ def model(spark) -> language.LanguageModel:
 def test_short_unseen_texts_are_identified_with_sparse_weights(spark, model):
     unseen = _labelled(5000, 50, n_words=4)
     found = language.identify_languages(frame(spark, [it | {"lang": "zz"} for it in unseen]), model)
-    assert {it.doc_id: it.lang_pred for it in found.collect()} == {it["doc_id"]: it["lang"] for it in unseen}
+    assert {
+        it.doc_id: it.lang_pred for it in found.collect()
+    } == {it["doc_id"]: it["lang"] for it in unseen}
     seen = model.features.idf < model.features.idf.max()
     assert 0 < np.count_nonzero(model.weights[seen]) < 0.9 * model.weights[seen].size
 
@@ -61,7 +63,9 @@ def test_without_labels_nothing_is_identified_and_every_text_with_a_letter_stays
 def test_ngrams_are_those_of_each_folded_text_alone():
     counts = language.CharNgrams(bits=24).counts(pa.array(["Ab,  ab!", "", "ÉÉ"]))
     for folded, (_, values) in zip([" ab ab ", " ", " éé "], counts):
-        ngrams = Counter(folded[at : at + n] for n in (1, 2, 3) for at in range(len(folded) - n + 1))
+        ngrams = Counter(
+            folded[at : at + n] for n in (1, 2, 3) for at in range(len(folded) - n + 1)
+        )
         assert sorted(values) == sorted(ngrams.values())
 
 

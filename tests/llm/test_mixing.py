@@ -14,7 +14,9 @@ from tillwatch.llm.mixing import cyclic_weights, mix, plan_mix
 
 def _docs() -> list[dict]:
     sources = ["hot"] * 6 + ["Zed", "é", "😀", "￮", ""]
-    return odd_docs() + [doc(no, prose(no, no % 300), source=sources[no % 11]) for no in range(20, 700)]
+    return odd_docs() + [
+        doc(no, prose(no, no % 300), source=sources[no % 11]) for no in range(20, 700)
+    ]
 
 
 def test_sources_take_turns_by_code_point_with_null_last(spark):
@@ -40,11 +42,15 @@ def test_each_source_is_cut_at_its_exact_budget_however_it_is_partitioned(spark)
     docs = frame(spark, _docs())
     weights = cyclic_weights(docs, (1, 2, 3))
     plan = rows_of(plan_mix(docs, weights))
-    assert Counter(it["size"] for it in plan) == Counter(len(words_of(it["text"])) for it in _docs())
+    assert Counter(it["size"] for it in plan) == Counter(
+        len(words_of(it["text"])) for it in _docs()
+    )
     targets = {row["source"]: row["target"] for row in plan}
     assert sum(targets.values()) == pytest.approx(sum(row["size"] for row in plan))
     for source, target in targets.items():
-        own = sorted((it for it in plan if it["source"] == source), key=lambda it: (it["draw"], -it["taken"]))
+        own = sorted(
+            (it for it in plan if it["source"] == source), key=lambda it: (it["draw"], -it["taken"])
+        )
         epochs, rest = divmod(int(target + 0.5), sum(row["size"] for row in own))
         for row in own:
             assert row["taken"] == epochs * row["size"] + min(rest, row["size"]) <= 3 * row["size"]

@@ -32,7 +32,7 @@ def _brute_force(docs: list[dict], width: int) -> list[dict]:
             low, high = sorted((component[a], component[b]))
             component = {no: low if label == high else label for no, label in component.items()}
     return [
-        {"doc_id": no, "n_shingles": len(it), "component_id": component[no], "kept": component[no] == no}
+        dict(doc_id=no, n_shingles=len(it), component_id=component[no], kept=component[no] == no)
         for no, it in sets
     ]
 
@@ -68,7 +68,9 @@ def test_the_threshold_is_exact_and_one_unchanged_row_of_a_group_stays(spark):
     docs = frame(spark, on_it * 2 + just_below + unlinked)
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
-    assert [no for (no,) in kept.select("doc_id").orderBy("doc_id").collect()] == [None, 1, 3, 4, 5, 6]
+    assert [
+        no for (no,) in kept.select("doc_id").orderBy("doc_id").collect()
+    ] == [None, 1, 3, 4, 5, 6]
 
 
 @pytest.mark.parametrize("docs", [[], [doc(1, None)], [doc(1, prose(1)), doc(2, prose(2))]])

@@ -63,12 +63,16 @@ def _check(pieces: list, lengths: list[tuple]) -> float:
 
 def test_pools_pack_tightly_and_spread_a_row_that_repeats_very_often(spark):
     chance = random.Random(0)
-    lengths = [(no, int(chance.lognormvariate(6.5, 1.1)) + 1) for no in range(9000)] + [(-1, 90)] * 5000
+    lengths = [
+        (no, int(chance.lognormvariate(6.5, 1.1)) + 1) for no in range(9000)
+    ] + [(-1, 90)] * 5000
     nothing = [(-2, 0), (-3, None), (-4, -5)]
     rows = spark.createDataFrame(lengths + nothing, "doc_id long, n_tokens long")
     packed = pack_lengths(rows, pieces_per_pool=2000)
     assert _check(packed.collect(), lengths) < 0.01
-    assert packed.groupBy(packed.sequence_id.bitwiseAND(-(2**32))).count().where("count > 2200").isEmpty()
+    assert packed.groupBy(
+        packed.sequence_id.bitwiseAND(-(2**32))
+    ).count().where("count > 2200").isEmpty()
     assert_same(pack_lengths(rows.repartition(7), pieces_per_pool=2000), packed)
 
 

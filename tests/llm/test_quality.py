@@ -53,7 +53,9 @@ def test_the_counts_equal_plain_counting(spark):
     def numbered(count: int) -> str:
         return " ".join(f"w{no}" for no in range(count))
 
-    texts = ["a a a", "a a a a", "a b", "c a b", "x\nx\nx \n \n \nx\r\nx", "<a>|#*$%&@", numbered(49)]
+    texts = [
+        "a a a", "a a a a", "a b", "c a b", "x\nx\nx \n \n \nx\r\nx", "<a>|#*$%&@", numbered(49)
+    ]
     texts += [numbered(50), f"{'a ' * 25}{numbered(25)}", f"{'a ' * 26}{numbered(25)}"]
     rows = odd_docs() + [doc(no, text) for no, text in enumerate(texts, 100)]
     docs, wanted = frame(spark, rows), list(map(_base, rows))

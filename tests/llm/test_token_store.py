@@ -52,7 +52,9 @@ def test_the_hash_is_minimal_and_perfect(n_keys):
 def _encoded(docs: list[dict]) -> dict[int, list[int]]:
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
     texts = sorted((it["doc_id"], it["text"] or "") for it in docs if it["doc_id"] is not None)
-    return {no: [*tokenizer.encode(text).ids, END] for no, text in sorted(dict(texts[::-1]).items())}
+    return {
+        no: [*tokenizer.encode(text).ids, END] for no, text in sorted(dict(texts[::-1]).items())
+    }
 
 
 def test_every_document_is_found_by_key_and_no_stranger_is(spark, tmp_path):

@@ -30,7 +30,9 @@ def _list_at(value: Column, path: str) -> Column:
 
 
 def _turn(role: Column, text: Column) -> Column:
-    return F.struct(F.ifnull(role, F.lit("")).alias("role"), F.ifnull(text, F.lit("")).alias("text"))
+    return F.struct(
+        F.ifnull(role, F.lit("")).alias("role"), F.ifnull(text, F.lit("")).alias("text")
+    )
 
 
 def _with_parents(path: str) -> set[str]:
@@ -78,8 +80,12 @@ class Messages:
             role = named = _text_at(message, self.role_key)
             for alias, canonical in self.roles.items():
                 role = F.when(named == alias, canonical).otherwise(role)
-            parts = F.transform(_list_at(message, self.text_key), lambda part: _text_at(part, "text"))
-            return _turn(role, F.coalesce(F.array_join(parts, ""), _text_at(message, self.text_key)))
+            parts = F.transform(
+                _list_at(message, self.text_key), lambda part: _text_at(part, "text")
+            )
+            return _turn(
+                role, F.coalesce(F.array_join(parts, ""), _text_at(message, self.text_key))
+            )
 
         return F.transform(_list_at(record, self.path), turn)
 
@@ -90,7 +96,9 @@ class Layout:
     sources: Sequence[Field | Messages]
 
     def fingerprints(self) -> list[str]:
-        required, optional = (set().union(*paths) for paths in zip(*(s.paths() for s in self.sources)))
+        required, optional = (
+            set().union(*paths) for paths in zip(*(s.paths() for s in self.sources))
+        )
         choices = chain.from_iterable(combinations(optional, n) for n in range(len(optional) + 1))
         listings = {"\n".join(sorted(required.union(chosen))) for chosen in choices}
         return sorted(hashlib.sha256(listing.encode()).hexdigest() for listing in listings)
@@ -109,9 +117,12 @@ LAYOUTS = (
     Layout("completion", [_SYSTEM, Field("user", "prompt"), Field("assistant", "completion")]),
     Layout("response", [_SYSTEM, Field("user", "prompt"), Field("assistant", "response")]),
     Layout(
-        "instruction", [_SYSTEM, Field("user", "instruction", "input"), Field("assistant", "output")]
+        "instruction",
+        [_SYSTEM, Field("user", "instruction", "input"), Field("assistant", "output")],
+    ),
+    Layout(
+        "question", [_SYSTEM, Field("user", "question", "context"), Field("assistant", "answer")]
     ),
-    Layout("question", [_SYSTEM, Field("user", "question", "context"), Field("assistant", "answer")]),
 )
 
 
@@ -129,13 +140,17 @@ def field_paths(record: Column, metadata: Collection[str] = METADATA) -> Column:
                 node(F.concat(path, F.lit("[]")), items)
             )
 
-        objects = F.transform(parent["values"], lambda v: F.map_entries(v.try_cast("map<string, variant>")))
+        objects = F.transform(
+            parent["values"], lambda v: F.map_entries(v.try_cast("map<string, variant>"))
+        )
         found = F.transform(F.flatten(F.array_compact(objects)), child)
         return F.filter(found, lambda it: ~F.rtrim(it["path"], F.lit("[]")).isin(list(metadata)))
 
     def descend(walk: Column, _: Column) -> Column:
         deeper = F.flatten(F.transform(walk["level"], children))
-        return F.struct(deeper.alias("level"), F.concat(walk["paths"], walk["level"]["path"]).alias("paths"))
+        return F.struct(
+            deeper.alias("level"), F.concat(walk["paths"], walk["level"]["path"]).alias("paths")
+        )
 
     start = F.struct(F.array(node(F.lit(None), F.array(record))), F.array()).cast(
         "struct<level: array<struct<path: string, values: array<variant>>>, paths: array<string>>"
@@ -155,7 +170,8 @@ def canonical_turns(
     """
     layout, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
     for known in reversed(layouts):
-        layout = F.when(F.col("fingerprint").isin(known.fingerprints()), known.name).otherwise(layout)
+        answers = F.col("fingerprint").isin(known.fingerprints())
+        layout = F.when(answers, known.name).otherwise(layout)
         turns = F.when(F.col("layout") == known.name, known.turns(F.col("parsed"))).otherwise(turns)
     return (
         records.select("conv_id", "position", F.try_parse_json("record").alias("parsed"))

@@ -72,7 +72,9 @@ def format_conversations(
     """
     in_order = F.sort_array(F.collect_list(F.struct("position", "turns")))["turns"]
     marked = F.col("marked")
-    rendered = F.transform(marked, lambda turn: F.concat(turn["head"], turn["body"], F.lit(_CLOSING)))
+    rendered = F.transform(
+        marked, lambda turn: F.concat(turn["head"], turn["body"], F.lit(_CLOSING))
+    )
     return (
         canonical_turns(records, layouts)
         .groupBy("conv_id", F.floor(F.col("position") / positions_per_part).alias("part"))

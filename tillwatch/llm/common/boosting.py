@@ -57,7 +57,9 @@ class BoostedTrees:
                 left = np.reshape(sums, (2, -1, width, _BINS)).cumsum(axis=-1)
                 right = left[..., -1:] - left
                 gains = left[0] ** 2 / (left[1] + l2) + right[0] ** 2 / (right[1] + l2)
-                feature, last_bin = np.divmod(gains.swapaxes(0, 1).reshape(width, -1).argmax(1), _BINS)
+                feature, last_bin = np.divmod(
+                    gains.swapaxes(0, 1).reshape(width, -1).argmax(1), _BINS
+                )
                 model.features[tree, width : 2 * width] = feature
                 model.thresholds[tree, width : 2 * width] = edges[feature, last_bin]
                 nodes = 2 * nodes + (binned[feature[nodes], everyone] > last_bin[nodes])

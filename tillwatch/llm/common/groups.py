@@ -47,7 +47,8 @@ def with_totals(
 ) -> DataFrame:
     """Add aggregates over the rows of each non-null key, for the groups that pass ``having``."""
     spread = salted(rows, spread_by)
-    return join_totals(spread, spread.groupBy(key).agg(*totals, salts_seen()).where(having), key, how)
+    groups = spread.groupBy(key).agg(*totals, salts_seen()).where(having)
+    return join_totals(spread, groups, key, how)
 
 
 def with_prefix_sum(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -133,7 +133,7 @@ class Ftrl:
             return pa.table({"cell": cells, "leader": leader[cells], "squares": squares[cells]})
 
         changes = (
-            examples.select("text", "target", "draw", F.pmod("draw", F.lit(n_shards)).alias("shard"))
+            examples.selectExpr("text", "target", "draw", f"pmod(draw, {n_shards}) AS shard")
             .groupBy("shard")
             .applyInArrow(learn, "cell long, leader float, squares float")
             .groupBy("cell")

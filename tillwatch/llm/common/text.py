@@ -79,7 +79,9 @@ def code_points(text: str) -> np.ndarray:
 def _class_table() -> np.ndarray:
     @cache
     def class_of(category: str) -> int:
-        return _CLASS_OF_CATEGORY.get(category, _CLASS_OF_CATEGORY.get(category[0], CharClass.OTHER))
+        return _CLASS_OF_CATEGORY.get(
+            category, _CLASS_OF_CATEGORY.get(category[0], CharClass.OTHER)
+        )
 
     categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
     table = np.fromiter(map(class_of, categories), np.uint8)

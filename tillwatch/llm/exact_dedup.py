@@ -103,10 +103,11 @@ def recipes(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
         rows = rows.withColumn("variants", F.lit(None).cast("map<int, int>"))
     else:
         affected = materialize(occurrences.join(ambiguous, "digest", "semi").distinct())
+        by_position = F.map_from_entries(F.collect_list(F.struct("position", "variant")))
         variants = (
             affected.join(_with_variants(affected), ["digest", "chunk"])
             .groupBy("row_key")
-            .agg(F.map_from_entries(F.collect_list(F.struct("position", "variant"))).alias("variants"))
+            .agg(by_position.alias("variants"))
         )
         rows = rows.join(variants, "row_key", "left")
 

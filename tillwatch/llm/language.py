@@ -193,7 +193,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     passed on. A null text, a text without a letter, and any text without a model is ``und`` with
     score 0. Of equally likely languages the first by code point wins.
     """
-    return docs.select("doc_id", _prediction(docs, model).alias("found")).select("doc_id", "found.*")
+    predicted = docs.select("doc_id", _prediction(docs, model).alias("found"))
+    return predicted.select("doc_id", "found.*")
 
 
 def keep_identified(

@@ -43,7 +43,7 @@ class MinHash:
 
     @property
     def _agreement(self) -> float:
-        """How often a hash agrees on the threshold. Only a byte is kept, so some agree by chance."""
+        """How often a hash agrees on the threshold. With a byte each, some agree by chance."""
         similarity = self.min_percent / 100
         return similarity + (1 - similarity) / 256
 
@@ -66,7 +66,9 @@ class MinHash:
         rate, allowed = self._agreement, self.miss_probability * _BATCH / N_HASHES
         least = []
         for trials in range(_BATCH + 1, N_HASHES + 2, _BATCH):
-            chances = (math.comb(trials, m) * rate**m * (1 - rate) ** (trials - m) for m in range(trials))
+            chances = (
+                math.comb(trials, m) * rate**m * (1 - rate) ** (trials - m) for m in range(trials)
+            )
             implausible = sum(mass_above < allowed for mass_above in accumulate(chances))
             least.append(min(implausible, trials - 1))
         return least
@@ -93,7 +95,9 @@ class MinHash:
 
         signatures = np.zeros((len(texts), N_HASHES), np.uint8)
         signatures[sizes > 0] = (minima.T * np.uint32(0x9E3779B1)) >> np.uint32(24)
-        return struct_array(n_shingles=sizes, signature=pa.array(map(bytes, signatures), pa.binary()))
+        return struct_array(
+            n_shingles=sizes, signature=pa.array(map(bytes, signatures), pa.binary())
+        )
 
     def buckets(self) -> Column:
         """One key for each band of the ``signature`` column."""

@@ -37,7 +37,7 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, total_share: float, max_epochs: float) -> DataFrame:
-    """Share the total by weight, and share again what exceeds a source's limit until nothing does."""
+    """Share the total by weight, and again what exceeds a source's limit, until nothing does."""
     weight, limit = F.col("weight"), F.col("source_size") * float(max_epochs)
     is_full, n_full = F.lit(False), -1
     while True:

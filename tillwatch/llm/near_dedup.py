@@ -73,8 +73,8 @@ def _merged_labels(minhash: MinHash, tile: pa.Table) -> np.ndarray:
 
 def _label_home(minhash: MinHash, tile: pa.Table) -> pa.Table:
     tile = tile.sort_by([("leads", "descending"), ("label", "ascending")])
-    labelled = tile.select(["text_id", "doc_id", "home", "signature"])
-    return labelled.append_column("label", [_merged_labels(minhash, tile)]).filter(tile["lives_here"])
+    texts = tile.select(["text_id", "doc_id", "home", "signature"])
+    return texts.append_column("label", [_merged_labels(minhash, tile)]).filter(tile["lives_here"])
 
 
 def _screen_tile(minhash: MinHash, tile: pa.Table) -> pa.Table:
@@ -102,7 +102,9 @@ def _homes(distinct: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     """The ``leader`` and ``home`` of every ``text_id`` that shares a bucket."""
     members = distinct.select("text_id", F.explode(minhash.buckets()).alias("bucket"))
     size = [F.count("*").alias("size")]
-    shared = materialize(with_totals(members, "bucket", size, spread_by="text_id", having="size > 1"))
+    shared = materialize(
+        with_totals(members, "bucket", size, spread_by="text_id", having="size > 1")
+    )
     # A text has one row per band, so this window is small.
     ranked = shared.selectExpr(
         "bucket", "text_id", "struct(sum(size) OVER (PARTITION BY text_id), text_id) AS rank"
@@ -195,7 +197,9 @@ def _links_between_homes(
     return (
         _screening_tiles(labelled, minhash, block_size)
         .groupBy("bucket", "left", "right")
-        .applyInArrow(lambda tile: _screen_tile(minhash, tile), "text_id long, label long, visits long")
+        .applyInArrow(
+            lambda tile: _screen_tile(minhash, tile), "text_id long, label long, visits long"
+        )
         .distinct()
         .join(candidates, "text_id")
         .select(*_tile_of("home", "visits"), "label", "signature", "text")
@@ -215,9 +219,8 @@ def find_near_copies(
     ``block_size`` sets how many short texts meet in a task, and has no effect on the result.
     """
     sketch = per_text(docs.sparkSession, minhash.sketch, "n_shingles long, signature binary")
-    sketches = materialize(
-        docs.select(doc_id(), _digest(), sketch.alias("sketch")).select("doc_id", "digest", "sketch.*")
-    )
+    sketched = docs.select(doc_id(), _digest(), sketch.alias("sketch"))
+    sketches = materialize(sketched.select("doc_id", "digest", "sketch.*"))
     linkable = salted(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"), "doc_id")
     grouped = materialize(
         linkable.groupBy("digest", "n_shingles", "signature")

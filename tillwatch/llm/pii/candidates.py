@@ -19,7 +19,7 @@ _DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 _GENERATORS = [
     ("email", rf"(?i)(?<![\w.%+-])([\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++)"),
     ("ip", r"(?i)(?<![\w:])([0-9a-f]{1,4}(?::[0-9a-f]{0,4}){1,6}:[0-9a-f]{1,4})(?!\w)"),
-    ("iban", r"(?<!\w)([A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?))\b"),
+    ("iban", r"\b([A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?))\b"),
     ("secret", r"""[=:] ?["']?+(\w[\w+/!@#$%^&*.-]{4,}\w)"""),
     ("secret", r"(?<![\w-])(?=[A-Za-z-]++[0-9_]|[0-9]|.[a-z-]*+[A-Z])([A-Za-z0-9_-]{16,}+)(?!\w)"),
 ]
@@ -71,7 +71,7 @@ def _number_spans(line: str) -> Iterator[Span]:
 
 
 def candidates(line: str) -> Iterator[Span]:
-    """Whatever on one line could be personal. Spans may overlap, and most are nothing of the kind."""
+    """Whatever on one line could be personal. Spans may overlap, and many are harmless."""
     yield from _number_spans(line)
     for kind, pattern in _PATTERNS:
         yield from (Span(kind, *match.span(1)) for match in pattern.finditer(line))

@@ -45,7 +45,9 @@ _CALIBRATION_EVERY = 4
 def _lines_with_clues(texts: pa.Array) -> Iterator[tuple[int, int, str]]:
     """Each line that could hold a span, after the number of its text and its place in it."""
     has_clue = pc.match_substring_regex(texts, CLUE)
-    for number, text in zip(pc.indices_nonzero(has_clue).to_pylist(), strings(texts.filter(has_clue))):
+    for number, text in zip(
+        pc.indices_nonzero(has_clue).to_pylist(), strings(texts.filter(has_clue))
+    ):
         offset = 0
         for line in text.split("\n"):
             if _CLUE.search(line):
@@ -58,7 +60,7 @@ def _moved(span: Span, offset: int) -> Span:
 
 
 def _selected(base: list[Span], proposed: list[tuple[float, Span]]) -> list[tuple]:
-    """The base spans, and the likeliest proposals that add to them and do not overlap each other."""
+    """The base spans, and the likeliest proposals that add to them, no two overlapping."""
     found = [(*span, 1.0, True) for span in base]
     if proposed:
         free, in_base, in_proposal = 0, 1, 2
@@ -119,12 +121,18 @@ class Detector:
 
 
 def _labelled_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.struct({"draw": pa.int64(), "features": pa.list_(pa.float32()), "label": pa.bool_()})
+    schema = pa.struct(
+        {"draw": pa.int64(), "features": pa.list_(pa.float32()), "label": pa.bool_()}
+    )
     for batch in batches:
         draws = batch["draw"].to_pylist()
         annotated = [{Span(**span) for span in spans or []} for spans in batch["spans"].to_pylist()]
         rows = [
-            (draws[number], list(map(float, features(line, span))), _moved(span, offset) in annotated[number])
+            (
+                draws[number],
+                list(map(float, features(line, span))),
+                _moved(span, offset) in annotated[number],
+            )
             for number, offset, line in _lines_with_clues(batch["text"])
             for span in candidates(line)
         ]
@@ -163,8 +171,8 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     """For every row: ``doc_id`` and its ``spans``, ordered by start and then by kind.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``probability``
-    and ``is_base``. Spans of different kinds can overlap. A null or empty text has none. Each row is
-    searched whole and by itself, with no shuffle, so ids may be null or repeated.
+    and ``is_base``. Spans of different kinds can overlap. A null or empty text has none. Each row
+    is searched whole and by itself, with no shuffle, so ids may be null or repeated.
     """
     return docs.select("doc_id", per_text(docs.sparkSession, detector.spans, _FOUND).alias("spans"))
 

@@ -177,5 +177,6 @@ def planted_examples(docs: DataFrame, n_examples: int = 6_000, n_passages: int =
     spark = docs.sparkSession
     ship_package(spark)
     return spark.range(n_examples).mapInArrow(
-        partial(_plant, passages), "text string, spans array<struct<kind string, start int, end int>>"
+        partial(_plant, passages),
+        "text string, spans array<struct<kind string, start int, end int>>",
     )

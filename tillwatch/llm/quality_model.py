@@ -69,7 +69,9 @@ def signals(texts: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     words = facts.words
     n_words = np.maximum(words.counts, 1)
     visible = np.maximum(np.delete(chars, [CharClass.SPACE, CharClass.NEWLINE], 1).sum(axis=1), 1)
-    uses = SparseRows.counted(len(texts), words.owner, words.codes, len(words.vocabulary).bit_length())
+    uses = SparseRows.counted(
+        len(texts), words.owner, words.codes, len(words.vocabulary).bit_length()
+    )
     commonest = np.zeros(len(texts))
     np.maximum.at(commonest, uses.rows, uses.values)
     n_distinct = np.bincount(uses.rows, minlength=len(texts))
@@ -95,7 +97,9 @@ def ballots(texts: pa.Array) -> pa.Array:
     numbers = np.zeros(len(texts), np.int64)
     for place, (name, (good_up_to, bad_from)) in enumerate(LABELLERS.items()):
         is_bad = (measured[name] >= bad_from) & (n_words >= _LEAST_WORDS_TO_BLAME)
-        numbers += 3**place * np.select([measured[name] <= good_up_to, is_bad], [GOOD, BAD], ABSTAIN)
+        numbers += 3**place * np.select(
+            [measured[name] <= good_up_to, is_bad], [GOOD, BAD], ABSTAIN
+        )
     return pa.array(np.where(n_words > 0, numbers, -1))
 
 
@@ -198,5 +202,7 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5)
     A score equal to ``min_score`` is kept. A null text, or one without words, scores 0. Each row is
     scored by its whole text alone, with no shuffle, so ids may be null or repeated.
     """
-    scored = docs.select("doc_id", per_text(docs.sparkSession, model.score, "double").alias("score"))
+    scored = docs.select(
+        "doc_id", per_text(docs.sparkSession, model.score, "double").alias("score")
+    )
     return scored.withColumn("kept", F.col("score") >= min_score)

@@ -103,7 +103,7 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Ar
 
 
 def _rough_counts(share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block: the count of each character class, of all words, and of each locally common one."""
+    """Per block: the counts of each character class, all words and each locally common one."""
     for lang, texts in _by_language(batches):
         words = Words(texts)
         folded = _folded(words).dictionary_encode()
@@ -120,18 +120,22 @@ def _rough_counts(share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         )
 
 
-def _rough_profiles(texts: DataFrame, common_share: float, min_words: int) -> dict[str, _RoughProfile]:
+def _rough_profiles(
+    texts: DataFrame, common_share: float, min_words: int
+) -> dict[str, _RoughProfile]:
     """Each language's character counts, and a short list of words that includes every common one.
 
     A block reports a word from half the common share on. What goes unreported is thus less than
     half that share of the whole, and a common word is still left with the other half.
     """
     share = common_share / 2
-    counted = texts.mapInArrow(partial(_rough_counts, share), "lang string, bin long, word string, n long")
+    counted = texts.mapInArrow(
+        partial(_rough_counts, share), "lang string, bin long, word string, n long"
+    )
     counts = materialize(counted.groupBy("lang", "bin", "word").agg(F.sum("n").alias("n")))
-    sizes = counts.where(f"bin = {len(CharClass)} AND n >= {min_words}").selectExpr("lang", "n size")
+    sizes = counts.where(f"bin = {len(CharClass)} AND n >= {min_words}")
     languages = (
-        counts.join(sizes, "lang")
+        counts.join(sizes.selectExpr("lang", "n AS size"), "lang")
         .where(f"bin < {len(CharClass)} AND (bin >= 0 OR n >= {share} * size)")
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("bin", "word", "n"))))
@@ -198,7 +202,9 @@ def fit_profiles(
         common = np.union1d(0, np.flatnonzero(words[:-1] >= common_share * words.sum()))
         if typical.sum() >= min_words:
             word_counts = np.append(typical[common], typical.sum() - typical[common].sum())
-            profiles.append(Profile(lang, chars, rough[lang].listed_words.take(common), word_counts))
+            profiles.append(
+                Profile(lang, chars, rough[lang].listed_words.take(common), word_counts)
+            )
     return profiles
 
 
@@ -245,10 +251,14 @@ def judge(docs: DataFrame, profiles: Sequence[Profile], limits: Limits = Limits(
     """
     measures = per_text(docs.sparkSession, partial(_measure, profiles, limits), _MEASURES)
     base_failed = (
-        f"n_words < {limits.min_words} OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
+        f"n_words < {limits.min_words}"
+        f" OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
     )
     measured = docs.select("doc_id", measures.alias("found")).select("doc_id", "found.*")
     counts, comparison = measured.columns[:6], measured.columns[6:]
     return measured.selectExpr(
-        *counts, f"{base_failed} AS base_failed", f"NOT ({base_failed} OR diverges) AS kept", *comparison
+        *counts,
+        f"{base_failed} AS base_failed",
+        f"NOT ({base_failed} OR diverges) AS kept",
+        *comparison,
     )

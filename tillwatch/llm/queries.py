@@ -50,7 +50,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's personal data as ``kind:start:end``, with counts and a digest of the base."""
+    """Every document's personal data as ``kind:start:end``, with base counts and a digest."""
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"

@@ -94,7 +94,7 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark gives a task one core, and the library would start a thread for each of the machine's.
+        # Spark gives a task one core, and the library would start a thread for every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
