@@ -41,7 +41,9 @@ def test_each_run_reflects_all_rows_seen_so_far(spark, data_dir):
     early, _ = split_at(everything, datetime(2025, 1, 1))
     wanted = [
         {"run_no": run_no} | line
-        for run_no, report in enumerate([expected_report(early), *[expected_report(everything)] * 2], start=1)
+        for run_no, report in enumerate(
+            [expected_report(early), *[expected_report(everything)] * 2], start=1
+        )
         for line in report
     ]
     assert_same(incremental_run_with_restart(spark, data_dir), wanted)

@@ -115,7 +115,9 @@ def test_restored_files_keep_their_name_and_landing_time(spark, lake, tmp_path):
         "transactions/landed@5@a/landed@7@b.csv": datetime(2025, 3, 9, 2, 30, 0, 1),
     }
     awkward = ["_retry/x.csv", ".dir/x.csv", "t_10:30.csv", "t.csv.gz", "a._COPYING_/b._COPYING_"]
-    awkward += ["../../up.csv", "a//b/", "", "%2F +*[{\\\n.landed", "@/@", "ñ" * 250 + "/" + "x" * 250]
+    awkward += [
+        "../../up.csv", "a//b/", "", "%2F +*[{\\\n.landed", "@/@", "ñ" * 250 + "/" + "x" * 250
+    ]
     landings |= {f"transactions/{name}": datetime(2025, 1, 1) for name in awkward}
     files = [
         {"source_file": name, "landed_at": landed_at, "file_text": "header\nrecord"}
@@ -178,7 +180,8 @@ def test_bare_numbers_keep_their_text(case, query, suffix):
         ' "country": 12345678901234567890.12, "affiliation_date": -0, "risk_level": [2.50, "3"]}'
     )
     spoiled = {"a": '{"merchant_id": 01}', "b": "{1: 2}", "c": '{"merchant_id": 1.}'}
-    texts = {f"merchants/{name}.{suffix}": it for name, it in {"_x/" + "n" * 198: text, **spoiled}.items()}
+    named = {"_x/" + "n" * 198: text, **spoiled}
+    texts = {f"merchants/{name}.{suffix}": it for name, it in named.items()}
     assert case(landing_files=_files(texts)).lines(query, " ".join(MERCHANTS.columns)) == [
         *["- - - - - - -"] * 3,
         '12.50 a "1.0" 1e3 12345678901234567890.12 -0 true [2.50,"3"]',

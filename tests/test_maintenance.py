@@ -149,18 +149,22 @@ def test_a_day_of_the_fact_gets_few_files_however_many_tasks_write(spark, lake):
 
     layer = SemanticLayer(lake)
     fact = layer.table(FACT)
-    wide = {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    wide = {
+        "spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False
+    }
     with settings(spark, wide):
         layer.store(FACT, star.fact_transactions(spread(0, range(1, 5))), ["first"])
         layer.merge_into_fact(spread(20, range(4, 6)), ["second"])
-    assert [(it[:9], len((fact.location / it).file_sizes(".parquet"))) for it in fact.folders()] == [
+    assert [
+        (it[:9], len((fact.location / it).file_sizes(".parquet"))) for it in fact.folders()
+    ] == [
         *[("v00000000", 1)] * 3,
         ("v00000001", 2),
         ("v00000001", 1),
     ]
 
 
-def test_a_later_run_reads_no_old_transaction_and_aggregates_no_untouched_row(spark, lake, tmp_path):
+def test_a_later_run_reads_no_old_transaction_and_sums_no_untouched_row(spark, lake, tmp_path):
     others = {"merchant_id": "MCH-00002", "user_id": "USR-000002", "transaction_date": "2024-06-30"}
     old = delivery([transaction(1), transaction(2, **others)])
     new = delivery([transaction(3), transaction(4, channel="pos")], "2025-02-01")

@@ -92,7 +92,9 @@ def test_a_change_feed_tells_null_from_absent(spark):
 def test_versions_stitched_over_days_equal_one_pass_over_each_key(spark):
     rng = random.Random(3)
     times = sorted(datetime(2025, 1, rng.randrange(1, 29), rng.randrange(3)) for _ in range(300))
-    rows = [(rng.choice("abcd"), at, no, rng.choice([None, "on", "on"])) for no, at in enumerate(times)]
+    rows = [
+        (rng.choice("abcd"), at, no, rng.choice([None, "on", "on"])) for no, at in enumerate(times)
+    ]
     wanted = []
     for key in "abcd":
         runs = groupby((row for row in rows if row[0] == key), key=lambda row: row[3])

@@ -104,7 +104,9 @@ def test_bad_records_go_where_the_entry_says(spark, lake, tmp_path):
 
 def test_setup_lists_absolute_paths_that_each_lakehouse_can_follow(spark, odd_dir, tmp_path):
     files, zone = table_rows(odd_dir, "landing_files"), tmp_path / "landing zone"
-    rows = Counter(it["source_file"] for raw in plain_readers.raw_tables(files).values() for it in raw)
+    rows = Counter(
+        it["source_file"] for raw in plain_readers.raw_tables(files).values() for it in raw
+    )
     wanted = [
         {
             "source_file": file["source_file"],

@@ -38,11 +38,15 @@ CUTOFF = datetime(2025, 3, 1)
 
 def test_a_full_refresh_takes_over_whole_or_not_at_all(spark, lake, tmp_path):
     def currencies(table: str) -> list[str]:
-        rows = spark.newSession().sql(f"SELECT currency FROM {catalog.catalog_name('rules', table)}")
+        rows = spark.newSession().sql(
+            f"SELECT currency FROM {catalog.catalog_name('rules', table)}"
+        )
         return sorted(code for (code,) in rows.collect())
 
     records = [transaction(1, currency="BRL"), transaction(2, currency="ARS")]
-    inbox = add_rows(tmp_path / "in", raw_transactions=delivery(records), raw_users=[], raw_merchants=[])
+    inbox = add_rows(
+        tmp_path / "in", raw_transactions=delivery(records), raw_users=[], raw_merchants=[]
+    )
     ingest_raw_tables(inbox, lake, feeds_allowing(currency=["BRL"]))
     SemanticLayer(lake).build(Silver.stored_in(lake))
     catalog.publish(lake, "rules")
@@ -102,12 +106,16 @@ def test_compaction_keeps_every_value_and_later_jobs_build_on_it(spark, tmp_path
 
     def run(day: int, *numbers: int) -> None:
         records = [*map(transaction, numbers), transaction(90 + day, amount="0")]
-        feeds = {"raw_transactions": records, "raw_users": [user(day)], "raw_merchants": [merchant(day)]}
+        feeds = {
+            "raw_transactions": records, "raw_users": [user(day)], "raw_merchants": [merchant(day)]
+        }
         rows = {name: delivery(it, f"2025-01-0{day}") for name, it in feeds.items()}
         ingest_raw_tables(add_rows(tmp_path, **rows), lake)
 
     def contents() -> list[dict]:
-        return [row for it in upkeep.COMPACTED_BY_DEFAULT for row in rows_of(lake.appended(it).read())]
+        return [
+            row for it in upkeep.COMPACTED_BY_DEFAULT for row in rows_of(lake.appended(it).read())
+        ]
 
     run(1, 1, 2)
     SemanticLayer(lake).build(Silver.stored_in(lake))
@@ -149,7 +157,9 @@ def test_the_compaction_report_adds_up(spark, odd_dir):
 def test_erased_values_remain_only_in_the_folders_listed_for_deletion(spark, lake, tmp_path):
     users = delivery([user(1), user(2), user(3, phone="?")], "2024-12-31") + delivery([user(4)])
     records = [transaction(1), transaction(2, user_id="USR-000002", transaction_date="2024-12-31")]
-    inbox = add_rows(tmp_path / "in", raw_users=users, raw_transactions=delivery(records), raw_merchants=[])
+    inbox = add_rows(
+        tmp_path / "in", raw_users=users, raw_transactions=delivery(records), raw_merchants=[]
+    )
     report = rows_of(ingest_raw_tables(inbox, lake))
     SemanticLayer(lake).build(Silver.stored_in(lake))
 
@@ -168,7 +178,8 @@ def test_every_record_of_a_dormant_user_is_overwritten_and_no_other(spark, odd_d
         return (record.get("user_id") or "").strip(" ") or None
 
     raw = table_rows(odd_dir, "raw_users")
-    recent = (it for it in expected("silver_transactions", odd_dir) if it["transaction_date"] >= date(2025, 3, 1))
+    transactions = expected("silver_transactions", odd_dir)
+    recent = (it for it in transactions if it["transaction_date"] >= date(2025, 3, 1))
     dormant = {key(it) for it in raw if it["landed_at"] < CUTOFF} - set(map(key, recent))
     rejects = [json.loads(it["raw_record"]) for it in expected("quarantine_users", odd_dir)]
     tables = {"bronze_users": raw, "quarantine_users": rejects, "quarantine_consolidated": rejects}

@@ -1,4 +1,4 @@
-"""The audits against rows worked out by hand. All records are made up, many corrupted on purpose."""
+"""The audits against rows worked out by hand. All records and their faults are made up."""
 
 from __future__ import annotations
 
@@ -19,7 +19,9 @@ def test_each_rule_is_judged_alone_on_first_arrivals(case):
         transaction(4, transaction_id=None),
         transaction(5, transaction_id=" ", status="?"),
     ]
-    lines = case(transactions=records, users=[user(1, segment=None)]).lines(audits.expectation_metrics)
+    lines = case(
+        transactions=records, users=[user(1, segment=None)]
+    ).lines(audits.expectation_metrics)
     assert [line for line in lines if not line.endswith(" 0")] == [
         "transactions valid_amount 2 2",
         "transactions valid_currency 3 1",
@@ -85,7 +87,9 @@ def test_the_rejected_value_is_shown_as_delivered(case):
 def test_the_first_suspicion_about_an_amount_is_reported(case):
     amounts = ["1.234,50", "(7,5)", "1e3", "S/. 80", "(12.00)", "1,234", "1,23.45", "5 EUR", "2.50"]
     records = [transaction(no, amount=amount) for no, amount in enumerate(amounts)]
-    assert case(transactions=records).lines(audits.amount_parse_audit, "raw_amount amount suspicion") == [
+    assert case(transactions=records).lines(
+        audits.amount_parse_audit, "raw_amount amount suspicion"
+    ) == [
         "(12.00) 12.00 parentheses",
         "(7,5) 75.00 decimal_comma",
         "1.234,50 1.23 decimal_comma",

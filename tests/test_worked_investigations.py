@@ -20,7 +20,9 @@ def test_ten_merchants_with_twenty_transactions_are_ranked(case):
         for record in payments(100 * no, count, reversals, merchant_id=f"MCH-{no:05d}")
     ]
     given = case(transactions=records, merchants=[merchant(0)])
-    assert given.lines(reports.top_risky_merchants, "merchant_id country risk_rank avg_risk_score") == [
+    assert given.lines(
+        reports.top_risky_merchants, "merchant_id country risk_rank avg_risk_score"
+    ) == [
         "MCH-00000 PE 1 0.0",
         "MCH-00004 - 10 0.1",
         "MCH-00005 - 9 0.125",
@@ -41,8 +43,11 @@ def test_a_case_has_all_transactions_of_its_anomaly_with_their_users_risk(case):
         transaction(3, user_id="USR-000002", status="rechazado"),
         *payments(4, 4, reversals=1, currency="USD"),
     ]
-    shown = "transaction_id anomaly_reason risk_score segment user_risk_score calculated_user_risk_level"
-    assert case(transactions=records, users=[user(1)]).lines(reports.anomaly_case_transactions, shown) == [
+    shown = "transaction_id anomaly_reason risk_score segment user_risk_score"
+    shown += " calculated_user_risk_level"
+    assert case(transactions=records, users=[user(1)]).lines(
+        reports.anomaly_case_transactions, shown
+    ) == [
         "TXN-20250101-00001 high_reversal_rate 0.2666 estandar 0.2 bajo",
         "TXN-20250101-00002 high_reversal_rate 0.2666 estandar 0.2 bajo",
         "TXN-20250101-00003 high_reversal_rate 0.2666 - 0.4 medio",
@@ -51,7 +56,9 @@ def test_a_case_has_all_transactions_of_its_anomaly_with_their_users_risk(case):
 
 def test_a_quiet_or_empty_day_ends_a_streak(case):
     records = [reversal(day, of=0, **_on(day)) for day in (1, 2, 4, 5, 6, 8)]
-    records += [transaction(3, **_on(3)), *payments(20, 2, 2, **_on(2, channel="pos", amount="500"))]
+    records += [
+        transaction(3, **_on(3)), *payments(20, 2, 2, **_on(2, channel="pos", amount="500"))
+    ]
     assert case(transactions=records).lines(reports.anomaly_streaks) == [
         "MCH-00001 2025-01-01 2025-01-02 2 3 4 0.6",
         "MCH-00001 2025-01-04 2025-01-06 3 3 3 0.5",
@@ -59,7 +66,9 @@ def test_a_quiet_or_empty_day_ends_a_streak(case):
 
 
 def test_the_rolling_rate_covers_seven_calendar_days(case):
-    records = [*payments(0, 2, 1, **_on(1)), *payments(10, 8, 2, **_on(7)), transaction(20, **_on(8))]
+    records = [
+        *payments(0, 2, 1, **_on(1)), *payments(10, 8, 2, **_on(7)), transaction(20, **_on(8))
+    ]
     assert case(transactions=records).lines(reports.merchant_rolling_reversal_rate) == [
         "MCH-00001 2025-01-01 2 2 1 0.5 True",
         "MCH-00001 2025-01-07 8 10 3 0.3 True",
@@ -84,7 +93,9 @@ def test_net_amounts_run_on_within_a_currency(case):
 
 def test_a_burst_is_five_transactions_and_five_times_the_last_thirty_days(case):
     histories = [(1, 30, "2025-01-01", 5), (2, 31, "2025-01-01", 5), (3, 31, "2024-12-31", 5)]
-    records = [transaction(0, **_on(31, user_id="USR-000003", merchant_id="MCH-00002", status="rechazado"))]
+    records = [
+        transaction(0, **_on(31, user_id="USR-000003", merchant_id="MCH-00002", status="rechazado"))
+    ]
     for who, earlier, day, burst in [*histories, (4, 0, "", 4)]:
         records += payments(100 * who, earlier, user_id=f"USR-{who:06d}", transaction_date=day)
         records += payments(100 * who + 50, burst, **_on(31, user_id=f"USR-{who:06d}"))
@@ -176,7 +187,9 @@ def test_every_version_is_kept_however_short(case):
 
 
 def test_a_suspension_lifted_the_same_day_still_counts_for_that_day(case):
-    others = [merchant(2, status="inactivo"), merchant(3, country="?"), merchant(3, status="inactivo")]
+    others = [
+        merchant(2, status="inactivo"), merchant(3, country="?"), merchant(3, status="inactivo")
+    ]
     records = [transaction(day, **_on(day)) for day in (2, 3, 4, 9)]
     records += [transaction(10 + no, **_on(3, merchant_id=f"MCH-0000{no}")) for no in (1, 2, 3)]
     records.append(transaction(20, **_on(3, status="rechazado")))
@@ -208,8 +221,11 @@ def test_only_a_contact_never_seen_before_raises_a_takeover_alert(case):
 
 
 def test_the_backtest_looks_exactly_seven_days_ahead(case):
-    # Day 1 has 50% in 2 and a bad week (3 in 10). Day 8 has 30% in 10 and a good one. Day 9 has none.
-    records = [*payments(0, 2, 1, **_on(1)), *payments(10, 10, 3, **_on(8)), transaction(30, **_on(9))]
+    # Day 1 has 50% in 2 and a bad week (3 in 10). Day 8 has 30% in 10 and a good one.
+    # Day 9 has none.
+    records = [
+        *payments(0, 2, 1, **_on(1)), *payments(10, 10, 3, **_on(8)), transaction(30, **_on(9))
+    ]
     lines = case(transactions=records).lines(reports.anomaly_threshold_backtest)
     assert len(lines) == 50
     assert {
@@ -223,4 +239,6 @@ def test_the_backtest_looks_exactly_seven_days_ahead(case):
 
 
 def test_the_backtest_has_every_setting_without_transactions(case):
-    assert case().lines(reports.anomaly_threshold_backtest, "true_negatives alert_recall") == ["0 -"] * 50
+    assert case().lines(
+        reports.anomaly_threshold_backtest, "true_negatives alert_recall"
+    ) == ["0 -"] * 50

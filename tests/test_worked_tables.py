@@ -27,7 +27,9 @@ def test_daily_rates_group_unknown_merchants_apart(case):
 
 
 def test_the_merchant_dimension_holds_valid_first_arrivals_only(case):
-    shops = [merchant(2, status=" Suspendido", risk_level=None), merchant(2), merchant(3, country="BR")]
+    shops = [
+        merchant(2, status=" Suspendido", risk_level=None), merchant(2), merchant(3, country="BR")
+    ]
     assert case(transactions=[transaction(1)], merchants=shops).lines(star.dim_merchant) == [
         "MCH-00002 Shop 2 retail PE 2020-01-01 suspendido -"
     ]
@@ -66,7 +68,9 @@ def test_the_risk_level_judges_the_mean_score_before_rounding(case):
         reversal(20, of=0, channel="app"),
         transaction(21, channel="app", status="rechazado", currency="USD"),
     ]
-    shown = "channel transaction_count avg_amount reversal_rate avg_risk_score calculated_risk_level"
+    shown = (
+        "channel transaction_count avg_amount reversal_rate avg_risk_score calculated_risk_level"
+    )
     assert case(transactions=records).lines(star.mv_risk_by_merchant_channel, shown) == [
         "app 2 10.00 0.5 0.4 medio",
         "web 1665 20.00 0.7333 0.4 bajo",
@@ -78,10 +82,14 @@ def test_the_monthly_report_counts_each_user_and_merchant_once(case):
         transaction(1),
         reversal(2, of=1, transaction_date="2025-01-31"),
         transaction(3, user_id="USR-000009", merchant_id="MCH-00002"),
-        transaction(4, user_id="USR-000002", merchant_id="MCH-00009", transaction_date="2025-02-01"),
+        transaction(
+            4, user_id="USR-000002", merchant_id="MCH-00009", transaction_date="2025-02-01"
+        ),
     ]
     users, shops = [user(1, segment=None), user(2)], [merchant(1), merchant(2)]
-    assert case(transactions=records, users=users, merchants=shops).lines(star.star_monthly_report) == [
+    assert case(
+        transactions=records, users=users, merchants=shops
+    ).lines(star.star_monthly_report) == [
         "2025 1 PE - Canal Web PEN 3 1 30.00 2 2 0.3333",
         "2025 2 - estandar Canal Web PEN 1 0 10.00 1 1 0.0",
     ]
@@ -90,10 +98,13 @@ def test_the_monthly_report_counts_each_user_and_merchant_once(case):
 def test_a_transaction_at_a_rejected_merchant_is_quarantined_whole(case):
     records = [transaction(1), transaction(2, merchant_id="MCH-00002", amount="7.5")]
     given = case(transactions=records, merchants=[merchant(1), merchant(2, category="?")])
-    delivered = "TXN-20250101-00002||USR-000001||MCH-00002||web||pago||7.5||PEN||2025-01-01||aprobado"
+    delivered = (
+        "TXN-20250101-00002||USR-000001||MCH-00002||web||pago||7.5||PEN||2025-01-01||aprobado"
+    )
     assert given.lines(silver.quarantine_unknown_merchants) == [
         'TXN-20250101-00002 transactions unknown_merchant {"transaction_id":"TXN-20250101-00002",'
-        '"user_id":"USR-000001","merchant_id":"MCH-00002","channel":"web","transaction_type":"pago",'
+        '"user_id":"USR-000001","merchant_id":"MCH-00002","channel":"web",'
+        '"transaction_type":"pago",'
         '"amount":7.50,"currency":"PEN","transaction_date":"2025-01-01","status":"aprobado",'
         '"_source_name":"transactions","_source_file":"2025-01-02",'
         f'"_record_hash":"{hashlib.sha256(delivered.encode()).hexdigest()}"}}'
@@ -123,8 +134,12 @@ def test_amounts_are_judged_at_the_last_usable_quote(case):
         transaction(no, transaction_date=day, currency=code, amount=amount, status="rechazado")
         for no, (day, code, amount) in enumerate(rejected)
     ]
-    shown = "transaction_date units_per_usd avg_amount_usd risk_score local_risk_level anomaly_reason"
-    assert case(transactions=records, exchange_rates=rates).lines(gold.gold_risk_kpis_in_usd, shown) == [
+    shown = (
+        "transaction_date units_per_usd avg_amount_usd risk_score local_risk_level anomaly_reason"
+    )
+    assert case(
+        transactions=records, exchange_rates=rates
+    ).lines(gold.gold_risk_kpis_in_usd, shown) == [
         "2025-01-01 - - 0.3 medio normal",
         "2025-01-02 4.000000 1000.00 0.5 medio high_amount_and_rejected_rate",
         "2025-01-08 1.000000 499.99 0.3 bajo normal",

@@ -125,7 +125,7 @@ def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _erase(spark: SparkSession, options: Namespace) -> None:
-    """Overwrite dormant users' personal data, and list the old folders that must then be deleted."""
+    """Overwrite dormant users' personal data, and list the old folders to delete."""
     for folder in upkeep.erase_dormant_users(Lakehouse(spark, options.lake), options.dormant_since):
         print(folder.path)
 

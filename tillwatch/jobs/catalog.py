@@ -2,7 +2,7 @@
 
 The table ``gold.risk_kpis`` of the environment ``prod`` is ``prod_gold.gold_risk_kpis``: a plain
 external Parquet table over the folders that hold its current rows. Published tables are not masked,
-so grant them as the files themselves. A session that has read one needs ``REFRESH TABLE`` after a run.
+so grant them as the files themselves. An open session needs ``REFRESH TABLE`` after a run.
 """
 
 from __future__ import annotations
@@ -58,7 +58,9 @@ def publish(lake: Lakehouse, environment: str) -> list[str]:
         if source in tables:
             names.append(f"observability.{view}")
             definition = statement(catalog_name(environment, source))
-            spark.sql(f"CREATE OR REPLACE VIEW {catalog_name(environment, names[-1])} AS {definition}")
+            spark.sql(
+                f"CREATE OR REPLACE VIEW {catalog_name(environment, names[-1])} AS {definition}"
+            )
     return [catalog_name(environment, name) for name in names]
 
 
@@ -75,4 +77,6 @@ def _register(spark: SparkSession, name: str, table: Table, no_rows: str) -> Non
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION {location!r}")
     else:
-        spark.catalog.createTable(name, location, "parquet", table.schema, recursiveFileLookup="true")
+        spark.catalog.createTable(
+            name, location, "parquet", table.schema, recursiveFileLookup="true"
+        )

@@ -78,9 +78,10 @@ class _CatchUp:
         def update(new: list[str], stored: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
             if stored is None:
                 return plan(kpis), None
-            day, filled_in = "transaction_date", kpis.join(self._arrived(new), self._feed.key, "semi")
+            filled_in = kpis.join(self._arrived(new), self._feed.key, "semi")
+            day = F.col("transaction_date")
             days = self._transactions.read_inputs(new).select(day).union(filled_in.select(day))
-            is_touched = F.col(day).isin(days.agg(F.collect_set(F.col(day).cast("string"))).first()[0])
+            is_touched = day.isin(days.agg(F.collect_set(day.cast("string"))).first()[0])
             return plan(kpis.where(is_touched)), stored.where(~is_touched)
 
         self._updated(name, update)

@@ -44,5 +44,7 @@ def object_name(name: str) -> str:
     layer, _, table = name.partition(".")
     if name == CONSOLIDATED:
         return "quarantine_consolidated"
-    stands_alone = table in ALL_OBJECTS or table.startswith("quarantine") or layer == "observability"
+    stands_alone = (
+        table in ALL_OBJECTS or table.startswith("quarantine") or layer == "observability"
+    )
     return table if stands_alone else f"{layer}_{table}"

@@ -42,7 +42,9 @@ def _totals(
     earlier = stored.read() if stored.exists() else None
     due = [name for name, batches in uncounted.items() if batches or earlier is None]
     tables = {name: lake.appended(name).read(uncounted[name]) for name in due}
-    return sizes(tables | {name: lake.snapshot(name).read() for name in snapshots}, _SUMMED, earlier)
+    return sizes(
+        tables | {name: lake.snapshot(name).read() for name in snapshots}, _SUMMED, earlier
+    )
 
 
 def count_new_batches(lake: Lakehouse) -> None:

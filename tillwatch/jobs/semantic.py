@@ -162,7 +162,9 @@ class SemanticLayer:
         if new is None:
             table.replace(star.usage(silver.transactions), inputs=silver.batches)
         elif new:
-            table.replace(star.usage(silver.transactions_of(new), table.read()), inputs=silver.batches)
+            table.replace(
+                star.usage(silver.transactions_of(new), table.read()), inputs=silver.batches
+            )
         return table.read()
 
     def _merchant_days(self) -> DataFrame:

@@ -61,7 +61,7 @@ def reader_session(
 def answer(session: SparkSession, statement: str) -> DataFrame:
     """Run a reader's query in their :func:`reader_session`, or ``SHOW VIEWS``.
 
-    Other commands, files, catalog tables and Java calls would get around the views, and are refused.
+    Other commands, files, catalog tables and Java calls get around the views, and are refused.
     """
     if statement.upper().split() == ["SHOW", "VIEWS"]:
         return session.sql(statement).where("isTemporary")

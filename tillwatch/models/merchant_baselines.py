@@ -44,13 +44,15 @@ def _with_own_past(days: DataFrame) -> DataFrame:
 
 
 def _peer_norms(days: DataFrame) -> DataFrame:
-    """Per peer group and day: earlier rates, and levels' means and spread between and within series.
+    """Per peer group and day: the earlier rates, and each level's mean and two variances.
 
     Each row contributes what it changes in its series' mean and scatter (Welford's update), so
     running sums give the norms as they stood on every morning.
     """
     changes = {"series": "int(past_days = 0)", "days": "1", **{name: name for name in _COUNTS}}
-    norms = [f"({it} + 0.5) / (transaction_count + 1D) AS peer_{name}" for name, it in _RATES.items()]
+    norms = [
+        f"({it} + 0.5) / (transaction_count + 1D) AS peer_{name}" for name, it in _RATES.items()
+    ]
     for level in _LEVELS:
         old_mean = f"(past_{level} / greatest(past_days, 1))"
         new_mean = f"((past_{level} + {level}) / (past_days + 1))"

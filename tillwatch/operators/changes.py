@@ -17,7 +17,9 @@ def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
         rows.select(F.struct(*key).alias("key"), F.struct(*new.columns).alias(side))
         for side, rows in (("before", old), ("after", new))
     )
-    change = "CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END"
+    change = (
+        "CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END"
+    )
     return (
         before.join(after, "key", "full")
         .where("before IS DISTINCT FROM after")

@@ -54,7 +54,9 @@ def threshold_backtest(
         counted.union(nothing)
         .withColumn("threshold_percent", F.explode(F.lit(list(threshold_percents))))
         .withColumn("min_transactions", F.explode(F.lit(list(min_transactions))))
-        .selectExpr("*", "percent >= threshold_percent AND volume >= min_transactions AS is_flagged")
+        .selectExpr(
+            "*", "percent >= threshold_percent AND volume >= min_transactions AS is_flagged"
+        )
         .groupBy("threshold_percent", "min_transactions")
         .agg(*[F.expr(f"sum(if({it}, count, 0)) AS {name}") for name, it in _OUTCOMES.items()])
         .withColumn("alert_precision", rate(hits, hits + F.col("false_positives")))

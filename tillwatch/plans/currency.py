@@ -16,7 +16,7 @@ DOLLAR = "USD"
 def daily_rates(days: DataFrame, exchange_rates: DataFrame) -> DataFrame:
     """Add to each ``currency`` and ``transaction_date`` the last positive quote up to that day.
 
-    Of a day's quotes the last published counts, and then the greatest. Without one the rate is null.
+    Of a day's quotes the last published counts, and then the greatest. Without one it is null.
     """
     quotes = (
         exchange_rates.where("units_per_usd > 0")
@@ -32,7 +32,9 @@ def daily_rates(days: DataFrame, exchange_rates: DataFrame) -> DataFrame:
 def _dollars(amount: str, shared_by: str = "1") -> Column:
     """The amount in dollars over a count, in whole numbers so that it is rounded exactly once."""
     numerator = f"cast(cast({amount} * 100 AS decimal(31,0)) * 1000000 AS decimal(36,0))"
-    denominator = f"cast(cast(units_per_usd * 1000000 AS bigint) * 1BD * {shared_by} AS decimal(34,0))"
+    denominator = (
+        f"cast(cast(units_per_usd * 1000000 AS bigint) * 1BD * {shared_by} AS decimal(34,0))"
+    )
     doubled = f"(2 * {numerator} + {denominator})"
     cents = f"({doubled} - {doubled} % (2 * {denominator})) / (2 * {denominator})"
     return F.expr(f"cast({cents} / 100 AS decimal(38,2))")

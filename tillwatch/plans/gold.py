@@ -56,7 +56,9 @@ def with_risk(kpis: DataFrame, mean_amount: str = "avg_amount") -> DataFrame:
 
 def scored_kpis(totals: DataFrame, merchants: DataFrame) -> DataFrame:
     """KPI totals with their merchant's attributes, rates, risk score and level."""
-    kpis = with_attributes(measures.with_derived(totals), merchants, MERCHANTS, *MERCHANT_ATTRIBUTES)
+    kpis = with_attributes(
+        measures.with_derived(totals), merchants, MERCHANTS, *MERCHANT_ATTRIBUTES
+    )
     keys = ("transaction_date", "merchant_id", *MERCHANT_ATTRIBUTES, "channel", "currency")
     return with_risk(kpis.select(*keys, *measures.ADDITIVE, *measures.DERIVED))
 

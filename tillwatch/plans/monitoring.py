@@ -162,7 +162,9 @@ def feed_flow_totals(events: DataFrame) -> DataFrame:
     A feed that logged anything on a day has all three rows, so that a quiet flow shows as zero.
     """
     flow = r"\A(bronze\.|silver\.quarantine_|silver\.(?!quarantine\z))(.+)\z"
-    failed_checks = f"aggregate(results, 0L, (total, result) -> total + {_reported('failed_records')})"
+    failed_checks = (
+        f"aggregate(results, 0L, (total, result) -> total + {_reported('failed_records')})"
+    )
 
     def totals(prefix: str, checks_rules: bool = False) -> Column:
         def logged(measure: str, applies: bool = True) -> Column:

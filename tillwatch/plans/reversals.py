@@ -128,13 +128,16 @@ def duplicate_charges(transactions: DataFrame) -> DataFrame:
 def reversal_cohorts(transactions: DataFrame, horizons: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Of each week's approved payments per channel, the share reversed within so many days.
 
-    The daily reversal rate counts a reversal on its own date. This charges it to its payment, unless
-    it is dated before that. ``final_through_days`` is the longest horizon that had passed for the
-    whole week when the last payment landed, if any; the shares of longer ones can still rise.
+    The daily reversal rate counts a reversal on its own date. This charges it to its payment,
+    unless it is dated before that. ``final_through_days`` is the longest horizon that had passed
+    for the whole week when the last payment landed, if any; the shares of longer ones can still
+    rise.
     """
     paid_on = F.col("transaction_date")
     delay = F.datediff(F.array_min(F.filter("reversal_dates", lambda day: day >= paid_on)), paid_on)
-    shares = {f"reversed_within_{limit}d": F.count_if(F.col("delay") <= limit) for limit in horizons}
+    shares = {
+        f"reversed_within_{limit}d": F.count_if(F.col("delay") <= limit) for limit in horizons
+    }
     shares["reversed_so_far"] = F.count("delay")
     last_landing = F.max(F.max("landed_at")).over(Window.partitionBy())
     has_passed = [F.when(F.col("days_since") > limit, limit) for limit in sorted(horizons)[::-1]]

@@ -63,7 +63,9 @@ def usage(transactions: DataFrame, earlier: DataFrame | None = None) -> DataFram
     with the transactions that came since.
     """
     key = ("user_id", "channel", "transaction_date")
-    two_rows = f"stack(2, user_id, channel, NULL, NULL, NULL, transaction_date) AS ({', '.join(key)})"
+    two_rows = (
+        f"stack(2, user_id, channel, NULL, NULL, NULL, transaction_date) AS ({', '.join(key)})"
+    )
     uses = transactions.selectExpr(two_rows, "1L AS uses")
     if earlier is not None:
         uses = uses.unionByName(earlier)

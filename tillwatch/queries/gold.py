@@ -27,8 +27,8 @@ _GRAINS = {
     names.USER_CHANNEL_SUMMARY: gold.USER_GRAIN,
 }
 _SHOWN_OF_A_CHANGE = """
-    table_name change_type transaction_date merchant_id merchant_name user_id country category segment
-    channel currency transaction_count reversal_count rejected_count total_amount avg_amount
+    table_name change_type transaction_date merchant_id merchant_name user_id country category
+    segment channel currency transaction_count reversal_count rejected_count total_amount avg_amount
     first_transaction_date last_transaction_date reversal_rate rejected_rate risk_score
     user_risk_score anomaly_reason
 """.split()
@@ -36,7 +36,9 @@ _SHOWN_OF_A_CHANGE = """
 
 def gold_risk_kpis(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the daily KPIs, risk score and level of each merchant, channel and currency."""
-    return job.store_gold(Lakehouse(spark, lake_dir), names.RISK_KPIS, layers(spark, data_dir).kpis())
+    return job.store_gold(
+        Lakehouse(spark, lake_dir), names.RISK_KPIS, layers(spark, data_dir).kpis()
+    )
 
 
 def gold_daily_reversal_rate(
@@ -93,7 +95,9 @@ def gold_incremental_catch_up(
     states = []
     for batch_id, due in enumerate([landed_before(cutoff), ~landed_before(cutoff)]):
         rows = {feed: inputs.bronze(feed).where(due) for feed in FEEDS}
-        side_by_side(spark, [partial(SilverTable(lake, f).absorb, rows[f], batch_id) for f in FEEDS])
+        side_by_side(
+            spark, [partial(SilverTable(lake, f).absorb, rows[f], batch_id) for f in FEEDS]
+        )
         job.refresh_gold(lake)
         states.append({name: lake.snapshot(name).read().drop(gold.STAMP) for name in _GRAINS})
 

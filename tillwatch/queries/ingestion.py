@@ -153,7 +153,9 @@ def landing_zone_setup_run(
     def files_of(entry: source_lists.SourceEntry) -> DataFrame:
         name, bronze = entry.source.feed.name, lake.appended(f"bronze.{entry.target_table}").read()
         counts = bronze.groupBy(F.col("_source_file").alias("source_file")).count()
-        files = deliveries[name].selectExpr("source_file", "bigint(octet_length(file_text)) size_bytes")
+        files = deliveries[name].selectExpr(
+            "source_file", "bigint(octet_length(file_text)) size_bytes"
+        )
         return files.join(counts, "source_file", "left").select(
             "source_file",
             F.lit(name).alias("source_name"),
@@ -214,4 +216,6 @@ def full_refresh_after_rule_change(
 
 
 def _numbered(reports: Iterable[DataFrame]) -> DataFrame:
-    return union_all(it.selectExpr(f"{no} AS run_no", "*") for no, it in enumerate(reports, start=1))
+    return union_all(
+        it.selectExpr(f"{no} AS run_no", "*") for no, it in enumerate(reports, start=1)
+    )

@@ -137,5 +137,5 @@ def contact_change_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well other reversal-rate thresholds and minimum volumes would have foretold a bad week."""
+    """How well other reversal-rate thresholds and minimum volumes foretell a bad week."""
     return backtest.threshold_backtest(layers(spark, data_dir).transactions())

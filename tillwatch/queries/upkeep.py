@@ -34,8 +34,12 @@ _USER_TABLES = (
 def _seen_by_name(spark: SparkSession, environment: str) -> DataFrame:
     """The size of every published object, as a new session finds it with plain SQL."""
     other = spark.newSession()
-    objects = {it: other.sql(f"SELECT * FROM {catalog.catalog_name(environment, it)}") for it in SERVED}
-    summed = {name: "total_amount" for name, rows in objects.items() if "total_amount" in rows.columns}
+    objects = {
+        it: other.sql(f"SELECT * FROM {catalog.catalog_name(environment, it)}") for it in SERVED
+    }
+    summed = {
+        name: "total_amount" for name, rows in objects.items() if "total_amount" in rows.columns
+    }
     seen = sizes(objects, summed | {"silver.transactions": "amount"})
     return spark.createDataFrame(seen.toArrow())
 
@@ -43,7 +47,7 @@ def _seen_by_name(spark: SparkSession, environment: str) -> DataFrame:
 def catalog_publish_run(
     spark: SparkSession, data_dir: str, cutoff: str = "2025-03-01", environment: str | None = None
 ) -> DataFrame:
-    """Publish all tables and views by name, and show another session's view before and after a run."""
+    """Publish all tables and views by name, and read them elsewhere before and after a run."""
     replay = Replay(spark, data_dir)
     lake, environment = replay.lake, environment or f"replay_{uuid.uuid4().hex}"
     ingest_raw_tables(replay.deliver(cutoff), lake)
@@ -65,13 +69,15 @@ def table_compaction_run(
     data_dir: str,
     cutoffs: Sequence[str] = ("2025-01-01", "2025-02-01", "2025-03-01"),
 ) -> DataFrame:
-    """Compact the tables that several runs appended to, then show that the next run builds on them."""
+    """Compact the tables that several runs appended to, and run once more on the result."""
     replay = Replay(spark, data_dir)
     for cutoff in cutoffs:
         ingest_raw_tables(replay.deliver(cutoff), replay.lake)
     compacted = upkeep.compact(replay.lake)
     final = ingest_raw_tables(replay.deliver(), replay.lake)
-    return compacted.join(final.selectExpr("table_name", "row_count AS final_row_count"), "table_name")
+    return compacted.join(
+        final.selectExpr("table_name", "row_count AS final_row_count"), "table_name"
+    )
 
 
 def personal_data_retention_run(
@@ -86,10 +92,13 @@ def personal_data_retention_run(
 
     def records(rows: DataFrame) -> DataFrame:
         fields = [retention.user_field(rows, name) for name in PERSONAL_COLUMNS]
-        return rows.select(retention.user_key(rows).alias("user_id"), *fields).dropna(subset="user_id")
+        user_id = retention.user_key(rows).alias("user_id")
+        return rows.select(user_id, *fields).where("user_id IS NOT NULL")
 
     tables = lake.tables()
-    stored = stacked({object_name(it): records(tables[it].read()) for it in _USER_TABLES}, "table_name")
+    stored = stacked(
+        {object_name(it): records(tables[it].read()) for it in _USER_TABLES}, "table_name"
+    )
     dormant = materialize(upkeep.dormant_users(lake, cutoff))
     return upkeep.with_dormancy(stored, F.col("user_id"), dormant).selectExpr(
         "table_name", "nullif(user_id, '') AS user_id", "is_erased", *PERSONAL_COLUMNS

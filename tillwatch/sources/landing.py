@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS, Feed
 from tillwatch.functions.clock import from_micros, in_utc, micros_since_1970
 from tillwatch.operators.frames import union_all
-from tillwatch.sources.formats import JSON_BY_EXTENSION, Delimited, FileFormat, FileSelection, Origin
+from tillwatch.sources.formats import (
+    JSON_BY_EXTENSION,
+    Delimited,
+    FileFormat,
+    FileSelection,
+    Origin,
+)
 from tillwatch.storage.file_streams import file_stream
 from tillwatch.storage.location import Location
 from tillwatch.storage.scratch import scratch_folder

@@ -26,8 +26,8 @@ class Lakehouse:
     """All tables and stream checkpoints below one root.
 
     Tables are named ``layer.table``. Without a root the lakehouse is a throwaway one in the
-    cluster's shared checkpoint folder. After the n-th full refresh, the feeds' bronze tables and all
-    that is derived from them lie below ``generations/<n>``.
+    cluster's shared checkpoint folder. After the n-th full refresh, the feeds' bronze tables and
+    all that is derived from them lie below ``generations/<n>``.
     """
 
     def __init__(self, spark: SparkSession, root: str | os.PathLike[str] | None = None) -> None:
@@ -69,7 +69,9 @@ class Lakehouse:
     def tables(self, layers: Iterable[str] = LAYERS) -> dict[str, Table]:
         """The tables that the given layers hold now, by name."""
         homes = (self.root, self._folder_of(self.generation))
-        names = {f"{it}.{name}" for it in layers for home in homes for name in (home / it).children()}
+        names = {
+            f"{it}.{name}" for it in layers for home in homes for name in (home / it).children()
+        }
         found = {name: table_at(self._location(name)) for name in sorted(names)}
         return {name: table for name, table in found.items() if table is not None}
 

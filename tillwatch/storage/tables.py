@@ -164,8 +164,8 @@ class AppendTable(_Table):
 
         The batches keep their names, and the new folder is hidden from streams.
         """
-        number = max((it for it in self.folders() if it.startswith(_REWRITTEN)), default="0")
-        with self._publishing(f"{_REWRITTEN}{int(number.removeprefix(_REWRITTEN)) + 1:08d}") as draft:
+        last = max((it for it in self.folders() if it.startswith(_REWRITTEN)), default="0")
+        with self._publishing(f"{_REWRITTEN}{int(last.removeprefix(_REWRITTEN)) + 1:08d}") as draft:
             change(self.read_labelled(folders)).write.parquet(draft.path)
             (draft / _INPUTS_FILE).write_text(json.dumps(_batches_in(folders, self.homes())))
 
