@@ -27,6 +27,8 @@ _COUNTS = ("transaction_count", *_RATES.values())
 # How much the peers weigh: in a rate, as transactions, and in a day-to-day variance, as days.
 _PEER_TRANSACTIONS = 50
 _PEER_DAYS = 10
+# From fewer earlier days, a peer group cannot tell how much its merchants usually vary.
+_LEAST_PEER_DAYS = 7
 # The least variance of a logarithm, so that a series that never varied is not alarmed by a cent.
 _LEAST_VARIANCE = 0.1
 
@@ -72,7 +74,7 @@ def _peer_norms(days: DataFrame) -> DataFrame:
         days.groupBy(*_PEERS, "transaction_date")
         .agg(*[F.expr(f"sum({change}) AS {name}") for name, change in changes.items()])
         .withColumns({name: _earlier(name, _PEERS) for name in changes})
-        .where("series > 0")
+        .where(F.col("days") >= _LEAST_PEER_DAYS)
         .selectExpr(*_PEERS, "transaction_date", *norms)
     )
 
@@ -110,8 +112,8 @@ def _rate_surprise(name: str) -> Column:
 def scored_days(kpis: DataFrame) -> DataFrame:
     """The KPI rows with their usual values, an ``anomaly_score`` and the ``main_signal`` in it.
 
-    The score is the length of the vector of signals that lie above their usual value. The first day
-    of a peer group has nothing to be compared with, and is left out.
+    The score is the length of the vector of signals that lie above their usual value. The first
+    days of a peer group have too little to be compared with, and are left out.
     """
     observed = with_anomaly_flag(kpis).select(
         *KPI_GRAIN,

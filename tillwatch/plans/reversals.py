@@ -139,19 +139,21 @@ def reversal_cohorts(transactions: DataFrame, horizons: Sequence[int] = (1, 7, 3
         f"reversed_within_{limit}d": F.count_if(F.col("delay") <= limit) for limit in horizons
     }
     shares["reversed_so_far"] = F.count("delay")
-    last_landing = F.max(F.max("landed_at")).over(Window.partitionBy())
-    has_passed = [F.when(F.col("days_since") > limit, limit) for limit in sorted(horizons)[::-1]]
+    last_landing = F.max("landed_at").over(Window.partitionBy())
+    days_since = F.datediff(last_landing, F.date_add("week_start", 6))
+    has_passed = [F.when(days_since > limit, limit) for limit in sorted(horizons)[::-1]]
     return (
         _payments_with_refunds(transactions)
         .withColumns({"delay": delay, "week_start": F.trunc(paid_on, "week")})
         .groupBy("week_start", "channel")
         .agg(
             F.count("*").alias("payment_count"),
-            *[rate(count, F.count("*")).alias(name) for name, count in shares.items()],
-            F.datediff(last_landing, F.date_add("week_start", 6)).alias("days_since"),
+            *[count.alias(name) for name, count in shares.items()],
+            F.max("landed_at").alias("landed_at"),
         )
         .withColumn("final_through_days", F.coalesce(*has_passed))
-        .drop("days_since")
+        .withColumns({name: rate(name, "payment_count") for name in shares})
+        .drop("landed_at")
     )
 
 
