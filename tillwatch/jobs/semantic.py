@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -60,6 +60,7 @@ class SemanticLayer:
     def __init__(self, lake: Lakehouse) -> None:
         self._lake = lake
         self._fact = lake.keyed(f"gold.{FACT}", star.FACT_GRAIN, by_day("date_id"))
+        self._usage = lake.snapshot(_USAGE)
 
     def table(self, name: str) -> SnapshotTable | KeyedTable:
         """Where an object is stored."""
@@ -82,7 +83,14 @@ class SemanticLayer:
 
     def build(self, silver: Silver) -> None:
         """Create or replace all objects from all of silver."""
-        self._bring_up_to_date(silver, ALL_OBJECTS, rebuild=True)
+
+        def fact() -> DataFrame:
+            self._update_fact(silver, None)
+            return self._merchant_days()
+
+        dimensions = partial(self._update_dimensions, silver, None, DIMENSIONS)
+        days, _ = side_by_side(self._lake.spark, [fact, dimensions])
+        self._update_aggregates(days, AGGREGATES)
 
     def create(self, silver: Silver) -> DataFrame:
         """:meth:`build`, and publish the result; returns :meth:`row_counts`."""
@@ -95,8 +103,13 @@ class SemanticLayer:
         absent = [name for name in objects if not self.table(name).exists()]
         if absent:
             raise FileNotFoundError(f"Create the semantic layer before refreshing {absent}")
-        stale = [name for name in objects if silver.new_to(self.table(name)) != []]
-        self._bring_up_to_date(silver, stale, rebuild=False)
+        stale = {name for name in objects if silver.new_to(self.table(name)) != []}
+        if dimensions := stale.intersection(DIMENSIONS):
+            self._update_dimensions(silver, silver.new_to(self._usage), dimensions)
+        if FACT in stale:
+            self._update_fact(silver, silver.new_to(self._fact))
+        if aggregates := stale.intersection(AGGREGATES):
+            self._update_aggregates(self._merchant_days(), aggregates)
         keep_names_current(self._lake)
         return self.row_counts(objects).select(now().alias("refresh_timestamp"), "*")
 
@@ -126,46 +139,44 @@ class SemanticLayer:
         counts = sizes({name: self.read(name) for name in objects})
         return counts.selectExpr("name AS object_name", "row_count")
 
-    def _bring_up_to_date(self, silver: Silver, objects: Collection[str], *, rebuild: bool) -> None:
-        def store_all(definitions: dict[str, DataFrame], batches: Sequence[str]) -> None:
-            due = [name for name in definitions if name in objects]
-            tasks = [partial(self.store, name, definitions[name], batches) for name in due]
-            side_by_side(self._lake.spark, tasks)
-
-        if set(DIMENSIONS).intersection(objects):
-            usage = self._usage(silver, rebuild)
-            dimensions = {
-                "dim_merchant": star.dim_merchant(silver.merchants),
-                "dim_user": star.dim_user(silver.users, usage),
-                "dim_channel": star.dim_channel(usage),
-                "dim_date": star.dim_date(usage),
-            }
-            store_all(dimensions, silver.batches)
-        if FACT in objects:
-            new = None if rebuild else silver.new_to(self._fact)
-            if new is None:
-                self.store(FACT, star.fact_transactions(silver.transactions), silver.batches)
-            else:
-                self.merge_into_fact(silver.transactions_of(new), new)
-        if set(AGGREGATES).intersection(objects):
-            days, merchants = self._merchant_days(), self.read("dim_merchant")
-            aggregates = {
-                "mv_risk_by_merchant_channel": star.risk_by_merchant_channel(days, merchants),
-                "mv_daily_reversal_rate": star.reversal_rate_by_day(days, merchants),
-            }
-            in_both = set(self._fact.inputs()).intersection(self.table("dim_merchant").inputs())
-            store_all(aggregates, sorted(in_both))
-
-    def _usage(self, silver: Silver, rebuild: bool) -> DataFrame:
-        table = self._lake.snapshot(_USAGE)
-        new = None if rebuild else silver.new_to(table)
+    def _store_all(
+        self, definitions: Mapping[str, DataFrame], names: Collection[str], batches: Sequence[str]
+    ) -> None:
+        tasks = [partial(self.store, name, definitions[name], batches) for name in names]
+        side_by_side(self._lake.spark, tasks)
+
+    def _update_dimensions(
+        self, silver: Silver, new: Sequence[str] | None, names: Collection[str]
+    ) -> None:
+        """Here and for the fact, ``new`` is the batches to add, or None to start from nothing."""
         if new is None:
-            table.replace(star.usage(silver.transactions), inputs=silver.batches)
+            self._usage.replace(star.usage(silver.transactions), inputs=silver.batches)
         elif new:
-            table.replace(
-                star.usage(silver.transactions_of(new), table.read()), inputs=silver.batches
-            )
-        return table.read()
+            added_up = star.usage(silver.transactions_of(new), self._usage.read())
+            self._usage.replace(added_up, inputs=silver.batches)
+        usage = self._usage.read()
+        dimensions = {
+            "dim_merchant": star.dim_merchant(silver.merchants),
+            "dim_user": star.dim_user(silver.users, usage),
+            "dim_channel": star.dim_channel(usage),
+            "dim_date": star.dim_date(usage),
+        }
+        self._store_all(dimensions, names, silver.batches)
+
+    def _update_fact(self, silver: Silver, new: Sequence[str] | None) -> None:
+        if new is None:
+            self.store(FACT, star.fact_transactions(silver.transactions), silver.batches)
+        else:
+            self.merge_into_fact(silver.transactions_of(new), new)
+
+    def _update_aggregates(self, days: DataFrame, names: Collection[str]) -> None:
+        merchants = self.read("dim_merchant")
+        aggregates = {
+            "mv_risk_by_merchant_channel": star.risk_by_merchant_channel(days, merchants),
+            "mv_daily_reversal_rate": star.reversal_rate_by_day(days, merchants),
+        }
+        in_both = set(self._fact.inputs()).intersection(self.table("dim_merchant").inputs())
+        self._store_all(aggregates, names, sorted(in_both))
 
     def _merchant_days(self) -> DataFrame:
         """Sum the days of the fact that got a new folder, and copy the sums of the others."""

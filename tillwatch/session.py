@@ -66,6 +66,12 @@ def local_session(
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+            # Without Hadoop's native library, each checksum file and each rename starts a process.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing."
+                "FileSystemBasedCheckpointFileManager"
+            ),
             **(settings or {}),
         }
     )
