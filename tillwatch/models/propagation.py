@@ -24,8 +24,8 @@ def propagate_risk(
     their merchants, and merchants then mix their base with the mean score of their users. Means
     are weighted by the number of transactions between the two.
 
-    The ties are laid out once by user and once by merchant. The id formats bound the scores,
-    which can so be broadcast, and the ties of any one user or merchant. No step shuffles.
+    The ties are laid out once, by user, which spreads a hot merchant's over all tasks. The id
+    formats bound the scores, which can so be broadcast. A step shuffles only partial sums.
     """
     weights = transactions.groupBy("user_id", "merchant_id").agg(F.count("*").alias("weight"))
     ties = materialize(
@@ -36,11 +36,8 @@ def propagate_risk(
     mean_score = F.expr("sum(weight * score) / sum(weight)")
     mixed_score = F.max("base") * base_weight + mean_score * (1 - base_weight)
 
-    with (
-        cached(ties.drop("base").repartition("user_id")) as by_user,
-        cached(ties.repartition("merchant_id")) as by_merchant,
-    ):
-        scores = by_merchant.groupBy("merchant_id").agg(
+    with cached(ties.repartition("user_id")) as by_user:
+        scores = by_user.groupBy("merchant_id").agg(
             F.max("base").alias("base"), F.max("base").alias("score")
         )
         for step in range(1, steps + 1):
@@ -51,7 +48,7 @@ def propagate_risk(
                 .agg(mean_score.alias("score"))
             )
             scores = (
-                by_merchant.join(broadcast_if_fits(user_scores, USERS.possible_ids), "user_id")
+                by_user.join(broadcast_if_fits(user_scores, USERS.possible_ids), "user_id")
                 .groupBy("merchant_id")
                 .agg(F.max("base").alias("base"), mixed_score.alias("score"))
             )
