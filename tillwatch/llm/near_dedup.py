@@ -39,8 +39,8 @@ from tillwatch.operators.graph import connected_components
 from tillwatch.operators.joins import likely_matches
 from tillwatch.storage.scratch import materialize
 
-# A text counts for at least so many shingles in a home block, and longer ones for what they have.
-_SHINGLES_PER_PLACE = 512
+# A text takes one place in a home block, and a longer one a place for so many bytes.
+_BYTES_PER_PLACE = 4096
 
 
 def _pairs(is_left: np.ndarray, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -115,7 +115,7 @@ def _homes(distinct: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
         .agg(F.max("best")["text_id"].alias("leader"))
         .join(distinct, "text_id")
     )
-    places = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1)))
+    places = F.sum(F.greatest(F.col("n_bytes") / _BYTES_PER_PLACE, F.lit(1)))
     n_blocks = [F.ceil(places / block_size).alias("n_blocks")]
     return with_totals(materialize(followers), "leader", n_blocks, spread_by="text_id").withColumn(
         "home", F.xxhash64("leader", F.pmod(F.xxhash64("text_id"), "n_blocks"))
@@ -219,11 +219,12 @@ def find_near_copies(
     ``block_size`` sets how many short texts meet in a task, and has no effect on the result.
     """
     sketch = per_text(docs.sparkSession, minhash.sketch, "n_shingles long, signature binary")
-    sketched = docs.select(doc_id(), _digest(), sketch.alias("sketch"))
-    sketches = materialize(sketched.select("doc_id", "digest", "sketch.*"))
+    n_bytes = F.octet_length(text_or_empty()).alias("n_bytes")
+    sketched = docs.select(doc_id(), _digest(), n_bytes, sketch.alias("sketch"))
+    sketches = materialize(sketched.select("doc_id", "digest", "n_bytes", "sketch.*"))
     linkable = salted(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"), "doc_id")
     grouped = materialize(
-        linkable.groupBy("digest", "n_shingles", "signature")
+        linkable.groupBy("digest", "n_bytes", "signature")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), salts_seen())
         .withColumn("text_id", F.monotonically_increasing_id())
     )
