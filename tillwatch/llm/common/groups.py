@@ -1,4 +1,4 @@
-"""Give rows the totals of their group, however large the group is.
+"""Totals, running sums and samples of groups, however large a group is.
 
 A window would put a whole group in one task. Here totals are combined before each shuffle, and a
 group's rows stay spread over many tasks.
@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.storage.scratch import materialize
+
 _EACH_SALT = (
     "explode(filter(transform(sequence(0, 63), at -> shiftleft(1L, at)), bit -> bit & _salt <> 0))"
 )
@@ -79,3 +81,15 @@ def one_row_per_key(rows: DataFrame, key: Sequence[str] = ("row_key",)) -> DataF
     """
     ties = Window.partitionBy(*key).orderBy(F.col("row").dropFields("text").cast("string"))
     return rows.withColumn("place", F.row_number().over(ties)).where("place = 1").drop("place")
+
+
+def training_sample(rows: DataFrame, available: Column, limit: int, *stratum: str) -> DataFrame:
+    """At most ``limit`` distinct rows, in all or of each stratum, each with a random ``draw``.
+
+    ``available`` is the number of rows in a row's stratum. The draw is a hash of the row, so the
+    rows are thinned before any shuffle, and reruns choose the same ones.
+    """
+    chance = F.col("draw") / 2.0**64 + 0.5
+    place = F.row_number().over(Window.partitionBy(*stratum).orderBy("draw"))
+    thinned = rows.withColumn("draw", F.xxhash64("*")).where(chance * available <= limit).distinct()
+    return materialize(thinned.withColumn("place", place).where(f"place <= {limit}").drop("place"))

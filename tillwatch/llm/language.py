@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.common.columns import let
-from tillwatch.llm.common.linear import MAX_WEIGHTS, Ftrl, SparseRows, softmax, training_sample
+from tillwatch.llm.common.groups import training_sample
+from tillwatch.llm.common.linear import MAX_WEIGHTS, Ftrl, SparseRows, softmax
 from tillwatch.llm.common.text import LETTERS, char_classes, code_points, strings
 from tillwatch.llm.common.workers import blocks, per_text, ship_package, struct_array, valid_text
 
@@ -169,7 +170,7 @@ def train_language_model(
     languages = tuple(sorted(counts))
     lang = F.col("lang")
     available = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[lang]
-    sample = training_sample(labelled, lang, available, max_examples_per_language).withColumn(
+    sample = training_sample(labelled, available, max_examples_per_language, "lang").withColumn(
         "target", F.array(*((lang == language).cast("double") for language in languages))
     )
     calibrates = (F.xxhash64("text") % _CALIBRATION_EVERY == 0) & (available >= _LEAST_TO_CALIBRATE)

@@ -15,6 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.common.groups import training_sample
 from tillwatch.llm.common.workers import ship_package, valid_text
 from tillwatch.llm.pii.candidates import CUES, KEY_PREFIXES
 from tillwatch.llm.pii.patterns import Span, digits_of, passes_luhn
@@ -167,11 +168,11 @@ def planted_examples(docs: DataFrame, n_examples: int = 6_000, n_passages: int =
 
     Words that could be personal themselves are left out, so every personal value is annotated.
     """
-    drawn = docs.select(valid_text()).withColumn("draw", F.xxhash64("text"))
-    start = F.pmod("draw", F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))) + 1
-    passage = F.substring("text", start.cast("int"), _PASSAGE_CHARS)
-    sampled = drawn.select("draw", passage).orderBy("draw").take(n_passages)
-    harmless = [[w for w in text.split() if not regex.search(r"[\d@=:]", w)] for _, text in sampled]
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))) + 1
+    passage = F.substring("text", start.cast("int"), _PASSAGE_CHARS).alias("passage")
+    one_of_each = docs.select(valid_text()).select(passage)
+    sampled = sorted(training_sample(one_of_each, F.lit(docs.count()), n_passages).collect())
+    harmless = [[w for w in text.split() if not regex.search(r"[\d@=:]", w)] for text, _ in sampled]
     passages = [words for words in harmless if words] or [["text"]]
 
     spark = docs.sparkSession

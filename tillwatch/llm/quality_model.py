@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.common.linear import Ftrl, SparseRows, softmax, training_sample
+from tillwatch.llm.common.groups import training_sample
+from tillwatch.llm.common.linear import Ftrl, SparseRows, softmax
 from tillwatch.llm.common.text import LETTERS, CharClass, Words, char_class_counts, line_counts
 from tillwatch.llm.common.workers import per_text, valid_text
 from tillwatch.storage.scratch import materialize
@@ -190,7 +191,7 @@ def train_quality_model(
     label_model = LabelModel.fit(_votes(numbers[numbers >= 0]), counts[numbers >= 0])
 
     texts = docs.select(valid_text()).where(F.col("text").rlike(r"\S"))
-    sample = training_sample(texts, F.lit(0), F.lit(int(counts[numbers >= 0].sum())), max_examples)
+    sample = training_sample(texts, F.lit(int(counts[numbers >= 0].sum())), max_examples)
     examples = sample.withColumn("target", per_text(spark, label_model.targets, "array<double>"))
     weights = learner.fit(materialize(examples), hashed_features, (2**_FEATURE_BITS, 2))
     return QualityModel(label_model, weights)
