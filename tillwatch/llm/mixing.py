@@ -116,7 +116,9 @@ def mix(
     takes = plan.groupBy(F.struct("doc_id", _source_key(), "draw").alias("row_key")).agg(
         F.max("size").alias("size"), F.sum("taken").alias("taken")
     )
-    row_key = F.struct("doc_id", _source_key(), _draw(seed)).alias("row_key")
+    # With the very same key type on both sides, the join reuses the texts' only shuffle.
+    key_type = takes.schema["row_key"].dataType
+    row_key = F.struct("doc_id", _source_key(), _draw(seed)).cast(key_type).alias("row_key")
     words = F.least("size", F.col("taken") - F.col("earlier"))
     row = F.col("row")
     cut = row.withField("text", first_words(row["text"], words))
