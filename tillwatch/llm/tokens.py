@@ -19,7 +19,7 @@ from tillwatch.llm.common.text import strings
 from tillwatch.llm.common.workers import per_text
 
 # Larger blocks than usual, since a block's distinct words cost more than its bytes.
-ENCODING_BLOCK_BYTES = 2**21
+ENCODING_BLOCK_BYTES = 2**22
 # Together these hold a worker's remembered pieces to some 100 MB.
 _REMEMBERED_PIECES = 2**19
 _LONGEST_REMEMBERED = 32
@@ -123,7 +123,7 @@ class TextEncoder:
         words = [
             piece
             for piece in pieces
-            if self._by_word and piece[0] == " " != piece[-1] and piece[-1].isprintable()
+            if self._by_word and piece[0] in " \n" and piece[-1] != " " and piece[-1].isprintable()
         ]
         encoded = {}
         for first in range(0, len(words), _WORDS_PER_CALL):
