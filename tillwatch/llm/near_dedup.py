@@ -195,7 +195,7 @@ def _links_between_homes(
     candidates: DataFrame, labelled: DataFrame, minhash: MinHash, block_size: int
 ) -> DataFrame:
     return (
-        _screening_tiles(labelled, minhash, block_size)
+        _screening_tiles(labelled, minhash, max(block_size // 4, 1))
         .groupBy("bucket", "left", "right")
         .applyInArrow(
             lambda tile: _screen_tile(minhash, tile), "text_id long, label long, visits long"
