@@ -119,6 +119,15 @@ class Signatures:
         self._batches = hashes.reshape(len(hashes), -1, _BATCH).swapaxes(0, 1)
         self._least_matches = minhash.least_matches
 
+    @cached_property
+    def _bands_before_common(self) -> np.ndarray:
+        return self._bands[:, : (self._bands == self._bands[0]).all(axis=0).argmax()]
+
+    def meeting_first(self, one: int, others: np.ndarray) -> np.ndarray:
+        """In a bucket, those of the others that share no earlier band with the one."""
+        earlier = self._bands_before_common
+        return others[~(earlier[others] == earlier[one]).any(axis=1)]
+
     def plausible(self, one: int, others: np.ndarray) -> np.ndarray:
         """Those of the others that share a band with the one and survive every batch."""
         others = others[(self._bands[others] == self._bands[one]).any(axis=1)]

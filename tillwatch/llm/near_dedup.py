@@ -78,12 +78,16 @@ def _label_home(minhash: MinHash, tile: pa.Table) -> pa.Table:
 
 
 def _screen_tile(minhash: MinHash, tile: pa.Table) -> pa.Table:
-    """Each text with every other home in which it has a plausible partner."""
+    """Each text with every other home in which it has a plausible partner.
+
+    A pair is screened only in the first band that it shares.
+    """
     signatures = Signatures(minhash, tile["signature"])
     homes, home = np.unique(tile["home"].to_numpy(), return_inverse=True)
     must_visit = np.zeros((len(tile), len(homes)), bool)
     for one, others in _pairs(tile["is_left"].to_numpy(), tile["label"].to_numpy()):
-        survivors = signatures.plausible(one, others[home[others] != home[one]])
+        strangers = signatures.meeting_first(one, others[home[others] != home[one]])
+        survivors = signatures.plausible(one, strangers)
         must_visit[one, home[survivors]] = must_visit[survivors, home[one]] = True
     rows, visited = np.nonzero(must_visit)
     return tile.select(["text_id", "label"]).take(rows).append_column("visits", [homes[visited]])
