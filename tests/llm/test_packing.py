@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import islice
 
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.support import frame, odd_docs
+from tests.llm.support import doc, frame, odd_docs, prose
 from tests.support.compare import assert_same
-from tillwatch.llm.packing import best_fit, pack_documents, pack_lengths, training_costs
+from tillwatch.llm.packing import (
+    best_fit,
+    fill_sequences,
+    pack_documents,
+    pack_lengths,
+    training_costs,
+)
 from tillwatch.llm.tokens import TextEncoder, default_tokenizer_file
 
 COSTS = {4: 6, 10: 10, 20: 30}
+END, PAD = 2, -1
 
 
 def test_the_cheapest_length_per_token_is_opened_and_then_downsized():
@@ -50,9 +58,9 @@ def _check(pieces: list, lengths: list[tuple]) -> float:
     """Assert that the packing is whole and valid, and return the share of padding."""
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for piece in pieces:
-        by_document[piece.doc_id, piece.copy].append(piece)
+        by_document[piece.doc_id, piece.version, piece.copy].append(piece)
         by_sequence[piece.sequence_id, piece.sequence_tokens, piece.sequence_length].append(piece)
-    placed = [(no, _covered(own, "doc_offset")) for (no, _), own in by_document.items()]
+    placed = [(no, _covered(own, "doc_offset")) for (no, *_), own in by_document.items()]
     assert sorted(placed, key=repr) == sorted(lengths, key=repr)
     assert len(pieces) == sum(-(-n_tokens // 8192) for _, n_tokens in lengths)
     for (_, tokens, length), own in by_sequence.items():
@@ -63,26 +71,48 @@ def _check(pieces: list, lengths: list[tuple]) -> float:
 
 def test_pools_pack_tightly_and_spread_a_row_that_repeats_very_often(spark):
     chance = random.Random(0)
-    lengths = [
-        (no, int(chance.lognormvariate(6.5, 1.1)) + 1) for no in range(9000)
-    ] + [(-1, 90)] * 5000
+    lengths = [(no, int(chance.lognormvariate(6.5, 1.1)) + 1) for no in range(9000)]
+    lengths += [(-1, 90)] * 5000
     nothing = [(-2, 0), (-3, None), (-4, -5)]
     rows = spark.createDataFrame(lengths + nothing, "doc_id long, n_tokens long")
     packed = pack_lengths(rows, pieces_per_pool=2000)
     assert _check(packed.collect(), lengths) < 0.01
-    assert packed.groupBy(
-        packed.sequence_id.bitwiseAND(-(2**32))
-    ).count().where("count > 2200").isEmpty()
+    pool = packed.sequence_id.bitwiseAND(-(2**32))
+    assert packed.groupBy(pool).count().where("count > 2200").isEmpty()
     assert_same(pack_lengths(rows.repartition(7), pieces_per_pool=2000), packed)
 
 
 def test_odd_documents_are_packed_with_an_end_token_each(spark):
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
     lengths = [(it["doc_id"], len(tokenizer.encode(it["text"] or "")) + 1) for it in odd_docs()]
-    named = [it for it in odd_docs() if it["doc_id"] is not None or it["text"]]
-    pieces = pack_documents(frame(spark, named), TextEncoder()).collect()
-    _check(pieces, [it for it in lengths if it != (None, 1)])
+    _check(pack_documents(frame(spark, odd_docs()), TextEncoder()).collect(), lengths)
+
+
+def test_texts_that_share_an_id_keep_their_pieces_apart(spark):
+    lengths = [(7, 20_000), (7, 20_000), (7, 9_000)]
+    rows = spark.createDataFrame(lengths, "doc_id long, n_tokens long")
+    _check(pack_lengths(rows).collect(), lengths)
+
+
+def test_filled_sequences_hold_every_token_of_every_row(spark):
+    one_id = [doc(20, "one two"), doc(20, "two one"), doc(7, prose(7, 9_000))]
+    given = [*odd_docs(), *one_id, *[doc(21, "again")] * 9_000]
+    tokenizer, wanted = Tokenizer.from_file(default_tokenizer_file()), Counter()
+    for row in given:
+        ids = (*tokenizer.encode(row["text"] or "").ids, END)
+        wanted.update((row["doc_id"], ids[at : at + 8192]) for at in range(0, len(ids), 8192))
+
+    docs, encoder, found = frame(spark, given), TextEncoder(), Counter()
+    for row in fill_sequences(docs, pack_documents(docs, encoder), encoder, END, PAD).collect():
+        assert len(row.input_ids) in training_costs()
+        ids = iter(row.input_ids)
+        found.update(zip(row.doc_ids, [tuple(islice(ids, n)) for n in row.segment_lengths]))
+        assert set(ids) <= {PAD}
+    assert found == wanted
 
 
 def test_an_empty_table_gives_no_sequences(spark):
-    assert pack_documents(frame(spark, []), TextEncoder()).isEmpty()
+    docs, encoder = frame(spark, []), TextEncoder()
+    placed = pack_documents(docs, encoder)
+    assert placed.isEmpty()
+    assert fill_sequences(docs, placed, encoder, END).isEmpty()

@@ -4,6 +4,8 @@ Pieces are placed longest first, each into the open sequence, of whichever lengt
 the least room in. If none has room, the length with the least cost per token is opened. In the end
 every sequence shrinks to the cheapest length that holds its contents (after Crainic et al., 2011).
 Pieces are dealt at random into pools of a fixed size, which are packed independently.
+
+Packing moves only lengths. :func:`fill_sequences` then puts the token ids in their places.
 """
 
 from __future__ import annotations
@@ -14,19 +16,18 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.common.columns import doc_id
+from tillwatch.llm.common.columns import doc_id, text_or_empty
 from tillwatch.llm.common.workers import ship_package
-from tillwatch.llm.tokens import TextEncoder, token_count
+from tillwatch.llm.tokens import TextEncoder, token_count, token_ids
 from tillwatch.storage.scratch import materialize
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
-_PLACED = (
-    "doc_id long, copy long, doc_offset long, n_tokens long,"
-    " sequence_id long, sequence_offset long, sequence_tokens long, sequence_length long"
-)
+_PIECE = ("doc_id", "version", "copy", "doc_offset", "n_tokens")
+_PLACE = ("sequence_id", "sequence_offset", "sequence_tokens", "sequence_length")
+_PLACED = ", ".join(f"{name} long" for name in (*_PIECE, *_PLACE))
 _COPIES_PER_ARRAY = 2**12
 
 
@@ -80,20 +81,27 @@ def _pieces(counted: DataFrame, longest: int) -> DataFrame:
         counted.selectExpr("*", f"explode(sequence(0, count - 1, {_COPIES_PER_ARRAY})) first_copy")
         .withColumn("copy", F.explode(F.sequence("first_copy", last_of_array)))
         .selectExpr("*", f"explode(sequence(0, n_tokens - 1, {longest})) AS doc_offset")
-        .withColumn("draw", F.xxhash64("doc_id", "n_tokens", "copy", "doc_offset"))
+        .withColumn("draw", F.xxhash64(*_PIECE))
         .withColumn("n_tokens", F.expr(f"least(n_tokens - doc_offset, {longest})"))
         .drop("count", "first_copy")
     )
 
 
 def pack_lengths(
-    lengths: DataFrame, costs: Mapping[int, float] | None = None, pieces_per_pool: int = 8192
+    lengths: DataFrame,
+    costs: Mapping[int, float] | None = None,
+    pieces_per_pool: int = 8192,
+    version: str = "n_tokens",
 ) -> DataFrame:
     """Pack rows of ``doc_id`` and ``n_tokens``. ``costs`` maps each permitted length to its cost.
 
     Returns one row per piece: the ``n_tokens`` of a ``doc_id`` from ``doc_offset`` on lie at
     ``sequence_offset`` of ``sequence_id``, which holds ``sequence_tokens`` of ``sequence_length``.
 
+    One id can have several texts, as when a mix takes a document once whole and once in part.
+    ``version`` names the integer column that tells them apart, and a piece's key is its ``doc_id``,
+    ``version``, ``copy`` and ``doc_offset``.
+
     Only a document longer than the longest length is split, and no token is lost. Repeated rows are
     all packed, with ``copy`` counting from 0, and so are null ids. A row without a positive length
     has nothing to place. Ties go by a hash, so the result does not depend on partitioning.
@@ -109,7 +117,7 @@ def pack_lengths(
         bins, offsets, bin_lengths = map(np.array, best_fit(sizes.tolist(), costs))
         return pa.table(
             {
-                **{name: pool[name] for name in ("doc_id", "copy", "doc_offset", "n_tokens")},
+                **{name: pool[name] for name in _PIECE},
                 "sequence_id": (pool["pool"].to_numpy() << 32) + bins,
                 "sequence_offset": offsets,
                 "sequence_tokens": np.bincount(bins, sizes).astype(np.int64)[bins],
@@ -118,23 +126,72 @@ def pack_lengths(
         )
 
     ship_package(lengths.sparkSession)
-    sized = materialize(lengths.select(doc_id(), F.col("n_tokens").cast("long")))
-    sized = sized.where("n_tokens > 0")
+    numbers = F.col(version).cast("long").alias("version"), F.col("n_tokens").cast("long")
+    sized = materialize(lengths.select(doc_id(), *numbers)).where("n_tokens > 0")
     n_pieces = sized.agg(F.sum(F.ceil(F.col("n_tokens") / longest))).first()[0] or 1
     return (
-        _pieces(sized.groupBy("doc_id", "n_tokens").count(), longest)
+        _pieces(sized.groupBy("doc_id", "version", "n_tokens").count(), longest)
         .withColumn("pool", F.pmod("draw", F.lit(math.ceil(n_pieces / pieces_per_pool))))
         .groupBy("pool")
         .applyInArrow(pack_pool, _PLACED)
     )
 
 
+def _version() -> Column:
+    return F.xxhash64(text_or_empty()).alias("version")
+
+
 def pack_documents(
     docs: DataFrame, encoder: TextEncoder, costs: Mapping[int, float] | None = None
 ) -> DataFrame:
     """:func:`pack_lengths` for whole texts, each with room for one end token.
 
-    A null or empty text is therefore one token long.
+    A null or empty text is therefore one token long. The ``version`` is a hash of the text.
+    """
+    n_tokens = (token_count(docs.sparkSession, encoder) + 1).alias("n_tokens")
+    return pack_lengths(docs.select("doc_id", _version(), n_tokens), costs, version="version")
+
+
+def _texts_with_places(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each distinct ``text`` with the ``places`` of its pieces, in a row for so many copies.
+
+    Only a text that repeats very often has further rows, and those are dealt out over all tasks.
+    """
+
+    def text_key(version: Column) -> Column:
+        return F.struct(doc_id(), version).cast("struct<doc_id long, version long>").alias("key")
+
+    batch = F.floor(F.col("copy") / _COPIES_PER_ARRAY).alias("batch")
+    places = F.collect_list(F.struct("doc_id", "doc_offset", "n_tokens", *_PLACE)).alias("places")
+    texts = docs.select(text_key(_version()), "text").dropDuplicates(["key"])
+    joined = texts.join(placed.groupBy(text_key(F.col("version")), batch).agg(places), "key")
+    return joined.where("batch = 0").union(joined.where("batch > 0").repartition("key", "batch"))
+
+
+def fill_sequences(
+    docs: DataFrame, placed: DataFrame, encoder: TextEncoder, end_id: int, pad_id: int = 0
+) -> DataFrame:
+    """The training sequences that :func:`pack_documents` ``placed`` with the same docs and encoder.
+
+    Returns ``sequence_id``, the ``input_ids`` padded to the sequence's length, and the ``doc_ids``
+    and ``segment_lengths`` of its pieces in order, by which a trainer keeps attention within each.
+    Every text ends with ``end_id``, so a null or empty one is that id alone. Repeated rows and null
+    ids appear as often as they were placed.
     """
-    n_tokens = token_count(docs.sparkSession, encoder) + 1
-    return pack_lengths(docs.select("doc_id", n_tokens.alias("n_tokens")), costs)
+    ended = F.array_append(token_ids(docs.sparkSession, encoder), end_id)
+    piece = "struct(sequence_offset, doc_id, slice(ids, int(doc_offset) + 1, int(n_tokens)) AS ids)"
+    padding = F.array_repeat(F.lit(pad_id), F.expr("int(sequence_length - sequence_tokens)"))
+    return (
+        _texts_with_places(docs, materialize(placed))
+        .select(ended.alias("ids"), "places")
+        .select("ids", F.inline("places"))
+        .withColumn("piece", F.expr(piece))
+        .groupBy("sequence_id", "sequence_tokens", "sequence_length")
+        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+        .select(
+            "sequence_id",
+            F.concat(F.flatten("pieces.ids"), padding).alias("input_ids"),
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.transform("pieces.ids", lambda ids: F.size(ids)).alias("segment_lengths"),
+        )
+    )

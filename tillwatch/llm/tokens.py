@@ -161,7 +161,17 @@ class TextEncoder:
     def count(self, texts: pa.Array) -> pa.Array:
         return pa.array(self.encode(texts)[1])
 
+    def id_lists(self, texts: pa.Array) -> pa.Array:
+        ids, lengths = self.encode(texts)
+        edges = np.append(0, np.cumsum(lengths))
+        return pa.ListArray.from_arrays(edges.astype(np.int32), ids.astype(np.int32))
+
 
 def token_count(spark: SparkSession, encoder: TextEncoder) -> Column:
     """The number of tokens in the whole ``text``; 0 if it is null or empty."""
     return per_text(spark, encoder.count, "long", ENCODING_BLOCK_BYTES)
+
+
+def token_ids(spark: SparkSession, encoder: TextEncoder) -> Column:
+    """The ids of the whole ``text``; none if it is null or empty."""
+    return per_text(spark, encoder.id_lists, "array<int>", ENCODING_BLOCK_BYTES)
