@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Event
 from unittest.mock import patch
 
 import pytest
@@ -43,3 +45,32 @@ def crash_at(folder: str, *, after_publishing: bool) -> Iterator[None]:
     with patch.object(Location, "rename_to", rename_or_crash):
         with pytest.raises(Exception, match="simulated crash"):
             yield
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output again and again, and expect it to redo some stage.
+
+    A job suffers one loss at most, so no stage runs out of attempts.
+    """
+    context = spark.sparkContext
+    status, outputs = context.statusTracker(), context._jsc.sc().env().mapOutputTracker()
+    finished = Event()
+
+    def disturb() -> bool:
+        struck, redone = set(), False
+        while not finished.wait(0.005):
+            if fresh := set(status.getActiveJobsIds()) - struck:
+                struck |= fresh
+                outputs.removeOutputsOnExecutor(context.getConf().get("spark.executor.id"))
+            stages = filter(None, map(status.getStageInfo, status.getActiveStageIds()))
+            redone = redone or any(stage.currentAttemptId for stage in stages)
+        return redone
+
+    with ThreadPoolExecutor(1) as pool:
+        disturbance = pool.submit(disturb)
+        try:
+            yield
+        finally:
+            finished.set()
+    assert disturbance.result(), "no stage had to be run again"
