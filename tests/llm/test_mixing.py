@@ -42,9 +42,8 @@ def test_each_source_is_cut_at_its_exact_budget_however_it_is_partitioned(spark)
     docs = frame(spark, _docs())
     weights = cyclic_weights(docs, (1, 2, 3))
     plan = rows_of(plan_mix(docs, weights))
-    assert Counter(it["size"] for it in plan) == Counter(
-        len(words_of(it["text"])) for it in _docs()
-    )
+    sizes = Counter(len(words_of(it["text"])) for it in _docs())
+    assert Counter(it["size"] for it in plan) == sizes
     targets = {row["source"]: row["target"] for row in plan}
     assert sum(targets.values()) == pytest.approx(sum(row["size"] for row in plan))
     for source, target in targets.items():
@@ -57,6 +56,7 @@ def test_each_source_is_cut_at_its_exact_budget_however_it_is_partitioned(spark)
             rest -= min(rest, row["size"])
     with settings(spark, {"spark.sql.shuffle.partitions": 7}):
         assert_same(plan_mix(docs.repartition(5), weights), plan)
+    assert_same(plan_mix(docs, weights, rows_per_slab=10), plan)
 
 
 def test_the_mixed_documents_hold_exactly_the_planned_words(spark):

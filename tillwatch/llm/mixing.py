@@ -7,6 +7,7 @@ partial epoch is cut.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +61,7 @@ def plan_mix(
     total_share: float = 1.0,
     max_epochs: float = 3.0,
     seed: int = 0,
+    rows_per_slab: int = 2**20,
 ) -> DataFrame:
     """How many words the mix takes of every row, repeats counted.
 
@@ -70,11 +72,13 @@ def plan_mix(
     Returns ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and the random
     key ``draw``. A null text has size 0, and null is a source like any other. A source without a
     positive weight gives nothing, and several weights of one source add up. Repeated rows and null
-    ids count as documents of their own. The plan does not depend on partitioning.
+    ids count as documents of their own. The plan depends neither on partitioning nor on
+    ``rows_per_slab``, which bounds how many rows of a source are sorted and summed together.
     """
-    n_slabs = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = word_count(text_or_empty()).alias("size")
     sized = materialize(docs.select("doc_id", _source_key(), size, _draw(seed)))
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slabs = max(n_partitions, math.ceil(sized.count() / rows_per_slab))
     # The draws are uniform, so equal ranges of them are balanced without sampling.
     sized = sized.withColumn("slab", F.shiftright(F.shiftright("draw", 32) * n_slabs, 32))
 
