@@ -16,9 +16,8 @@ from tillwatch.storage.scratch import materialize
 
 def test_each_stage_takes_effect(spark):
     clean = [doc(no, prose(no, 150, it), it, it) for no, it in enumerate(list(SYLLABLES) * 20, 100)]
-    exact, near = clean[0] | {"doc_id": 1}, clean[1] | {
-        "doc_id": 900, "text": clean[1]["text"] + " ka"
-    }
+    exact = clean[0] | {"doc_id": 1}
+    near = clean[1] | {"doc_id": 900, "text": clean[1]["text"] + " ka"}
     docs, kept = frame(spark, [*clean, exact, near, doc(2, None), doc(3, "12 34")]), []
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, ""))
@@ -26,9 +25,9 @@ def test_each_stage_takes_effect(spark):
 
     identified, distinct, dissimilar, mixed, packed = ([it.doc_id for it in rows] for rows in kept)
     ids = [it["doc_id"] for it in clean]
-    assert list(
-        map(sorted, (identified, distinct, dissimilar))
-    ) == [[1, *ids, 900], [*ids, 900], ids]
+    assert sorted(identified) == [1, *ids, 900]
+    assert sorted(distinct) == [*ids, 900]
+    assert sorted(dissimilar) == ids
     words = Counter(row.source for row in kept[3] for _ in words_of(row.text))
     assert words == {"aa": 1500, "bb": 3000, "cc": 4500}
     assert sorted(packed) == sorted(mixed)
