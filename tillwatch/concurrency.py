@@ -12,9 +12,11 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, tasks: Iterable[Callable[[], Result]], at_once: int | None = None
+) -> list[Result]:
     """The tasks' results, in order. All run to their end before the first failure is raised."""
     inheriting = [inheritable_thread_target(spark)(task) for task in tasks]
-    with ThreadPoolExecutor(max(len(inheriting), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(inheriting), 1)) as pool:
         futures = [pool.submit(task) for task in inheriting]
     return [future.result() for future in futures]

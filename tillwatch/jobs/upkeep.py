@@ -31,10 +31,6 @@ from tillwatch.streaming.silver import SilverTable
 COMPACTED_BY_DEFAULT = (*APPENDED_TABLES, EVENT_LOG)
 TARGET_FILE_BYTES = 128 * 2**20
 
-# The columns by which readers skip rows. Silver is searched by id, for the repeats of a batch.
-_SORTED_BY_ID = {f"silver.{TRANSACTIONS.name}": TRANSACTIONS.key}
-_TIMES = ("landed_at", "processing_timestamp", "event_time")
-
 
 def _let_flows_catch_up(lake: Lakehouse) -> None:
     """Streams never see a rewritten batch, so every one must have read the original first."""
@@ -46,7 +42,10 @@ def _let_flows_catch_up(lake: Lakehouse) -> None:
 
 
 def _file_sizes(table: AppendTable) -> dict[str, list[int]]:
-    return {folder: (table.location / folder).file_sizes(".parquet") for folder in table.folders()}
+    return {
+        folder: list((table.location / folder).file_sizes(".parquet").values())
+        for folder in table.folders()
+    }
 
 
 def _compact_table(lake: Lakehouse, name: str, target_bytes: int) -> tuple:
@@ -55,16 +54,7 @@ def _compact_table(lake: Lakehouse, name: str, target_bytes: int) -> tuple:
     small = {folder: sum(size < target_bytes / 4 for size in before[folder]) for folder in before}
     if sum(small.values()) > 1:
         folders = [folder for folder in before if small[folder] or not before[folder]]
-        merged = [size for folder in folders for size in before[folder]]
-        n_files = min(max(round(sum(merged) / target_bytes), 1), len(merged))
-        times = [column for column in table.schema.names if column in _TIMES]
-
-        def arrange(rows: DataFrame) -> DataFrame:
-            if key := _SORTED_BY_ID.get(name):
-                return rows.repartitionByRange(n_files, key).sortWithinPartitions(key)
-            return rows.repartition(n_files).sortWithinPartitions(BATCH, *times)
-
-        table.rewrite(folders, arrange)
+        table.merge_files(folders, target_bytes)
     lake.release(table.superseded(keep=1))
     files = [sum(map(len, sizes.values())) for sizes in (before, _file_sizes(table))]
     return name, rows_before, table.read().count(), *files

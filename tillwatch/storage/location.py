@@ -67,10 +67,14 @@ class Location:
         file_system, path = self._open()
         return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
 
-    def file_sizes(self, suffix: str) -> list[int]:
-        """The bytes of each file in this folder and its direct subfolders that has the suffix."""
+    def file_sizes(self, suffix: str) -> dict[str, int]:
+        """The bytes of each file with the suffix here or one folder down, by relative path."""
         file_system, pattern = (self / f"{{*,*/*}}{suffix}")._open()
-        return [status.getLen() for status in file_system.globStatus(pattern) or ()]
+        prefix = f"{self.address}/"
+        return {
+            status.getPath().toString().removeprefix(prefix): status.getLen()
+            for status in file_system.globStatus(pattern) or ()
+        }
 
     def make_folder(self, *, temporary: bool = False) -> None:
         """Create the folder. A temporary one must be new, and goes when the application ends."""

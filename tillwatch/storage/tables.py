@@ -13,11 +13,13 @@ import threading
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.concurrency import side_by_side
 from tillwatch.operators.frames import no_rows
 from tillwatch.operators.joins import split_by_keys
 from tillwatch.storage.file_streams import file_stream
@@ -76,6 +78,18 @@ def _batches_in(folders: Collection[str], homes: Mapping[str, str]) -> list[str]
     return sorted(batch for batch, home in homes.items() if home in folders)
 
 
+def _grouped(sizes: Mapping[str, int], target_bytes: int) -> list[list[str]]:
+    """Runs of files that come near the target size. Only the last can be below half of it."""
+    groups, held = [], 0
+    for file, size in sorted(sizes.items()):
+        if not groups or (held >= target_bytes / 2 and held + size / 2 > target_bytes):
+            groups.append([])
+            held = 0
+        groups[-1].append(file)
+        held += size
+    return groups
+
+
 def batch_name(batch_id: int, writer: str = MAIN_WRITER) -> str:
     """The name under which an :class:`AppendTable` keeps a writer's batch."""
     return f"{writer}-{batch_id:08d}"
@@ -160,13 +174,39 @@ class AppendTable(_Table):
         return rows.withColumn(BATCH, F.coalesce(BATCH, folder))
 
     def rewrite(self, folders: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace some current folders by one with ``change(their labelled rows)``.
+        """Replace some current folders by one with ``change(their labelled rows)``."""
+        with self._replacing(folders) as draft:
+            change(self.read_labelled(folders)).write.parquet(draft.path)
+
+    def merge_files(self, folders: Sequence[str], target_bytes: int) -> None:
+        """Replace some current folders by one with their rows in files of about the target size.
+
+        One task copies a few neighbouring files into one, so nothing is shuffled or sorted. The
+        rows of each file keep their order, and readers skip pages by id or time as before.
+        """
+        sizes = {
+            f"{folder}/{file}": size
+            for folder in folders
+            for file, size in (self.location / folder).file_sizes(".parquet").items()
+        }
+        with self._replacing(folders) as draft:
+
+            def merge(no: int, files: list[str]) -> None:
+                rows = self.read_labelled(files).coalesce(1)
+                rows.write.parquet((draft / f"{no:08d}").path)
+
+            merges = [partial(merge, *it) for it in enumerate(_grouped(sizes, target_bytes))]
+            side_by_side(self.spark, merges, self.spark.sparkContext.defaultParallelism)
+
+    @contextmanager
+    def _replacing(self, folders: Sequence[str]) -> Iterator[Location]:
+        """Give a path to write to, which then takes the place of some current folders.
 
         The batches keep their names, and the new folder is hidden from streams.
         """
         last = max((it for it in self.folders() if it.startswith(_REWRITTEN)), default="0")
         with self._publishing(f"{_REWRITTEN}{int(last.removeprefix(_REWRITTEN)) + 1:08d}") as draft:
-            change(self.read_labelled(folders)).write.parquet(draft.path)
+            yield draft
             (draft / _INPUTS_FILE).write_text(json.dumps(_batches_in(folders, self.homes())))
 
     def superseded(self, keep: int) -> list[Location]:
