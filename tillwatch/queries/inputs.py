@@ -18,6 +18,7 @@ from tillwatch.plans.quarantine import quarantine_rows
 from tillwatch.plans.silver import silver_rows
 from tillwatch.sources.tables import read_raw, read_table, stream_raw
 from tillwatch.storage.lakehouse import Lakehouse
+from tillwatch.storage.parquet import compressed
 from tillwatch.storage.scratch import materialize
 from tillwatch.streaming.bronze import bronze_flow
 from tillwatch.streaming.quarantine import CONSOLIDATED
@@ -120,7 +121,7 @@ class Replay:
 
         def write(feed: Feed) -> None:
             rows = read_raw(self.lake.spark, self._data_dir, feed).where(due & ~self._delivered)
-            rows.write.mode("append").parquet(f"{self.inbox}/raw_{feed.name}.parquet")
+            compressed(rows).mode("append").parquet(f"{self.inbox}/raw_{feed.name}.parquet")
 
         side_by_side(self.lake.spark, [partial(write, feed) for feed in FEEDS])
         self._delivered = due

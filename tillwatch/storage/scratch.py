@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.storage.location import Location
+from tillwatch.storage.parquet import compressed
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -37,5 +38,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     table = scratch_folder(spark) / "rows"
-    rows.write.parquet(table.path)
+    compressed(rows).parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)

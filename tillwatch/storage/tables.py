@@ -24,6 +24,7 @@ from tillwatch.operators.frames import no_rows
 from tillwatch.operators.joins import split_by_keys
 from tillwatch.storage.file_streams import file_stream
 from tillwatch.storage.location import Location
+from tillwatch.storage.parquet import compressed
 from tillwatch.storage.text_files import path_below
 
 MAIN_WRITER = "batch"
@@ -141,7 +142,7 @@ class AppendTable(_Table):
         if name in self.homes():
             return self.read([name])
         with self._publishing(name) as draft:
-            rows.write.parquet(draft.path)
+            compressed(rows).parquet(draft.path)
         return self._scan([name], rows.schema)
 
     def append_diverting(
@@ -153,7 +154,8 @@ class AppendTable(_Table):
             self.append(rows.where(~diverted), batch_id)
             return
         with self._publishing(name) as draft:
-            rows.withColumn("diverted", diverted).write.partitionBy("diverted").parquet(draft.path)
+            marked = rows.withColumn("diverted", diverted)
+            compressed(marked).partitionBy("diverted").parquet(draft.path)
             share = draft / "diverted=true"
             share.make_folder()
             share.rename_to(other.location / name)
@@ -176,7 +178,7 @@ class AppendTable(_Table):
     def rewrite(self, folders: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some current folders by one with ``change(their labelled rows)``."""
         with self._replacing(folders) as draft:
-            change(self.read_labelled(folders)).write.parquet(draft.path)
+            compressed(change(self.read_labelled(folders))).parquet(draft.path)
 
     def merge_files(self, folders: Sequence[str], target_bytes: int) -> None:
         """Replace some current folders by one with their rows in files of about the target size.
@@ -193,7 +195,7 @@ class AppendTable(_Table):
 
             def merge(no: int, files: list[str]) -> None:
                 rows = self.read_labelled(files).coalesce(1)
-                rows.write.parquet((draft / f"{no:08d}").path)
+                compressed(rows).parquet((draft / f"{no:08d}").path)
 
             merges = [partial(merge, *it) for it in enumerate(_grouped(sizes, target_bytes))]
             side_by_side(self.spark, merges, self.spark.sparkContext.defaultParallelism)
@@ -287,7 +289,7 @@ class SnapshotTable(_VersionedTable):
         """Store the rows in place of the current ones, and return them as stored."""
         if name := self._due(version):
             with self._publishing(name) as draft:
-                rows.write.parquet(draft.path)
+                compressed(rows).parquet(draft.path)
                 self._describe(draft, rows.schema, inputs)
         return self.read(version)
 
@@ -421,7 +423,7 @@ class KeyedTable(_VersionedTable):
     ) -> None:
         in_order = rows.sortWithinPartitions(_PARTITION, self.key[0])
         with self._publishing(name) as draft:
-            in_order.write.partitionBy(_PARTITION).parquet(draft.path)
+            compressed(in_order).partitionBy(_PARTITION).parquet(draft.path)
             written = [part for part in draft.children() if part.startswith(f"{_PARTITION}=")]
             partitions = {**untouched, **{part: f"{name}/{part}" for part in written}}
             self._describe(draft, rows.drop(_PARTITION).schema, inputs)
