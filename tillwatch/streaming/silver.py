@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,5 +132,24 @@ class SilverTable:
             .agg(*ends)
             .collect()
         )
-        between = [f"({key} >= '{it.least}' AND {key} <= '{it.greatest}')" for it in ranges]
-        return F.expr(" OR ".join(between) or "false")
+        return F.expr(_within(key, sorted((it.least, it.greatest) for it in ranges)))
+
+
+def _within(key: str, ranges: Sequence[tuple[str, str]]) -> str:
+    """A SQL condition that the key lies in one of some ascending, disjoint ranges.
+
+    It is nested as a binary search, so that a stored id is compared with a few ends, not with all.
+    """
+
+    def outside_gaps(part: Sequence[tuple[str, str]]) -> str:
+        if len(part) == 1:
+            return "true"
+        low, high = part[: len(part) // 2], part[len(part) // 2 :]
+        return (
+            f"(({key} <= '{low[-1][1]}' AND {outside_gaps(low)})"
+            f" OR ({key} >= '{high[0][0]}' AND {outside_gaps(high)}))"
+        )
+
+    if not ranges:
+        return "false"
+    return f"{key} >= '{ranges[0][0]}' AND {key} <= '{ranges[-1][1]}' AND {outside_gaps(ranges)}"
