@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.feeds import Feed
 from tillwatch.operators.dedup import first_per_key
 from tillwatch.operators.joins import broadcast_if_fits
+from tillwatch.operators.packed_text import packed, unpacked
 from tillwatch.operators.quality import accepted, with_rejection_reason
 from tillwatch.plans.bronze import ARRIVAL_ORDER, record_hash
 
@@ -35,7 +36,15 @@ def with_dedup_key(bronze: DataFrame, feed: Feed) -> DataFrame:
 
 def first_arrivals(bronze: DataFrame, feed: Feed) -> DataFrame:
     """The first bronze row of each id, valid or not, with its de-duplication key."""
-    firsts = first_per_key(with_dedup_key(bronze, feed), [DEDUP_KEY], ARRIVAL_ORDER)
+    keyed, key = with_dedup_key(bronze, feed), feed.key
+    # An id that equals its de-duplication key need not be shuffled twice.
+    slim = keyed.withColumn(key, F.expr(f"if({key} = {DEDUP_KEY}, '', {key})"))
+    firsts = (
+        first_per_key(packed(slim, feed.columns), [DEDUP_KEY], ARRIVAL_ORDER)
+        .transform(unpacked, feed.columns)
+        .withColumn(key, F.expr(f"if({key} = '', {DEDUP_KEY}, {key})"))
+        .select(keyed.columns)
+    )
     # The hash does not compress and outweighs the fields it covers. Computing it again keeps it
     # out of both the scan and the shuffle.
     return firsts.withColumn("_record_hash", record_hash(feed))
