@@ -26,6 +26,10 @@ _INPUT_BYTES_PER_PARTITION = 256 * 2**20
 # Beyond this, keeping track of the shuffle's blocks costs more than spilling does.
 _MOST_PARTITIONS = 100_000
 
+# About how many times larger a feed's records are in a task's memory than in a Parquet file.
+PARQUET_EXPANSION = 16
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session of a job. The master and resources are left to ``spark-submit``."""
@@ -49,6 +53,16 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set(_INITIAL_PARTITIONS, wanted)
 
 
+def size_scans(spark: SparkSession) -> None:
+    """Cut files into splits that a task can sort in memory, unless the session says how large.
+
+    Repeats are dropped before the shuffle, for which each task sorts all that it reads. Spark's
+    default split unpacks to gigabytes of records.
+    """
+    if spark.conf.get(_SPLIT_BYTES, None) is None:
+        spark.conf.set(_SPLIT_BYTES, _INPUT_BYTES_PER_PARTITION // PARQUET_EXPANSION)
+
+
 def local_session(
     cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -11,6 +11,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.feeds import FEEDS, Feed
+from tillwatch.session import size_scans
 from tillwatch.storage.file_streams import file_stream
 
 SCHEMAS = {
@@ -45,6 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's delivered records."""
+    size_scans(spark)
     return read_table(spark, data_dir, f"raw_{feed.name}")
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tillwatch.session import size_scans
+
 SLICE_BYTES_SETTING = "spark.tillwatch.sliceBytes"
 _DEFAULT_SLICE_BYTES = str(512 * 2**30)
 
@@ -21,6 +23,7 @@ def file_stream(spark: SparkSession, *, sliced: bool = False) -> DataStreamReade
     and slice them itself; Spark would cut batches by file time, which says nothing about the rows
     inside. A flow that needs no order is ``sliced`` here, so a failure repeats one slice only.
     """
+    size_scans(spark)
     # By default Spark skips files that are a week older than the newest one.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.option("maxBytesPerTrigger", slice_bytes(spark)) if sliced else reader

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tillwatch.concurrency import side_by_side
 from tillwatch.operators.frames import no_rows
 from tillwatch.operators.joins import split_by_keys
+from tillwatch.session import size_scans
 from tillwatch.storage.file_streams import file_stream
 from tillwatch.storage.location import Location
 from tillwatch.storage.parquet import compressed
@@ -62,6 +63,7 @@ class _Table:
         paths = [(self.location / folder).path for folder in folders]
         if not paths:
             return no_rows(self.spark, schema)
+        size_scans(self.spark)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
