@@ -53,3 +53,8 @@ def test_a_stream_is_read_in_small_splits(session, large_dir, tmp_path):
         resumes=False,
     )
     assert tasks == [4]
+
+
+def test_the_shuffle_of_a_feed_widens_with_its_unpacked_size(session, large_dir, capsys):
+    layers(session, large_dir).transactions().explain()
+    assert ", 3), ENSURE_REQUIREMENTS" in capsys.readouterr().out

@@ -11,8 +11,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.feeds import FEEDS, Feed
-from tillwatch.session import size_scans
+from tillwatch.session import PARQUET_EXPANSION, size_scans, size_shuffles
 from tillwatch.storage.file_streams import file_stream
+from tillwatch.storage.location import Location
 
 SCHEMAS = {
     **{
@@ -44,9 +45,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def _size_tasks(spark: SparkSession, data_dir: str) -> None:
+    """Keep the tasks on both sides of a shuffle of the folder's records small."""
+    size_scans(spark)
+    stored_bytes = sum(Location(spark, f"{data_dir}/raw_{it.name}.parquet").size() for it in FEEDS)
+    size_shuffles(spark, stored_bytes * PARQUET_EXPANSION)
+
+
 def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's delivered records."""
-    size_scans(spark)
+    _size_tasks(spark, data_dir)
     return read_table(spark, data_dir, f"raw_{feed.name}")
 
 
@@ -54,6 +62,7 @@ def stream_raw(
     spark: SparkSession, data_dir: str, feed: Feed, *, sliced: bool = False
 ) -> DataFrame:
     """A feed's delivered records as a :func:`file_stream`, which picks up added files."""
+    _size_tasks(spark, data_dir)
     name = f"raw_{feed.name}"
     folder = re.sub(r"([\[\]{}*?])", r"\\\1", str(data_dir))
     # A file stream wants a folder or a pattern. As a pattern, the table may be a single file too.
