@@ -15,7 +15,7 @@ from tillwatch.operators.joins import broadcast_if_fits, likely_matches
 from tillwatch.plans import gold, star
 from tillwatch.plans.quarantine import quarantine_rows, recoverable_transactions
 from tillwatch.plans.silver import with_attributes
-from tillwatch.queries import access, all_queries, audits, investigations, monitoring
+from tillwatch.queries import access, all_queries, audits, investigations, monitoring, streams
 from tillwatch.queries.inputs import layers
 from tillwatch.storage.scratch import materialize
 from tillwatch.storage.tables import AppendTable
@@ -78,6 +78,14 @@ def test_a_later_batch_drops_repeats_before_it_meets_the_history(spark, odd_dir,
     _assert_deduplicated_before_any_shuffle(spy.call_args.args[1])
 
 
+def test_recent_repeats_are_dropped_with_one_shuffle_of_the_records(spark, odd_dir):
+    with patch.object(AppendTable, "append", autospec=True, side_effect=AppendTable.append) as spy:
+        streams.stream_dedup_bounded_state(spark, odd_dir)
+    down_to_the_records = _plan(spy.call_args.args[1]).split("Scan ExistingRDD")[0]
+    _, before_shuffle = down_to_the_records.split("Exchange")
+    assert re.search("WindowGroupLimit.*Partial", before_shuffle)
+
+
 def test_repaired_rows_drop_repeats_before_they_meet_silver(spark, odd_dir, stored):
     bronze = layers(spark, odd_dir).bronze(TRANSACTIONS)
     _assert_deduplicated_before_any_shuffle(recoverable_transactions(bronze, stored[0]))

@@ -23,39 +23,43 @@ def first_per_key(
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def _period(time: str, quiet_days: int) -> Column:
+    return F.floor(F.unix_date(F.to_date(time)) / quiet_days).alias("_period")
+
+
 def period_heads(
     rows: DataFrame, key: str, order: Sequence[str], quiet_days: int
 ) -> DataFrame:
-    """Each key's first row in every period of ``quiet_days``, with the period's ``last_seen``.
+    """Each key's first row in every period of ``quiet_days``, with the period's number.
 
     ``order`` starts with the time. Any other row of a period follows its predecessor by less
-    than ``quiet_days``, so the heads are all that :func:`first_after_silence` needs to see.
+    than ``quiet_days``, so the heads are all that :func:`first_after_silence` can keep.
     """
-    time = order[0]
-    period = F.floor(F.unix_date(F.to_date(time)) / quiet_days)
-    return (
-        rows.groupBy(key, period)
-        .agg(
-            F.min_by(F.struct(*rows.columns), F.struct(*order)).alias("head"),
-            F.max(time).alias("last_seen"),
-        )
-        .select("head.*", "last_seen")
-    )
+    return first_per_key(rows.select("*", _period(order[0], quiet_days)), [key, "_period"], order)
 
 
 def first_after_silence(
-    heads: DataFrame, remembered: DataFrame, key: str, time: str, quiet_days: int
+    heads: DataFrame,
+    sightings: DataFrame,
+    remembered: DataFrame,
+    key: str,
+    time: str,
+    quiet_days: int,
 ) -> DataFrame:
     """The period heads whose key had not been seen for more than ``quiet_days``.
 
-    ``remembered`` holds the key and ``last_seen`` of earlier batches.
+    ``sightings`` holds the key and, as ``last_seen``, the time of every row of the batch, and
+    ``remembered`` those of earlier batches. The repeats are found from these two columns alone, so
+    the heads stay where their own shuffle put them.
     """
     in_time_order = Window.partitionBy(key).orderBy(F.col(time).asc_nulls_first())
     previous = F.max("last_seen").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
-    is_repeat = F.col(time) <= F.col("_previous") + days(quiet_days)
-    return (
-        heads.unionByName(remembered, allowMissingColumns=True)
+    repeats = (
+        sightings.groupBy(key, _period("last_seen", quiet_days))
+        .agg(F.min("last_seen").alias(time), F.max("last_seen").alias("last_seen"))
+        .unionByName(remembered, allowMissingColumns=True)
         .withColumn("_previous", previous)
-        .where(F.col(time).isNotNull() & ~F.coalesce(is_repeat, F.lit(False)))
-        .drop("_previous", "last_seen")
+        .where(F.col(time) <= F.col("_previous") + days(quiet_days))
     )
+    timed = heads.where(F.col(time).isNotNull())
+    return timed.join(repeats.select(key, "_period"), [key, "_period"], "anti").drop("_period")

@@ -33,7 +33,9 @@ def deduplicate_recent(
         sightings = keyed.select(DEDUP_KEY, F.col("landed_at").alias("last_seen"))
         remembered = memory.read(batch_id - 1) if batch_id else sightings.limit(0)
         heads = period_heads(keyed, DEDUP_KEY, ARRIVAL_ORDER, memory_days)
-        fresh = first_after_silence(heads, remembered, DEDUP_KEY, "landed_at", memory_days)
+        fresh = first_after_silence(
+            heads, sightings, remembered, DEDUP_KEY, "landed_at", memory_days
+        )
         table.append(accepted(checked(fresh, feed)).drop(DEDUP_KEY), batch_id)
         memory.replace(_still_recent(sightings.union(remembered), memory_days), batch_id)
 
