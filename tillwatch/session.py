@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Record hashes are most of bronze and silver, and Snappy cannot shrink hexadecimal text.
@@ -13,7 +15,7 @@ DEFAULTS = {
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a task write to a few partitions at once instead of sorting its rows by partition.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    _OPEN_FILES: "4",
     # The running KPI totals are never evicted, so keep them off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -63,6 +65,12 @@ def size_scans(spark: SparkSession) -> None:
         spark.conf.set(_SPLIT_BYTES, _INPUT_BYTES_PER_PARTITION // PARQUET_EXPANSION)
 
 
+def allow_unsorted_writes(spark: SparkSession) -> None:
+    """Let a task write to a few partitions at once, unless the session says to how many."""
+    if spark.conf.get(_OPEN_FILES, None) is None:
+        spark.conf.set(_OPEN_FILES, DEFAULTS[_OPEN_FILES])
+
+
 def local_session(
     cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

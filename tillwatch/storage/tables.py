@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from tillwatch.concurrency import side_by_side
 from tillwatch.operators.frames import no_rows
 from tillwatch.operators.joins import split_by_keys
-from tillwatch.session import size_scans
+from tillwatch.session import allow_unsorted_writes, size_scans
 from tillwatch.storage.file_streams import file_stream
 from tillwatch.storage.location import Location
 from tillwatch.storage.parquet import compressed
@@ -155,6 +155,8 @@ class AppendTable(_Table):
         if name in other.homes():
             self.append(rows.where(~diverted), batch_id)
             return
+        # Otherwise each task sorts all its rows by the flag, and spills them to do so.
+        allow_unsorted_writes(rows.sparkSession)
         with self._publishing(name) as draft:
             marked = rows.withColumn("diverted", diverted)
             compressed(marked).partitionBy("diverted").parquet(draft.path)
