@@ -50,6 +50,13 @@ def store_gold(
     return stored.drop(gold.STAMP)
 
 
+def restamped(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of a gold table's version that were worked out anew since an older version."""
+    old_stamps = old.select(gold.STAMP).distinct()
+    # A version has at most one stamp for each run so far.
+    return new.join(F.broadcast(old_stamps), gold.STAMP, "anti")
+
+
 class _CatchUp:
     """Updates the gold tables that are made of the transactions and their merchants, or users."""
 

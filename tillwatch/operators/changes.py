@@ -7,12 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import likely_matches
 
-def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+
+def changed_rows(
+    old: DataFrame, new: DataFrame, key: Sequence[str], touched: DataFrame | None = None
+) -> DataFrame:
     """One row per key that differs: an 'insert' or 'update' as it is now, or a 'delete' as it was.
 
-    The key is unique, and in it as everywhere null equals null.
+    The key is unique, and in it as everywhere null equals null. If only the keys of the
+    ``touched`` rows can differ, nearly all others are kept out of the shuffle.
     """
+    if touched is not None:
+        old, new = (likely_matches(rows, touched, key) for rows in (old, new))
     before, after = (
         rows.select(F.struct(*key).alias("key"), F.struct(*new.columns).alias(side))
         for side, rows in (("before", old), ("after", new))

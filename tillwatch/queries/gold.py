@@ -99,10 +99,15 @@ def gold_incremental_catch_up(
             spark, [partial(SilverTable(lake, f).absorb, rows[f], batch_id) for f in FEEDS]
         )
         job.refresh_gold(lake)
-        states.append({name: lake.snapshot(name).read().drop(gold.STAMP) for name in _GRAINS})
+        states.append({name: lake.snapshot(name).read() for name in _GRAINS})
+
+    # KPI rows are never deleted, and an anomaly comes, changes or goes only with its KPI row.
+    restamped = job.restamped(*(state[names.RISK_KPIS] for state in states))
 
     def changes(name: str) -> DataFrame:
-        changed = changed_rows(*(state[name] for state in states), _GRAINS[name])
+        old, new = (state[name].drop(gold.STAMP) for state in states)
+        touched = restamped if _GRAINS[name] == gold.KPI_GRAIN else None
+        changed = changed_rows(old, new, _GRAINS[name], touched)
         return changed.withColumn("table_name", F.lit(names.object_name(name)))
 
     unite = partial(DataFrame.unionByName, allowMissingColumns=True)
