@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.arithmetic import rate
 from tillwatch.functions.clock import days, seconds_between
 from tillwatch.operators.graph import follow_chains
-from tillwatch.operators.joins import salted_join
+from tillwatch.operators.joins import likely_matches, salted_join
 from tillwatch.vocabulary import APPROVED, PAYMENT, REVERSAL
 
 # How a reversal relates to its original; the first that applies counts, and 'full' if none does.
@@ -160,7 +160,8 @@ def reversal_cohorts(transactions: DataFrame, horizons: Sequence[int] = (1, 7, 3
 def chain_roots(transactions: DataFrame) -> DataFrame:
     """Trace each reversal, through reversals of reversals, to a payment or withdrawal.
 
-    The outcome is 'resolved', 'dangling' if the trail leaves silver, or 'loop'.
+    The outcome is 'resolved', 'dangling' if the trail leaves silver, or 'loop'. Only the
+    transactions at which a chain may end are shuffled and sorted for the join.
     """
     links = of_type(transactions, REVERSAL).selectExpr(
         "transaction_id AS node", "reference_id AS next"
@@ -171,7 +172,9 @@ def chain_roots(transactions: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.isnull("end"), "loop").when(F.isnull("root_id"), "dangling").otherwise("resolved")
     )
-    return salted_join(follow_chains(links), roots, ["end"], "left", spread_by="node").select(
+    chains = follow_chains(links)
+    reached = likely_matches(roots, chains, ["end"])
+    return salted_join(chains, reached, ["end"], "left", spread_by="node").select(
         F.col("node").alias("transaction_id"),
         outcome.alias("outcome"),
         "root_id",
