@@ -48,3 +48,11 @@ def test_only_transactions_that_end_a_chain_are_sorted(spark):
     ]
     # The root of these few chains counts as hot, and is copied to every salt.
     assert shuffled <= SALTS
+
+
+def test_payments_without_a_reversal_count_in_their_cohort_unsorted(spark):
+    refunds = [reversal(901, of=1), reversal(902, of=2, transaction_date="2025-01-05")]
+    cohorts = reversals.reversal_cohorts(_stored(spark, [*payments(1, 200), *refunds]))
+    rows, shuffled = _run(cohorts, "payment_count", "reversed_within_1d", "reversed_within_7d")
+    assert rows == [(200, 0.005, 0.01)]
+    assert shuffled < 10

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.arithmetic import rate
 from tillwatch.functions.clock import days, seconds_between
 from tillwatch.operators.graph import follow_chains
-from tillwatch.operators.joins import likely_matches, salted_join
+from tillwatch.operators.joins import likely_matches, salted_join, split_by_keys
 from tillwatch.vocabulary import APPROVED, PAYMENT, REVERSAL
 
 # How a reversal relates to its original; the first that applies counts, and 'full' if none does.
@@ -75,18 +75,18 @@ def _approved(transactions: DataFrame, transaction_type: str) -> DataFrame:
 def _payments_with_refunds(transactions: DataFrame) -> DataFrame:
     """Approved payments with the sum of the approved reversals that name them in their currency.
 
-    Reversals are summed first, so both sides of the join have one row per key.
+    Reversals are summed first, so both sides of the join have one row per key. Payments that no
+    reversal names go around the join and its sort. The transactions are read several times.
     """
-    refunds = (
-        _approved(transactions, REVERSAL)
-        .groupBy(F.col("reference_id").alias("transaction_id"), "currency")
-        .agg(
-            F.count("*").alias("reversal_count"),
-            F.sum("amount").cast("decimal(29,2)").alias("reversed_amount"),
-            F.collect_set("transaction_date").alias("reversal_dates"),
-        )
+    key = ["transaction_id", "currency"]
+    claims = _approved(transactions, REVERSAL).withColumn("transaction_id", F.col("reference_id"))
+    refunds = claims.groupBy(*key).agg(
+        F.count("*").alias("reversal_count"),
+        F.sum("amount").cast("decimal(29,2)").alias("reversed_amount"),
+        F.collect_set("transaction_date").alias("reversal_dates"),
     )
-    return _approved(transactions, PAYMENT).join(refunds, ["transaction_id", "currency"], "left")
+    named, others = split_by_keys(_approved(transactions, PAYMENT), claims, key)
+    return named.join(refunds, key, "left").unionByName(others, allowMissingColumns=True)
 
 
 def over_reversed(transactions: DataFrame) -> DataFrame:

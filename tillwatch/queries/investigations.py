@@ -97,17 +97,17 @@ def reversal_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def over_reversed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments whose reversals add up to more than was paid, though each may look right alone."""
-    return reversals.over_reversed(layers(spark, data_dir).transactions())
+    return reversals.over_reversed(layers(spark, data_dir).reusable(TRANSACTIONS))
 
 
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whom a merchant charged the same amount again that day, and what they are owed."""
-    return reversals.duplicate_charges(layers(spark, data_dir).transactions())
+    return reversals.duplicate_charges(layers(spark, data_dir).reusable(TRANSACTIONS))
 
 
 def reversal_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each week's payments that was reversed within a day, a week and a month."""
-    return reversals.reversal_cohorts(layers(spark, data_dir).transactions())
+    return reversals.reversal_cohorts(layers(spark, data_dir).reusable(TRANSACTIONS))
 
 
 def pending_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
