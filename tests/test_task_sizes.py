@@ -10,6 +10,7 @@ from tests.support.records import arrow_table, delivery, transaction
 from tillwatch.feeds import TRANSACTIONS
 from tillwatch.queries.inputs import layers
 from tillwatch.storage.location import Location
+from tillwatch.storage.tables import AppendTable
 from tillwatch.streaming.flow import drain
 
 
@@ -58,3 +59,24 @@ def test_a_stream_is_read_in_small_splits(session, large_dir, tmp_path):
 def test_the_shuffle_of_a_feed_widens_with_its_unpacked_size(session, large_dir, capsys):
     layers(session, large_dir).transactions().explain()
     assert ", 3), ENSURE_REQUIREMENTS" in capsys.readouterr().out
+
+
+def _tasks_after_a_shuffle(session) -> int:
+    """How many tasks read 48 partitions that hold some 24 MB of digests in all."""
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 48)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    digests = session.range(180_000).selectExpr("sha2(string(id), 512) AS digest")
+    return digests.distinct().rdd.getNumPartitions()
+
+
+@pytest.mark.parametrize(("chosen", "tasks"), [(None, 2), ("64m", 1)])
+def test_merged_partitions_stay_small_unless_the_session_chose(session, large_dir, chosen, tasks):
+    if chosen:
+        session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", chosen)
+    layers(session, large_dir).transactions()
+    assert _tasks_after_a_shuffle(session) == tasks
+
+
+def test_merged_partitions_stay_small_for_stored_tables(session, tmp_path):
+    AppendTable(Location(session, tmp_path)).append(session.range(1), 0)
+    assert _tasks_after_a_shuffle(session) == 2

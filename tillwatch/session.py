@@ -31,6 +31,9 @@ _MOST_PARTITIONS = 100_000
 # About how many times larger a feed's records are in a task's memory than in a Parquet file.
 PARQUET_EXPANSION = 16
 _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+# The same ratio for a compressed shuffle, with room for narrow rows, which shrink the most.
+_SHUFFLE_EXPANSION = 16
+_MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -65,6 +68,16 @@ def size_scans(spark: SparkSession) -> None:
         spark.conf.set(_SPLIT_BYTES, _INPUT_BYTES_PER_PARTITION // PARQUET_EXPANSION)
 
 
+def size_shuffle_reads(spark: SparkSession) -> None:
+    """Merge no more shuffle partitions than a task can hold, unless the session says how much.
+
+    Adaptive execution goes by compressed bytes. With Spark's default it merges what
+    :func:`size_shuffles` kept apart into tasks of several million rows.
+    """
+    if spark.conf.get(_MERGED_BYTES, None) is None:
+        spark.conf.set(_MERGED_BYTES, _INPUT_BYTES_PER_PARTITION // _SHUFFLE_EXPANSION)
+
+
 def allow_unsorted_writes(spark: SparkSession) -> None:
     """Let a task write to a few partitions at once, unless the session says to how many."""
     if spark.conf.get(_OPEN_FILES, None) is None:

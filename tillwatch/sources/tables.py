@@ -11,7 +11,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.feeds import FEEDS, Feed
-from tillwatch.session import PARQUET_EXPANSION, size_scans, size_shuffles
+from tillwatch.session import PARQUET_EXPANSION, size_scans, size_shuffle_reads, size_shuffles
 from tillwatch.storage.file_streams import file_stream
 from tillwatch.storage.location import Location
 
@@ -48,6 +48,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def _size_tasks(spark: SparkSession, data_dir: str) -> None:
     """Keep the tasks on both sides of a shuffle of the folder's records small."""
     size_scans(spark)
+    size_shuffle_reads(spark)
     stored_bytes = sum(Location(spark, f"{data_dir}/raw_{it.name}.parquet").size() for it in FEEDS)
     size_shuffles(spark, stored_bytes * PARQUET_EXPANSION)
 

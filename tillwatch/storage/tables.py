@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from tillwatch.concurrency import side_by_side
 from tillwatch.operators.frames import no_rows
 from tillwatch.operators.joins import split_by_keys
-from tillwatch.session import allow_unsorted_writes, size_scans
+from tillwatch.session import allow_unsorted_writes, size_scans, size_shuffle_reads
 from tillwatch.storage.file_streams import file_stream
 from tillwatch.storage.location import Location
 from tillwatch.storage.parquet import compressed
@@ -64,6 +64,7 @@ class _Table:
         if not paths:
             return no_rows(self.spark, schema)
         size_scans(self.spark)
+        size_shuffle_reads(self.spark)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
