@@ -9,11 +9,11 @@ from contextlib import redirect_stdout
 import pytest
 
 from tests.support.faults import settings
-from tests.support.records import reversal, silver_of, transaction_id
+from tests.support.records import merchant, reversal, silver_of, transaction_id, user
 from tests.support.worked import payments
-from tillwatch.feeds import TRANSACTIONS
+from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS
 from tillwatch.operators.joins import SALTS
-from tillwatch.plans import reversals
+from tillwatch.plans import gold, merchant_risk, reversals
 from tillwatch.storage.scratch import materialize
 
 
@@ -56,3 +56,16 @@ def test_payments_without_a_reversal_count_in_their_cohort_unsorted(spark):
     rows, shuffled = _run(cohorts, "payment_count", "reversed_within_1d", "reversed_within_7d")
     assert rows == [(200, 0.005, 0.01)]
     assert shuffled < 10
+
+
+def test_only_the_transactions_of_anomalies_are_sorted(spark):
+    disputed = reversal(0, of=1, merchant_id="MCH-00002")
+    transactions = _stored(spark, [disputed, *payments(1, 2 * SALTS)])
+    kpis = gold.risk_kpis(transactions, silver_of(spark, MERCHANTS, [merchant(2)]))
+    summary = gold.user_channel_summary(transactions, silver_of(spark, USERS, [user(1)]))
+    cases = merchant_risk.anomaly_cases(
+        transactions, materialize(gold.merchant_anomalies(kpis)), materialize(summary)
+    )
+    rows, shuffled = _run(cases, "transaction_id", "anomaly_reason", "segment")
+    assert rows == [(transaction_id(0), "high_reversal_rate", "estandar")]
+    assert shuffled <= SALTS

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import vocabulary as words
 from tillwatch.functions.arithmetic import rate
-from tillwatch.operators.joins import salted_join
+from tillwatch.operators.joins import likely_matches, salted_join
 from tillwatch.plans.gold import HIGH_REVERSAL_RATE, KPI_GRAIN
 from tillwatch.plans.measures import as_measures, sums
 
@@ -75,12 +75,15 @@ def riskiest_merchants(
 def anomaly_cases(
     transactions: DataFrame, anomalies: DataFrame, user_summary: DataFrame
 ) -> DataFrame:
-    """The transactions behind each anomaly, with the risk of their users."""
+    """The transactions behind each anomaly, with the risk of their users.
+
+    Only the transactions that may belong to an anomaly are shuffled and sorted for the join.
+    """
     join = partial(salted_join, spread_by="transaction_id", hot_in=transactions)
     user_key = ("user_id", "channel")
     user_risk = ("segment", "user_risk_score", "calculated_user_risk_level")
     flags = anomalies.select(*KPI_GRAIN, "anomaly_reason", "risk_score")
-    flagged = join(transactions, flags, KPI_GRAIN, "inner")
+    flagged = join(likely_matches(transactions, flags, KPI_GRAIN), flags, KPI_GRAIN, "inner")
     return join(flagged, user_summary.select(*user_key, *user_risk), user_key, "left").select(
         "transaction_id",
         *KPI_GRAIN,
