@@ -9,11 +9,20 @@ from contextlib import redirect_stdout
 import pytest
 
 from tests.support.faults import settings
-from tests.support.records import merchant, reversal, silver_of, transaction_id, user
+from tests.support.records import (
+    bronze_of,
+    delivery,
+    merchant,
+    reversal,
+    silver_of,
+    transaction,
+    transaction_id,
+    user,
+)
 from tests.support.worked import payments
 from tillwatch.feeds import MERCHANTS, TRANSACTIONS, USERS
 from tillwatch.operators.joins import SALTS
-from tillwatch.plans import gold, merchant_risk, reversals
+from tillwatch.plans import gold, later_arrivals, merchant_risk, reversals
 from tillwatch.storage.scratch import materialize
 
 
@@ -69,3 +78,18 @@ def test_only_the_transactions_of_anomalies_are_sorted(spark):
     rows, shuffled = _run(cases, "transaction_id", "anomaly_reason", "segment")
     assert rows == [(transaction_id(0), "high_reversal_rate", "estandar")]
     assert shuffled <= SALTS
+
+
+def test_only_ids_that_were_ever_pending_are_sorted(spark):
+    records = [
+        *payments(1, 200),
+        transaction(1, status="pendiente"),
+        transaction(901, status=" Pendiente "),
+        transaction(901, transaction_id=f" {transaction_id(901)} ", status="rechazado"),
+        transaction(902, status="pendiente"),
+        transaction(903, transaction_id=None, status="pendiente"),
+    ]
+    outcomes = later_arrivals.pending_outcomes(bronze_of(spark, TRANSACTIONS, delivery(records)))
+    rows, shuffled = _run(outcomes, "transaction_id", "outcome")
+    assert rows == [(transaction_id(901), "rechazado"), (transaction_id(902), "pendiente")]
+    assert shuffled < 10

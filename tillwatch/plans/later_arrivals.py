@@ -9,10 +9,11 @@ from tillwatch import vocabulary as words
 from tillwatch.feeds import TRANSACTIONS, USERS, Feed
 from tillwatch.functions.clock import seconds_between
 from tillwatch.operators.history import as_of, versions
+from tillwatch.operators.joins import likely_matches
 from tillwatch.operators.quality import accepted
 from tillwatch.plans.bronze import ARRIVAL_ORDER
 from tillwatch.plans.merchant_risk import watchlist_reason
-from tillwatch.plans.silver import checked
+from tillwatch.plans.silver import DEDUP_KEY, checked, cleaned, with_dedup_key
 
 CONTACT_FIELDS = ("email", "phone")
 
@@ -112,14 +113,17 @@ def withdrawals_after_contact_change(
 def pending_outcomes(bronze: DataFrame) -> DataFrame:
     """Each transaction that silver holds as pending, with the first valid decision that followed.
 
-    ``outcome`` stays 'pendiente', without a time, while there is none.
+    ``outcome`` stays 'pendiente', without a time, while there is none. The aggregation sorts its
+    input, so it gets only the records of ids that may have been pending at some time.
     """
     arrival, valid = F.struct(*ARRIVAL_ORDER), F.isnull("rejection_reason")
     pending = F.col("status") == words.PENDING
     opening = F.struct("merchant_id", "currency", "amount", F.expr("landed_at AS pending_since"))
     decision = F.struct("status", "landed_at")
+    keyed = with_dedup_key(bronze, TRANSACTIONS)
+    ever_pending = likely_matches(keyed, cleaned(keyed, TRANSACTIONS).where(pending), [DEDUP_KEY])
     return (
-        checked(bronze, TRANSACTIONS)
+        checked(ever_pending, TRANSACTIONS)
         .groupBy("transaction_id")
         .agg(
             F.min_by(F.when(valid & pending, opening), arrival).alias("opening"),
